@@ -1,0 +1,46 @@
+"""Small control files on whichever file system Spark writes to: local, HDFS or an object store."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop file system. Paths are relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = root
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._as_path(root).getFileSystem(settings)
+
+    def children(self, path: str) -> list[str]:
+        """Return the sorted names in a subfolder, without hidden ones; none if it is absent."""
+        folder = self._locate(path)
+        if not self._files.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(folder))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, path: str) -> str:
+        """Return the content of a small file."""
+        stream = self._files.open(self._locate(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole, or raise ``FileExistsError`` if it is there already."""
+        target = self._locate(path)
+        draft = self._as_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self._root}/{path} was written by another run")
+
+    def _locate(self, path: str):
+        return self._as_path(f"{self._root}/{path}")

@@ -1,0 +1,141 @@
+"""Declared layouts of the input tables and report files. Values are text, as they were sent."""
+
+from dataclasses import dataclass
+
+from pyspark.sql.types import (
+    BinaryType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+# A bar's seven prices, in the order in which tables are published.
+PRICES = (
+    "prev_cl_pr",
+    "close_price",
+    "open_price",
+    "high_price",
+    "low_price",
+    "hi_52_wk",
+    "lo_52_wk",
+)
+
+# What the stock table says about a symbol and day, before averages are added.
+STOCK_VALUES = ("security", *PRICES, "adjusted_pe", "mcap", "net_trdval")
+
+
+@dataclass(frozen=True)
+class Report:
+    """One kind of report file: how its name starts, its columns, and those it cannot lack."""
+
+    prefix: str
+    columns: tuple[str, ...]
+    required: tuple[str, ...]
+
+
+PRICE_REPORT = Report(
+    prefix="pd",
+    columns=(
+        "mkt",
+        "series",
+        "symbol",
+        "security",
+        "prev_cl_pr",
+        "open_price",
+        "high_price",
+        "low_price",
+        "close_price",
+        "net_trdval",
+        "net_trdqty",
+        "ind_sec",
+        "corp_ind",
+        "trades",
+        "hi_52_wk",
+        "lo_52_wk",
+    ),
+    required=("series", "symbol", "security", "close_price"),
+)
+MARKET_CAP_REPORT = Report(
+    prefix="mcap",
+    columns=(
+        "trade_date",
+        "symbol",
+        "series",
+        "security_name",
+        "category",
+        "last_trade_date",
+        "face_value",
+        "issue_size",
+        "close_price",
+        "market_cap",
+    ),
+    required=("symbol", "series", "market_cap"),
+)
+PE_REPORT = Report(
+    prefix="pe",
+    columns=("symbol", "adjusted_pe"),
+    required=("symbol", "adjusted_pe"),
+)
+MOVER_REPORT = Report(
+    prefix="gl",
+    columns=("gain_loss", "security", "close_price", "prev_cl_pr"),
+    required=("gain_loss", "security"),
+)
+BREAKOUT_REPORT = Report(
+    prefix="hl",
+    columns=("security", "new_price", "previous_price", "new_status"),
+    required=("security",),
+)
+SHORT_SALE_REPORT = Report(
+    prefix="shortselling",
+    columns=("security_name", "symbol_name", "trade_date", "quantity"),
+    required=("symbol_name", "trade_date", "quantity"),
+)
+
+# The report behind each feed table.
+REPORTS = {
+    "price_feed": PRICE_REPORT,
+    "mcap_feed": MARKET_CAP_REPORT,
+    "pe_feed": PE_REPORT,
+    "mover_feed": MOVER_REPORT,
+    "breakout_feed": BREAKOUT_REPORT,
+    "short_sale_feed": SHORT_SALE_REPORT,
+}
+
+# Normalised file headers that differ from the name of their column.
+HEADERS = {
+    "market_cap": "market_cap(rs.)",
+    "adjusted_pe": "adjusted_p/e",
+    "new_price": "new",
+    "previous_price": "previous",
+}
+
+_TYPES = {
+    "row_id": LongType(),
+    "file_id": LongType(),
+    "received_at": TimestampNTZType(),
+    "content": BinaryType(),
+}
+_DELIVERY = ("file_name", "received_at")
+
+
+def _schema(*names: str) -> StructType:
+    return StructType([StructField(name, _TYPES.get(name, StringType())) for name in names])
+
+
+SCHEMAS = {
+    "price_feed": _schema("row_id", *_DELIVERY, *PRICE_REPORT.columns),
+    "mcap_feed": _schema(*_DELIVERY, *MARKET_CAP_REPORT.columns),
+    "pe_feed": _schema(*_DELIVERY, *PE_REPORT.columns),
+    "mover_feed": _schema(*_DELIVERY, *MOVER_REPORT.columns),
+    "breakout_feed": _schema(*_DELIVERY, *BREAKOUT_REPORT.columns),
+    "short_sale_feed": _schema(*_DELIVERY, *SHORT_SALE_REPORT.columns),
+    "csv_files": _schema("file_id", "folder", *_DELIVERY, "body"),
+    "zip_files": _schema("file_id", "folder", *_DELIVERY, "content"),
+    "stored_stocks": _schema("row_id", "date_text", "symbol", *STOCK_VALUES),
+    "stored_indices": _schema("row_id", "date_text", "security", *PRICES),
+    "sector_map": _schema("row_id", "symbol", "sector"),
+    "tracked_indices": _schema("index_name", "code", "kind"),
+}
