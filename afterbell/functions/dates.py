@@ -25,13 +25,23 @@ def is_among(day: str, days: Iterable[date]) -> str:
 
 def file_date(name: str) -> str:
     """The date in a name such as ``Pd290224.csv`` or ``PR29022024.zip``; otherwise null."""
-    short = f"'20' || substr({name}, -6, 2), substr({name}, -8, 2), substr({name}, -10, 2)"
-    long = f"substr({name}, -8, 4), substr({name}, -10, 2), substr({name}, -12, 2)"
-    return (
-        f"try_cast(CASE WHEN {name} RLIKE r'{_SHORT_NAME}' THEN concat_ws('-', {short}) "
-        f"WHEN {has_long_year(name)} THEN concat_ws('-', {long}) END AS DATE)"
+    # The usual name of a price file is recognised without the pattern; the cast checks its digits,
+    # except that it would let a one-digit day pass.
+    is_usual = (
+        f"octet_length({name}) = 12 AND startswith({name}, 'Pd') AND endswith({name}, '.csv') "
+        f"AND contains('0123456789', substr({name}, 4, 1))"
     )
 
+    def digits(from_end: int, count: int = 2) -> str:
+        return f"string(substr(binary({name}), {-from_end}, {count}))"
+
+    return f"""try_cast(CASE
+        WHEN {is_usual} OR {name} RLIKE r'{_SHORT_NAME}'
+            THEN concat('20', {digits(6)}, '-', {digits(8)}, '-', {digits(10)})
+        WHEN {has_long_year(name)}
+            THEN concat({digits(8, 4)}, '-', {digits(10)}, '-', {digits(12)})
+    END AS DATE)"""
+
 
 def has_long_year(name: str) -> str:
     """Whether a file name spells its year with four digits."""

@@ -1,27 +1,28 @@
 """Strict reading of numbers. A plain cast would also accept ``NaN``, ``inf`` and ``12d``."""
 
-from afterbell.functions.text import stripped
-
-_PLAIN_NUMBER = r"^ *+[0-9]++\.?+[0-9]*+\z"
-_NUMBER = r"(?U)^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
-_PLAIN_WHOLE_NUMBER = r"^ *+[0-9]{1,18}+\z"
-_WHOLE_NUMBER = r"(?U)^\s*+[+-]?+[0-9]{1,18}+\s*+\z"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_WHOLE_NUMBER = "[+-]?+[0-9]{1,18}+"
 
 
 def number(text: str) -> str:
-    """Digits with an optional sign, point and exponent as a finite double; otherwise null."""
-    value = f"double({_if_spelled(text, _PLAIN_NUMBER, _NUMBER)})"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    """Digits with an optional sign, point and exponent as a finite double; otherwise null.
+
+    Nearly all values are plain decimals, the only text that still casts with ``e0`` appended, and
+    they skip the costly pattern.
+    """
+    plain = f"if(ltrim({text}) >= '0', try_cast({text} || 'e0' AS DOUBLE), NULL)"
+    value = f"coalesce({plain}, try_cast({_padded_match(text, _NUMBER)} AS DOUBLE))"
+    # Zero times infinity is NaN, so an overflow becomes null. Spark compiles a repeated expression
+    # as a method of its own, which keeps wide projections small enough for the JIT compiler.
+    return f"nanvl({value} + 0 * {value}, NULL)"
 
 
 def whole_number(text: str) -> str:
     """An optional sign and up to 18 digits as a bigint; otherwise null."""
-    return f"bigint({_if_spelled(text, _PLAIN_WHOLE_NUMBER, _WHOLE_NUMBER)})"
+    is_plain = rf"{text} RLIKE r'^ *+[0-9]{{1,18}}+\z'"
+    return f"bigint(if({is_plain}, {text}, nullif({_padded_match(text, _WHOLE_NUMBER)}, '')))"
 
 
-def _if_spelled(text: str, usual: str, allowed: str) -> str:
-    """``text`` ready for a cast if it is well spelled; the usual spelling needs no trimming."""
-    return (
-        f"CASE WHEN {text} RLIKE r'{usual}' THEN {text} "
-        f"WHEN {text} RLIKE r'{allowed}' THEN {stripped(text)} END"
-    )
+def _padded_match(text: str, pattern: str) -> str:
+    """``text`` without its padding if the rest matches ``pattern``; otherwise the empty string."""
+    return rf"regexp_extract({text}, r'(?U)^\s*+({pattern})\s*+\z', 1)"

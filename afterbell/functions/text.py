@@ -25,9 +25,10 @@ def stripped(text: str) -> str:
 def trimmed(text: str) -> str:
     """``text`` without white space at either end, and null if nothing is left.
 
-    Most values begin and end in visible ASCII; testing for that is cheaper than trimming.
+    Most values begin and end in a visible ASCII byte, which is far cheaper to test than to trim.
     """
-    is_bare = f"{text} >= '!' AND {text} < '~' AND ascii(right({text}, 1)) BETWEEN 33 AND 126"
+    last_byte = f"substr(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
     return f"if({is_bare}, {text}, nullif({stripped(text)}, ''))"
 
 

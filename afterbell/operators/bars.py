@@ -1,39 +1,57 @@
 """Stock and index bars, out of the mixed price lines and out of an earlier export."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.dates import exported_date
 from afterbell.functions.text import trimmed
-from afterbell.operators.cleaning import IS_EQUITY, dated, evaluate_once, keep_last, keyed, typed
-from afterbell.runtime import spread
+from afterbell.operators.cleaning import (
+    IS_EQUITY,
+    Days,
+    dated,
+    evaluate_once,
+    is_selective,
+    keep_last,
+    keyed,
+    typed,
+)
+from afterbell.runtime import measure, spread
 
 IS_FLAGGED_STOCK = "ind_sec = 'N'"
 IS_INDEX = f"ind_sec = 'Y' AND {trimmed('series')} IS NULL"
 
-Days = Collection[date | None] | None
-
 
 def equities(feed: DataFrame) -> DataFrame:
     """Keep a feed's rows about ordinary shares that have a symbol, and trim it."""
     return keyed(feed.where(IS_EQUITY), "symbol")
 
 
-def equity_lines(prices: DataFrame, days: Days = None) -> DataFrame:
+def equity_lines(prices: DataFrame) -> DataFrame:
     """Return every dated price line of an ordinary share, repeats included, values as text."""
-    return dated(equities(spread(prices, "row_id")), days=days)
+    return dated(equities(spread(prices, "row_id")))
+
 
+def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Keep the rows of the given symbols."""
+    return rows.join(symbols, "symbol", "left_semi")
 
-def stock_bars(prices: DataFrame, *columns: str, days: Days = None) -> DataFrame:
+
+def stock_bars(
+    prices: DataFrame, *columns: str, days: Days = None, symbols: DataFrame | None = None
+) -> DataFrame:
     """Return one bar per ordinary share and session: the line that was loaded last.
 
-    A bar has ``trade_date``, ``symbol``, ``row_id`` and the typed ``columns``.
+    A bar has ``trade_date``, ``symbol``, ``row_id`` and the typed ``columns``. ``days`` and
+    ``symbols`` restrict the bars. Few symbols filter the raw lines, ahead of their parsing and
+    shuffle; many are joined to the finished bars, among which no symbol is hot.
     """
-    lines = equity_lines(prices, days).selectExpr("trade_date", "symbol", "row_id", *typed(*columns))
-    return keep_last(lines, ["symbol", "trade_date"])
+    wanted = None if symbols is None else measure(symbols.select("symbol"))
+    lines = equities(prices if is_selective(days) else spread(prices, "row_id"))
+    if wanted and wanted.is_broadcast:
+        lines = only_symbols(lines, wanted.rows)
+    values = dated(lines, days=days).selectExpr("trade_date", "symbol", "row_id", *typed(*columns))
+    bars = keep_last(values, ["symbol", "trade_date"])
+    return only_symbols(bars, wanted.rows) if wanted and not wanted.is_broadcast else bars
 
 
 def with_index_details(rows: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from afterbell.functions.numbers import number, whole_number
 from afterbell.functions.text import identifier, trimmed, trims_to
 from afterbell.sources.schemas import PRICES
 
+# The file dates to keep, or ``None`` for all of them.
+Days = Collection[date | None] | None
+
 IS_EQUITY = trims_to("series", EQUITY_SERIES)
 
 _NAMES = ("mkt", "series", "symbol", "security", "security_name", "corp_ind", "sector")
@@ -48,9 +51,12 @@ def keyed(rows: DataFrame, key: str) -> DataFrame:
     return evaluate_once(rows, key, trimmed(key)).where(f"{key} IS NOT NULL")
 
 
-def dated(
-    rows: DataFrame, name: str = "trade_date", days: Collection[date | None] | None = None
-) -> DataFrame:
+def is_selective(days: Days) -> bool:
+    """Whether ``days`` are few enough for the scan itself to look for them."""
+    return days is not None and len(days) <= _MOST_DAYS_PUSHED_DOWN
+
+
+def dated(rows: DataFrame, name: str = "trade_date", days: Days = None) -> DataFrame:
     """Add the date in ``file_name`` and drop the rows without one.
 
     With ``days`` only those dates are kept, and the scan skips the row groups of other files.
@@ -60,7 +66,7 @@ def dated(
     if days is not None:
         days = [day for day in days if day is not None]
         wanted = is_among(name, days)
-        if len(days) <= _MOST_DAYS_PUSHED_DOWN:
+        if is_selective(days):
             rows = rows.where(mentions_day("file_name", days))
     return evaluate_once(rows, name, file_date("file_name")).where(wanted)
 

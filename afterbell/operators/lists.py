@@ -4,15 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import dated, typed
+from afterbell.operators.valuations import largest, newest_market_caps
+from afterbell.runtime import broadcast_if_small
 from afterbell.sources.schemas import BREAKOUT_REPORT, MOVER_REPORT, Report
 
 IS_MOVER = "gain_loss IN ('G', 'L')"
 
 
 def known_names(stocks: DataFrame) -> DataFrame:
-    """Return every ``security`` that a stock table has ever used."""
-    return stocks.select("security").where("security IS NOT NULL").distinct()
+    """Return every ``security`` that a stock table has ever used, ready for a join."""
+    return broadcast_if_small(stocks.select("security").where("security IS NOT NULL").distinct())
+
+
+def universe_names(prices: DataFrame, cap_feed: DataFrame, size: int) -> DataFrame:
+    """Return every name that one of the ``size`` largest equities has traded under."""
+    universe = largest(newest_market_caps(cap_feed), size)
+    return known_names(stock_bars(prices, "security", symbols=universe))
 
 
 def mover_list(movers: DataFrame, day: date | None, names: DataFrame) -> DataFrame:

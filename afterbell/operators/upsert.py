@@ -9,9 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Revisions by source, as SQL over ``row_id``. A feed line supersedes a carried-over row, and a
-# line of the exchange's own archive supersedes both.
+# Revisions by source, as SQL over ``row_id``, from the weakest to the strongest: an earlier
+# export, a loose file, the feed, and the exchange's own archive.
 CARRIED_OVER = "array(0L)"
+FROM_FILE = "array(0L) || row_id"
 FROM_FEED = "array(1L, row_id)"
 FROM_ARCHIVE = "array(2L) || row_id"
 

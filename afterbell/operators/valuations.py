@@ -6,31 +6,39 @@ number of companies, so their joins carry no hint and Spark broadcasts them only
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.defaults import UNIVERSE_SIZE
-from afterbell.operators.bars import Days, equities
-from afterbell.operators.cleaning import dated, keep_last, keyed, summarise, typed
+from afterbell.operators.bars import equities
+from afterbell.operators.cleaning import Days, dated, keep_last, keyed, summarise, typed
 from afterbell.operators.ranking import number_rows
 from afterbell.operators.sessions import latest_file_date, sessions, so_far
-from afterbell.runtime import concurrently
+from afterbell.runtime import concurrently, materialize, spread
 
-# A top list up to this long is found without a sort, ranked in one task and broadcast.
+# A top list up to this long is found without a full sort and ranked in one task.
 _LONGEST_SHORT_LIST = 100_000
 
 
+class Valuations(NamedTuple):
+    """One ``mcap`` and one ``adjusted_pe`` per symbol."""
+
+    caps: DataFrame
+    ratios: DataFrame
+
+
 def market_caps(cap_feed: DataFrame, days: Days = None) -> DataFrame:
     """Return the ``mcap`` of each ordinary share and ``snapshot_date``."""
-    lines = dated(equities(cap_feed), "snapshot_date", days)
+    lines = dated(equities(_ready(cap_feed, days)), "snapshot_date", days)
     values = lines.selectExpr("snapshot_date", "symbol", *typed("market_cap"))
     return summarise(values, ["snapshot_date", "symbol"], "max(market_cap) AS mcap")
 
 
 def pe_ratios(pe_feed: DataFrame, days: Days = None) -> DataFrame:
     """Return the ``adjusted_pe`` of each symbol and ``snapshot_date``."""
-    lines = dated(keyed(pe_feed, "symbol"), "snapshot_date", days)
+    lines = dated(keyed(_ready(pe_feed, days), "symbol"), "snapshot_date", days)
     values = lines.selectExpr("snapshot_date", "symbol", *typed("adjusted_pe"))
     return summarise(values, ["snapshot_date", "symbol"], "max(adjusted_pe) AS adjusted_pe")
 
@@ -47,18 +55,19 @@ def newest_pe_ratios(pe_feed: DataFrame, up_to: date | None = None) -> DataFrame
 
 def newest_valuations(
     cap_feed: DataFrame, pe_feed: DataFrame, up_to: date | None = None
-) -> list[DataFrame]:
+) -> Valuations:
     """Return the newest market caps and the newest P/E ratios."""
-    return concurrently(
+    caps, ratios = concurrently(
         cap_feed.sparkSession,
         lambda: newest_market_caps(cap_feed, up_to),
         lambda: newest_pe_ratios(pe_feed, up_to),
     )
+    return Valuations(caps, ratios)
 
 
-def with_valuations(bars: DataFrame, caps: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Copy one snapshot's ``mcap`` and ``adjusted_pe`` onto all of a symbol's bars."""
-    return bars.join(caps, "symbol", "left").join(ratios, "symbol", "left")
+def with_valuations(bars: DataFrame, valuations: Valuations) -> DataFrame:
+    """Copy one ``mcap`` and ``adjusted_pe`` onto all of a symbol's bars."""
+    return bars.join(valuations.caps, "symbol", "left").join(valuations.ratios, "symbol", "left")
 
 
 def snapshots_in_force(calendar: DataFrame, feed: DataFrame) -> DataFrame:
@@ -110,30 +119,24 @@ def largest(caps: DataFrame, size: int = UNIVERSE_SIZE) -> DataFrame:
         return with_cap_rank(caps).where(f"cap_rank <= {size}")
     order = largest_first()
     top = caps.orderBy(*order).limit(size)
-    return F.broadcast(top.withColumn("cap_rank", F.row_number().over(Window.orderBy(*order))))
-
-
-def only_symbols(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Keep the bars of the given symbols.
-
-    If ``symbols`` is broadcast, Catalyst moves this test down to the raw lines, ahead of their
-    parsing and shuffle. If not, it stays above the aggregate, where no symbol is hot.
-    """
-    return bars.join(symbols, "symbol", "left_semi")
+    return top.withColumn("cap_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def with_valuations_of_largest(
-    bars: DataFrame, caps: DataFrame, ratios: DataFrame, size: int = UNIVERSE_SIZE
-) -> DataFrame:
-    """Keep the bars of the ``size`` largest symbols, adding their valuations and ``cap_rank``."""
-    universe = largest(caps, size)
-    their_ratios = only_symbols(ratios, universe)
-    if size <= _LONGEST_SHORT_LIST:
-        their_ratios = F.broadcast(their_ratios)
-    return with_valuations(only_symbols(bars, universe), universe, their_ratios)
+def valued_universe(valuations: Valuations, size: int = UNIVERSE_SIZE) -> DataFrame:
+    """Return the ``size`` largest symbols with ``mcap``, ``cap_rank`` and ``adjusted_pe``."""
+    return materialize(largest(valuations.caps.join(valuations.ratios, "symbol", "left"), size))
 
 
 def sectors(sector_map: DataFrame) -> DataFrame:
     """Return each symbol's ``sector`` by its last entry; a blank entry withdraws it."""
     entries = keyed(sector_map, "symbol").selectExpr("symbol", "row_id", *typed("sector"))
     return keep_last(entries, ["symbol"]).where("sector IS NOT NULL").drop("row_id")
+
+
+def positive_ratios(pe_feed: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """Return the P/E ratios of all snapshots with their ``sector``, leaving out loss-makers."""
+    return pe_ratios(pe_feed).where("adjusted_pe > 0").join(sectors(sector_map), "symbol")
+
+
+def _ready(feed: DataFrame, days: Days) -> DataFrame:
+    return spread(feed, "file_name", "symbol") if days is None else feed

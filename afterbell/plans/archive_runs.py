@@ -11,18 +11,23 @@ from afterbell.functions.dates import canonical_price_file_name, date_literal, f
 from afterbell.functions.text import matching_prefix
 from afterbell.operators.bars import stock_bars
 from afterbell.operators.upsert import ARCHIVE_FILE_ID, FROM_FEED
-from afterbell.plans.daily import apply_and_publish
-from afterbell.plans.updates import BAR_VALUES, PriceSource, open_state, update_stocks
+from afterbell.plans.updates import (
+    BAR_VALUES,
+    PriceSource,
+    apply_and_publish,
+    open_state,
+    update_stocks,
+)
 from afterbell.runtime import concurrently, materialize
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS, PriceHistory
 from afterbell.sinks.store import TableStore, Write, open_store, require_separate
-from afterbell.sources import archives, csv_reports
-from afterbell.sources.feeds import SideFeeds, read_checked_feeds
+from afterbell.sources import archives
+from afterbell.sources.feeds import read_checked_feeds
 from afterbell.sources.folders import read_csv_files, read_zip_files
-from afterbell.sources.schemas import BREAKOUT_REPORT, MARKET_CAP_REPORT, MOVER_REPORT, PE_REPORT
+from afterbell.sources.report_feeds import side_feeds_in, valuations_in
 
 MEMBERS = "archive_members"
-UNREADABLE = "archive_members_quarantine"
+REJECTS = "archive_members_quarantine"
 ALL_PRICES = PriceHistory("prices", "symbol", BAR_VALUES)
 
 
@@ -34,7 +39,7 @@ def unpack_report_archives(
     Returns one row for each kept member and for each unreadable archive.
     """
     store = open_store(spark, state, "archives")
-    _unpack_new_archives(store, read_zip_files(spark, data_dir, landing))
+    _unpack_new_archives(store, data_dir, landing)
     store.commit()
     kept = store.read(MEMBERS).selectExpr(
         "file_id",
@@ -46,7 +51,11 @@ def unpack_report_archives(
         f"{file_date('file_name')} AS report_date",
         "data_lines",
     )
-    broken = store.read(UNREADABLE).selectExpr("file_id", "0 AS member_no", "'unreadable' AS status")
+    broken = (
+        store.read(REJECTS)
+        .where(f"reason = '{archives.UNREADABLE}'")
+        .selectExpr("file_id", "0 AS member_no", "'unreadable' AS status")
+    )
     return kept.unionByName(broken, allowMissingColumns=True)
 
 
@@ -65,7 +74,7 @@ def upsert_prices_from_archives(
             ALL_PRICES.load(store, stock_bars(prices, *BAR_VALUES), FROM_FEED)
 
     def unpack() -> PriceSource:
-        _unpack_new_archives(store, read_zip_files(spark, data_dir, landing), check_lines=True)
+        _unpack_new_archives(store, data_dir, landing)
         return PriceSource.of_members(store.read(MEMBERS))
 
     _, source = concurrently(spark, load_history, unpack)
@@ -91,37 +100,31 @@ def daily_run_from_archives(
 
     The run day is the latest weekday with a readable price report, looked for in the ten days
     up to ``as_of`` if that is given. Earlier days that are new or restated are applied with it.
-    Valuations are the newest by the run day, and lists the run day's own, whether they came in
-    an archive or as loose files. Returns each table's row count and last date, and the run day.
+    Valuations are each folder's newest by the run day, and lists the run day's own, whether they
+    came in an archive or loose. Returns each table's row count and last date, and the run day.
     """
     require_separate(state, output)
     store = open_state(spark, data_dir, state, STOCKS, INDICES, MATRIX, codes=codes)
-    _unpack_new_archives(store, read_zip_files(spark, data_dir, landing), check_lines=True)
+    _unpack_new_archives(store, data_dir, landing)
     store.commit()
     source = PriceSource.of_members(store.read(MEMBERS))
     run_day = max((day for day in source.marks if _is_run_day(day, as_of)), default=None)
     loose = read_csv_files(spark, data_dir, landing)
     (tracked,) = read_checked_feeds(spark, data_dir, "tracked_indices")
-    feeds = side_feeds_in(loose.unionByName(store.read(MEMBERS).select(loose.columns)), tracked)
+    files = loose.unionByName(store.read(MEMBERS).select(loose.columns))
+    feeds, valuations = side_feeds_in(files, tracked), valuations_in(files, run_day or date.min)
     outputs = open_store(spark, output, "dashboards")
-    summary = apply_and_publish(store, outputs, source, feeds, run_day)
+    summary = apply_and_publish(store, outputs, source, feeds, valuations, run_day)
     return summary.selectExpr("*", f"{date_literal(run_day)} AS run_day")
 
 
-def side_feeds_in(files: DataFrame, tracked: DataFrame) -> SideFeeds:
-    """Present whole report files as feeds. A filter on the day is applied before any parsing."""
-    reports = (MARKET_CAP_REPORT, PE_REPORT, MOVER_REPORT, BREAKOUT_REPORT)
-    return SideFeeds(*(csv_reports.read_report(files, report) for report in reports), tracked)
-
-
 def _is_run_day(day: date, as_of: date | None) -> bool:
     return day.weekday() < 5 and (as_of is None or 0 <= (as_of - day).days < LOOKBACK_DAYS)
 
 
-def _unpack_new_archives(store: TableStore, landed: DataFrame, check_lines: bool = False) -> None:
+def _unpack_new_archives(store: TableStore, data_dir: str, landing: str | None) -> None:
     """Stage the reports of the archives that arrived since the last run, and their rejects."""
-    if (done := store.notes.get("last_archive")) is not None:
-        landed = landed.where(f"file_id > {done}")
+    landed = read_zip_files(store.spark, data_dir, landing, after=store.notes.get("last_archive"))
     (last_id,) = landed.selectExpr("max(file_id)").first()
     if last_id is None and MEMBERS in store.tables:
         return
@@ -136,12 +139,8 @@ def _unpack_new_archives(store: TableStore, landed: DataFrame, check_lines: bool
             f"{data_line_count('body')} AS data_lines",
         )
     )
-    writes = [
+    store.stage(
         Write(MEMBERS, reports, "append", partition_by="feed"),
-        Write(UNREADABLE, archives.unreadable(members), "append"),
-    ]
-    if check_lines:
-        malformed = csv_reports.malformed(archives.price_lines(members))
-        writes.append(Write("archive_lines_quarantine", malformed, "append"))
-    store.stage(*writes)
+        Write(REJECTS, archives.rejects(members), "append"),
+    )
     store.notes["last_archive"] = last_id

@@ -8,16 +8,13 @@ from afterbell.defaults import AVERAGE_LENGTHS, INDEX_CODES, UNIVERSE_SIZE
 from afterbell.operators.audits import row_counts
 from afterbell.operators.bars import index_bars, index_lines, stock_bars
 from afterbell.operators.index_tables import change_matrix, index_cards, priced, volatility_extremes
-from afterbell.operators.lists import breakout_list, known_names, mover_list
+from afterbell.operators.lists import breakout_list, mover_list, universe_names
 from afterbell.operators.sessions import latest_file_date
 from afterbell.operators.valuations import (
-    largest,
     largest_first,
-    newest_market_caps,
     newest_valuations,
-    only_symbols,
+    valued_universe,
     with_valuations,
-    with_valuations_of_largest,
 )
 from afterbell.plans.updates import BAR_VALUES, PriceSource
 from afterbell.runtime import concurrently
@@ -31,6 +28,8 @@ from afterbell.sinks.dashboard_files import (
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS
 from afterbell.sinks.store import TableStore, Write, open_store, publish, require_separate
 from afterbell.sources.feeds import SideFeeds, read_checked_feeds, read_feeds, read_side_feeds
+from afterbell.sources.folders import read_csv_files
+from afterbell.sources.report_feeds import side_feeds_in, valuations_in
 from afterbell.sources.schemas import PRICES
 
 
@@ -49,8 +48,34 @@ def backfill_all_outputs(
     outputs. Returns the row count and last date of each table, as read back from its files.
     """
     (prices,) = read_checked_feeds(spark, data_dir, "price_feed")
-    source, feeds = PriceSource.of_feed(prices), read_side_feeds(spark, data_dir)
-    return rebuild_and_publish(source, feeds, output, state, universe_size, lengths, codes)
+    feeds = read_side_feeds(spark, data_dir)
+    source, universe = _open_feed(prices, feeds.caps, feeds.ratios, universe_size)
+    return _rebuild_and_publish(source, feeds, universe, output, state, lengths, codes)
+
+
+def backfill_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    state: str | None = None,
+    landing: str | None = None,
+    universe_size: int = UNIVERSE_SIZE,
+    lengths: Sequence[int] = AVERAGE_LENGTHS,
+    codes: Sequence[str] = INDEX_CODES,
+) -> DataFrame:
+    """Build the state and the seven dashboard tables straight from the exchange's CSV files.
+
+    This is the full build for an installation that has a folder of reports and no feed tables.
+    """
+    files = read_csv_files(spark, data_dir, landing)
+    (tracked,) = read_checked_feeds(spark, data_dir, "tracked_indices")
+    source, universe = concurrently(
+        spark,
+        lambda: PriceSource.of_files(files),
+        lambda: valued_universe(valuations_in(files), universe_size),
+    )
+    feeds = side_feeds_in(files, tracked)
+    return _rebuild_and_publish(source, feeds, universe, output, state, lengths, codes)
 
 
 def backfill_stock_table(
@@ -67,7 +92,7 @@ def backfill_stock_table(
     """
     prices, caps, ratios = read_checked_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
     store = open_store(spark, state, "state")
-    _load_stocks(store, PriceSource.of_feed(prices), caps, ratios, universe_size, lengths)
+    _load_stocks(store, *_open_feed(prices, caps, ratios, universe_size), lengths)
     store.commit()
     return STOCKS.read(store)
 
@@ -141,18 +166,29 @@ def export_stock_history_csv(
     Returns the rows as they read back from the export.
     """
     prices, caps, ratios = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
-    bars = with_valuations(stock_bars(prices, *BAR_VALUES), *newest_valuations(caps, ratios))
+    bars = with_valuations(stock_bars(prices, *BAR_VALUES), newest_valuations(caps, ratios))
     history = bars.selectExpr(*STOCKS.columns)
     export = numbered_export("stock_history", history, *largest_first(), "trade_date")
     return from_export(publish(output, export))
 
 
-def rebuild_and_publish(
+def _open_feed(
+    prices: DataFrame, cap_feed: DataFrame, pe_feed: DataFrame, universe_size: int
+) -> tuple[PriceSource, DataFrame]:
+    source, universe = concurrently(
+        prices.sparkSession,
+        lambda: PriceSource.of_feed(prices),
+        lambda: valued_universe(newest_valuations(cap_feed, pe_feed), universe_size),
+    )
+    return source, universe
+
+
+def _rebuild_and_publish(
     source: PriceSource,
     feeds: SideFeeds,
+    universe: DataFrame,
     output: str | None,
     state: str | None,
-    universe_size: int,
     lengths: Sequence[int],
     codes: Sequence[str],
 ) -> DataFrame:
@@ -162,7 +198,7 @@ def rebuild_and_publish(
     store, outputs = open_store(spark, state, "state"), open_store(spark, output, "dashboards")
     *_, mover_day, breakout_day = concurrently(
         spark,
-        lambda: _load_stocks(store, source, feeds.caps, feeds.ratios, universe_size, lengths),
+        lambda: _load_stocks(store, source, universe, lengths),
         lambda: _load_indices(store, source, feeds.tracked, lengths),
         lambda: _load_matrix(store, source, feeds.tracked, codes),
         lambda: outputs.stage(Write("row_counts", row_counts(source.lines, feeds, False))),
@@ -174,22 +210,10 @@ def rebuild_and_publish(
     return describe_outputs(outputs)
 
 
-def universe_names(prices: DataFrame, cap_feed: DataFrame, size: int) -> DataFrame:
-    """Return every name that one of the ``size`` largest equities has traded under."""
-    universe = largest(newest_market_caps(cap_feed), size)
-    return known_names(only_symbols(stock_bars(prices, "security"), universe))
-
-
 def _load_stocks(
-    state: TableStore,
-    source: PriceSource,
-    cap_feed: DataFrame,
-    pe_feed: DataFrame,
-    size: int,
-    lengths: Sequence[int],
+    state: TableStore, source: PriceSource, universe: DataFrame, lengths: Sequence[int]
 ) -> None:
-    caps, ratios = newest_valuations(cap_feed, pe_feed)
-    bars = with_valuations_of_largest(stock_bars(source.lines, *BAR_VALUES), caps, ratios, size)
+    bars = stock_bars(source.lines, *BAR_VALUES, symbols=universe).join(universe, "symbol")
     STOCKS.load(state, bars, source.revision, lengths)
     source.record_rebuild(state, STOCKS.table)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from afterbell.defaults import LAST_MID_RANK, UNIVERSE_SIZE
 from afterbell.functions.measures import cap_category
-from afterbell.operators.bars import equities, equity_lines, exported_bars, stock_bars
+from afterbell.operators.bars import equities, exported_bars, only_symbols, stock_bars
 from afterbell.operators.cleaning import dated, summarise, typed
 from afterbell.operators.components import smallest_connected
 from afterbell.operators.ranking import with_group_totals
@@ -16,7 +16,6 @@ from afterbell.operators.valuations import (
     largest,
     market_caps,
     newest_market_caps,
-    only_symbols,
     sectors,
     with_cap_rank,
 )
@@ -30,22 +29,20 @@ def top_market_cap_universe(
 ) -> DataFrame:
     """Choose the largest equities and show which lack prices or a place in the earlier export."""
     caps, prices, export = read_feeds(spark, data_dir, "mcap_feed", "price_feed", "stored_stocks")
-    universe = largest(newest_market_caps(caps), universe_size)
-
-    def members_in(rows: DataFrame, flag: str) -> DataFrame:
-        return only_symbols(rows.select("symbol").distinct(), universe).withColumn(flag, F.lit(True))
-
-    facts = universe.unionByName(
-        members_in(equity_lines(prices), "has_prices"), allowMissingColumns=True
-    ).unionByName(members_in(exported_bars(export, "symbol"), "is_stored"), allowMissingColumns=True)
-    return summarise(
-        facts,
-        ["symbol"],
-        "max(cap_rank) AS cap_rank",
-        "max(mcap) AS mcap",
-        "count(has_prices) > 0 AS has_prices",
-        "count(is_stored) > 0 AS is_stored",
-    ).select("cap_rank", "symbol", "mcap", "has_prices", "is_stored")
+    universe = materialize(largest(newest_market_caps(caps), universe_size))
+    priced = stock_bars(prices, symbols=universe)
+    stored = only_symbols(exported_bars(export, "symbol"), universe)
+    return (
+        universe.join(priced.selectExpr("symbol", "true AS priced").distinct(), "symbol", "left")
+        .join(stored.selectExpr("symbol", "true AS stored").distinct(), "symbol", "left")
+        .selectExpr(
+            "cap_rank",
+            "symbol",
+            "mcap",
+            "priced IS NOT NULL AS has_prices",
+            "stored IS NOT NULL AS is_stored",
+        )
+    )
 
 
 def build_stock_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ together with whatever was sent again for earlier days. Repeating a run day chan
 a run that stops leaves the earlier state in force.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,16 @@ from afterbell.defaults import INDEX_CODES
 from afterbell.operators.sessions import calendar_of
 from afterbell.operators.valuations import newest_valuations, with_valuations, with_valuations_as_of
 from afterbell.plans.updates import (
-    PriceSource,
+    apply_and_publish,
     open_feed_and_state,
     update_indices,
     update_matrix,
     update_stocks,
 )
-from afterbell.runtime import concurrently
-from afterbell.sinks.dashboard_files import (
-    OUTPUTS,
-    dashboard_files,
-    describe_outputs,
-    numbered_export,
-)
+from afterbell.sinks.dashboard_files import numbered_export
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS
-from afterbell.sinks.store import TableStore, open_store, require_separate
-from afterbell.sources.feeds import SideFeeds, read_checked_feeds, read_side_feeds
+from afterbell.sinks.store import open_store, require_separate
+from afterbell.sources.feeds import read_checked_feeds, read_side_feeds
 
 
 def daily_update_all_outputs(
@@ -49,7 +43,9 @@ def daily_update_all_outputs(
     source, store = open_feed_and_state(spark, data_dir, state, STOCKS, INDICES, MATRIX, codes=codes)
     outputs = open_store(spark, output, "dashboards")
     run_day = run_day or source.next_day(store, STOCKS)
-    return apply_and_publish(store, outputs, source, read_side_feeds(spark, data_dir), run_day)
+    feeds = read_side_feeds(spark, data_dir)
+    valuations = newest_valuations(feeds.caps, feeds.ratios, up_to=run_day)
+    return apply_and_publish(store, outputs, source, feeds, valuations, run_day)
 
 
 def daily_stock_upsert(
@@ -63,7 +59,8 @@ def daily_stock_upsert(
     source, store = open_feed_and_state(spark, data_dir, state, STOCKS)
     caps, ratios = read_checked_feeds(spark, data_dir, "mcap_feed", "pe_feed")
     run_day = run_day or source.next_day(store, STOCKS)
-    update_stocks(store, source, run_day, _valued_on(run_day, caps, ratios))
+    valuations = newest_valuations(caps, ratios, up_to=run_day)
+    update_stocks(store, source, run_day, lambda bars: with_valuations(bars, valuations))
     store.commit()
     return STOCKS.read(store, "origin")
 
@@ -114,36 +111,3 @@ def catch_up_after_outage(
         update_stocks(store, source, max(missed[start : start + days_per_step]), valued)
         store.commit()
     return STOCKS.read(store)
-
-
-def apply_and_publish(
-    state: TableStore,
-    outputs: TableStore,
-    source: PriceSource,
-    feeds: SideFeeds,
-    run_day: date | None,
-) -> DataFrame:
-    """Update all of the state up to ``run_day``, publish the dashboard tables and describe them.
-
-    The state is committed last. A run that stops after publishing therefore picks the same run
-    day again, and publishes the same tables.
-    """
-    if run_day is None and set(OUTPUTS) <= set(outputs.tables):
-        return describe_outputs(outputs)
-    if run_day is not None and run_day < source.last_applied(state, STOCKS.table, date.min):
-        raise ValueError(f"The state is past {run_day}; its tables would disagree with the lists")
-    concurrently(
-        state.spark,
-        lambda: update_stocks(state, source, run_day, _valued_on(run_day, feeds.caps, feeds.ratios)),
-        lambda: update_indices(state, source, run_day, feeds.tracked),
-        lambda: update_matrix(state, source, run_day, feeds.tracked),
-    )
-    outputs.publish(*dashboard_files(state, feeds, mover_day=run_day, breakout_day=run_day))
-    state.commit()
-    return describe_outputs(outputs)
-
-
-def _valued_on(
-    day: date | None, caps: DataFrame, ratios: DataFrame
-) -> Callable[[DataFrame], DataFrame]:
-    return lambda bars: with_valuations(bars, *newest_valuations(caps, ratios, up_to=day))

@@ -16,6 +16,7 @@ from afterbell.sources.feeds import read_feed
 from afterbell.sources.folders import read_csv_files
 from afterbell.sources.schemas import (
     BREAKOUT_REPORT,
+    DAY_PRICES,
     MARKET_CAP_REPORT,
     MOVER_REPORT,
     PE_REPORT,
@@ -25,8 +26,6 @@ from afterbell.sources.schemas import (
     STOCK_VALUES,
 )
 
-_DAY_PRICES = ("prev_cl_pr", "open_price", "high_price", "low_price", "close_price")
-
 
 def ingest_price_files(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
@@ -63,7 +62,7 @@ def read_latest_price_day(
         "line_no",
         "file_id",
         f"{report_date_text('report_date', 'DD-MM-YYYY')} AS date_text",
-        *typed("series", "symbol", "security", *_DAY_PRICES, "net_trdqty"),
+        *typed("series", "symbol", "security", *DAY_PRICES, "net_trdqty"),
     )
 
 
@@ -171,7 +170,7 @@ def load_all_series_prices(
     """Load typed daily prices of all instruments, not only ordinary shares, partitioned by month."""
     prices = spread(read_feed(spark, data_dir, "price_feed"), "row_id").where(IS_FLAGGED_STOCK)
     keys = ["trade_date", "symbol", "series"]
-    values = ["security", *_DAY_PRICES, "net_trdval", "net_trdqty", "trades", "hi_52_wk", "lo_52_wk"]
+    values = ["security", *DAY_PRICES, "net_trdval", "net_trdqty", "trades", "hi_52_wk", "lo_52_wk"]
     valid = dated(keyed(keyed(prices, "symbol"), "series"))
     table = keep_last(valid.selectExpr(*keys, "row_id", *typed(*values)), keys, count_as="versions")
     reason = f"""CASE

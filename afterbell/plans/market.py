@@ -14,7 +14,7 @@ from afterbell.operators.cleaning import dated, summarise
 from afterbell.operators.exponential import with_exponential_averages
 from afterbell.operators.ranking import extremes, name_of_lowest
 from afterbell.operators.sessions import so_far
-from afterbell.operators.valuations import largest, newest_market_caps, only_symbols
+from afterbell.operators.valuations import largest, newest_market_caps
 from afterbell.sinks.store import Write, publish
 from afterbell.sources.feeds import read_feed, read_feeds
 
@@ -29,7 +29,7 @@ def market_dashboard(
     """Publish each session's advances, breadth, turnover and leaders among the largest equities."""
     prices, caps = read_feeds(spark, data_dir, "price_feed", "mcap_feed")
     universe = largest(newest_market_caps(caps), universe_size)
-    bars = only_symbols(stock_bars(prices, "close_price", "prev_cl_pr", "net_trdval"), universe)
+    bars = stock_bars(prices, "close_price", "prev_cl_pr", "net_trdval", symbols=universe)
     table = summarise(
         with_moving_averages(bars, "symbol", lengths).selectExpr("*", f"{change()} AS change"),
         ["trade_date"],

@@ -100,7 +100,12 @@ def stated_jobs() -> list[str]:
 
 def plain_sql(job: str) -> str:
     """Return one statement that computes a job's result from views named as the input tables."""
-    statement = f"WITH\n{_read('definitions')}SELECT * FROM (\n{_read(job)})"
+    return with_definitions(_read(job))
+
+
+def with_definitions(query: str) -> str:
+    """Complete a query that uses the shared definitions and rules."""
+    statement = f"WITH\n{_read('definitions')}SELECT * FROM (\n{query})"
     while _RULE_CALL.search(statement):
         statement = _RULE_CALL.sub(lambda call: _RULES[call[1]].replace("@", call[2]), statement)
     return statement

@@ -8,21 +8,20 @@ from afterbell.functions.text import stripped, trimmed
 from afterbell.operators.audits import row_counts
 from afterbell.operators.bars import equity_lines, stock_bars
 from afterbell.operators.cleaning import dated, keyed, summarise, typed
-from afterbell.operators.lists import IS_MOVER
+from afterbell.operators.lists import IS_MOVER, universe_names
+from afterbell.operators.records import with_earlier_range
 from afterbell.operators.sessions import by_date, session_dates
-from afterbell.plans.backfill import universe_names
 from afterbell.runtime import materialize, spread
 from afterbell.sinks.store import Write, publish
 from afterbell.sources.feeds import SIDE_FEEDS, SideFeeds, read_feed, read_feeds
-from afterbell.sources.schemas import PRICES
+from afterbell.sources.schemas import DAY_PRICES, PRICES
 
 _NUMERIC = (*PRICES, "net_trdval", "net_trdqty")
-_DAY_PRICES = ("prev_cl_pr", "open_price", "high_price", "low_price", "close_price")
 
 # What makes a bar unfit to publish. A comparison with null breaks no rule.
 BAR_RULES = {
-    "missing_price": " OR ".join(f"{price} IS NULL" for price in _DAY_PRICES),
-    "non_positive_price": f"least({', '.join(_DAY_PRICES)}) <= 0",
+    "missing_price": " OR ".join(f"{price} IS NULL" for price in DAY_PRICES),
+    "non_positive_price": f"least({', '.join(DAY_PRICES)}) <= 0",
     "high_below_low": "high_price < low_price",
     "outside_day_range": (
         "greatest(open_price, close_price) > high_price "
@@ -125,24 +124,16 @@ def previous_close_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def recompute_52_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute rolling 52-week highs and lows and flag records, to check the exchange's own."""
     prices = read_feed(spark, data_dir, "price_feed")
-    year_before = by_date("symbol", frame="RANGE BETWEEN 364 PRECEDING AND 1 PRECEDING")
-    return (
-        stock_bars(prices, "high_price", "low_price", "hi_52_wk", "lo_52_wk")
-        .selectExpr(
-            "*",
-            f"max(high_price) {year_before} AS earlier_high",
-            f"min(low_price) {year_before} AS earlier_low",
-        )
-        .selectExpr(
-            "trade_date",
-            "symbol",
-            "greatest(high_price, earlier_high) AS high_52w",
-            "least(low_price, earlier_low) AS low_52w",
-            "hi_52_wk",
-            "lo_52_wk",
-            "coalesce(high_price > earlier_high, false) AS is_new_high",
-            "coalesce(low_price < earlier_low, false) AS is_new_low",
-        )
+    bars = stock_bars(prices, "high_price", "low_price", "hi_52_wk", "lo_52_wk")
+    return with_earlier_range(bars, "symbol", days=52 * 7).selectExpr(
+        "trade_date",
+        "symbol",
+        "greatest(high_price, earlier_high) AS high_52w",
+        "least(low_price, earlier_low) AS low_52w",
+        "hi_52_wk",
+        "lo_52_wk",
+        "coalesce(high_price > earlier_high, false) AS is_new_high",
+        "coalesce(low_price < earlier_low, false) AS is_new_low",
     )
 
 

@@ -15,7 +15,7 @@ from afterbell.operators.valuations import (
     join_as_of,
     market_caps,
     newest_valuations,
-    pe_ratios,
+    positive_ratios,
     sectors,
     snapshots_in_force,
     with_valuations,
@@ -43,7 +43,7 @@ def sector_dashboard(
     )
     bars = stock_bars(prices, "close_price", "prev_cl_pr", days=today)
     members = materialize(
-        with_valuations(bars.join(sectors(mapping), "symbol"), *newest_valuations(caps, ratios, as_of))
+        with_valuations(bars.join(sectors(mapping), "symbol"), newest_valuations(caps, ratios, as_of))
     )
     totals = summarise(
         members, ["sector"], "count(*) AS stocks", ADVANCES, DECLINES, "sum(mcap) AS total_mcap"
@@ -68,7 +68,8 @@ def sector_dashboard(
 
 def sector_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each sector's exact median P/E at every valuation date, leaving out loss-makers."""
-    medians = exact_median(sector_ratios(spark, data_dir), ["snapshot_date", "sector"], "adjusted_pe")
+    ratios = positive_ratios(*read_feeds(spark, data_dir, "pe_feed", "sector_map"))
+    medians = exact_median(ratios, ["snapshot_date", "sector"], "adjusted_pe")
     return medians.toDF("snapshot_date", "sector", "stocks", "median_pe")
 
 
@@ -106,9 +107,3 @@ def cap_weighted_sector_change(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(mcap * change) / sum(mcap) AS weighted_change",
         "avg(change) AS equal_change",
     )
-
-
-def sector_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the positive P/E ratios of all snapshots, with their symbols' sectors."""
-    ratios, mapping = read_feeds(spark, data_dir, "pe_feed", "sector_map")
-    return pe_ratios(ratios).where("adjusted_pe > 0").join(sectors(mapping), "symbol")

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.functions.measures import change
 from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import dated, keyed, summarise
-from afterbell.plans.sectors import sector_ratios
+from afterbell.operators.valuations import positive_ratios
 from afterbell.runtime import spread
-from afterbell.sources.feeds import read_feed
+from afterbell.sources.feeds import read_feed, read_feeds
 
 # A percentile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
@@ -25,7 +25,7 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sector_pe_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each sector's cheap, typical and dear P/E over all valuation history."""
-    ratios = sector_ratios(spark, data_dir)
+    ratios = positive_ratios(*read_feeds(spark, data_dir, "pe_feed", "sector_map"))
     return _percentiles(ratios, "sector", "adjusted_pe", (10, 50, 90), count_as="observations")
 
 

@@ -16,12 +16,10 @@ from afterbell.operators.returns import HORIZONS, with_returns
 from afterbell.operators.sessions import latest_date, latest_file_date, sessions
 from afterbell.operators.short_sales import checked_reports, daily_short_sales
 from afterbell.operators.valuations import (
-    largest,
     newest_valuations,
-    only_symbols,
+    valued_universe,
     with_valuations,
     with_valuations_as_of,
-    with_valuations_of_largest,
 )
 from afterbell.runtime import materialize
 from afterbell.sinks.store import Write, publish
@@ -41,9 +39,9 @@ def stock_dashboard(
     """Publish today's price, valuation, 52-week position and returns of the largest equities."""
     prices, cap_feed, pe_feed = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
     today = latest_file_date(equities(prices), as_of)
-    caps, ratios = newest_valuations(cap_feed, pe_feed, as_of)
-    bars = stock_bars(prices, "security", "prev_cl_pr", *_YEAR_RANGE, days=[today])
-    quotes = with_valuations_of_largest(bars, caps, ratios, universe_size).selectExpr(
+    universe = valued_universe(newest_valuations(cap_feed, pe_feed, as_of), universe_size)
+    bars = stock_bars(prices, "security", "prev_cl_pr", *_YEAR_RANGE, days=[today], symbols=universe)
+    quotes = bars.join(universe, "symbol").selectExpr(
         "symbol",
         "cap_rank",
         "trade_date",
@@ -54,7 +52,7 @@ def stock_dashboard(
         f"{position_in_year()} AS position_52w",
         f"{change()} AS return_1d",
     )
-    history = only_symbols(stock_bars(prices, "close_price"), largest(caps, universe_size))
+    history = stock_bars(prices, "close_price", symbols=universe)
     table = with_returns(quotes, history, "symbol", today, *HORIZONS)
     return publish(output, Write("stock_dashboard", table))
 
@@ -82,7 +80,7 @@ def stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     days_stale = f"datediff({date_literal(latest_date(latest))}, trade_date) AS days_stale"
-    return with_valuations(latest, *newest_valuations(caps, ratios)).selectExpr(
+    return with_valuations(latest, newest_valuations(caps, ratios)).selectExpr(
         *latest.columns, "adjusted_pe", "mcap", days_stale
     )
 

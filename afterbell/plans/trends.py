@@ -10,8 +10,6 @@ from afterbell.operators.averages import with_moving_averages, within_reach
 from afterbell.operators.bars import equities, stock_bars
 from afterbell.operators.exponential import with_exponential_averages
 from afterbell.operators.sessions import by_date
-from afterbell.operators.valuations import only_symbols
-from afterbell.runtime import broadcast_if_small
 from afterbell.sources.feeds import read_feed
 
 
@@ -58,9 +56,9 @@ def refresh_averages_after_corrections(
     (last_arrival,) = prices.selectExpr("date(max(received_at))").first()
     is_fresh = f"received_at >= CAST({date_literal(last_arrival)} AS TIMESTAMP_NTZ)"
     touched = equities(prices.where(is_fresh)).select("symbol").distinct()
-    bars = only_symbols(
-        stock_bars(prices, "close_price", "received_at"), broadcast_if_small(touched)
-    ).selectExpr("trade_date", "symbol", "close_price", f"{is_fresh} AS is_fresh")
+    bars = stock_bars(prices, "close_price", "received_at", symbols=touched).selectExpr(
+        "trade_date", "symbol", "close_price", f"{is_fresh} AS is_fresh"
+    )
     averaged = with_moving_averages(bars, "symbol", lengths)
     return within_reach(averaged, "symbol", "is_fresh", max(lengths))
 

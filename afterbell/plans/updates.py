@@ -10,23 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.defaults import INDEX_CODES
 from afterbell.operators.bars import (
     IS_FLAGGED_STOCK,
-    Days,
     exported_bars,
     index_bars,
     index_lines,
     stock_bars,
     with_index_details,
 )
-from afterbell.operators.cleaning import dated, summarise
+from afterbell.operators.cleaning import Days, dated, summarise
 from afterbell.operators.index_tables import change_matrix, delivered_matrix, priced
 from afterbell.operators.sessions import latest_date
-from afterbell.operators.upsert import CARRIED_OVER, FROM_ARCHIVE, FROM_FEED
-from afterbell.operators.valuations import only_symbols
-from afterbell.runtime import broadcast_if_small, concurrently
+from afterbell.operators.upsert import CARRIED_OVER, FROM_ARCHIVE, FROM_FEED, FROM_FILE
+from afterbell.operators.valuations import Valuations, with_valuations
+from afterbell.runtime import concurrently, materialize
+from afterbell.sinks.dashboard_files import OUTPUTS, dashboard_files, describe_outputs
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS, ChangeMatrix, PriceHistory
 from afterbell.sinks.store import TableStore, open_store
 from afterbell.sources import archives, csv_reports
-from afterbell.sources.feeds import read_checked_feeds
+from afterbell.sources.feeds import SideFeeds, read_checked_feeds
 from afterbell.sources.schemas import PRICE_REPORT, PRICES, STOCK_VALUES
 
 # What a price line contributes to a stock's row; the valuations come from other feeds.
@@ -56,7 +56,16 @@ class PriceSource:
     def of_members(cls, members: DataFrame) -> "PriceSource":
         """Draw on the members of unpacked archives."""
         marks = _marks(csv_reports.of_kind(members, PRICE_REPORT), "file_id")
-        return cls("archives", csv_reports.sound(archives.price_lines(members)), FROM_ARCHIVE, marks)
+        lines = csv_reports.sound(archives.price_lines(members))
+        return cls("archives", lines, FROM_ARCHIVE, marks)
+
+    @classmethod
+    def of_files(cls, files: DataFrame) -> "PriceSource":
+        """Draw on loose CSV files, which are parsed once for all the tables built from them."""
+        marks = _marks(csv_reports.of_kind(files, PRICE_REPORT), "file_id")
+        lines = csv_reports.read_report(files, PRICE_REPORT)
+        ordered = lines.selectExpr("*", "array(file_id, line_no) AS row_id")
+        return cls("files", materialize(ordered), FROM_FILE, marks)
 
     def pending_days(self, state: TableStore, table: str, up_to: date | None) -> list[date]:
         """Return the days up to ``up_to`` that hold something new for ``table``; none without it."""
@@ -127,8 +136,7 @@ def open_feed_and_state(
 
 def incoming_bars(lines: DataFrame, symbols: DataFrame, days: Days = None) -> DataFrame:
     """Return the bars that an update accepts: flagged as stocks, and of known ``symbols``."""
-    bars = stock_bars(lines.where(IS_FLAGGED_STOCK), *BAR_VALUES, days=days)
-    return only_symbols(bars, broadcast_if_small(symbols))
+    return stock_bars(lines.where(IS_FLAGGED_STOCK), *BAR_VALUES, days=days, symbols=symbols)
 
 
 def update_stocks(
@@ -165,6 +173,35 @@ def update_matrix(
         source.record(state, MATRIX.table, days)
 
 
+def apply_and_publish(
+    state: TableStore,
+    outputs: TableStore,
+    source: PriceSource,
+    feeds: SideFeeds,
+    valuations: Valuations,
+    run_day: date | None,
+) -> DataFrame:
+    """Update all of the state up to ``run_day``, publish the dashboard tables and describe them.
+
+    The state is committed last. A run that stops after publishing therefore picks the same run
+    day again, and publishes the same tables.
+    """
+    if run_day is None and set(OUTPUTS) <= set(outputs.tables):
+        return describe_outputs(outputs)
+    if run_day is not None and run_day < source.last_applied(state, STOCKS.table, date.min):
+        raise ValueError(f"The state is past {run_day}; its tables would disagree with the lists")
+    enrich = partial(with_valuations, valuations=valuations)
+    concurrently(
+        state.spark,
+        lambda: update_stocks(state, source, run_day, enrich),
+        lambda: update_indices(state, source, run_day, feeds.tracked),
+        lambda: update_matrix(state, source, run_day, feeds.tracked),
+    )
+    outputs.publish(*dashboard_files(state, feeds, mover_day=run_day, breakout_day=run_day))
+    state.commit()
+    return describe_outputs(outputs)
+
+
 def _marks(rows: DataFrame, id_column: str) -> dict[date, str]:
     files = summarise(rows, ["file_name"], f"max({id_column}) AS last_id", "count(*) AS size")
     days = summarise(dated(files), ["trade_date"], "concat_ws('/', max(last_id), sum(size))")

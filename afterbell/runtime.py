@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most rows of a narrow lookup table that are sent to every executor.
+_MIB = 1 << 20
+
+# A lookup table is sent to every executor if it stems from few bytes or counts few rows.
+SURELY_SMALL_BYTES = 8 * _MIB
 BROADCAST_ROWS = 2_000_000
 
-_MIB = 1 << 20
-_SURELY_SMALL_BYTES = 8 * _MIB
 _UNSPLIT_INPUT_BYTES = 32 * _MIB
 _SPREAD_TASK_BYTES = _MIB // 4
 
@@ -57,20 +58,33 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+class Lookup(NamedTuple):
+    """The lesser side of a join, and whether it is marked for broadcast."""
+
+    rows: DataFrame
+    is_broadcast: bool
+
+
+def measure(lookup: DataFrame) -> Lookup:
     """Mark a narrow lookup table for broadcast if it fits; otherwise its join is shuffled.
 
     Adaptive execution makes the same choice, but only once it has begun to shuffle the other
     side. Measuring first spares that shuffle where the other side is a whole feed.
     """
-    if _estimated_bytes(lookup) <= _SURELY_SMALL_BYTES:
-        return lookup
-    lookup = materialize(lookup)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    if _estimated_bytes(lookup) > SURELY_SMALL_BYTES:
+        lookup = materialize(lookup)
+        if lookup.count() > BROADCAST_ROWS:
+            return Lookup(lookup, is_broadcast=False)
+    return Lookup(F.broadcast(lookup), is_broadcast=True)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Return ``lookup`` ready for a join, as ``measure`` leaves it."""
+    return measure(lookup).rows
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a small input out evenly before costly parsing; leave a large one as it is.
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal a small input out by ``columns`` before costly parsing; leave a large one as it is.
 
     A few megabytes of Parquet are read by one task, yet hold enough text to keep it busy for
     seconds. Larger inputs have enough splits of their own and are not shuffled.
@@ -81,7 +95,7 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_TASK_BYTES)
     if tasks < 2 or size > _UNSPLIT_INPUT_BYTES:
         return rows
-    return rows.repartition(tasks, unique_column)
+    return rows.repartition(tasks, *columns)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -28,17 +28,16 @@ from afterbell.sinks.folder import Folder
 _RELEASES = "_releases"
 
 # CSV as reporting tools expect it: a header, doubled quotes and values left exactly as they are.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# An empty field always reads as null. Naming another null value keeps "" an empty string.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,7 @@ class TableStore:
         entry, folders = self._tables[table], self.folders(table)
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema).format(entry["format"])
-        reader = reader.options(**_FORMAT_OPTIONS[entry["format"]])
+        reader = reader.options(**_READ_OPTIONS[entry["format"]])
         if entry["partition_by"]:
             writes = {dirname(folder) for folder in folders}
             if len(writes) == 1:
@@ -134,7 +133,7 @@ class TableStore:
             f"{self.root}/{folder}",
             format=write.file_format,
             partitionBy=write.partition_by,
-            **_FORMAT_OPTIONS[write.file_format],
+            **_WRITE_OPTIONS[write.file_format],
         )
         added = [folder]
         if write.partition_by:

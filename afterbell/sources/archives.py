@@ -15,6 +15,9 @@ from afterbell.sources.schemas import PRICE_REPORT
 # How the names of the members worth keeping start: prices, movers, breakouts and market caps.
 MEMBER_PREFIXES = ("pd", "gl", "hl", "mc")
 
+# The reason that quarantine gives for an archive that cannot be unpacked.
+UNREADABLE = "unreadable_archive"
+
 _OUTPUT_BATCH_CHARACTERS = 32 << 20
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
@@ -42,7 +45,12 @@ def unreadable(members: DataFrame) -> DataFrame:
     broken = members.where("failure IS NOT NULL").selectExpr(
         "file_id", "archive_name AS file_name", "failure"
     )
-    return csv_reports.rejected_files(broken, reason="'unreadable_archive'", detail="failure")
+    return csv_reports.rejected_files(broken, reason=f"'{UNREADABLE}'", detail="failure")
+
+
+def rejects(members: DataFrame) -> DataFrame:
+    """Return quarantine records for unreadable archives and for malformed price lines."""
+    return unreadable(members).unionByName(csv_reports.malformed(price_lines(members)))
 
 
 def price_lines(members: DataFrame) -> DataFrame:

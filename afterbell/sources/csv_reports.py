@@ -5,7 +5,6 @@ other columns along, and a ``problem`` that is null if the line is sound.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from afterbell.functions import csv_text
 from afterbell.functions.text import has_prefix, literal
@@ -13,9 +12,9 @@ from afterbell.operators.cleaning import evaluate_once
 from afterbell.sources.schemas import HEADERS, Report
 
 
-def of_kind(files: DataFrame, report: Report) -> DataFrame:
-    """Keep the files whose name marks them as ``report``."""
-    return files.where(has_prefix("file_name", report.prefix))
+def of_kind(files: DataFrame, *reports: Report) -> DataFrame:
+    """Keep the files whose name marks them as one of ``reports``."""
+    return files.where(has_prefix("file_name", *(report.prefix for report in reports)))
 
 
 def with_header(files: DataFrame, underscores: bool = True) -> DataFrame:
@@ -32,20 +31,22 @@ def missing_headers(report: Report) -> str:
 def data_lines(files: DataFrame) -> DataFrame:
     """Split files that have a ``header`` into their non-empty later lines.
 
-    ``body`` gives way to ``line_no`` (the header is line 1), ``line``, ``fields`` and ``problem``.
+    ``body`` gives way to ``line_no`` (the header is line 1), ``line``, ``problem`` and the array
+    ``fields``, in which an empty field is null.
     """
     carried = [column for column in files.columns if column != "body"]
     lines = (
-        files.selectExpr(*carried, f"posexplode({csv_text.lines('body')}) AS (line_index, line)")
-        .where("line_index > 0 AND line != ''")
-        .selectExpr(*carried, "line_index + 1 AS line_no", "line")
+        files.selectExpr("*", "size(header) AS width")
+        .selectExpr(*carried, "width", f"posexplode({csv_text.lines('body')}) AS (skipped, line)")
+        .where("skipped > 0 AND line != ''")
     )
+    fields = f"transform({csv_text.fields('line')}, field -> if(field = '', NULL, field))"
     problem = (
         f"CASE WHEN {csv_text.has_unclosed_quote('line')} THEN 'unclosed_quote' "
-        "WHEN size(fields) > size(header) THEN 'too_many_fields' END"
+        "WHEN size(fields) > width THEN 'too_many_fields' END"
     )
-    return evaluate_once(lines, "fields", csv_text.fields("line")).withColumn(
-        "problem", F.expr(problem)
+    return evaluate_once(lines, "fields", fields).selectExpr(
+        *carried, "skipped + 1 AS line_no", "line", f"{problem} AS problem", "fields"
     )
 
 
@@ -55,13 +56,14 @@ def report_lines(files: DataFrame, report: Report) -> DataFrame:
     Columns bind by name, the first of equal names counting. Empty fields, absent columns and
     fields missing from a short line are null.
     """
-    places = ", ".join(f"int(array_position(header, {_header_of(c)}))" for c in report.columns)
-    lines = data_lines(files.withColumn("places", F.expr(f"array({places})")))
-    bound = [
-        f"nullif(get(fields, places[{place}] - 1), '') AS {column}"
-        for place, column in enumerate(report.columns)
-    ]
-    return lines.selectExpr("* EXCEPT (header, places, fields)", *bound)
+    places = {column: f"place_of_{column}" for column in report.columns}
+    located = files.selectExpr(
+        "*", *(f"int(array_position(header, {_header_of(c)})) - 1 AS {places[c]}" for c in places)
+    )
+    return data_lines(located).selectExpr(
+        f"* EXCEPT (header, fields, {', '.join(places.values())})",
+        *(f"get(fields, {place}) AS {column}" for column, place in places.items()),
+    )
 
 
 def read_report(files: DataFrame, report: Report) -> DataFrame:

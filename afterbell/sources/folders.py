@@ -24,17 +24,24 @@ def read_csv_files(spark: SparkSession, data_dir: str, landing: str | None = Non
     )
 
 
-def read_zip_files(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """Return the ``zip_files`` table, or the archives under ``landing`` if that is given."""
+def read_zip_files(
+    spark: SparkSession, data_dir: str, landing: str | None = None, after: int | None = None
+) -> DataFrame:
+    """Return the ``zip_files`` table, or the archives under ``landing`` if that is given.
+
+    With ``after``, only archives with a higher ``file_id`` are read.
+    """
     if landing is None:
-        return read_feed(spark, data_dir, "zip_files")
-    return _read_folder(spark, landing, "*.[zZ][iI][pP]")
+        archives = read_feed(spark, data_dir, "zip_files")
+    else:
+        archives = _read_folder(spark, landing, "*.[zZ][iI][pP]", (after or 0) >> _TIE_BITS)
+    return archives if after is None else archives.where(f"file_id > {after}")
 
 
-def _read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def _read_folder(spark: SparkSession, folder: str, pattern: str, since_ms: int = 0) -> DataFrame:
     files = spark.read.load(
         str(folder), format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-    )
+    ).where(f"modificationTime >= timestamp_millis({since_ms})")
     listing = files.selectExpr("path", "unix_millis(modificationTime) AS arrival")
     ids = number_rows(listing, ["path"], within=["arrival"]).selectExpr(
         "path",

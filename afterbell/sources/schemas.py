@@ -22,6 +22,9 @@ PRICES = (
     "lo_52_wk",
 )
 
+# The prices that belong to the session itself, in the order of the price file.
+DAY_PRICES = ("prev_cl_pr", "open_price", "high_price", "low_price", "close_price")
+
 # What the stock table says about a symbol and day, before averages are added.
 STOCK_VALUES = ("security", *PRICES, "adjusted_pe", "mcap", "net_trdval")
 

@@ -16,10 +16,10 @@ from afterbell.sinks.history import STOCKS, by_month
 from afterbell.sinks.store import TableStore, Write
 from afterbell.sources import archives, csv_reports
 from afterbell.sources.feeds import read_checked_feeds, read_feed, stream_feed
+from afterbell.sources.schemas import DAY_PRICES
 from afterbell.streaming.batches import days_in, months_of, read_or_empty, stage_changes, work_off
 
 _LINE_KEYS = ("row_id", "file_name", "series", "symbol")
-_DAY_PRICES = ("prev_cl_pr", "open_price", "high_price", "low_price", "close_price")
 
 
 def stream_daily_updates(
@@ -78,8 +78,8 @@ def stream_breakout_alerts(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raise one alert, however often it is listed, when a stored stock sets a 52-week record."""
-    names = known_names(exported_bars(read_feed(spark, data_dir, "stored_stocks"), "symbol", "security"))
-    names = materialize(names)
+    export = read_feed(spark, data_dir, "stored_stocks")
+    names = known_names(exported_bars(export, "symbol", "security"))
 
     def apply_batch(store: TableStore, listed: DataFrame, _: int) -> None:
         alerts = listed.distinct().join(names, "security", "left_semi")
@@ -107,11 +107,9 @@ def stream_archive_ingest(
 
     def apply_batch(store: TableStore, unpacked: DataFrame, _: int) -> None:
         members = materialize(unpacked)
-        lines = archives.price_lines(members)
-        rejects = archives.unreadable(members).unionByName(csv_reports.malformed(lines))
         store.stage(
             Write("archive_prices", _raw_prices(members), "append"),
-            Write("archive_prices_quarantine", rejects, "append"),
+            Write("archive_prices_quarantine", archives.rejects(members), "append"),
         )
 
     stream = archives.unpack(stream_feed(spark, data_dir, "zip_files", files_per_batch))
@@ -125,5 +123,5 @@ def _raw_prices(members: DataFrame) -> DataFrame:
         "member_no",
         "line_no",
         "trade_date",
-        *typed("series", "symbol", "security", *_DAY_PRICES),
+        *typed("series", "symbol", "security", *DAY_PRICES),
     )
