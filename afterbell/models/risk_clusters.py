@@ -55,7 +55,10 @@ def assign_clusters(figures: DataFrame, clusters: int, seed: int) -> DataFrame:
     size, *deviations = figures.selectExpr("count(*)", *spreads).first()
     if size == 0:
         return figures.withColumn("cluster_id", F.lit(0))
-    scaled = (F.col(name) / each if each else F.lit(0.0) for name, each in zip(_FIGURES, deviations))
+    scaled = (
+        F.col(name) / deviation if deviation else F.lit(0.0)
+        for name, deviation in zip(_FIGURES, deviations)
+    )
     points = figures.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

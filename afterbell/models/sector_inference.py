@@ -87,7 +87,7 @@ def _signals(
     moves: DataFrame, training: DataFrame, index_moves: DataFrame, names: Sequence[str]
 ) -> DataFrame:
     """Return one row per session, whose ``signals`` follow the order of ``names``."""
-    members = moves.join(training, "symbol").selectExpr("trade_date", "sector", "move", "1 AS weight")
+    members = moves.join(training, "symbol").selectExpr(*index_moves.columns, "1 AS weight")
     means = summarise(
         members.unionByName(index_moves.selectExpr("*", f"{_INDEX_WEIGHT} AS weight")),
         ["trade_date", "sector"],

@@ -40,7 +40,8 @@ def _lift_smaller_neighbours(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a parent has no other neighbour."""
-    nodes = summarise(_both_ways(links), ["node"], "count(*) AS links", "any(other < node) AS child")
+    ends = _both_ways(links)
+    nodes = summarise(ends, ["node"], "count(*) AS links", "any(other < node) AS child")
     return nodes.where("child AND links > 1").isEmpty()
 
 

@@ -30,7 +30,9 @@ def with_earlier_range(bars: DataFrame, key: str, days: int) -> DataFrame:
     highs = ", ".join(extreme("max", "high_price", carried) for carried in (False, True))
     lows = ", ".join(extreme("min", "low_price", carried) for carried in (False, True))
     return (
-        placed.selectExpr("*", f"greatest({highs}) AS earlier_high", f"least({lows}) AS earlier_low")
+        placed.selectExpr(
+            "*", f"greatest({highs}) AS earlier_high", f"least({lows}) AS earlier_low"
+        )
         .where("NOT is_carried")
         .drop("is_carried", "block", "place")
     )

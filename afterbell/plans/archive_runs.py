@@ -19,7 +19,7 @@ from afterbell.plans.updates import (
     update_stocks,
 )
 from afterbell.runtime import concurrently, materialize
-from afterbell.sinks.history import INDICES, MATRIX, STOCKS, PriceHistory
+from afterbell.sinks.history import WHOLE_STATE, PriceHistory
 from afterbell.sinks.store import TableStore, Write, open_store, require_separate
 from afterbell.sources import archives
 from afterbell.sources.feeds import read_checked_feeds
@@ -104,7 +104,7 @@ def daily_run_from_archives(
     came in an archive or loose. Returns each table's row count and last date, and the run day.
     """
     require_separate(state, output)
-    store = open_state(spark, data_dir, state, STOCKS, INDICES, MATRIX, codes=codes)
+    store = open_state(spark, data_dir, state, *WHOLE_STATE, codes=codes)
     _unpack_new_archives(store, data_dir, landing)
     store.commit()
     source = PriceSource.of_members(store.read(MEMBERS))

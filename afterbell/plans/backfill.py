@@ -112,7 +112,10 @@ def backfill_index_table(
 
 
 def index_change_matrix(
-    spark: SparkSession, data_dir: str, output: str | None = None, codes: Sequence[str] = INDEX_CODES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    codes: Sequence[str] = INDEX_CODES,
 ) -> DataFrame:
     """Publish the date-by-index table of daily changes that feeds the heatmap and the cards."""
     prices, tracked = read_feeds(spark, data_dir, "price_feed", "tracked_indices")
@@ -121,7 +124,10 @@ def index_change_matrix(
 
 
 def latest_index_cards(
-    spark: SparkSession, data_dir: str, output: str | None = None, codes: Sequence[str] = INDEX_CODES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    codes: Sequence[str] = INDEX_CODES,
 ) -> DataFrame:
     """Publish one row of cards: each index's latest change as an arrowed label and as a number."""
     prices, tracked = read_feeds(spark, data_dir, "price_feed", "tracked_indices")
@@ -139,7 +145,10 @@ def sector_volatility_extremes(
 
 
 def refresh_gainers_losers(
-    spark: SparkSession, data_dir: str, output: str | None = None, universe_size: int = UNIVERSE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    universe_size: int = UNIVERSE_SIZE,
 ) -> DataFrame:
     """Replace the published gainers and losers with the newest list, limited to the universe."""
     movers, prices, caps = read_feeds(spark, data_dir, "mover_feed", "price_feed", "mcap_feed")
@@ -149,7 +158,10 @@ def refresh_gainers_losers(
 
 
 def refresh_new_highs(
-    spark: SparkSession, data_dir: str, output: str | None = None, universe_size: int = UNIVERSE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    universe_size: int = UNIVERSE_SIZE,
 ) -> DataFrame:
     """Replace the published 52-week records with the newest list, limited to the universe."""
     records, prices, caps = read_feeds(spark, data_dir, "breakout_feed", "price_feed", "mcap_feed")

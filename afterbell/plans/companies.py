@@ -45,7 +45,9 @@ def top_market_cap_universe(
     )
 
 
-def build_stock_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_stock_metadata(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the name, sector and size class of every equity in the newest market-cap file."""
     caps, mapping = read_feeds(spark, data_dir, "mcap_feed", "sector_map")
     lines = dated(equities(caps), "snapshot_date", [latest_file_date(caps)])
@@ -57,10 +59,11 @@ def build_stock_metadata(spark: SparkSession, data_dir: str, output: str | None
     )
     # Everything below the mid-sized companies is small, so the rest need no rank.
     ranks = largest(listed, LAST_MID_RANK).select("symbol", "cap_rank")
+    size_class = f"{cap_category()} AS cap_category"
     table = (
         listed.join(ranks, "symbol", "left")
         .join(sectors(mapping), "symbol", "left")
-        .selectExpr("symbol", "security_name", "sector", "mcap", f"{cap_category()} AS cap_category")
+        .selectExpr("symbol", "security_name", "sector", "mcap", size_class)
     )
     return publish(output, Write("stock_metadata", table))
 
@@ -106,9 +109,10 @@ def universe_turnover(
         )
         .where("compared_on IS NOT NULL")
     )
+    keys = ["compared_on", "symbol"]
     is_in, was_in = (f"coalesce({rank} <= {universe_size}, false)" for rank in ("later", "earlier"))
     return (
-        summarise(sides, ["compared_on", "symbol"], "max(later) AS later", "max(earlier) AS earlier")
+        summarise(sides, keys, "max(later) AS later", "max(earlier) AS earlier")
         .where(f"{is_in} != {was_in}")
         .selectExpr(
             "compared_on AS snapshot_date",
@@ -127,7 +131,7 @@ def security_name_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "security")
     spans = _name_spans(bars.where("security IS NOT NULL"))
-    return with_group_totals(materialize(spans), "security", "symbol", symbols_with_name=("sum", "1"))
+    return with_group_totals(spans, "security", "symbol", symbols_with_name=("sum", "1"))
 
 
 def company_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,7 @@ def company_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A company is known by its smallest symbol; its ``current_symbol`` is the one that traded last.
     """
-    spans = materialize(_name_spans(stock_bars(read_feed(spark, data_dir, "price_feed"), "security")))
+    spans = _name_spans(stock_bars(read_feed(spark, data_dir, "price_feed"), "security"))
     # Tying each holder of a name to its smallest holder connects them without listing all pairs.
     links = with_group_totals(
         spans.where("security IS NOT NULL"), "security", "symbol", parent=("min", "symbol")
@@ -156,10 +160,12 @@ def company_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _name_spans(bars: DataFrame) -> DataFrame:
-    return summarise(
+    """Reduce the bars, once, to a row per symbol and name."""
+    spans = summarise(
         bars,
         ["symbol", "security"],
         "min(trade_date) AS first_date",
         "max(trade_date) AS last_date",
         "count(*) AS bars",
     )
+    return materialize(spans)

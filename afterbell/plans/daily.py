@@ -22,7 +22,7 @@ from afterbell.plans.updates import (
     update_stocks,
 )
 from afterbell.sinks.dashboard_files import numbered_export
-from afterbell.sinks.history import INDICES, MATRIX, STOCKS
+from afterbell.sinks.history import INDICES, MATRIX, STOCKS, WHOLE_STATE
 from afterbell.sinks.store import open_store, require_separate
 from afterbell.sources.feeds import read_checked_feeds, read_side_feeds
 
@@ -40,7 +40,7 @@ def daily_update_all_outputs(
     Returns the row count and last date of each table, as read back from its files.
     """
     require_separate(state, output)
-    source, store = open_feed_and_state(spark, data_dir, state, STOCKS, INDICES, MATRIX, codes=codes)
+    source, store = open_feed_and_state(spark, data_dir, state, *WHOLE_STATE, codes=codes)
     outputs = open_store(spark, output, "dashboards")
     run_day = run_day or source.next_day(store, STOCKS)
     feeds = read_side_feeds(spark, data_dir)

@@ -76,12 +76,13 @@ def sector_trend(
 
 def sector_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sector indices by intraday range on every session; ties share a rank."""
+    widest_first = "PARTITION BY trade_date ORDER BY adr DESC"
     return (
         _read_bars(spark, data_dir, "high_price", "low_price", "close_price")
         .where(_IS_SECTOR)
         .selectExpr("trade_date", "security", f"{range_ratio()} AS adr")
         .where("adr IS NOT NULL")
-        .selectExpr("*", "rank() OVER (PARTITION BY trade_date ORDER BY adr DESC) AS volatility_rank")
+        .selectExpr("*", f"rank() OVER ({widest_first}) AS volatility_rank")
     )
 
 

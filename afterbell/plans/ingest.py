@@ -66,7 +66,9 @@ def read_latest_price_day(
     )
 
 
-def pick_snapshot_files(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+def pick_snapshot_files(
+    spark: SparkSession, data_dir: str, landing: str | None = None
+) -> DataFrame:
     """Pick the list and valuation files that a run should use, per drop folder and trading day."""
     reports = (MOVER_REPORT, BREAKOUT_REPORT, MARKET_CAP_REPORT, PE_REPORT)
     files = read_csv_files(spark, data_dir, landing)
@@ -167,7 +169,7 @@ def ingest_short_sales(
 def load_all_series_prices(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load typed daily prices of all instruments, not only ordinary shares, partitioned by month."""
+    """Load typed daily prices of all instruments, not only ordinary shares, laid out by month."""
     prices = spread(read_feed(spark, data_dir, "price_feed"), "row_id").where(IS_FLAGGED_STOCK)
     keys = ["trade_date", "symbol", "series"]
     values = ["security", *DAY_PRICES, "net_trdval", "net_trdqty", "trades", "hi_52_wk", "lo_52_wk"]
@@ -187,10 +189,11 @@ def load_all_series_prices(
 
 
 def read_stored_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn an earlier installation's stock export into a typed table, one row per symbol and day."""
+    """Turn an earlier installation's stock export into a typed table keyed by symbol and day."""
     export = read_feed(spark, data_dir, "stored_stocks")
     table = exported_bars(export, "symbol", *STOCK_VALUES).selectExpr(
         "trade_date", "symbol", *STOCK_VALUES, "source_rows"
     )
     unfit = exported_lines(export, "symbol").where("reason IS NOT NULL").drop("trade_date")
-    return publish(output, Write("stored_history", table), Write("stored_history_quarantine", unfit))
+    quarantine = Write("stored_history_quarantine", unfit)
+    return publish(output, Write("stored_history", table), quarantine)

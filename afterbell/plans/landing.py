@@ -34,7 +34,7 @@ def load_feeds_from_files(
     tables["rejects"] = archives.unreadable(members).unionByName(
         csv_reports.malformed(csv_reports.data_lines(reports))
     )
-    writes = (partial(rows.write.parquet, table_path(output, name)) for name, rows in tables.items())
+    writes = (partial(tables[name].write.parquet, table_path(output, name)) for name in tables)
     concurrently(spark, *writes)
     summaries = (_describe(read_feed(spark, output, name), name) for name in REPORTS)
     return reduce(DataFrame.unionByName, summaries)

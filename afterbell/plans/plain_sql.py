@@ -18,7 +18,8 @@ _QUOTED = '"(?:[^"]|"")*"'
 def _window_total(function: str, value: str, name: str, lengths: tuple[int, ...]) -> str:
     def total(n: int) -> str:
         last_n = f"OVER (PARTITION BY @ ORDER BY trade_date ROWS {n - 1} PRECEDING)"
-        return f"if(count({value}) {last_n} = {n}, {function}({value}) {last_n}, NULL) AS {name}_{n}"
+        is_full = f"count({value}) {last_n} = {n}"
+        return f"if({is_full}, {function}({value}) {last_n}, NULL) AS {name}_{n}"
 
     return ", ".join(map(total, lengths))
 
@@ -45,7 +46,8 @@ _RULES = {
     ),
     "whole_number": r"try_cast(regexp_extract($trimmed(@), '^[+-]?\d{1,18}$') AS BIGINT)",
     "file_date": (
-        r"try_strptime(regexp_replace(regexp_extract(@, '^[A-Za-z_]+(\d{6}|\d{8})\.(?i:csv|zip)$', 1),"
+        "try_strptime(regexp_replace("
+        r"regexp_extract(@, '^[A-Za-z_]+(\d{6}|\d{8})\.(?i:csv|zip)$', 1),"
         r" '^(\d{4})(\d\d)$', '\120\2'), '%d%m%Y')::DATE"
     ),
     "exported_date": (

@@ -42,9 +42,8 @@ def sector_dashboard(
         f"{range_ratio()} AS adr",
     )
     bars = stock_bars(prices, "close_price", "prev_cl_pr", days=today)
-    members = materialize(
-        with_valuations(bars.join(sectors(mapping), "symbol"), newest_valuations(caps, ratios, as_of))
-    )
+    valued = with_valuations(bars, newest_valuations(caps, ratios, as_of))
+    members = materialize(valued.join(sectors(mapping), "symbol"))
     totals = summarise(
         members, ["sector"], "count(*) AS stocks", ADVANCES, DECLINES, "sum(mcap) AS total_mcap"
     )

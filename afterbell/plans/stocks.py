@@ -40,7 +40,8 @@ def stock_dashboard(
     prices, cap_feed, pe_feed = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
     today = latest_file_date(equities(prices), as_of)
     universe = valued_universe(newest_valuations(cap_feed, pe_feed, as_of), universe_size)
-    bars = stock_bars(prices, "security", "prev_cl_pr", *_YEAR_RANGE, days=[today], symbols=universe)
+    values = ("security", "prev_cl_pr", *_YEAR_RANGE)
+    bars = stock_bars(prices, *values, days=[today], symbols=universe)
     quotes = bars.join(universe, "symbol").selectExpr(
         "symbol",
         "cap_rank",
@@ -124,7 +125,8 @@ def stock_price_history(
 
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily bars up to weekly and monthly candles for long-range charts."""
-    bars = stock_bars(read_feed(spark, data_dir, "price_feed"), *_CANDLE, "net_trdqty", "net_trdval")
+    prices = read_feed(spark, data_dir, "price_feed")
+    bars = stock_bars(prices, *_CANDLE, "net_trdqty", "net_trdval")
     # Shuffling before each bar is doubled moves half the rows, and serves both kinds of period.
     periods = bars.repartition("symbol").selectExpr(
         "*",
@@ -168,11 +170,11 @@ def stock_market_beta(spark: SparkSession, data_dir: str, min_pairs: int = 20) -
     stocks = stock_bars(prices, "close_price", "prev_cl_pr").selectExpr(
         "trade_date", "symbol", f"{change()} AS y"
     )
-    # One row per headline index and session.
     market = index_bars(prices, tracked.where("kind = 'headline'"), "close_price", "prev_cl_pr")
-    market = F.broadcast(market.selectExpr("trade_date", "security AS index_name", f"{change()} AS x"))
+    market = market.selectExpr("trade_date", "security AS index_name", f"{change()} AS x")
+    # The market side has one row per headline index and session.
     moments = summarise(
-        stocks.join(market, "trade_date").where("x IS NOT NULL AND y IS NOT NULL"),
+        stocks.join(F.broadcast(market), "trade_date").where("x IS NOT NULL AND y IS NOT NULL"),
         ["symbol", "index_name"],
         "count(*) AS pairs",
         "avg(x) AS mean_x",

@@ -68,7 +68,7 @@ class PriceSource:
         return cls("files", materialize(ordered), FROM_FILE, marks)
 
     def pending_days(self, state: TableStore, table: str, up_to: date | None) -> list[date]:
-        """Return the days up to ``up_to`` that hold something new for ``table``; none without it."""
+        """Return the days that hold something new for ``table``; none without a day ``up_to``."""
         applied = self._applied(state, table)
         changed = (day for day, mark in self.marks.items() if applied.get(day.isoformat()) != mark)
         return sorted(day for day in changed if up_to is not None and day <= up_to)

@@ -71,7 +71,8 @@ class PriceHistory:
         mode, wanted = "replace", "true"
         if self.is_monthly:
             start = date_literal(since.replace(day=1))
-            closes = stored.where(f"{MONTH} < {start}").select("trade_date", self.key, "close_price")
+            earlier = stored.where(f"{MONTH} < {start}")
+            closes = earlier.select("trade_date", self.key, "close_price")
             recent = context.where(f"{MONTH} >= {start}")
             context = recent.unionByName(closes, allowMissingColumns=True)
             mode, wanted = "replace_partitions", f"trade_date >= {start}"
@@ -121,6 +122,7 @@ class ChangeMatrix:
 STOCKS = PriceHistory("stocks", "symbol", STOCK_VALUES)
 INDICES = PriceHistory("indices", "security", PRICES, is_monthly=False)
 MATRIX = ChangeMatrix("index_changes")
+WHOLE_STATE = (STOCKS, INDICES, MATRIX)
 
 
 def _averages_of(stored: DataFrame) -> list[str]:

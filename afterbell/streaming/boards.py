@@ -1,4 +1,4 @@
-"""Live boards over the price stream. Their state is one row per symbol, per day or per index bar."""
+"""Live boards over the price stream, whose state is one row per symbol, day or index bar."""
 
 from pyspark.sql import DataFrame, SparkSession
 

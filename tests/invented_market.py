@@ -154,7 +154,8 @@ class _UnrulyMarket:
 
     def _price_feed(self, day: date):
         for symbol in [*self.NAMES, "HOT", "HOT", "HOT", "HOT"]:
-            if symbol == "RARE" and self.chance.random() < 0.9 or symbol == "OLD" and day.month == 3:
+            is_idle = symbol == "RARE" and self.chance.random() < 0.9
+            if is_idle or (symbol == "OLD" and day.month == 3):
                 continue
             yield {
                 "mkt": "N",
@@ -171,7 +172,8 @@ class _UnrulyMarket:
         for index in self.chance.sample(TRACKED * 2, 7):
             series = self.chance.choices((" ", None, "\t", "EQ"), (90, 4, 4, 2))[0]
             name = index["index_name"]
-            yield {"series": series, "ind_sec": "Y", "security": self._key(name), **self._prices(name)}
+            line = {"series": series, "ind_sec": "Y", "security": self._key(name)}
+            yield {**line, **self._prices(name)}
 
     def _mcap_feed(self, day: date):
         for symbol in self.chance.sample([*self.NAMES] * 2, 14):
@@ -234,7 +236,8 @@ class _UnrulyMarket:
     def _export(self, days: list[date], key: str, names: list[str]):
         for day in days + days[-5:]:
             for name in names:
-                spellings = (f"{day}", f"{day:%d-%m-%Y}", f" {day}\t", "2024-02-30", "2024-1-5", None)
+                readable = (f"{day}", f"{day:%d-%m-%Y}", f" {day}\t")
+                spellings = (*readable, "2024-02-30", "2024-1-5", None)
                 yield {
                     "date_text": self.chance.choices(spellings, (50, 40, 5, 1, 1, 1))[0],
                     "security": self._name(name, day) if key == "symbol" else None,
@@ -261,12 +264,14 @@ class _UnrulyMarket:
         writer.writerow(f" {name.upper()}\xa0" for name in names)
         for line in self._lines(feed, day):
             fields = [(line.get(name) or "").replace("\n", " ") for name in columns]
-            writer.writerow(self.chance.choices((fields, fields[:-2], [*fields, "x"]), (8, 1, 1))[0])
+            variants = (fields, fields[:-2], [*fields, "x"])
+            writer.writerow(self.chance.choices(variants, (8, 1, 1))[0])
         text.write(f'{ending}"never closed,1{ending}')
         return self.chance.choice(("", "﻿")) + text.getvalue()
 
     def _report(self, feed: str, day: date) -> tuple[str, str]:
-        name = delivery(REPORTS[feed].prefix, day, long_year=self.chance.random() < 0.5)["file_name"]
+        long_year = self.chance.random() < 0.5
+        name = delivery(REPORTS[feed].prefix, day, long_year=long_year)["file_name"]
         return self.chance.choice((name, name.upper(), name.title())), self._csv(feed, day)
 
     def _loose_files(self, days: list[date]) -> list[dict]:

@@ -48,7 +48,8 @@ def test_members_are_listed_and_kept_by_kind(spark, data_dir, archives, tmp_path
             if feed == "pd":
                 saved = (name if len(name) <= 12 else name[:6] + name[8:]).capitalize()
             size = sum(map(bool, body.replace("\r\n", "\n").split("\n")[1:]))
-            listing.append((archive["file_id"], place, "ok", feed, name, saved, file_date(name), size))
+            details = (feed, name, saved, file_date(name), size)
+            listing.append((archive["file_id"], place, "ok", *details))
             bodies.append((feed, body))
     assert_same_rows(archive_runs.unpack_report_archives(spark, data_dir, tmp_path), listing)
     store = TableStore(spark, tmp_path)
@@ -76,7 +77,7 @@ def test_archives_are_upserted_into_the_history_once(spark, data_dir, archives,
     for (day, symbol), (file_id, line, origin) in winners.items():
         closes = [close for when, close in sorted(history[symbol].items()) if when <= day]
         windows = [(n, closes[-n:]) for n in (20, 50, 100, 200)]
-        means = [fmean(last) if len(last) == n and None not in last else None for n, last in windows]
+        means = [fmean(run) if len(run) == n and None not in run else None for n, run in windows]
         values = [number(line.get(name)) for name in (*PRICES, "net_trdval")]
         name = trimmed(line.get("security"))
         expected.append((day, symbol, file_id, name, *values, *means, origin))
@@ -103,7 +104,9 @@ def evening(tmp_path) -> tuple[str, dict]:
     caps = ("MCAP01042025.csv", "Symbol,Series,Market Cap(Rs.)\nA,EQ,500")
     data_dir = write_tables(
         tmp_path / "data",
-        stored_stocks=[{"row_id": 1, "date_text": "31-03-2025", "symbol": "A", "close_price": "10"}],
+        stored_stocks=[
+            {"row_id": 1, "date_text": "31-03-2025", "symbol": "A", "close_price": "10"}
+        ],
         zip_files=[
             landed(1, "PR020425.zip", content=day_archive("020425", 12)),
             landed(2, "PR010425.zip", content=day_archive("010425", 11, caps)),
@@ -156,7 +159,8 @@ def test_the_evening_run_survives_a_stop_and_goes_on_the_next_day(spark, evening
 def test_the_run_day_is_a_weekday_at_most_nine_days_back(spark, evening, as_of, run_day):
     data_dir, _ = evening
     land(data_dir, "zip_files", [landed(4, "PR050425.zip", content=day_archive("050425", 13))])
-    assert archive_runs.daily_run_from_archives(spark, data_dir, as_of=as_of).first().run_day == run_day
+    summary = archive_runs.daily_run_from_archives(spark, data_dir, as_of=as_of)
+    assert summary.first().run_day == run_day
 
 
 def test_archives_in_a_folder_are_unpacked_once_each(spark, empty_dir, tmp_path):

@@ -118,6 +118,10 @@ def test_a_build_from_files_takes_each_folders_newest_valuations(spark, tmp_path
     store = TableStore(spark, tmp_path / "out")
     assert_same_rows(
         store.read("stocks_data").select("symbol", "close_price", "mcap", "adjusted_p/e", "ma_2"),
-        [("A", 10.0, 300.0, 12.0, None), ("A", 20.0, 300.0, 12.0, 15.0), ("B", 5.0, 200.0, None, None)],
+        [
+            ("A", 10.0, 300.0, 12.0, None),
+            ("A", 20.0, 300.0, 12.0, 15.0),
+            ("B", 5.0, 200.0, None, None),
+        ],
     )
     assert [record["security"] for record in csv_records(store, "gainers_losers")] == ["A LTD"]

@@ -87,7 +87,8 @@ def test_many_active_symbols_are_estimated_regardless_of_repeats(spark, tmp_path
     estimates = [row[3:] for row in rows_of(sketches.approx_active_symbols(spark, data_dir))]
     assert np.array(estimates) == pytest.approx(np.array([[6e4, 6e4], [6e4, 9e4]]), rel=0.05)
     land(data_dir, "price_feed", [{**line, "row_id": -1 - line["row_id"]} for line in lines[::-3]])
-    assert [row[3:] for row in rows_of(sketches.approx_active_symbols(spark, data_dir))] == estimates
+    with_repeats = rows_of(sketches.approx_active_symbols(spark, data_dir))
+    assert [row[3:] for row in with_repeats] == estimates
 
 
 def test_risk_clusters_are_compact_and_reported(spark, data_dir, tmp_path):
@@ -106,7 +107,8 @@ def test_risk_clusters_are_compact_and_reported(spark, data_dir, tmp_path):
     assert rows_of(clusters.drop("cluster_id")) == expected
 
     rows = np.array([row[1:] for row in clusters.collect()])
-    points, labels = (rows[:, :3] - rows[:, :3].mean(0)) / rows[:, :3].std(0), rows[:, 3].astype(int)
+    values, labels = rows[:, :3], rows[:, 3].astype(int)
+    points = (values - values.mean(0)) / values.std(0)
     assert set(labels) == set(range(6))
     centres = np.array([points[labels == label].mean(0) for label in range(6)])
     distances = ((points[:, None] - centres) ** 2).sum(2)

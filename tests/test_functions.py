@@ -60,7 +60,9 @@ def test_values_are_read_by_the_strict_rules(spark, function, rule):
 
 
 def test_file_dates_are_read_by_the_strict_rule(spark):
-    names = damaged("Pd290224.csv", "Pd110125.csv", "pd10012025.CSV", "PE_260325.csv", "PR010425.zip")
+    names = damaged(
+        "Pd290224.csv", "Pd110125.csv", "pd10012025.CSV", "PE_260325.csv", "PR010425.zip"
+    )
     names += ["Pd290225.csv", "pd01010000.csv", "2024-01-01", "010124.csv", "Pd010124.csv\n"]
     expected = {name: day and str(day) for name in names for day in [brute_force.file_date(name)]}
     check(spark, f"string({dates.file_date('x')})", expected)

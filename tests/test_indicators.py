@@ -101,7 +101,7 @@ def test_exponential_averages_do_not_depend_on_batch_boundaries(spark, settings,
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
     chance = random.Random(2)
     series = {
-        f"S{n}": [None if chance.random() < 0.2 else chance.uniform(1, 99) for _ in range(3 * n + 1)]
+        f"S{n}": [None if chance.random() < 0.2 else chance.random() for _ in range(3 * n + 1)]
         for n in range(15)
     }
     series |= {"FLAT": [0.1] * 30, "NONE": [None] * 9, "LATE": [None] * 9 + [10.0, 12.0, 16.0]}

@@ -131,7 +131,10 @@ def test_loaded_price_lines_supersede_each_other_by_arrival(spark, tmp_path):
         return HEADER + "".join(f"EQ,A,A LTD,{value}\n" for value in values)
 
     archive = zipped(("Pd010425.csv", closes(2)), ("Pd020425.csv", closes(3)))
-    loose = [landed(1, "Pd010425.csv", body=closes(1)), landed(3, "Pd020425.csv", body=closes(4, 5))]
+    loose = [
+        landed(1, "Pd010425.csv", body=closes(1)),
+        landed(3, "Pd020425.csv", body=closes(4, 5)),
+    ]
     data_dir = write_tables(
         tmp_path / "data", csv_files=loose, zip_files=[landed(2, "PR020425.zip", content=archive)]
     )
