@@ -14,12 +14,15 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._as_path(root).getFileSystem(settings)
 
+    def has(self, path: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._locate(path))
+
     def children(self, path: str) -> list[str]:
         """Return the sorted names in a subfolder, without hidden ones; none if it is absent."""
-        folder = self._locate(path)
-        if not self._files.exists(folder):
+        if not self.has(path):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._locate(path)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:

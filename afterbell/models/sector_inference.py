@@ -14,6 +14,7 @@ from afterbell.functions.measures import change
 from afterbell.functions.text import literal
 from afterbell.operators.bars import index_bars, stock_bars
 from afterbell.operators.cleaning import summarise
+from afterbell.operators.ranking import number_rows
 from afterbell.operators.valuations import sectors
 from afterbell.runtime import materialize
 from afterbell.sinks.store import Write, open_store
@@ -25,8 +26,8 @@ _LARGEST_MOVE = 0.1
 # A sector's own index counts as this many members, which steadies thinly mapped sectors.
 _INDEX_WEIGHT = 10
 
-# One in this many mapped symbols is held out of training, by a hash of the symbol.
-_HOLD_OUT_ONE_IN = 5
+# The share of the mapped symbols that is held out of training.
+_HELD_OUT = 0.2
 
 
 def infer_missing_sectors(
@@ -65,17 +66,19 @@ def _moves(bars: DataFrame, key: str) -> DataFrame:
 
 
 def _split(moves: DataFrame, known: DataFrame, min_changes: int) -> DataFrame:
-    """List the symbols to predict, with their ``known_sector`` and whether it is held out."""
-    return (
+    """List the symbols to predict, with their ``known_sector`` and whether it is held out.
+
+    The held-out symbols are those with the lowest hashes, so the same input splits the same way.
+    """
+    symbols = (
         summarise(moves, ["symbol"], "count(*) AS changes")
         .where(f"changes >= {min_changes}")
         .join(known, "symbol", "left")
-        .selectExpr(
-            "symbol",
-            "sector AS known_sector",
-            f"sector IS NOT NULL AND pmod(xxhash64(symbol), {_HOLD_OUT_ONE_IN}) = 0 AS is_held_out",
-        )
+        .selectExpr("symbol", "sector AS known_sector", "sector IS NOT NULL AS is_known")
     )
+    is_held_out = f"is_known AND row_position <= rint(group_size * {_HELD_OUT}) AS is_held_out"
+    shuffled = number_rows(symbols, [F.xxhash64("symbol"), "symbol"], within=["is_known"])
+    return shuffled.selectExpr("symbol", "known_sector", is_held_out)
 
 
 def _commonest_first(training: DataFrame) -> list[str]:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from afterbell.defaults import AVERAGE_LENGTHS
-from afterbell.operators.sessions import by_date, so_far
+from afterbell.operators.sessions import so_far
 
 # With values below this many ticks, no calendar is long enough to overflow a running total.
 _MOST_TICKS = 10**12
@@ -43,38 +43,38 @@ def with_moving_averages(
     names = average_columns(lengths, prefix)
     ticks = f"rint(double({value}) * {ticks_per_unit})"
     fits = f"abs({ticks}) < {_MOST_TICKS} AND {ticks} / {ticks_per_unit} = {value}"
-    totals = bars.selectExpr(
-        "*",
-        f"sum(if({fits}, bigint({ticks}), 0)) {so_far(key)} AS ticks",
-        f"count({value}) {so_far(key)} AS present",
-        f"collect_list(if({fits}, NULL, double({value}))) {so_far(key)} AS misfits",
+    split = bars.selectExpr("*", f"if({fits}, bigint({ticks}), NULL) AS tick_value").selectExpr(
+        "*", f"if(tick_value IS NULL, double({value}), NULL) AS misfit"
     )
-    running = "struct(ticks, present, size(misfits) AS misfits)"
-    nothing = "struct(0L AS ticks, 0L AS present, 0 AS misfits)"
-    starts = totals.selectExpr(
-        "*", *(f"lag({running}, {n}, {nothing}) {by_date(key)} AS before_{n}" for n in lengths)
+    running = {"ticks": "sum(tick_value)", "present": f"count({value})", "misfits": "count(misfit)"}
+    totals = split.selectExpr(
+        "*",
+        f"collect_list(misfit) {so_far(key)} AS all_misfits",
+        *(
+            f"{total} {so_far(key, rows_back=n)} AS {name}_until_{n}"
+            for n in (0, *lengths)
+            for name, total in running.items()
+        ),
     )
     means = (f"{_mean(value, n, ticks_per_unit)} AS {name}" for n, name in zip(lengths, names))
-    return starts.selectExpr(*bars.columns, *means)
+    return totals.selectExpr(*bars.columns, *means)
 
 
 def within_reach(bars: DataFrame, key: str, flag: str, length: int) -> DataFrame:
     """Keep the bars whose average of ``length`` bars takes in one with ``flag`` set."""
-    return (
-        bars.selectExpr("*", f"count_if({flag}) {so_far(key)} AS flagged")
-        .selectExpr("*", f"lag(flagged, {length}, 0) {by_date(key)} AS flagged_before")
-        .where("flagged > flagged_before")
-        .drop("flagged", "flagged_before")
-    )
+    now, before = (f"count_if({flag}) {so_far(key, rows_back=n)}" for n in (0, length))
+    reached = bars.selectExpr("*", f"{now} > {before} AS is_reached")
+    return reached.where("is_reached").drop("is_reached")
 
 
 def _mean(value: str, n: int, ticks_per_unit: int) -> str:
-    before = f"before_{n}"
-    of_ticks = f"(ticks - {before}.ticks) / {n * ticks_per_unit}"
-    misfits = f"slice(misfits, {before}.misfits + 1, {n})"
+    """The mean of the last n values, from the totals until this row and until n rows back."""
+    tick_sum = f"(coalesce(ticks_until_0, 0) - coalesce(ticks_until_{n}, 0))"
+    of_ticks = f"{tick_sum} / {n * ticks_per_unit}"
+    misfits = f"slice(all_misfits, int(misfits_until_{n}) + 1, {n})"
     return f"""CASE
-        WHEN present - {before}.present < {n} THEN NULL
-        WHEN size(misfits) = {before}.misfits THEN {of_ticks}
+        WHEN present_until_0 - present_until_{n} < {n} THEN NULL
+        WHEN misfits_until_0 = misfits_until_{n} THEN {of_ticks}
         WHEN {misfits} = array_repeat(double({value}), {n}) THEN {value}
-        ELSE aggregate({misfits}, 0D, (total, misfit) -> total + misfit / {n}) + {of_ticks}
+        ELSE aggregate({misfits}, 0D, (total, each) -> total + each / {n}) + {of_ticks}
     END"""

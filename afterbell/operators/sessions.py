@@ -17,9 +17,12 @@ def by_date(*keys: str, frame: str = "") -> str:
     return f"OVER ({partition}ORDER BY trade_date {frame})"
 
 
-def so_far(*keys: str) -> str:
-    """Return the SQL ``OVER`` clause for a key's rows up to and including the current one."""
-    return by_date(*keys, frame="ROWS UNBOUNDED PRECEDING")
+def so_far(*keys: str, rows_back: int = 0) -> str:
+    """Return the SQL ``OVER`` clause for a key's rows up to this one, or up to an earlier one.
+
+    Such a frame only grows, so Spark updates its aggregates instead of recomputing them.
+    """
+    return by_date(*keys, frame=f"ROWS BETWEEN UNBOUNDED PRECEDING AND {rows_back} PRECEDING")
 
 
 def sessions(feed: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def unpack_report_archives(
 def upsert_prices_from_archives(
     spark: SparkSession, data_dir: str, state: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Apply archives straight to the price history of all equities and refresh its averages.
+    """Extend and correct the stored prices of all equities with what the archives contain.
 
     The history is loaded from the price feed on first use. Returns the rows that archives supply.
     """

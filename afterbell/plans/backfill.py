@@ -85,7 +85,7 @@ def backfill_stock_table(
     universe_size: int = UNIVERSE_SIZE,
     lengths: Sequence[int] = AVERAGE_LENGTHS,
 ) -> DataFrame:
-    """Build the stock table: all history of the largest equities, with valuations and averages.
+    """Start the stock table afresh: every bar of the universe, valued and averaged.
 
     The newest market cap and P/E are copied onto every date. The universe chosen here stays
     frozen until the next backfill.
@@ -103,7 +103,10 @@ def backfill_index_table(
     state: str | None = None,
     lengths: Sequence[int] = AVERAGE_LENGTHS,
 ) -> DataFrame:
-    """Build the index table: all history of the tracked indices, with moving averages."""
+    """Start the index table afresh from the index lines that the price files mix in.
+
+    A file that arrived late takes its place by date, so the averages run in session order.
+    """
     prices, tracked = read_checked_feeds(spark, data_dir, "price_feed", "tracked_indices")
     store = open_store(spark, state, "state")
     _load_indices(store, PriceSource.of_feed(prices), tracked, lengths)
@@ -117,7 +120,10 @@ def index_change_matrix(
     output: str | None = None,
     codes: Sequence[str] = INDEX_CODES,
 ) -> DataFrame:
-    """Publish the date-by-index table of daily changes that feeds the heatmap and the cards."""
+    """Publish daily index changes side by side, one column per index, as the heatmap reads them.
+
+    Where an index was sent more than once for a day, its cell is the mean of those changes.
+    """
     prices, tracked = read_feeds(spark, data_dir, "price_feed", "tracked_indices")
     matrix = _full_matrix(prices, tracked, codes).drop("row_id")
     return publish(output, csv_export("index_pct", matrix.orderBy("trade_date")))
@@ -129,7 +135,10 @@ def latest_index_cards(
     output: str | None = None,
     codes: Sequence[str] = INDEX_CODES,
 ) -> DataFrame:
-    """Publish one row of cards: each index's latest change as an arrowed label and as a number."""
+    """Publish the text and the value for each index card at the top of the market page.
+
+    The single row is that of the last session on which any tracked index has a change.
+    """
     prices, tracked = read_feeds(spark, data_dir, "price_feed", "tracked_indices")
     cards = index_cards(_full_matrix(prices, tracked, codes), codes)
     return publish(output, csv_export("index_latest", cards))
@@ -138,7 +147,10 @@ def latest_index_cards(
 def sector_volatility_extremes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the most and the least volatile sector of the latest session, by intraday range."""
+    """Publish which sector swung most today, and which least, relative to its close.
+
+    There is always one row; it is all null if no sector has a range today.
+    """
     prices, tracked = read_feeds(spark, data_dir, "price_feed", "tracked_indices")
     bars = index_bars(prices, tracked, "high_price", "low_price", "close_price")
     return publish(output, csv_export("volatility", volatility_extremes(bars)))
@@ -150,7 +162,10 @@ def refresh_gainers_losers(
     output: str | None = None,
     universe_size: int = UNIVERSE_SIZE,
 ) -> DataFrame:
-    """Replace the published gainers and losers with the newest list, limited to the universe."""
+    """Publish the exchange's latest movers, keeping only names that belong to the universe.
+
+    Repeated entries come once, and no earlier day stays in the list.
+    """
     movers, prices, caps = read_feeds(spark, data_dir, "mover_feed", "price_feed", "mcap_feed")
     names = universe_names(prices, caps, universe_size)
     newest = mover_list(movers, latest_file_date(movers), names)
@@ -163,7 +178,10 @@ def refresh_new_highs(
     output: str | None = None,
     universe_size: int = UNIVERSE_SIZE,
 ) -> DataFrame:
-    """Replace the published 52-week records with the newest list, limited to the universe."""
+    """Publish the exchange's latest 52-week records, keeping only names of the universe.
+
+    Despite its name the list holds new lows too; ``new_status`` tells them apart.
+    """
     records, prices, caps = read_feeds(spark, data_dir, "breakout_feed", "price_feed", "mcap_feed")
     names = universe_names(prices, caps, universe_size)
     newest = breakout_list(records, latest_file_date(records), names)

@@ -11,7 +11,7 @@ from afterbell.sources.feeds import read_feed
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every day of the history as trading, weekend or unavailable.
+    """Lay out the history day by day with how much data each has, so missing files stand out.
 
     A holiday and a lost file look the same: a weekday without rows.
     """
@@ -45,13 +45,19 @@ def resolve_trading_day(
 def calendar_day_closes(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Give each equity a close for every calendar day, so charts and date pickers have no holes."""
+    """Carry each stock's close over weekends and holidays, for reports that ask for any date.
+
+    A close is carried forward for less than ``lookback_days``, and never backwards.
+    """
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price")
     closes = look_back(bars, "close_price", ["symbol"], lookback_days)
     return closes.withColumnRenamed("source_value", "close_price")
 
 
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each equity's runs of missed sessions, over which its averages silently stretch."""
+    """Find where a stock has no bars although the market was open.
+
+    Averages count bars, so across such a gap they cover more time than their names suggest.
+    """
     prices = read_feed(spark, data_dir, "price_feed")
     return missed_sessions(stock_bars(prices), sessions(equities(prices)))

@@ -27,7 +27,7 @@ from afterbell.sources.feeds import read_feed, read_feeds
 def top_market_cap_universe(
     spark: SparkSession, data_dir: str, universe_size: int = UNIVERSE_SIZE
 ) -> DataFrame:
-    """Choose the largest equities and show which lack prices or a place in the earlier export."""
+    """Preview the universe that a backfill would choose now, and what data each member has."""
     caps, prices, export = read_feeds(spark, data_dir, "mcap_feed", "price_feed", "stored_stocks")
     universe = materialize(largest(newest_market_caps(caps), universe_size))
     priced = stock_bars(prices, symbols=universe)
@@ -48,7 +48,10 @@ def top_market_cap_universe(
 def build_stock_metadata(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the name, sector and size class of every equity in the newest market-cap file."""
+    """Publish a directory of the listed stocks, for labelling and filtering the dashboards.
+
+    A stock is listed if the newest market-cap snapshot has it.
+    """
     caps, mapping = read_feeds(spark, data_dir, "mcap_feed", "sector_map")
     lines = dated(equities(caps), "snapshot_date", [latest_file_date(caps)])
     listed = summarise(
@@ -71,7 +74,7 @@ def build_stock_metadata(
 def market_cap_category(
     spark: SparkSession, data_dir: str, output: str | None = None, snapshot_date: date | None = None
 ) -> DataFrame:
-    """Load the market-cap history, with every equity ranked and classed by size at each date.
+    """Store each snapshot's ranking by size, which splits stocks into large, mid and small.
 
     Only the dates that are loaded are replaced: ``snapshot_date``, or else all in the feed.
     """
@@ -88,7 +91,7 @@ def market_cap_category(
 def universe_turnover(
     spark: SparkSession, data_dir: str, universe_size: int = UNIVERSE_SIZE
 ) -> DataFrame:
-    """Show who would enter and leave the universe if it were ranked anew at every snapshot."""
+    """Measure what freezing the universe hides: who crosses its cut-off from week to week."""
     feed = read_feed(spark, data_dir, "mcap_feed")
     ranked = with_cap_rank(market_caps(feed), "snapshot_date")
     ever_members = ranked.where(f"cap_rank <= {universe_size}").select("symbol").distinct()
@@ -125,7 +128,7 @@ def universe_turnover(
 
 
 def security_name_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every pairing of symbol and company name with its dates, for feeds that lack symbols.
+    """Record under which names each symbol has traded, and when, to resolve name-only lists.
 
     ``symbols_with_name`` above 1 marks a name that cannot identify a stock.
     """

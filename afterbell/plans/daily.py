@@ -35,7 +35,7 @@ def daily_update_all_outputs(
     run_day: date | None = None,
     codes: Sequence[str] = INDEX_CODES,
 ) -> DataFrame:
-    """Apply one trading day to the state and publish the seven dashboard tables together.
+    """Advance the whole state by one session and release fresh dashboard files in one step.
 
     Returns the row count and last date of each table, as read back from its files.
     """
@@ -51,7 +51,7 @@ def daily_update_all_outputs(
 def daily_stock_upsert(
     spark: SparkSession, data_dir: str, state: str | None = None, run_day: date | None = None
 ) -> DataFrame:
-    """Merge a trading day into the stock table, for known symbols only, and refresh averages.
+    """Advance the stock table by one session; the universe stays as it is.
 
     Incoming rows take the valuations in force on the run day. Returns the whole table, with the
     ``origin`` of each row.
@@ -68,7 +68,7 @@ def daily_stock_upsert(
 def daily_index_upsert(
     spark: SparkSession, data_dir: str, state: str | None = None, run_day: date | None = None
 ) -> DataFrame:
-    """Merge a trading day into the index table, refresh averages and export the table as CSV.
+    """Advance the index table by one session and leave a sorted CSV copy beside it.
 
     An index missing from a day that is sent again keeps its row. Returns the export, whose
     ``row_position`` runs by index and date.
@@ -84,7 +84,10 @@ def daily_index_upsert(
 def daily_matrix_upsert(
     spark: SparkSession, data_dir: str, state: str | None = None, codes: Sequence[str] = INDEX_CODES
 ) -> DataFrame:
-    """Bring the change matrix up to date; each price file replaces its date's whole row."""
+    """Fold all new price files into the stored matrix of index changes.
+
+    The last file for a date supplies that date's entire row, so an index it lacks turns null.
+    """
     source, store = open_feed_and_state(spark, data_dir, state, MATRIX, codes=codes)
     (tracked,) = read_checked_feeds(spark, data_dir, "tracked_indices")
     update_matrix(store, source, date.max, tracked)

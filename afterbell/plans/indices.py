@@ -25,7 +25,10 @@ _MOVE = ("close_price", "close_price - prev_cl_pr AS point_change", f"{change()}
 
 
 def index_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show today's level, point change and fractional change of every tracked index."""
+    """Tell where each tracked index closed today and how far it moved.
+
+    An index without a bar today is left out rather than shown with an older one.
+    """
     today = latest_session(_read_bars(spark, data_dir, "close_price", "prev_cl_pr"))
     return today.selectExpr("security", "trade_date", "kind", *_MOVE)
 
@@ -75,7 +78,7 @@ def sector_trend(
 
 
 def sector_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the sector indices by intraday range on every session; ties share a rank."""
+    """Order each session's sectors from the widest swing to the narrowest; ties share a rank."""
     widest_first = "PARTITION BY trade_date ORDER BY adr DESC"
     return (
         _read_bars(spark, data_dir, "high_price", "low_price", "close_price")
@@ -87,7 +90,7 @@ def sector_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_worst_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the best and the worst performing sector index of every session."""
+    """Pick out the leading and the lagging sector index, session by session."""
     bars = _read_bars(spark, data_dir, "close_price", "prev_cl_pr").where(_IS_SECTOR)
     return (
         extremes(bars, ["trade_date"], "security", change())

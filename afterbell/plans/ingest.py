@@ -30,7 +30,7 @@ from afterbell.sources.schemas import (
 def ingest_price_files(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Read every landed price file into one typed table, whatever its header layout.
+    """Parse the landed price files line by line, matching their columns by header name.
 
     Files come from ``csv_files``, or from the folder ``landing``. Undated and unusable files and
     malformed lines go to ``price_lines_quarantine``, with the reason.
@@ -54,7 +54,10 @@ def ingest_price_files(
 def read_latest_price_day(
     spark: SparkSession, data_dir: str, landing: str | None = None
 ) -> DataFrame:
-    """Read only the latest price file of each drop folder, preferring a four-digit year."""
+    """Parse one price file per drop folder, the most recent, to see today's prices quickly.
+
+    If a day came under both spellings of its year, the four-digit name is taken.
+    """
     files = classified(read_csv_files(spark, data_dir, landing), PRICE_REPORT.prefix)
     chosen = newest_per_folder(files, has_long_year("file_name"))
     return csv_reports.read_report(chosen, PRICE_REPORT).selectExpr(
@@ -78,7 +81,7 @@ def pick_snapshot_files(
 def load_valuation_files(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Read each folder's current market-cap and P/E files into one row per equity.
+    """Combine the newest market-cap and P/E file of every drop folder, symbol by symbol.
 
     Files whose header lacks a required column are reported in ``valuations_quarantine``.
     """
@@ -137,7 +140,10 @@ def load_list_files(
 
 
 def header_layouts(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """Detect schema drift: list the header layouts found in landed files, per kind of report."""
+    """Show which column arrangements each report has arrived in, so a change gets noticed.
+
+    Padding, case and quoting make no new layout, but the order of the columns does.
+    """
     prefixes = [report.prefix for report in REPORTS.values()]
     files = csv_reports.with_header(classified(read_csv_files(spark, data_dir, landing), *prefixes))
     return summarise(
@@ -153,23 +159,32 @@ def header_layouts(spark: SparkSession, data_dir: str, landing: str | None = Non
 def ingest_short_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Load the short-sale reports, old and newly landed, into a daily quantity per symbol."""
+    """Total the shares sold short per stock and day, from the feed and from landed files.
+
+    What cannot be counted goes to ``short_sales_quarantine``, with the reason.
+    """
     columns = ["file_name", *SHORT_SALE_REPORT.columns]
-    landed = csv_reports.read_report(read_csv_files(spark, data_dir, landing), SHORT_SALE_REPORT)
-    loaded = read_feed(spark, data_dir, "short_sale_feed")
-    reports = checked_reports(loaded.select(columns).unionByName(landed.select(columns)))
+    files = csv_reports.of_kind(read_csv_files(spark, data_dir, landing), SHORT_SALE_REPORT)
+    lines = csv_reports.report_lines(csv_reports.with_header(files), SHORT_SALE_REPORT)
+    loaded = read_feed(spark, data_dir, "short_sale_feed").select(columns)
+    reports = checked_reports(loaded.unionByName(csv_reports.sound(lines).select(columns)))
     invalid = reports.where("reason IS NOT NULL").select(*columns, "reason")
+    quarantine = invalid.unionByName(csv_reports.malformed(lines), allowMissingColumns=True)
     return publish(
         output,
         Write("short_sales", daily_short_sales(reports)),
-        Write("short_sales_quarantine", invalid),
+        Write("short_sales_quarantine", quarantine),
     )
 
 
 def load_all_series_prices(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load typed daily prices of all instruments, not only ordinary shares, laid out by month."""
+    """Store the bars of every series, debt and small-company boards included, month by month.
+
+    ``versions`` is the number of lines sent for a bar. Lines without a date, symbol or series go to
+    ``all_series_prices_quarantine``.
+    """
     prices = spread(read_feed(spark, data_dir, "price_feed"), "row_id").where(IS_FLAGGED_STOCK)
     keys = ["trade_date", "symbol", "series"]
     values = ["security", *DAY_PRICES, "net_trdval", "net_trdqty", "trades", "hi_52_wk", "lo_52_wk"]

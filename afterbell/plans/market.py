@@ -26,7 +26,7 @@ def market_dashboard(
     universe_size: int = UNIVERSE_SIZE,
     lengths: Sequence[int] = BREADTH_LENGTHS,
 ) -> DataFrame:
-    """Publish each session's advances, breadth, turnover and leaders among the largest equities."""
+    """Publish the market page: one row per session on how the universe fared and who led it."""
     prices, caps = read_feeds(spark, data_dir, "price_feed", "mcap_feed")
     universe = largest(newest_market_caps(caps), universe_size)
     bars = stock_bars(prices, "close_price", "prev_cl_pr", "net_trdval", symbols=universe)
@@ -45,7 +45,10 @@ def market_dashboard(
 
 
 def advance_decline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rising, falling and unchanged equities per session, with their ratio and line."""
+    """Weigh risers against fallers in each session, as counts, a ratio and a running line.
+
+    A bar is judged against its own previous close; lacking either price, it is ``unpriced``.
+    """
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price", "prev_cl_pr")
     return count_moves(bars).selectExpr(
         "*",
@@ -73,7 +76,7 @@ def ema_breadth(
 
 
 def top_movers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List the biggest gainers and losers of every session, computed from prices.
+    """Rank each session's ``top`` steepest rises and falls, without the exchange's own list.
 
     Spark applies the rank limit in each task before the shuffle, so no task sorts a whole session.
     """
@@ -98,7 +101,7 @@ def top_movers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
 
 
 def market_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the traded value and quantity of ordinary shares per session."""
+    """Measure the market's turnover in each session, in money and in shares."""
     return summarise(
         stock_bars(read_feed(spark, data_dir, "price_feed"), "net_trdval", "net_trdqty"),
         ["trade_date"],
@@ -110,7 +113,7 @@ def market_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_range_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the equities with the widest and the narrowest intraday range of every session."""
+    """Pick out each session's wildest and calmest stock, by high minus low over the close."""
     prices = read_feed(spark, data_dir, "price_feed")
     bars = stock_bars(prices, "high_price", "low_price", "close_price")
     return extremes(bars, ["trade_date"], "symbol", range_ratio()).toDF(
@@ -119,7 +122,7 @@ def daily_range_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breakout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the names listed with a new 52-week high or low, per session."""
+    """Set new highs against new lows for each daily list, counting every name once."""
     listed = dated(read_feed(spark, data_dir, "breakout_feed"), "report_date").selectExpr(
         "report_date", "new_status", f"{trimmed('security')} AS security"
     )

@@ -34,7 +34,7 @@ BAR_RULES = {
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each feed's row counts before and after dating, filtering and removing repeats."""
+    """Publish how many rows of each feed survive each step of cleaning."""
     prices, *others = read_feeds(spark, data_dir, "price_feed", *SIDE_FEEDS)
     return publish(output, Write("stage_row_counts", row_counts(prices, SideFeeds(*others))))
 
@@ -58,7 +58,7 @@ def validate_price_bars(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per price file and column, the values that are lost in reading text as numbers."""
+    """Profile the numeric columns of every price file: blank, readable and garbled values."""
     values = spread(read_feed(spark, data_dir, "price_feed"), "row_id").selectExpr(
         "file_name", *(f"{name} AS {name}_text" for name in _NUMERIC), *typed(*_NUMERIC)
     )
@@ -122,7 +122,11 @@ def previous_close_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recompute_52_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute rolling 52-week highs and lows and flag records, to check the exchange's own."""
+    """Derive each stock's yearly high and low from its bars, beside the published ones.
+
+    The published bounds can be stale. A bar is a record if it passes all others of the past 364
+    days.
+    """
     prices = read_feed(spark, data_dir, "price_feed")
     bars = stock_bars(prices, "high_price", "low_price", "hi_52_wk", "lo_52_wk")
     return with_earlier_range(bars, "symbol", days=52 * 7).selectExpr(

@@ -28,7 +28,10 @@ from afterbell.sources.feeds import read_feeds
 def sector_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Publish each sector index's day beside its members' advances, size and median P/E."""
+    """Publish the sector page: how each sector index did today, and how its stocks did.
+
+    Members are the mapped stocks that traded today; they supply the size and the median P/E.
+    """
     prices, tracked, mapping, caps, ratios = read_feeds(
         spark, data_dir, "price_feed", "tracked_indices", "sector_map", "mcap_feed", "pe_feed"
     )

@@ -17,20 +17,20 @@ _SKETCH_LOG_SIZE = 14
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of stock changes per session, to show how broad a market move was."""
+    """Sketch the distribution of each session's stock changes as five percentiles."""
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price", "prev_cl_pr")
     changes = bars.selectExpr("trade_date", f"{change()} AS change").where("change IS NOT NULL")
     return _percentiles(changes, "trade_date", "change", (5, 25, 50, 75, 95), count_as="stocks")
 
 
 def approx_sector_pe_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each sector's cheap, typical and dear P/E over all valuation history."""
+    """Sketch the range of P/E that is normal for each sector, as a yardstick for its stocks."""
     ratios = positive_ratios(*read_feeds(spark, data_dir, "pe_feed", "sector_map"))
     return _percentiles(ratios, "sector", "adjusted_pe", (10, 50, 90), count_as="observations")
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct symbols traded per series, in each month and since the start.
+    """Track how many instruments each series has, month by month and cumulatively.
 
     A theta sketch depends only on the set of symbols, not on repeats or order, and the months'
     sketches merge into the running count without another pass over the feed.

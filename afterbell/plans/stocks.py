@@ -36,7 +36,7 @@ def stock_dashboard(
     universe_size: int = UNIVERSE_SIZE,
     as_of: date | None = None,
 ) -> DataFrame:
-    """Publish today's price, valuation, 52-week position and returns of the largest equities."""
+    """Publish the stock page: one row of key figures per universe stock that traded today."""
     prices, cap_feed, pe_feed = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
     today = latest_file_date(equities(prices), as_of)
     universe = valued_universe(newest_valuations(cap_feed, pe_feed, as_of), universe_size)
@@ -72,7 +72,10 @@ def stock_returns(spark: SparkSession, data_dir: str, as_of: date | None = None)
 
 
 def stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every equity's last known price and valuation, and how stale that price is."""
+    """Quote every stock from its own last bar, so that suspended and delisted ones show too.
+
+    ``days_stale`` is how many days that bar lags the market's latest session.
+    """
     prices, caps, ratios = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
     lines = equity_lines(prices).select("symbol", "trade_date", "row_id", "security", "close_price")
     latest = materialize(
@@ -94,7 +97,10 @@ def position_52_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fundamentals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every bar the market cap and P/E in force on its date, without looking ahead."""
+    """Attach to each bar only the valuations that were published by then, as a backtest needs.
+
+    ``mcap_date`` and ``pe_date`` name the snapshots that were used.
+    """
     prices, caps, ratios = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
     bars = stock_bars(prices, "close_price")
     return with_valuations_as_of(bars, sessions(prices), caps, ratios).select(
@@ -109,7 +115,7 @@ def stock_price_history(
     months: int = 12,
     lengths: Sequence[int] = AVERAGE_LENGTHS,
 ) -> DataFrame:
-    """Publish each equity's last months of prices and averages, laid out for lookup by symbol.
+    """Publish the series behind the stock chart, stored so that one symbol is quick to fetch.
 
     The averages draw on all history. The one shuffle that they need is by ranges of symbols, so
     each file covers its own range and a filter on ``symbol`` skips all the others.
@@ -124,7 +130,10 @@ def stock_price_history(
 
 
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily bars up to weekly and monthly candles for long-range charts."""
+    """Condense each stock's sessions into one candle per week and one per month.
+
+    Weeks start on Monday. Missing prices are skipped, and unfinished periods are included.
+    """
     prices = read_feed(spark, data_dir, "price_feed")
     bars = stock_bars(prices, *_CANDLE, "net_trdqty", "net_trdval")
     # Shuffling before each bar is doubled moves half the rows, and serves both kinds of period.
@@ -147,7 +156,7 @@ def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_sale_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each stock's reported short sales to its traded quantity and close that day."""
+    """Tell what part of a stock's volume was sold short each day, and what that was worth."""
     reports, prices = read_feeds(spark, data_dir, "short_sale_feed", "price_feed")
     bars = stock_bars(prices, "net_trdqty", "close_price")
     return (

@@ -16,14 +16,17 @@ from afterbell.sources.feeds import read_feed
 def stock_moving_averages(
     spark: SparkSession, data_dir: str, lengths: Sequence[int] = AVERAGE_LENGTHS
 ) -> DataFrame:
-    """Compute simple moving averages over the whole history of every equity."""
+    """Give every bar the mean of its stock's last 20, 50, 100 and 200 closes.
+
+    An average is null until that many closes are there, and while one of them is missing.
+    """
     return with_moving_averages(_read_closes(spark, data_dir), "symbol", lengths)
 
 
 def stock_exponential_averages(
     spark: SparkSession, data_dir: str, lengths: Sequence[int] = BREADTH_LENGTHS
 ) -> DataFrame:
-    """Compute exponential moving averages over the whole history of every equity."""
+    """Give every bar averages that weigh recent closes most and forget none entirely."""
     return with_exponential_averages(_read_closes(spark, data_dir), "symbol", lengths)
 
 
@@ -64,7 +67,7 @@ def refresh_averages_after_corrections(
 
 
 def volume_trend(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
-    """Set each day's traded quantity against its moving average, to spot unusual volume."""
+    """Express each day's volume as a multiple of the stock's recent norm, so surges stand out."""
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "net_trdqty")
     return with_moving_averages(
         bars.select("trade_date", "symbol", "net_trdqty"),

@@ -19,7 +19,7 @@ SURELY_SMALL_BYTES = 8 * _MIB
 BROADCAST_ROWS = 2_000_000
 
 _UNSPLIT_INPUT_BYTES = 32 * _MIB
-_SPREAD_TASK_BYTES = _MIB // 4
+_SPREAD_TASK_BYTES = _MIB // 8
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,6 +8,8 @@ _PREFERRED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so Spark should split it instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Prices compress so well that the default megabyte holds a second of window work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark clear its own intermediate checkpoints once a job is done with them.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -10,12 +10,17 @@ from afterbell.defaults import AVERAGE_LENGTHS
 from afterbell.functions.dates import date_literal
 from afterbell.functions.text import identifier
 from afterbell.operators.averages import with_moving_averages
+from afterbell.operators.cleaning import summarise
 from afterbell.operators.upsert import as_incoming, as_loaded, merge
+from afterbell.runtime import broadcast_if_small
 from afterbell.sinks.store import TableStore, Write, clustered
 from afterbell.sources.schemas import PRICES, STOCK_VALUES
 
 MONTH = "trade_month"
 
+# A generous allowance for weekends and holidays. It affects speed only, never a result.
+_DAYS_PER_SESSION = 1.75
+
 
 def by_month(table: str, rows: DataFrame, key: str, mode: str = "replace") -> Write:
     """Lay dated rows out by ``trade_month``, so a date range is read and rewritten by itself."""
@@ -62,7 +67,7 @@ class PriceHistory:
     def upsert(self, store: TableStore, bars: DataFrame, revision: str, since: date) -> None:
         """Merge in ``bars``, none of them dated before ``since``, and refresh the averages.
 
-        Months before ``since`` are not rewritten. Only their closes are read, to start the
+        Months before ``since`` are not rewritten. Only their last closes are used, to start the
         averages off.
         """
         stored = store.read(self.table)
@@ -70,15 +75,33 @@ class PriceHistory:
         context = stored.select(*self.columns, "origin", "revision")
         mode, wanted = "replace", "true"
         if self.is_monthly:
-            start = date_literal(since.replace(day=1))
-            earlier = stored.where(f"{MONTH} < {start}")
-            closes = earlier.select("trade_date", self.key, "close_price")
-            recent = context.where(f"{MONTH} >= {start}")
-            context = recent.unionByName(closes, allowMissingColumns=True)
-            mode, wanted = "replace_partitions", f"trade_date >= {start}"
+            start = since.replace(day=1)
+            context = context.where(f"{MONTH} >= {date_literal(start)}").unionByName(
+                self._closes_before(store, start, max(lengths) - 1), allowMissingColumns=True
+            )
+            mode, wanted = "replace_partitions", f"trade_date >= {date_literal(start)}"
         merged = merge(context, as_incoming(bars, self.columns, revision), [self.key])
         self._stage(store, merged, lengths, mode, wanted)
 
+    def _closes_before(self, store: TableStore, month: date, needed: int) -> DataFrame:
+        """Return at least the last ``needed`` closes of every key before ``month``.
+
+        A key that trades daily has them in the latest months. Older months contribute only the
+        keys that fall short, so the shuffle of a daily run does not grow with the history.
+        """
+        earlier = store.read(self.table).where(f"{MONTH} < {date_literal(month)}")
+        columns = ["trade_date", self.key, "close_price"]
+        reach = min(timedelta(needed * _DAYS_PER_SESSION), month - date.min)
+        horizon = (month - reach).replace(day=1)
+        is_old = f"{MONTH} < {date_literal(horizon)}"
+        recent = earlier.where(f"NOT {is_old}").select(columns)
+        if all(each >= horizon.isoformat() for each in store.partitions(self.table)):
+            return recent
+        tally = summarise(earlier, [self.key], f"count_if(NOT {is_old}) AS recent")
+        short = broadcast_if_small(tally.where(f"recent < {needed}").select(self.key))
+        old = earlier.where(is_old).select(columns).join(short, self.key, "left_semi")
+        return recent.unionByName(old)
+
     def _stage(
         self,
         store: TableStore,

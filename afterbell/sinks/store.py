@@ -21,9 +21,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from afterbell.filesystem import Folder
 from afterbell.functions.text import identifier
 from afterbell.runtime import concurrently, new_folder
-from afterbell.sinks.folder import Folder
 
 _RELEASES = "_releases"
 
@@ -83,6 +83,10 @@ class TableStore:
         """Return the folders that hold a table's files, for tools that read them directly."""
         return [f"{self.root}/{folder}" for folder in self._tables[table]["folders"]]
 
+    def partitions(self, table: str) -> list[str]:
+        """Return the values, as text, that a partitioned table has folders for."""
+        return sorted({folder.rpartition("=")[2] for folder in self._tables[table]["folders"]})
+
     def read(self, table: str) -> DataFrame:
         """Read a table with the schema it was written with."""
         entry, folders = self._tables[table], self.folders(table)

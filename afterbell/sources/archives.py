@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from afterbell.runtime import spread
 from afterbell.sources import csv_reports
 from afterbell.sources.schemas import PRICE_REPORT
 
@@ -31,9 +32,10 @@ def unpack(archives: DataFrame) -> DataFrame:
     ``file_id``. An archive with any unreadable report yields a single row instead, with
     ``member_no`` 0 and the ``failure``, so half a day is never loaded.
     """
-    return archives.selectExpr(
+    packed = spread(archives, "file_id").selectExpr(
         "file_id", "folder", "file_name AS archive_name", "received_at", "content"
-    ).mapInArrow(
+    )
+    return packed.mapInArrow(
         _unpack_batches,
         "file_id bigint, folder string, archive_name string, received_at timestamp_ntz, "
         "member_no int, file_name string, body string, failure string",

@@ -1,7 +1,7 @@
 """Turn whole report files, one per row in a ``body`` column, into rows of fields.
 
-Everything here runs inside the scan: no shuffle and no Python. Each line carries its file's
-other columns along, and a ``problem`` that is null if the line is sound.
+Files are parsed where they are read, without Python. Each line carries its file's other columns
+along, and a ``problem`` that is null if the line is sound.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from afterbell.functions import csv_text
 from afterbell.functions.text import has_prefix, literal
 from afterbell.operators.cleaning import evaluate_once
+from afterbell.runtime import spread
 from afterbell.sources.schemas import HEADERS, Report
 
 
@@ -19,7 +20,8 @@ def of_kind(files: DataFrame, *reports: Report) -> DataFrame:
 
 def with_header(files: DataFrame, underscores: bool = True) -> DataFrame:
     """Add ``header``, the array of a file's normalised column names."""
-    return evaluate_once(files, "header", csv_text.header_names("body", underscores))
+    header = csv_text.header_names("body", underscores)
+    return evaluate_once(spread(files, "file_id"), "header", header)
 
 
 def missing_headers(report: Report) -> str:

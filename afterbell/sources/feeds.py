@@ -1,13 +1,31 @@
-"""The input tables: ``<data folder>/<table>.parquet``, each a file or a folder of files."""
+"""The input tables: ``<data folder>/<table>.parquet``, each a file or a folder of files.
+
+The tables that people keep by hand or bring from an earlier installation may be ``<table>.csv``.
+"""
 
 import re
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from afterbell.filesystem import Folder
+from afterbell.functions.text import identifier
+from afterbell.operators.ranking import number_rows
 from afterbell.runtime import concurrently
-from afterbell.sources.schemas import SCHEMAS
+from afterbell.sources.schemas import HEADERS, SCHEMAS
+
+SIDE_FEEDS = ("mcap_feed", "pe_feed", "mover_feed", "breakout_feed", "tracked_indices")
+
+_MAY_BE_CSV = ("tracked_indices", "sector_map", "stored_stocks", "stored_indices")
+
+# Headers of exported tables that differ from the name of their column.
+_CSV_COLUMNS = {
+    "date": "date_text",
+    "trade_date": "date_text",
+    HEADERS["adjusted_pe"]: "adjusted_pe",
+}
 
 
 class MissingColumnsError(ValueError):
@@ -24,9 +42,6 @@ class SideFeeds(NamedTuple):
     tracked: DataFrame
 
 
-SIDE_FEEDS = ("mcap_feed", "pe_feed", "mover_feed", "breakout_feed", "tracked_indices")
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Return where an input table lies."""
     return f"{data_dir}/{name}.parquet"
@@ -34,6 +49,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
+    if _is_kept_as_csv(spark, data_dir, name):
+        return _read_csv_table(spark, f"{data_dir}/{name}.csv", name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -48,8 +65,13 @@ def read_checked_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[
     Parquet would fill such a column with nulls. Jobs that build lasting state pay for a look at
     the file footers so that those nulls never reach it.
     """
-    concurrently(spark, *(partial(_require_columns, spark, data_dir, name) for name in names))
-    return read_feeds(spark, data_dir, *names)
+
+    def read_checked(name: str) -> DataFrame:
+        if not _is_kept_as_csv(spark, data_dir, name):
+            _require_columns(name, spark.read.parquet(table_path(data_dir, name)).columns)
+        return read_feed(spark, data_dir, name)
+
+    return concurrently(spark, *(partial(read_checked, name) for name in names))
 
 
 def read_side_feeds(spark: SparkSession, data_dir: str) -> SideFeeds:
@@ -69,8 +91,26 @@ def stream_feed(
     return reader.parquet(table_path(folder, "{" + name + "}"))
 
 
-def _require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
-    found = {column.lower() for column in spark.read.parquet(table_path(data_dir, name)).columns}
-    missing = [column for column in SCHEMAS[name].names if column not in found]
-    if missing:
+def _is_kept_as_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in _MAY_BE_CSV and Folder(spark, str(data_dir)).has(f"{name}.csv")
+
+
+def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV table by header name, as text, with ``row_id`` in the order of its lines."""
+    lines = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    headers = [header.strip().lower().replace(" ", "_") for header in lines.columns]
+    columns = [_CSV_COLUMNS.get(header, header) for header in headers]
+    _require_columns(name, ["row_id", *columns])
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    placed = lines.selectExpr(
+        *(f"{identifier(old)} AS {identifier(new)}" for old, new in zip(lines.columns, columns)),
+        f"{place} AS _place",
+    )
+    numbered = number_rows(placed, ["_place"]).withColumn("row_id", F.col("row_position"))
+    return numbered.select(SCHEMAS[name].names)
+
+
+def _require_columns(name: str, columns: list[str]) -> None:
+    found = {column.lower() for column in columns}
+    if missing := [column for column in SCHEMAS[name].names if column not in found]:
         raise MissingColumnsError(f"{name} lacks the required columns {', '.join(missing)}")

@@ -14,7 +14,10 @@ from afterbell.streaming.batches import maintain
 def stream_latest_quotes(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a board of every equity's latest bar, which late files cannot push backwards."""
+    """Follow the price stream and hold the most recent quote of each stock.
+
+    Recency goes by session first, so a correction of an older day never displaces a quote.
+    """
     values = ("security", "close_price", "prev_cl_pr")
     prices = stream_feed(spark, data_dir, "price_feed", files_per_batch)
     lines = equity_lines(prices).select("symbol", "trade_date", "row_id", *values)
@@ -29,7 +32,7 @@ def stream_latest_quotes(
 def stream_index_changes(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each tracked index's daily level, change and range current as corrections arrive."""
+    """Follow the price stream and hold one row per tracked index and session, as last sent."""
     prices = stream_feed(spark, data_dir, "price_feed", files_per_batch)
     tracked = read_feed(spark, data_dir, "tracked_indices")
     bars = index_bars(prices, tracked, "close_price", "prev_cl_pr", "high_price", "low_price")
@@ -43,7 +46,7 @@ def stream_index_changes(
 def stream_arrival_monitor(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Watch the price stream per day of arrival for volume, late rows and undated files."""
+    """Follow the price stream and tally each day's deliveries, to expose delays upstream."""
     prices = stream_feed(spark, data_dir, "price_feed", files_per_batch)
     arrivals = prices.selectExpr("date(received_at) AS arrival_date", "file_name")
     board = summarise(

@@ -25,7 +25,7 @@ _LINE_KEYS = ("row_id", "file_name", "series", "symbol")
 def stream_daily_updates(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the stock table current as price files land; late days and corrections are upserts.
+    """Follow the price stream and merge every batch into the stock table, however late.
 
     Each row takes the valuations in force on its own date.
     """
@@ -49,7 +49,7 @@ def stream_daily_updates(
 def stream_advance_decline(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each session's advance and decline counts right while corrections move stocks about.
+    """Follow the price stream and hold each session's count of risers and fallers.
 
     A batch merges its bars into ``stock_moves`` and counts only its own dates again.
     """
@@ -100,7 +100,7 @@ def stream_breakout_alerts(
 def stream_archive_ingest(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Unpack archives as they land and append their price lines to a raw table exactly once.
+    """Follow the landing archives and collect their price lines, none lost and none doubled.
 
     Unreadable archives and malformed lines go to ``archive_prices_quarantine``.
     """

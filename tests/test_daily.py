@@ -4,10 +4,13 @@ from datetime import date, timedelta
 
 import pytest
 
+from afterbell.operators.bars import exported_bars
+from afterbell.operators.upsert import CARRIED_OVER
 from afterbell.plans import backfill, daily
 from afterbell.sinks.dashboard_files import OUTPUTS
 from afterbell.sinks.history import STOCKS
 from afterbell.sinks.store import TableStore
+from afterbell.sources.feeds import read_feed
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.invented_market import TRACKED, delivery, index_line, land, stock_line, write_tables
 from tests.stopping import Stopped, stop_at_commit
@@ -149,3 +152,38 @@ def test_catching_up_resumes_after_a_stop_without_redoing_days(spark, unruly_dir
 def test_state_and_outputs_cannot_share_a_store(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError, match="different locations"):
         daily.daily_update_all_outputs(spark, empty_dir, state=tmp_path, output=f"{tmp_path}/")
+
+
+def test_averages_reach_as_far_back_as_a_dormant_symbol_needs(spark, tmp_path):
+    days = [date(2021, 1, 4), date(2022, 6, 1), date(2024, 2, 27), date(2024, 2, 28)]
+    traded = {"BUSY": days, "DORMANT": days[:2], "RARE": days[::3]}
+    export = [
+        {"row_id": 10 * n + place, "date_text": str(day), "symbol": symbol, "close_price": "3"}
+        for n, symbol in enumerate(traded)
+        for place, day in enumerate(traded[symbol])
+    ]
+    lines = [stock_line(n, date(2024, 3, 1), symbol, 6) for n, symbol in enumerate(traded)]
+    data_dir = write_tables(tmp_path / "data", stored_stocks=export, price_feed=lines)
+    store = TableStore(spark, tmp_path / "state")
+    bars = exported_bars(read_feed(spark, data_dir, "stored_stocks"), "symbol", *STOCKS.values)
+    STOCKS.load(store, bars, CARRIED_OVER, lengths=[3])
+    store.commit()
+    table = daily.daily_stock_upsert(spark, data_dir, store.root).where("origin = 'inserted'")
+    assert rows_of(table.select("symbol", "ma_3")) == [(symbol, 4.0) for symbol in traded]
+
+
+def test_an_earlier_csv_export_can_be_carried_over(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 300)
+    data_dir = write_tables(tmp_path, price_feed=[stock_line(1, date(2024, 3, 1), "A", 500)])
+    header = (
+        "Date,symbol,security,close_price,prev_cl_pr,open_price,high_price,low_price,"
+        "hi_52_wk,lo_52_wk,mcap,net_trdval, Adjusted P/E\n"
+    )
+    spellings = ("2024-02-29", "29-02-2024")
+    lines = (f'{spellings[n % 2]},A,"A, ""B"" LTD",{n},,,,,,,,,12\n' for n in range(100))
+    (tmp_path / "stored_stocks.csv").write_text(header + "".join(lines))
+    table = daily.daily_stock_upsert(spark, data_dir)
+    assert rows_of(table.select("trade_date", "security", "close_price", "adjusted_pe")) == [
+        (date(2024, 2, 29), 'A, "B" LTD', 99.0, 12.0),
+        (date(2024, 3, 1), "A LTD", 500.0, None),
+    ]

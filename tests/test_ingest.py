@@ -96,6 +96,8 @@ def test_invalid_reports_and_malformed_list_lines_are_quarantined(spark, unruly_
         "unreadable_date",
         "unreadable_quantity",
         "negative_quantity",
+        "too_many_fields",
+        "unclosed_quote",
     }
     reasons = {row.reason for row in store.read("list_fields_quarantine").collect()}
     assert reasons == {"too_many_fields", "unclosed_quote"}
