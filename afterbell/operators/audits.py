@@ -25,11 +25,15 @@ def row_counts(prices: DataFrame, feeds: SideFeeds, count_keys: bool = True) ->
 
     ``count_keys`` adds the number of distinct keys and dates, which costs a shuffle of the keys.
     """
-    named = prices.selectExpr("file_name", f"if({IS_INDEX}, {trimmed('security')}, NULL) AS name")
-    indices = named.join(feeds.tracked, F.expr("name = index_name"), "left")
+    named = _kept_keys(prices, "security", IS_INDEX)
+    indices = (
+        summarise(named, ["file_name", "key"], "count(*) AS size")
+        .join(feeds.tracked, F.expr("key = index_name"), "left")
+        .selectExpr("file_name", "index_name AS key", "size")
+    )
     stages = {
         "stocks": _kept_keys(prices, "symbol", IS_EQUITY),
-        "indices": _kept_keys(indices, "index_name"),
+        "indices": indices,
         "mcap": _kept_keys(feeds.caps, "symbol", IS_EQUITY),
         "pe": _kept_keys(feeds.ratios, "symbol"),
         "movers": _kept_keys(feeds.movers, "security", IS_MOVER),
@@ -42,15 +46,16 @@ def row_counts(prices: DataFrame, feeds: SideFeeds, count_keys: bool = True) ->
 
 def _kept_keys(feed: DataFrame, key: str, condition: str = "true") -> DataFrame:
     """Reduce a feed to ``file_name`` and ``key``, which is null where the row would be dropped."""
-    return feed.selectExpr("file_name", f"if({condition}, {trimmed(key)}, NULL) AS key")
+    kept = f"if({condition}, {trimmed(key)}, NULL) AS key"
+    return feed.selectExpr("file_name", kept, "1L AS size")
 
 
 def _count_rows(rows: DataFrame) -> DataFrame:
-    flagged = rows.selectExpr("file_name", "if(key IS NOT NULL, true, NULL) AS key")
-    files = summarise(flagged, ["file_name", "key"], "count(*) AS size")
+    flagged = rows.selectExpr("file_name", "if(key IS NOT NULL, true, NULL) AS key", "size")
+    files = summarise(flagged, ["file_name", "key"], "sum(size) AS size")
     return evaluate_once(files, "day", file_date("file_name")).selectExpr(*_COUNTS)
 
 
 def _count_rows_and_keys(rows: DataFrame) -> DataFrame:
     days = evaluate_once(rows, "day", file_date("file_name"))
-    return summarise(days, ["day", "key"], "count(*) AS size").selectExpr(*_COUNTS, _DISTINCT_KEYS)
+    return summarise(days, ["day", "key"], "sum(size) AS size").selectExpr(*_COUNTS, _DISTINCT_KEYS)

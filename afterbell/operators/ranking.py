@@ -42,13 +42,15 @@ def number_rows(
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, spread_by: str) -> DataFrame:
     """Return each group's ``median`` of ``value`` and ``group_size``, nulls left out.
 
     Unlike the built-in aggregate, this never holds a group's values in the memory of one task.
+    ``spread_by`` is a column that varies within a group; it splits a long run of equal values.
     """
-    values = rows.where(f"{value} IS NOT NULL").select(*keys, value)
-    middle = number_rows(values, [value], keys).where("abs(2 * row_position - group_size - 1) <= 1")
+    values = rows.where(f"{value} IS NOT NULL").select(*keys, value, spread_by)
+    ranked = number_rows(values, [value, spread_by], keys)
+    middle = ranked.where("abs(2 * row_position - group_size - 1) <= 1")
     return summarise(middle, keys, "max(group_size) AS group_size", f"avg({value}) AS median")
 
 

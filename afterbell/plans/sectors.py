@@ -50,7 +50,7 @@ def sector_dashboard(
     totals = summarise(
         members, ["sector"], "count(*) AS stocks", ADVANCES, DECLINES, "sum(mcap) AS total_mcap"
     )
-    medians = exact_median(members.where("adjusted_pe > 0"), ["sector"], "adjusted_pe")
+    medians = exact_median(members.where("adjusted_pe > 0"), ["sector"], "adjusted_pe", "symbol")
     table = (
         tracked.where("kind = 'sector'")
         .selectExpr("code AS sector", "index_name")
@@ -71,7 +71,7 @@ def sector_dashboard(
 def sector_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each sector's exact median P/E at every valuation date, leaving out loss-makers."""
     ratios = positive_ratios(*read_feeds(spark, data_dir, "pe_feed", "sector_map"))
-    medians = exact_median(ratios, ["snapshot_date", "sector"], "adjusted_pe")
+    medians = exact_median(ratios, ["snapshot_date", "sector"], "adjusted_pe", "symbol")
     return medians.toDF("snapshot_date", "sector", "stocks", "median_pe")
 
 

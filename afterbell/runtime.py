@@ -18,7 +18,7 @@ _MIB = 1 << 20
 SURELY_SMALL_BYTES = 8 * _MIB
 BROADCAST_ROWS = 2_000_000
 
-_UNSPLIT_INPUT_BYTES = 32 * _MIB
+_UNSPLIT_INPUT_BYTES = 16 * _MIB
 _SPREAD_TASK_BYTES = _MIB // 8
 
 

@@ -12,6 +12,9 @@ from afterbell.operators.cleaning import evaluate_once
 from afterbell.runtime import spread
 from afterbell.sources.schemas import HEADERS, Report
 
+# The lines of a larger file are dealt out to all tasks before their fields are parsed.
+LARGE_FILE_BYTES = 4 << 20
+
 
 def of_kind(files: DataFrame, *reports: Report) -> DataFrame:
     """Keep the files whose name marks them as one of ``reports``."""
@@ -37,11 +40,19 @@ def data_lines(files: DataFrame) -> DataFrame:
     ``fields``, in which an empty field is null.
     """
     carried = [column for column in files.columns if column != "body"]
-    lines = (
-        files.selectExpr("*", "size(header) AS width")
-        .selectExpr(*carried, "width", f"posexplode({csv_text.lines('body')}) AS (skipped, line)")
-        .where("skipped > 0 AND line != ''")
-    )
+
+    def lines_of(condition: str) -> DataFrame:
+        split = f"posexplode({csv_text.lines('body')}) AS (skipped, line)"
+        return (
+            files.where(condition)
+            .selectExpr("*", "size(header) AS width")
+            .selectExpr(*carried, "width", split)
+            .where("skipped > 0 AND line != ''")
+        )
+
+    is_large = f"octet_length(body) > {LARGE_FILE_BYTES}"
+    dealt_out = lines_of(is_large).repartition("file_id", "skipped")
+    lines = lines_of(f"NOT {is_large}").unionByName(dealt_out)
     fields = f"transform({csv_text.fields('line')}, field -> if(field = '', NULL, field))"
     problem = (
         f"CASE WHEN {csv_text.has_unclosed_quote('line')} THEN 'unclosed_quote' "

@@ -43,6 +43,7 @@ def as_if_large(settings, monkeypatch):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr("afterbell.runtime.SURELY_SMALL_BYTES", -1)
     monkeypatch.setattr("afterbell.runtime.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("afterbell.sources.csv_reports.LARGE_FILE_BYTES", 500)
 
 
 @pytest.fixture(scope="session")

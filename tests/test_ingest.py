@@ -143,3 +143,14 @@ def test_loaded_price_lines_supersede_each_other_by_arrival(spark, tmp_path):
     landing.load_feeds_from_files(spark, data_dir, tmp_path / "feeds")
     bars = trends.stock_moving_averages(spark, tmp_path / "feeds")
     assert [row.close_price for row in bars.orderBy("trade_date").collect()] == [2, 5]
+
+
+def test_the_lines_of_a_large_file_are_parsed_by_all_tasks(spark, tmp_path, as_if_large):
+    body = HEADER + "".join(f"EQ,S{n},NAME,{n}\n" for n in range(2, 1002))
+    data_dir = write_tables(tmp_path, csv_files=[landed(1, "Pd010425.csv", body=body)])
+    table = ingest.ingest_price_files(spark, data_dir)
+    assert rows_of(table.select("line_no", "close_price")) == rows_of(
+        [(n, float(n)) for n in range(2, 1002)]
+    )
+    per_task = table.selectExpr("input_file_name() AS part").groupBy("part").count()
+    assert max(row["count"] for row in per_task.collect()) < 250

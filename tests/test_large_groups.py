@@ -40,7 +40,7 @@ def test_medians_are_exact(skewed):
     for row in skewed.where("value IS NOT NULL").collect():
         groups.setdefault(row.team, []).append(row.value)
     expected = [(team, len(values), statistics.median(values)) for team, values in groups.items()]
-    assert_same_rows(exact_median(skewed, ["team"], "value"), expected)
+    assert_same_rows(exact_median(skewed, ["team"], "value", "id"), expected)
 
 
 def test_salted_totals_equal_a_window_and_split_the_hot_group(skewed):
