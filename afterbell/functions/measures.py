@@ -1,7 +1,5 @@
 """Measures of a single bar. A quotient is null if an operand is null or the divisor is zero."""
 
-from afterbell.defaults import LAST_LARGE_RANK, LAST_MID_RANK
-
 
 def change(close: str = "close_price", base: str = "prev_cl_pr") -> str:
     """The move from ``base`` to ``close`` as a fraction of ``base``."""
@@ -30,9 +28,9 @@ def change_label(fraction: str) -> str:
     )
 
 
-def cap_category(rank: str = "cap_rank", mcap: str = "mcap") -> str:
-    """``large``, ``mid`` or ``small`` by market-cap rank; null without a market cap."""
+def cap_category(last_large_rank: int, last_mid_rank: int) -> str:
+    """``large``, ``mid`` or ``small`` by ``cap_rank``; null without an ``mcap``."""
     return (
-        f"CASE WHEN {mcap} IS NULL THEN NULL WHEN {rank} <= {LAST_LARGE_RANK} THEN 'large' "
-        f"WHEN {rank} <= {LAST_MID_RANK} THEN 'mid' ELSE 'small' END"
+        f"CASE WHEN mcap IS NULL THEN NULL WHEN cap_rank <= {last_large_rank} THEN 'large' "
+        f"WHEN cap_rank <= {last_mid_rank} THEN 'mid' ELSE 'small' END"
     )

@@ -15,6 +15,7 @@ from afterbell.functions.text import literal
 from afterbell.operators.bars import index_bars, stock_bars
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.ranking import number_rows
+from afterbell.operators.sessions import broadcast_calendar
 from afterbell.operators.valuations import sectors
 from afterbell.runtime import materialize
 from afterbell.sinks.store import Write, open_store
@@ -96,7 +97,7 @@ def _signals(
         ["trade_date", "sector"],
         "sum(move * weight) / sum(weight) AS mean",
     )
-    market = F.broadcast(summarise(moves, ["trade_date"], "avg(move) AS market"))
+    market = broadcast_calendar(summarise(moves, ["trade_date"], "avg(move) AS market"))
     history = "OVER (PARTITION BY sector)"
     slope = f"coalesce(try_divide(sum(mean * market) {history}, sum(market * market) {history}), 0)"
     scaled = (
@@ -117,7 +118,7 @@ def _closest_sector(moves: DataFrame, signals: DataFrame, names: Sequence[str])
         f"round(coalesce(sum((move - market) * signals[{place}]), 0), 9)"
         for place in range(len(names))
     )
-    matched = moves.join(F.broadcast(signals), "trade_date", "left")
+    matched = moves.join(broadcast_calendar(signals), "trade_date", "left")
     best = "int(array_position(scores, array_max(scores)))"
     return summarise(matched, ["symbol"], f"array({scores}) AS scores").selectExpr(
         "symbol", f"element_at(array({', '.join(map(literal, names))}), {best}) AS predicted_sector"

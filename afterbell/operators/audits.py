@@ -10,7 +10,7 @@ from afterbell.functions.text import trimmed
 from afterbell.operators.bars import IS_INDEX
 from afterbell.operators.cleaning import IS_EQUITY, evaluate_once, summarise
 from afterbell.operators.lists import IS_MOVER
-from afterbell.sources.feeds import SideFeeds
+from afterbell.schemas import SideFeeds
 
 _COUNTS = (
     "coalesce(sum(size), 0) AS raw_rows",

@@ -11,7 +11,7 @@ from afterbell.defaults import EQUITY_SERIES
 from afterbell.functions.dates import file_date, is_among, mentions_day
 from afterbell.functions.numbers import number, whole_number
 from afterbell.functions.text import identifier, trimmed, trims_to
-from afterbell.sources.schemas import PRICES
+from afterbell.schemas import PRICES
 
 # The file dates to keep, or ``None`` for all of them.
 Days = Collection[date | None] | None

@@ -8,7 +8,7 @@ from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import dated, typed
 from afterbell.operators.valuations import largest, newest_market_caps
 from afterbell.runtime import broadcast_if_small
-from afterbell.sources.schemas import BREAKOUT_REPORT, MOVER_REPORT, Report
+from afterbell.schemas import BREAKOUT_REPORT, MOVER_REPORT, Report
 
 IS_MOVER = "gain_loss IN ('G', 'L')"
 

@@ -25,6 +25,11 @@ def so_far(*keys: str, rows_back: int = 0) -> str:
     return by_date(*keys, frame=f"ROWS BETWEEN UNBOUNDED PRECEDING AND {rows_back} PRECEDING")
 
 
+def broadcast_calendar(days: DataFrame) -> DataFrame:
+    """Mark a table with one row per date for broadcast. A century of it is 36,525 rows."""
+    return F.broadcast(days)
+
+
 def sessions(feed: DataFrame) -> DataFrame:
     """Return the distinct file dates of a feed, as ``trade_date``."""
     return _dates_of_names(feed).distinct()
@@ -104,7 +109,7 @@ def missed_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
         f"lead(trade_date) {by_date()} AS session_after",
     )
     return (
-        bars.join(F.broadcast(numbered), "trade_date")
+        bars.join(broadcast_calendar(numbered), "trade_date")
         .selectExpr(
             "symbol",
             f"lag(session_after) {by_date('symbol')} AS gap_start",

@@ -15,7 +15,7 @@ from afterbell.defaults import UNIVERSE_SIZE
 from afterbell.operators.bars import equities
 from afterbell.operators.cleaning import Days, dated, keep_last, keyed, summarise, typed
 from afterbell.operators.ranking import number_rows
-from afterbell.operators.sessions import latest_file_date, sessions, so_far
+from afterbell.operators.sessions import broadcast_calendar, latest_file_date, sessions, so_far
 from afterbell.runtime import concurrently, materialize, spread
 
 # A top list up to this long is found without a full sort and ranked in one task.
@@ -85,7 +85,7 @@ def join_as_of(bars: DataFrame, in_force: DataFrame, snapshots: DataFrame) -> Da
     A symbol missing from that snapshot gets null, never an older value. Resolving the dates on
     the calendar first turns the range join into two joins on equal keys.
     """
-    placed = bars.join(F.broadcast(in_force), "trade_date", "left")
+    placed = bars.join(broadcast_calendar(in_force), "trade_date", "left")
     return placed.join(snapshots, ["snapshot_date", "symbol"], "left")
 
 

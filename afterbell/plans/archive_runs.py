@@ -11,19 +11,16 @@ from afterbell.functions.dates import canonical_price_file_name, date_literal, f
 from afterbell.functions.text import matching_prefix
 from afterbell.operators.bars import stock_bars
 from afterbell.operators.upsert import ARCHIVE_FILE_ID, FROM_FEED
-from afterbell.plans.updates import (
-    BAR_VALUES,
-    PriceSource,
-    apply_and_publish,
-    open_state,
-    update_stocks,
-)
+from afterbell.plans.updates import apply_and_publish, open_state, update_stocks
 from afterbell.runtime import concurrently, materialize
-from afterbell.sinks.history import WHOLE_STATE, PriceHistory
+from afterbell.schemas import BAR_VALUES
+from afterbell.sinks.history import STOCKS, WHOLE_STATE, PriceHistory
+from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore, Write, open_store, require_separate
 from afterbell.sources import archives
 from afterbell.sources.feeds import read_checked_feeds
 from afterbell.sources.folders import read_csv_files, read_zip_files
+from afterbell.sources.prices import PriceSource
 from afterbell.sources.report_feeds import side_feeds_in, valuations_in
 
 MEMBERS = "archive_members"
@@ -94,12 +91,13 @@ def daily_run_from_archives(
     output: str | None = None,
     landing: str | None = None,
     as_of: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
     codes: Sequence[str] = INDEX_CODES,
 ) -> DataFrame:
     """Do the whole evening run: unpack new archives, update the state, publish all seven tables.
 
-    The run day is the latest weekday with a readable price report, looked for in the ten days
-    up to ``as_of`` if that is given. Earlier days that are new or restated are applied with it.
+    The run day is the latest weekday with a readable price report, within ``lookback_days``
+    of ``as_of`` if that is given. Earlier days that are new or restated are applied with it.
     Valuations are each folder's newest by the run day, and lists the run day's own, whether they
     came in an archive or loose. Returns each table's row count and last date, and the run day.
     """
@@ -108,7 +106,7 @@ def daily_run_from_archives(
     _unpack_new_archives(store, data_dir, landing)
     store.commit()
     source = PriceSource.of_members(store.read(MEMBERS))
-    run_day = max((day for day in source.marks if _is_run_day(day, as_of)), default=None)
+    run_day = _latest_trading_day(store, source, as_of, lookback_days)
     loose = read_csv_files(spark, data_dir, landing)
     (tracked,) = read_checked_feeds(spark, data_dir, "tracked_indices")
     files = loose.unionByName(store.read(MEMBERS).select(loose.columns))
@@ -118,8 +116,15 @@ def daily_run_from_archives(
     return summary.selectExpr("*", f"{date_literal(run_day)} AS run_day")
 
 
-def _is_run_day(day: date, as_of: date | None) -> bool:
-    return day.weekday() < 5 and (as_of is None or 0 <= (as_of - day).days < LOOKBACK_DAYS)
+def _latest_trading_day(
+    state: TableStore, source: PriceSource, as_of: date | None, lookback_days: int
+) -> date | None:
+    """Return the last weekday within reach that has prices, unless the state is already past it."""
+    reached = Ledger(state, STOCKS.table).last_day()
+    days = [day for day in source.marks if day >= reached and day.weekday() < 5]
+    if as_of is not None:
+        days = [day for day in days if 0 <= (as_of - day).days < lookback_days]
+    return max(days, default=None)
 
 
 def _unpack_new_archives(store: TableStore, data_dir: str, landing: str | None) -> None:

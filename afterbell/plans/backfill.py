@@ -16,8 +16,8 @@ from afterbell.operators.valuations import (
     valued_universe,
     with_valuations,
 )
-from afterbell.plans.updates import BAR_VALUES, PriceSource
 from afterbell.runtime import concurrently
+from afterbell.schemas import BAR_VALUES, PRICES, SideFeeds
 from afterbell.sinks.dashboard_files import (
     csv_export,
     dashboard_files,
@@ -26,11 +26,12 @@ from afterbell.sinks.dashboard_files import (
     numbered_export,
 )
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS
+from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore, Write, open_store, publish, require_separate
-from afterbell.sources.feeds import SideFeeds, read_checked_feeds, read_feeds, read_side_feeds
+from afterbell.sources.feeds import read_checked_feeds, read_feeds, read_side_feeds
 from afterbell.sources.folders import read_csv_files
+from afterbell.sources.prices import PriceSource
 from afterbell.sources.report_feeds import side_feeds_in, valuations_in
-from afterbell.sources.schemas import PRICES
 
 
 def backfill_all_outputs(
@@ -245,21 +246,21 @@ def _load_stocks(
 ) -> None:
     bars = stock_bars(source.lines, *BAR_VALUES, symbols=universe).join(universe, "symbol")
     STOCKS.load(state, bars, source.revision, lengths)
-    source.record_rebuild(state, STOCKS.table)
+    Ledger(state, STOCKS.table).record_rebuild(source)
 
 
 def _load_indices(
     state: TableStore, source: PriceSource, tracked: DataFrame, lengths: Sequence[int]
 ) -> None:
     INDICES.load(state, index_bars(source.lines, tracked, *PRICES), source.revision, lengths)
-    source.record_rebuild(state, INDICES.table)
+    Ledger(state, INDICES.table).record_rebuild(source)
 
 
 def _load_matrix(
     state: TableStore, source: PriceSource, tracked: DataFrame, codes: Sequence[str]
 ) -> None:
     MATRIX.load(state, _full_matrix(source.lines, tracked, codes), source.revision)
-    source.record_rebuild(state, MATRIX.table)
+    Ledger(state, MATRIX.table).record_rebuild(source)
 
 
 def _full_matrix(prices: DataFrame, tracked: DataFrame, codes: Sequence[str]) -> DataFrame:

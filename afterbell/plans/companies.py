@@ -3,15 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from afterbell.defaults import LAST_MID_RANK, UNIVERSE_SIZE
+from afterbell.defaults import LAST_LARGE_RANK, LAST_MID_RANK, UNIVERSE_SIZE
 from afterbell.functions.measures import cap_category
 from afterbell.operators.bars import equities, exported_bars, only_symbols, stock_bars
 from afterbell.operators.cleaning import dated, summarise, typed
 from afterbell.operators.components import smallest_connected
 from afterbell.operators.ranking import with_group_totals
-from afterbell.operators.sessions import latest_file_date
+from afterbell.operators.sessions import broadcast_calendar, by_date, latest_file_date, sessions
 from afterbell.operators.valuations import (
     largest,
     market_caps,
@@ -46,7 +45,11 @@ def top_market_cap_universe(
 
 
 def build_stock_metadata(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    last_large_rank: int = LAST_LARGE_RANK,
+    last_mid_rank: int = LAST_MID_RANK,
 ) -> DataFrame:
     """Publish a directory of the listed stocks, for labelling and filtering the dashboards.
 
@@ -61,8 +64,8 @@ def build_stock_metadata(
         "max(market_cap) AS mcap",
     )
     # Everything below the mid-sized companies is small, so the rest need no rank.
-    ranks = largest(listed, LAST_MID_RANK).select("symbol", "cap_rank")
-    size_class = f"{cap_category()} AS cap_category"
+    ranks = largest(listed, last_mid_rank).select("symbol", "cap_rank")
+    size_class = f"{cap_category(last_large_rank, last_mid_rank)} AS cap_category"
     table = (
         listed.join(ranks, "symbol", "left")
         .join(sectors(mapping), "symbol", "left")
@@ -72,7 +75,12 @@ def build_stock_metadata(
 
 
 def market_cap_category(
-    spark: SparkSession, data_dir: str, output: str | None = None, snapshot_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    snapshot_date: date | None = None,
+    last_large_rank: int = LAST_LARGE_RANK,
+    last_mid_rank: int = LAST_MID_RANK,
 ) -> DataFrame:
     """Store each snapshot's ranking by size, which splits stocks into large, mid and small.
 
@@ -83,7 +91,7 @@ def market_cap_category(
     table = with_cap_rank(caps, "snapshot_date").selectExpr(
         *caps.columns,
         "if(mcap IS NULL, NULL, cap_rank) AS cap_rank",
-        f"{cap_category()} AS cap_category",
+        f"{cap_category(last_large_rank, last_mid_rank)} AS cap_category",
     )
     return publish(output, Write("market_caps", table, "replace_partitions", "snapshot_date"))
 
@@ -95,16 +103,15 @@ def universe_turnover(
     feed = read_feed(spark, data_dir, "mcap_feed")
     ranked = with_cap_rank(market_caps(feed), "snapshot_date")
     ever_members = ranked.where(f"cap_rank <= {universe_size}").select("symbol").distinct()
-    snapshots = dated(feed.select("file_name").distinct(), "snapshot_date").select("snapshot_date")
-    neighbours = snapshots.distinct().selectExpr(
-        "snapshot_date",
-        "lag(snapshot_date) OVER (ORDER BY snapshot_date) IS NULL AS is_first",
-        "lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date",
+    neighbours = sessions(feed).selectExpr(
+        "trade_date AS snapshot_date",
+        f"lag(trade_date) {by_date()} IS NULL AS is_first",
+        f"lead(trade_date) {by_date()} AS next_date",
     )
     # A rank takes part in two comparisons: with the snapshot before and with the one after.
     sides = (
         only_symbols(ranked, broadcast_if_small(ever_members))
-        .join(F.broadcast(neighbours), "snapshot_date")
+        .join(broadcast_calendar(neighbours), "snapshot_date")
         .selectExpr(
             "symbol",
             "stack(2, if(is_first, NULL, snapshot_date), cap_rank, NULL, next_date, NULL, cap_rank)"

@@ -16,6 +16,7 @@ from afterbell.operators.sessions import calendar_of
 from afterbell.operators.valuations import newest_valuations, with_valuations, with_valuations_as_of
 from afterbell.plans.updates import (
     apply_and_publish,
+    next_day,
     open_feed_and_state,
     update_indices,
     update_matrix,
@@ -23,6 +24,7 @@ from afterbell.plans.updates import (
 )
 from afterbell.sinks.dashboard_files import numbered_export
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS, WHOLE_STATE
+from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import open_store, require_separate
 from afterbell.sources.feeds import read_checked_feeds, read_side_feeds
 
@@ -42,7 +44,7 @@ def daily_update_all_outputs(
     require_separate(state, output)
     source, store = open_feed_and_state(spark, data_dir, state, *WHOLE_STATE, codes=codes)
     outputs = open_store(spark, output, "dashboards")
-    run_day = run_day or source.next_day(store, STOCKS)
+    run_day = run_day or next_day(store, STOCKS, source)
     feeds = read_side_feeds(spark, data_dir)
     valuations = newest_valuations(feeds.caps, feeds.ratios, up_to=run_day)
     return apply_and_publish(store, outputs, source, feeds, valuations, run_day)
@@ -58,7 +60,7 @@ def daily_stock_upsert(
     """
     source, store = open_feed_and_state(spark, data_dir, state, STOCKS)
     caps, ratios = read_checked_feeds(spark, data_dir, "mcap_feed", "pe_feed")
-    run_day = run_day or source.next_day(store, STOCKS)
+    run_day = run_day or next_day(store, STOCKS, source)
     valuations = newest_valuations(caps, ratios, up_to=run_day)
     update_stocks(store, source, run_day, lambda bars: with_valuations(bars, valuations))
     store.commit()
@@ -75,7 +77,7 @@ def daily_index_upsert(
     """
     source, store = open_feed_and_state(spark, data_dir, state, INDICES)
     (tracked,) = read_checked_feeds(spark, data_dir, "tracked_indices")
-    update_indices(store, source, run_day or source.next_day(store, INDICES), tracked)
+    update_indices(store, source, run_day or next_day(store, INDICES, source), tracked)
     export = numbered_export("indices_csv", INDICES.read(store, "origin"), "security", "trade_date")
     store.publish(export)
     return store.read(export.table)
@@ -105,7 +107,7 @@ def catch_up_after_outage(
     """
     source, store = open_feed_and_state(spark, data_dir, state, STOCKS)
     caps, ratios = read_checked_feeds(spark, data_dir, "mcap_feed", "pe_feed")
-    missed = source.pending_days(store, STOCKS.table, date.max)
+    missed = Ledger(store, STOCKS.table).pending_days(source)
 
     def valued(bars: DataFrame) -> DataFrame:
         return with_valuations_as_of(bars, calendar_of(spark, missed), caps, ratios)

@@ -9,12 +9,7 @@ from afterbell.operators.cleaning import dated, evaluate_once, keep_last, keyed,
 from afterbell.operators.files import classified, newest_per_folder, snapshot_files
 from afterbell.operators.short_sales import checked_reports, daily_short_sales
 from afterbell.runtime import broadcast_if_small, spread
-from afterbell.sinks.history import MONTH, by_month
-from afterbell.sinks.store import Write, publish
-from afterbell.sources import csv_reports
-from afterbell.sources.feeds import read_feed
-from afterbell.sources.folders import read_csv_files
-from afterbell.sources.schemas import (
+from afterbell.schemas import (
     BREAKOUT_REPORT,
     DAY_PRICES,
     MARKET_CAP_REPORT,
@@ -25,6 +20,11 @@ from afterbell.sources.schemas import (
     SHORT_SALE_REPORT,
     STOCK_VALUES,
 )
+from afterbell.sinks.history import MONTH, by_month
+from afterbell.sinks.store import Write, publish
+from afterbell.sources import csv_reports
+from afterbell.sources.feeds import read_feed
+from afterbell.sources.folders import read_csv_files
 
 
 def ingest_price_files(

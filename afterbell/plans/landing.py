@@ -8,10 +8,10 @@ from afterbell.functions.dates import file_date
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.ranking import number_rows
 from afterbell.runtime import broadcast_if_small, concurrently, materialize, new_folder
+from afterbell.schemas import REPORTS, SCHEMAS
 from afterbell.sources import archives, csv_reports
 from afterbell.sources.feeds import read_feed, table_path
 from afterbell.sources.folders import read_csv_files, read_zip_files
-from afterbell.sources.schemas import REPORTS, SCHEMAS
 
 
 def load_feeds_from_files(

@@ -8,7 +8,7 @@ import re
 from importlib.resources import files
 
 from afterbell.defaults import INDEX_CODES
-from afterbell.sources.schemas import PRICES
+from afterbell.schemas import PRICES
 
 _FOLDERS = (files("afterbell.plans") / "sql", files("afterbell.streaming") / "sql")
 _SPACE = r"[\t-\r\x{85}\pZ]"

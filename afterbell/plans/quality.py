@@ -12,9 +12,9 @@ from afterbell.operators.lists import IS_MOVER, universe_names
 from afterbell.operators.records import with_earlier_range
 from afterbell.operators.sessions import by_date, session_dates
 from afterbell.runtime import materialize, spread
+from afterbell.schemas import DAY_PRICES, PRICES, SIDE_FEEDS, SideFeeds
 from afterbell.sinks.store import Write, publish
-from afterbell.sources.feeds import SIDE_FEEDS, SideFeeds, read_feed, read_feeds
-from afterbell.sources.schemas import DAY_PRICES, PRICES
+from afterbell.sources.feeds import read_feed, read_feeds
 
 _NUMERIC = (*PRICES, "net_trdval", "net_trdqty")
 

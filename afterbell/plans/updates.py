@@ -1,7 +1,6 @@
 """Steps shared by the jobs that build and maintain the state."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -19,83 +18,16 @@ from afterbell.operators.bars import (
 from afterbell.operators.cleaning import Days, dated, summarise
 from afterbell.operators.index_tables import change_matrix, delivered_matrix, priced
 from afterbell.operators.sessions import latest_date
-from afterbell.operators.upsert import CARRIED_OVER, FROM_ARCHIVE, FROM_FEED, FROM_FILE
+from afterbell.operators.upsert import CARRIED_OVER
 from afterbell.operators.valuations import Valuations, with_valuations
-from afterbell.runtime import concurrently, materialize
+from afterbell.runtime import concurrently
+from afterbell.schemas import BAR_VALUES, PRICES, STOCK_VALUES, SideFeeds
 from afterbell.sinks.dashboard_files import OUTPUTS, dashboard_files, describe_outputs
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS, ChangeMatrix, PriceHistory
+from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore, open_store
-from afterbell.sources import archives, csv_reports
-from afterbell.sources.feeds import SideFeeds, read_checked_feeds
-from afterbell.sources.schemas import PRICE_REPORT, PRICES, STOCK_VALUES
-
-# What a price line contributes to a stock's row; the valuations come from other feeds.
-BAR_VALUES = ("security", *PRICES, "net_trdval")
-
-
-@dataclass(frozen=True)
-class PriceSource:
-    """Raw price lines, and a ledger of which of their days each table has taken in.
-
-    A day's mark is its highest id and its size, so it changes whenever more arrives for that
-    day. The marks that were applied are committed with the tables. Comparing them finds the new
-    days, the late files and the corrections, and nothing else is read again.
-    """
-
-    name: str
-    lines: DataFrame
-    revision: str
-    marks: dict[date, str]
-
-    @classmethod
-    def of_feed(cls, prices: DataFrame) -> "PriceSource":
-        """Draw on the price feed."""
-        return cls("feed", prices, FROM_FEED, _marks(prices, "row_id"))
-
-    @classmethod
-    def of_members(cls, members: DataFrame) -> "PriceSource":
-        """Draw on the members of unpacked archives."""
-        marks = _marks(csv_reports.of_kind(members, PRICE_REPORT), "file_id")
-        lines = csv_reports.sound(archives.price_lines(members))
-        return cls("archives", lines, FROM_ARCHIVE, marks)
-
-    @classmethod
-    def of_files(cls, files: DataFrame) -> "PriceSource":
-        """Draw on loose CSV files, which are parsed once for all the tables built from them."""
-        marks = _marks(csv_reports.of_kind(files, PRICE_REPORT), "file_id")
-        lines = csv_reports.read_report(files, PRICE_REPORT)
-        ordered = lines.selectExpr("*", "array(file_id, line_no) AS row_id")
-        return cls("files", materialize(ordered), FROM_FILE, marks)
-
-    def pending_days(self, state: TableStore, table: str, up_to: date | None) -> list[date]:
-        """Return the days that hold something new for ``table``; none without a day ``up_to``."""
-        applied = self._applied(state, table)
-        changed = (day for day, mark in self.marks.items() if applied.get(day.isoformat()) != mark)
-        return sorted(day for day in changed if up_to is not None and day <= up_to)
-
-    def next_day(self, state: TableStore, history: PriceHistory) -> date | None:
-        """Return the first day after all that ``history`` holds or has been offered."""
-        if (latest := latest_date(history.read(state))) is None:
-            return None
-        reached = max(latest, self.last_applied(state, history.table, latest))
-        return min((day for day in self.marks if day > reached), default=None)
-
-    def last_applied(self, state: TableStore, table: str, default: date) -> date:
-        """Return the latest day that ``table`` has taken in from this source."""
-        return max(map(date.fromisoformat, self._applied(state, table)), default=default)
-
-    def record(self, state: TableStore, table: str, days: Sequence[date]) -> None:
-        """Note that ``table`` has taken in ``days``."""
-        sources = state.notes.setdefault("applied_days", {}).setdefault(table, {})
-        sources.setdefault(self.name, {}).update({day.isoformat(): self.marks[day] for day in days})
-
-    def record_rebuild(self, state: TableStore, table: str) -> None:
-        """Note that ``table`` was built anew from all of this source and nothing else."""
-        state.notes.setdefault("applied_days", {})[table] = {}
-        self.record(state, table, list(self.marks))
-
-    def _applied(self, state: TableStore, table: str) -> dict[str, str]:
-        return state.notes.get("applied_days", {}).get(table, {}).get(self.name, {})
+from afterbell.sources.feeds import read_checked_feeds
+from afterbell.sources.prices import PriceSource
 
 
 def open_state(
@@ -134,6 +66,14 @@ def open_feed_and_state(
     return source, state
 
 
+def next_day(state: TableStore, history: PriceHistory, source: PriceSource) -> date | None:
+    """Return the source's first day after all that ``history`` holds or has been offered."""
+    if (latest := latest_date(history.read(state))) is None:
+        return None
+    reached = max(latest, Ledger(state, history.table).last_day())
+    return min((day for day in source.marks if day > reached), default=None)
+
+
 def incoming_bars(lines: DataFrame, symbols: DataFrame, days: Days = None) -> DataFrame:
     """Return the bars that an update accepts: flagged as stocks, and of known ``symbols``."""
     return stock_bars(lines.where(IS_FLAGGED_STOCK), *BAR_VALUES, days=days, symbols=symbols)
@@ -147,30 +87,33 @@ def update_stocks(
     history: PriceHistory = STOCKS,
 ) -> None:
     """Stage the pending days' bars of the stored symbols. New symbols are never added."""
-    if days := source.pending_days(state, history.table, up_to):
+    ledger = Ledger(state, history.table)
+    if days := ledger.pending_days(source, up_to):
         bars = incoming_bars(source.lines, history.keys(state), days)
         history.upsert(state, enrich(bars), source.revision, since=days[0])
-        source.record(state, history.table, days)
+        ledger.record(source, days)
 
 
 def update_indices(
     state: TableStore, source: PriceSource, up_to: date | None, tracked: DataFrame
 ) -> None:
     """Stage the pending days' bars of the tracked indices."""
-    if days := source.pending_days(state, INDICES.table, up_to):
+    ledger = Ledger(state, INDICES.table)
+    if days := ledger.pending_days(source, up_to):
         bars = index_bars(source.lines, tracked, *PRICES, days=days)
         INDICES.upsert(state, bars, source.revision, since=days[0])
-        source.record(state, INDICES.table, days)
+        ledger.record(source, days)
 
 
 def update_matrix(
     state: TableStore, source: PriceSource, up_to: date | None, tracked: DataFrame
 ) -> None:
     """Stage the pending days' rows of the change matrix."""
-    if days := source.pending_days(state, MATRIX.table, up_to):
+    ledger = Ledger(state, MATRIX.table)
+    if days := ledger.pending_days(source, up_to):
         rows = priced(index_lines(source.lines, tracked, days))
         MATRIX.upsert(state, delivered_matrix(rows, MATRIX.codes(state)), source.revision)
-        source.record(state, MATRIX.table, days)
+        ledger.record(source, days)
 
 
 def apply_and_publish(
@@ -188,7 +131,7 @@ def apply_and_publish(
     """
     if run_day is None and set(OUTPUTS) <= set(outputs.tables):
         return describe_outputs(outputs)
-    if run_day is not None and run_day < source.last_applied(state, STOCKS.table, date.min):
+    if run_day is not None and run_day < Ledger(state, STOCKS.table).last_day():
         raise ValueError(f"The state is past {run_day}; its tables would disagree with the lists")
     enrich = partial(with_valuations, valuations=valuations)
     concurrently(

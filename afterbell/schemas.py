@@ -1,7 +1,9 @@
 """Declared layouts of the input tables and report files. Values are text, as they were sent."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
     LongType,
@@ -25,6 +27,9 @@ PRICES = (
 # The prices that belong to the session itself, in the order of the price file.
 DAY_PRICES = ("prev_cl_pr", "open_price", "high_price", "low_price", "close_price")
 
+# What a price line contributes to a stock's row; the valuations come from other feeds.
+BAR_VALUES = ("security", *PRICES, "net_trdval")
+
 # What the stock table says about a symbol and day, before averages are added.
 STOCK_VALUES = ("security", *PRICES, "adjusted_pe", "mcap", "net_trdval")
 
@@ -142,3 +147,17 @@ SCHEMAS = {
     "sector_map": _schema("row_id", "symbol", "sector"),
     "tracked_indices": _schema("index_name", "code", "kind"),
 }
+
+
+class SideFeeds(NamedTuple):
+    """What the dashboard tables need besides prices."""
+
+    caps: DataFrame
+    ratios: DataFrame
+    movers: DataFrame
+    breakouts: DataFrame
+    tracked: DataFrame
+
+
+# The tables behind the fields of ``SideFeeds``.
+SIDE_FEEDS = ("mcap_feed", "pe_feed", "mover_feed", "breakout_feed", "tracked_indices")

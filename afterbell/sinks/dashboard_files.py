@@ -10,10 +10,9 @@ from afterbell.operators.index_tables import index_cards, volatility_extremes
 from afterbell.operators.lists import breakout_list, known_names, mover_list
 from afterbell.operators.ranking import number_rows
 from afterbell.operators.valuations import largest_first
+from afterbell.schemas import HEADERS, SideFeeds
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS
 from afterbell.sinks.store import TableStore, Write
-from afterbell.sources.feeds import SideFeeds
-from afterbell.sources.schemas import HEADERS
 
 DATED_OUTPUTS = ("stocks_data", "indices", "index_pct", "index_latest")
 OUTPUTS = (*DATED_OUTPUTS, "volatility", "gainers_losers", "new_highs")

@@ -13,8 +13,8 @@ from afterbell.operators.averages import with_moving_averages
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.upsert import as_incoming, as_loaded, merge
 from afterbell.runtime import broadcast_if_small
+from afterbell.schemas import PRICES, STOCK_VALUES
 from afterbell.sinks.store import TableStore, Write, clustered
-from afterbell.sources.schemas import PRICES, STOCK_VALUES
 
 MONTH = "trade_month"
 

@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from afterbell.runtime import spread
+from afterbell.schemas import PRICE_REPORT
 from afterbell.sources import csv_reports
-from afterbell.sources.schemas import PRICE_REPORT
 
 # How the names of the members worth keeping start: prices, movers, breakouts and market caps.
 MEMBER_PREFIXES = ("pd", "gl", "hl", "mc")

@@ -10,7 +10,7 @@ from afterbell.functions import csv_text
 from afterbell.functions.text import has_prefix, literal
 from afterbell.operators.cleaning import evaluate_once
 from afterbell.runtime import spread
-from afterbell.sources.schemas import HEADERS, Report
+from afterbell.schemas import HEADERS, Report
 
 # The lines of a larger file are dealt out to all tasks before their fields are parsed.
 LARGE_FILE_BYTES = 4 << 20

@@ -5,7 +5,6 @@ The tables that people keep by hand or bring from an earlier installation may be
 
 import re
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,7 @@ from afterbell.filesystem import Folder
 from afterbell.functions.text import identifier
 from afterbell.operators.ranking import number_rows
 from afterbell.runtime import concurrently
-from afterbell.sources.schemas import HEADERS, SCHEMAS
-
-SIDE_FEEDS = ("mcap_feed", "pe_feed", "mover_feed", "breakout_feed", "tracked_indices")
+from afterbell.schemas import HEADERS, SCHEMAS, SIDE_FEEDS, SideFeeds
 
 _MAY_BE_CSV = ("tracked_indices", "sector_map", "stored_stocks", "stored_indices")
 
@@ -32,16 +29,6 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns of its declared schema."""
 
 
-class SideFeeds(NamedTuple):
-    """What the dashboard tables need besides prices."""
-
-    caps: DataFrame
-    ratios: DataFrame
-    movers: DataFrame
-    breakouts: DataFrame
-    tracked: DataFrame
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Return where an input table lies."""
     return f"{data_dir}/{name}.parquet"

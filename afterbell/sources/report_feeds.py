@@ -8,9 +8,8 @@ from afterbell.functions.dates import date_literal
 from afterbell.operators.cleaning import keep_last
 from afterbell.operators.files import classified, newest_per_folder
 from afterbell.operators.valuations import Valuations, market_caps, pe_ratios
+from afterbell.schemas import BREAKOUT_REPORT, MARKET_CAP_REPORT, MOVER_REPORT, PE_REPORT, SideFeeds
 from afterbell.sources.csv_reports import read_report
-from afterbell.sources.feeds import SideFeeds
-from afterbell.sources.schemas import BREAKOUT_REPORT, MARKET_CAP_REPORT, MOVER_REPORT, PE_REPORT
 
 
 def side_feeds_in(files: DataFrame, tracked: DataFrame) -> SideFeeds:

@@ -10,13 +10,13 @@ from afterbell.operators.lists import known_names
 from afterbell.operators.sessions import calendar_of
 from afterbell.operators.upsert import FROM_FEED
 from afterbell.operators.valuations import with_valuations_as_of
-from afterbell.plans.updates import BAR_VALUES, incoming_bars, open_state
+from afterbell.plans.updates import incoming_bars, open_state
 from afterbell.runtime import materialize, new_folder
+from afterbell.schemas import BAR_VALUES, DAY_PRICES
 from afterbell.sinks.history import STOCKS, by_month
 from afterbell.sinks.store import TableStore, Write
 from afterbell.sources import archives, csv_reports
 from afterbell.sources.feeds import read_checked_feeds, read_feed, stream_feed
-from afterbell.sources.schemas import DAY_PRICES
 from afterbell.streaming.batches import days_in, months_of, read_or_empty, stage_changes, work_off
 
 _LINE_KEYS = ("row_id", "file_name", "series", "symbol")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afterbell.plans.plain_sql import plain_sql
-from afterbell.sources.schemas import SCHEMAS
+from afterbell.schemas import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -21,9 +21,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, data_dir: str) -> None:
     """Check a job's column names, types and rows against the SQL that states its result."""
-    actual, expected = result.toArrow(), run_sql(plain_sql(job), data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(plain_sql(job), data_dir)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
 

@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from afterbell.session import get_session
 from tests.invented_market import unruly_market, write_tables
+from tests.planning import plans_for_large_data, setting
 
 
 @pytest.fixture(scope="session")
@@ -25,25 +27,14 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Change Spark settings for one test."""
-    earlier = {}
-
-    def change(name: str, value) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
-    """Plan as for large data: nothing is small enough to broadcast or to merge into one task."""
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr("afterbell.runtime.SURELY_SMALL_BYTES", -1)
-    monkeypatch.setattr("afterbell.runtime.BROADCAST_ROWS", 0)
-    monkeypatch.setattr("afterbell.sources.csv_reports.LARGE_FILE_BYTES", 500)
+def as_if_large(spark):
+    with plans_for_large_data(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

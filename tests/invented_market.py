@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from afterbell.sources.schemas import HEADERS, PRICES, REPORTS, SCHEMAS
+from afterbell.schemas import HEADERS, PRICES, REPORTS, SCHEMAS
 
 TRACKED = [
     {"index_name": "Test Swing", "code": "swing_gauge", "kind": "volatility"},

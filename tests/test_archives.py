@@ -9,9 +9,9 @@ import pytest
 
 from afterbell.plans import archive_runs
 from afterbell.plans.plain_sql import plain_sql
+from afterbell.schemas import PRICES
 from afterbell.sinks.dashboard_files import OUTPUTS
 from afterbell.sinks.store import TableStore
-from afterbell.sources.schemas import PRICES
 from afterbell.streaming.tables import stream_archive_ingest
 from tests.brute_force import (
     archived_price_lines,

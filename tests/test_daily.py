@@ -9,6 +9,7 @@ from afterbell.operators.upsert import CARRIED_OVER
 from afterbell.plans import backfill, daily
 from afterbell.sinks.dashboard_files import OUTPUTS
 from afterbell.sinks.history import STOCKS
+from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore
 from afterbell.sources.feeds import read_feed
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -137,7 +138,7 @@ def test_catching_up_resumes_after_a_stop_without_redoing_days(spark, unruly_dir
     with stop_at_commit(3), pytest.raises(Stopped):
         daily.catch_up_after_outage(spark, unruly_dir, tmp_path, days_per_step=100)
     stopped = TableStore(spark, tmp_path)
-    assert len(stopped.notes["applied_days"][STOCKS.table]["feed"]) == 100
+    assert len(Ledger(stopped, STOCKS.table).applied_days()) == 100
     march = {folder for folder in stopped.folders(STOCKS.table) if folder.endswith("2024-03-01")}
 
     table = daily.catch_up_after_outage(spark, unruly_dir, tmp_path, days_per_step=130)

@@ -4,9 +4,9 @@ import os
 from datetime import date
 
 from afterbell.plans import ingest, landing, quality, trends
+from afterbell.schemas import HEADERS, REPORTS
 from afterbell.sinks.store import TableStore
 from afterbell.sources.feeds import read_feed
-from afterbell.sources.schemas import HEADERS, REPORTS
 from tests.brute_force import data_lines, report_members
 from tests.comparing import assert_same_rows, rows_of
 from tests.invented_market import landed, write_tables, zipped

@@ -1,30 +1,59 @@
 """Every job whose result plain SQL can state is compared with that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from afterbell.cli import all_jobs
 from afterbell.plans.plain_sql import stated_jobs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
+from tests.planning import plans_for_large_data
 
 JOBS = all_jobs()
 
 
+def run_side_by_side(spark, request, data_dir: str) -> dict[str, Future]:
+    """Run the jobs that the selected tests want from a fixture; one alone leaves cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(lambda name: JOBS[name](spark, data_dir).toArrow(), job)
+            for job in (test.callspec.params["job"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_runs(spark, request, sample_dir):
+    return run_side_by_side(spark, request, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def unruly_runs(spark, request, unruly_dir):
+    with plans_for_large_data(spark):
+        return run_side_by_side(spark, request, unruly_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(spark, request, empty_dir):
+    return run_side_by_side(spark, request, empty_dir)
+
+
 @pytest.mark.parametrize("job", stated_jobs())
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), job, sample_dir)
+def test_on_the_sample_tables(sample_runs, sample_dir, job):
+    assert_matches_sql(sample_runs[job].result(), job, sample_dir)
 
 
 @pytest.mark.parametrize("job", stated_jobs())
-def test_on_unruly_tables_with_the_plans_for_large_data(spark, unruly_dir, as_if_large, job):
-    assert_matches_sql(JOBS[job](spark, unruly_dir), job, unruly_dir)
+def test_on_unruly_tables_with_the_plans_for_large_data(unruly_runs, unruly_dir, job):
+    assert_matches_sql(unruly_runs[job].result(), job, unruly_dir)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
+def test_on_empty_tables(empty_runs, empty_dir, job):
+    result = empty_runs[job].result()
     if job in stated_jobs():
         assert_matches_sql(result, job, empty_dir)
-    elif "row_count" in result.columns:
-        assert {row[0] for row in result.collect() if row.row_count} <= {"volatility"}
+    elif "row_count" in result.column_names:
+        assert {name for name, row_count, *_ in rows_of(result) if row_count} <= {"volatility"}
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

@@ -8,9 +8,9 @@ import pytest
 from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import typed
 from afterbell.plans import indices, ingest, market, quality, stocks, trends
+from afterbell.schemas import PRICES, PRICE_REPORT
 from afterbell.sources.csv_reports import read_report
 from afterbell.sources.feeds import read_feed
-from afterbell.sources.schemas import PRICE_REPORT, PRICES
 
 # The longest method, in bytes, that the JVM compiles to machine code.
 JIT_LIMIT = 8000
