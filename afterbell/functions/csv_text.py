@@ -32,6 +32,12 @@ def fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {quoted_line}, split({line}, ','))"""
 
 
+def field_count(line: str) -> str:
+    """The number of fields in one line; cheaper than extracting them."""
+    commas = f"octet_length({line}) - octet_length(replace({line}, ',', ''))"
+    return f"""if(contains({line}, '"'), regexp_count({line} || ',', r'{_FIELD}'), {commas} + 1)"""
+
+
 def has_unclosed_quote(line: str) -> str:
     """Whether a field of ``line`` opens a quote and never closes it."""
     return f"""(contains({line}, '"') AND NOT ({line} || ',') RLIKE r'{_CLOSED_FIELDS}')"""

@@ -14,6 +14,10 @@ from afterbell.sources.feeds import read_feed
 
 _FIGURES = ("volatility", "mean_adr", "liquidity")
 
+# An unlucky start spends the clusters on outliers, so a fit that explains less than half of the
+# variance is tried again.
+_MOST_ATTEMPTS = 3
+
 
 def cluster_stocks_by_risk(
     spark: SparkSession,
@@ -60,5 +64,12 @@ def assign_clusters(figures: DataFrame, clusters: int, seed: int) -> DataFrame:
         for name, deviation in zip(_FIGURES, deviations)
     )
     points = figures.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    total_cost = size * sum(map(bool, deviations))
+    models = []
+    for attempt in range(_MOST_ATTEMPTS):
+        kmeans = KMeans(k=clusters, seed=seed + attempt, tol=0.01, predictionCol="cluster_id")
+        models.append(kmeans.fit(points))
+        if models[-1].summary.trainingCost <= total_cost / 2:
+            break
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")

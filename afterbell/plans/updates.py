@@ -17,7 +17,6 @@ from afterbell.operators.bars import (
 )
 from afterbell.operators.cleaning import Days, dated, summarise
 from afterbell.operators.index_tables import change_matrix, delivered_matrix, priced
-from afterbell.operators.sessions import latest_date
 from afterbell.operators.upsert import CARRIED_OVER
 from afterbell.operators.valuations import Valuations, with_valuations
 from afterbell.runtime import concurrently
@@ -68,7 +67,7 @@ def open_feed_and_state(
 
 def next_day(state: TableStore, history: PriceHistory, source: PriceSource) -> date | None:
     """Return the source's first day after all that ``history`` holds or has been offered."""
-    if (latest := latest_date(history.read(state))) is None:
+    if (latest := history.last_day(state)) is None:
         return None
     reached = max(latest, Ledger(state, history.table).last_day())
     return min((day for day in source.marks if day > reached), default=None)

@@ -1,6 +1,6 @@
 """A Spark session tuned for these jobs. They give the same results in any other session."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _PREFERRED_SETTINGS = {
@@ -18,7 +18,14 @@ _PREFERRED_SETTINGS = {
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one. ``settings`` override the preferred ones."""
-    conf = SparkConf().setAppName("afterbell")
-    conf.setAll(list({**_PREFERRED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Return the running session, or start one.
+
+    ``settings`` come first, then those of ``spark-submit``, and the preferred ones last.
+    """
+    chosen = list((settings or {}).items())
+    # The submitted settings are visible only once the JVM runs, and it needs ours to start.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in _PREFERRED_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("afterbell").getOrCreate()

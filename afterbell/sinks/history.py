@@ -11,6 +11,7 @@ from afterbell.functions.dates import date_literal
 from afterbell.functions.text import identifier
 from afterbell.operators.averages import with_moving_averages
 from afterbell.operators.cleaning import summarise
+from afterbell.operators.sessions import latest_date
 from afterbell.operators.upsert import as_incoming, as_loaded, merge
 from afterbell.runtime import broadcast_if_small
 from afterbell.schemas import PRICES, STOCK_VALUES
@@ -54,6 +55,11 @@ class PriceHistory:
         """Return the keys that have history."""
         return store.read(self.table).select(self.key).distinct()
 
+    def last_day(self, store: TableStore) -> date | None:
+        """Return the latest stored date, reading only the latest month."""
+        months = store.partitions(self.table)[-1:] if self.is_monthly else None
+        return latest_date(store.read(self.table, months))
+
     def load(
         self,
         store: TableStore,

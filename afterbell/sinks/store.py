@@ -13,9 +13,10 @@ One job at a time may write to a store.
 
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
-from posixpath import basename, dirname
+from posixpath import dirname
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,21 +86,23 @@ class TableStore:
 
     def partitions(self, table: str) -> list[str]:
         """Return the values, as text, that a partitioned table has folders for."""
-        return sorted({folder.rpartition("=")[2] for folder in self._tables[table]["folders"]})
+        return sorted(set(map(_partition_value, self.folders(table))))
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table with the schema it was written with."""
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read a table, or only some of its ``partitions``, with the schema it was written with."""
         entry, folders = self._tables[table], self.folders(table)
         schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(schema).format(entry["format"])
-        reader = reader.options(**_READ_OPTIONS[entry["format"]])
+        options = dict(_READ_OPTIONS[entry["format"]])
         if entry["partition_by"]:
-            writes = {dirname(folder) for folder in folders}
-            if len(writes) == 1:
+            options["basePath"] = f"{self.root}/{table}"
+            writes = set(map(dirname, folders))
+            if partitions is not None:
+                folders = [each for each in folders if _partition_value(each) in partitions]
+            elif len(writes) == 1:
+                # No part of a table's only write is superseded, and one path is listed faster.
                 folders = list(writes)
-            else:
-                reader = reader.option("basePath", f"{self.root}/{table}")
-        return reader.load(folders).selectExpr(*map(identifier, schema.names))
+        rows = self.spark.read.load(folders, entry["format"], schema, **options)
+        return rows.selectExpr(*map(identifier, schema.names))
 
     def stage(self, *writes: Write) -> None:
         """Write tables side by side. Until ``commit``, only this object can read them."""
@@ -155,8 +158,8 @@ class TableStore:
         earlier = self._tables[write.table]["folders"]
         if write.mode == "append":
             return earlier
-        rewritten = set(map(basename, added))
-        return [folder for folder in earlier if basename(folder) not in rewritten]
+        rewritten = set(map(_partition_value, added))
+        return [folder for folder in earlier if _partition_value(folder) not in rewritten]
 
 
 def open_store(spark: SparkSession, root: str | None, purpose: str) -> TableStore:
@@ -180,3 +183,7 @@ def publish(output: str | None, table: Write, *companions: Write) -> DataFrame:
 def clustered(rows: DataFrame, partition_by: str, *order: str) -> DataFrame:
     """Arrange rows for a partitioned write: few, sorted files, and big partitions split up."""
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *order)
+
+
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]

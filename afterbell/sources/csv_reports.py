@@ -56,10 +56,12 @@ def data_lines(files: DataFrame) -> DataFrame:
     fields = f"transform({csv_text.fields('line')}, field -> if(field = '', NULL, field))"
     problem = (
         f"CASE WHEN {csv_text.has_unclosed_quote('line')} THEN 'unclosed_quote' "
-        "WHEN size(fields) > width THEN 'too_many_fields' END"
+        f"WHEN {csv_text.field_count('line')} > width THEN 'too_many_fields' END"
     )
-    return evaluate_once(lines, "fields", fields).selectExpr(
-        *carried, "skipped + 1 AS line_no", "line", f"{problem} AS problem", "fields"
+    # Lines are judged first, so that a search for the malformed ones extracts no fields.
+    judged = evaluate_once(lines, "problem", problem)
+    return evaluate_once(judged, "fields", fields).selectExpr(
+        *carried, "skipped + 1 AS line_no", "line", "problem", "fields"
     )
 
 

@@ -54,21 +54,21 @@ def progress_folder(root: str, name: str) -> str:
     return f"{root}/_progress/{name}"
 
 
-def stage_changes(
+def upserted(
     store: TableStore, table: str, changed: DataFrame, keys: Sequence[str], batch_id: int
-) -> None:
-    """Upsert rows into a keyed table. ``batch_id`` tells readers when a row last changed."""
+) -> Write:
+    """Merge rows into a keyed table. ``batch_id`` tells readers when a row last changed."""
     rows = changed.selectExpr("*", f"{batch_id}L AS batch_id")
     if table in store.tables:
         rows = keep_last(store.read(table).unionByName(rows), keys, order="batch_id")
-    store.stage(Write(table, rows))
+    return Write(table, rows)
 
 
 def maintain(aggregate: DataFrame, root: str, table: str, keys: Sequence[str]) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate, publishing after every batch."""
 
     def apply_batch(store: TableStore, changed: DataFrame, batch_id: int) -> None:
-        stage_changes(store, table, changed, keys, batch_id)
+        store.stage(upserted(store, table, changed, keys, batch_id))
 
     store = work_off(aggregate, root, table, apply_batch, mode="update")
     return read_or_empty(store, table, like=aggregate)
@@ -86,7 +86,7 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("trade_date").distinct().collect())
 
 
-def months_of(store: TableStore, table: str, days: Sequence[date]) -> DataFrame:
-    """Read only those months of a table that hold ``days``."""
-    months = sorted({day.replace(day=1) for day in days})
-    return store.read(table).where(is_among(MONTH, months)).drop(MONTH)
+def rows_on(store: TableStore, table: str, days: Sequence[date]) -> DataFrame:
+    """Read the rows of ``days`` from a table laid out by month, opening no other month."""
+    months = {str(day.replace(day=1)) for day in days}
+    return store.read(table, months).where(is_among("trade_date", days)).drop(MONTH)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.functions.dates import is_among
 from afterbell.operators.bars import IS_FLAGGED_STOCK, exported_bars, stock_bars
 from afterbell.operators.breadth import count_moves
 from afterbell.operators.cleaning import IS_EQUITY, dated, keep_last, keyed, typed
@@ -17,7 +16,7 @@ from afterbell.sinks.history import STOCKS, by_month
 from afterbell.sinks.store import TableStore, Write
 from afterbell.sources import archives, csv_reports
 from afterbell.sources.feeds import read_checked_feeds, read_feed, stream_feed
-from afterbell.streaming.batches import days_in, months_of, read_or_empty, stage_changes, work_off
+from afterbell.streaming.batches import days_in, read_or_empty, rows_on, upserted, work_off
 
 _LINE_KEYS = ("row_id", "file_name", "series", "symbol")
 
@@ -51,18 +50,20 @@ def stream_advance_decline(
 ) -> DataFrame:
     """Follow the price stream and hold each session's count of risers and fallers.
 
-    A batch merges its bars into ``stock_moves`` and counts only its own dates again.
+    A batch adds its bars to the log ``stock_moves`` and counts only its own dates again, from the
+    last bar of each stock. So a correction takes back what the earlier line had contributed.
     """
 
     def apply_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
         bars = materialize(stock_bars(lines, "close_price", "prev_cl_pr"))
-        days = days_in(bars)
+        current = bars
         if "stock_moves" in store.tables:
-            earlier = months_of(store, "stock_moves", days)
-            bars = keep_last(earlier.unionByName(bars), ["symbol", "trade_date"])
-        store.stage(by_month("stock_moves", bars, "symbol", "replace_partitions"))
-        touched = months_of(store, "stock_moves", days).where(is_among("trade_date", days))
-        stage_changes(store, "advance_decline", count_moves(touched), ["trade_date"], batch_id)
+            earlier = rows_on(store, "stock_moves", days_in(bars))
+            current = keep_last(earlier.unionByName(bars), ["symbol", "trade_date"])
+        store.stage(
+            by_month("stock_moves", bars, "symbol", "append"),
+            upserted(store, "advance_decline", count_moves(current), ["trade_date"], batch_id),
+        )
 
     stream = (
         stream_feed(spark, data_dir, "price_feed", files_per_batch)
@@ -84,7 +85,7 @@ def stream_breakout_alerts(
     def apply_batch(store: TableStore, listed: DataFrame, _: int) -> None:
         alerts = listed.distinct().join(names, "security", "left_semi")
         if "breakout_alerts" in store.tables:
-            raised = months_of(store, "breakout_alerts", days_in(listed))
+            raised = rows_on(store, "breakout_alerts", days_in(listed))
             alerts = alerts.join(raised, alerts.columns, "left_anti")
         store.stage(by_month("breakout_alerts", alerts, "security", "append"))
 
