@@ -1,5 +1,7 @@
 """Group equities by volatility and liquidity."""
 
+from math import isfinite
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -54,17 +56,19 @@ def risk_figures(bars: DataFrame, min_changes: int) -> DataFrame:
 
 
 def assign_clusters(figures: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add ``cluster_id`` by k-means on the figures, each scaled to unit variance."""
-    spreads = (f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in _FIGURES)
-    size, *deviations = figures.selectExpr("count(*)", *spreads).first()
+    """Add ``cluster_id`` by k-means on the standardised figures."""
+    moments = (f"struct(avg({name}), stddev_pop({name}))" for name in _FIGURES)
+    size, *scales = figures.selectExpr("count(*)", *moments).first()
     if size == 0:
         return figures.withColumn("cluster_id", F.lit(0))
-    scaled = (
-        F.col(name) / deviation if deviation else F.lit(0.0)
-        for name, deviation in zip(_FIGURES, deviations)
-    )
-    points = figures.withColumn("features", array_to_vector(F.array(*scaled)))
-    total_cost = size * sum(map(bool, deviations))
+    # A figure that is constant, or so wild that its variance overflows, tells nothing apart.
+    scores = [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_FIGURES, scales)
+        if deviation and isfinite(deviation)
+    ]
+    points = figures.withColumn("features", array_to_vector(F.array(scores or [F.lit(0.0)])))
+    total_cost = size * len(scores)
     models = []
     for attempt in range(_MOST_ATTEMPTS):
         kmeans = KMeans(k=clusters, seed=seed + attempt, tol=0.01, predictionCol="cluster_id")

@@ -53,7 +53,7 @@ def keyed(rows: DataFrame, key: str) -> DataFrame:
 
 def is_selective(days: Days) -> bool:
     """Whether ``days`` are few enough for the scan itself to look for them."""
-    return days is not None and len(days) <= _MOST_DAYS_PUSHED_DOWN
+    return days is not None and len(set(days)) <= _MOST_DAYS_PUSHED_DOWN
 
 
 def dated(rows: DataFrame, name: str = "trade_date", days: Days = None) -> DataFrame:
@@ -64,7 +64,7 @@ def dated(rows: DataFrame, name: str = "trade_date", days: Days = None) -> DataF
     """
     wanted = f"{name} IS NOT NULL"
     if days is not None:
-        days = [day for day in days if day is not None]
+        days = sorted(set(days) - {None})
         wanted = is_among(name, days)
         if is_selective(days):
             rows = rows.where(mentions_day("file_name", days))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.defaults import LOOKBACK_DAYS
@@ -40,11 +40,6 @@ def session_dates(feed: DataFrame) -> list[date]:
     return sorted(day for (day,) in sessions(feed).collect())
 
 
-def calendar_of(spark: SparkSession, days: Sequence[date]) -> DataFrame:
-    """Return the given days, at least one, as a table of ``trade_date``."""
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(map(date_literal, days))} days(trade_date)")
-
-
 def latest_file_date(feed: DataFrame, up_to: date | None = None) -> date | None:
     """Return a feed's latest file date, not after ``up_to`` if that is given."""
     return latest_date(_dates_of_names(feed), up_to)
@@ -54,7 +49,7 @@ def latest_date(bars: DataFrame, up_to: date | None = None) -> date | None:
     """Return the latest ``trade_date`` of a table, not after ``up_to`` if that is given."""
     days = bars.select("trade_date")
     if up_to is not None:
-        days = days.where(F.col("trade_date") <= up_to)
+        days = days.where(f"trade_date <= {date_literal(up_to)}")
     latest = days.orderBy(F.desc("trade_date")).first()
     return latest and latest.trade_date
 

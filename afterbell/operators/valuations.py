@@ -5,17 +5,28 @@ value, the largest readable one, so joining it never multiplies rows. These tabl
 number of companies, so their joins carry no hint and Spark broadcasts them only while they fit.
 """
 
+from bisect import bisect_right
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.defaults import UNIVERSE_SIZE
 from afterbell.operators.bars import equities
-from afterbell.operators.cleaning import Days, dated, keep_last, keyed, summarise, typed
+from afterbell.operators.cleaning import (
+    Days,
+    dated,
+    is_selective,
+    keep_last,
+    keyed,
+    summarise,
+    typed,
+)
 from afterbell.operators.ranking import number_rows
-from afterbell.operators.sessions import broadcast_calendar, latest_file_date, sessions, so_far
+from afterbell.operators.sessions import broadcast_calendar, latest_file_date, session_dates
 from afterbell.runtime import concurrently, materialize, spread
 
 # A top list up to this long is found without a full sort and ranked in one task.
@@ -70,35 +81,39 @@ def with_valuations(bars: DataFrame, valuations: Valuations) -> DataFrame:
     return bars.join(valuations.caps, "symbol", "left").join(valuations.ratios, "symbol", "left")
 
 
-def snapshots_in_force(calendar: DataFrame, feed: DataFrame) -> DataFrame:
-    """Map each ``trade_date`` of ``calendar`` to the feed's latest ``snapshot_date`` by then."""
-    marks = calendar.selectExpr("trade_date", "date(NULL) AS issued").unionByName(
-        sessions(feed).selectExpr("trade_date", "trade_date AS issued")
-    )
-    days = summarise(marks, ["trade_date"], "max(issued) AS issued")
-    return days.selectExpr("trade_date", f"max(issued) {so_far()} AS snapshot_date")
+def snapshots_in_force(feed: DataFrame, days: Iterable[date]) -> dict[date, date]:
+    """Map each of ``days`` to the feed's latest file date by then, if there is one."""
+    issued = session_dates(feed)
+    return {day: issued[count - 1] for day in days if (count := bisect_right(issued, day))}
 
 
-def join_as_of(bars: DataFrame, in_force: DataFrame, snapshots: DataFrame) -> DataFrame:
+def join_as_of(bars: DataFrame, in_force: dict[date, date], snapshots: DataFrame) -> DataFrame:
     """Give each bar the ``snapshot_date`` in force and its symbol's values in that snapshot.
 
     A symbol missing from that snapshot gets null, never an older value. Resolving the dates on
     the calendar first turns the range join into two joins on equal keys.
     """
-    placed = bars.join(broadcast_calendar(in_force), "trade_date", "left")
+    dates = [pa.array(each, pa.date32()) for each in (in_force.keys(), in_force.values())]
+    calendar = bars.sparkSession.createDataFrame(pa.table(dates, ["trade_date", "snapshot_date"]))
+    placed = bars.join(broadcast_calendar(calendar), "trade_date", "left")
     return placed.join(snapshots, ["snapshot_date", "symbol"], "left")
 
 
 def with_valuations_as_of(
-    bars: DataFrame, calendar: DataFrame, cap_feed: DataFrame, pe_feed: DataFrame
+    bars: DataFrame, days: Collection[date], cap_feed: DataFrame, pe_feed: DataFrame
 ) -> DataFrame:
     """Add the ``mcap`` and ``adjusted_pe`` in force on each bar's date, and their dates.
 
-    ``calendar`` must have a ``trade_date`` row for every date of ``bars``.
+    ``days`` must hold every date of ``bars``. Only the snapshots in force on them are read.
     """
-    bars = join_as_of(bars, snapshots_in_force(calendar, cap_feed), market_caps(cap_feed))
+    cap_dates, pe_dates = concurrently(
+        bars.sparkSession,
+        lambda: snapshots_in_force(cap_feed, days),
+        lambda: snapshots_in_force(pe_feed, days),
+    )
+    bars = join_as_of(bars, cap_dates, market_caps(cap_feed, cap_dates.values()))
     bars = bars.withColumnRenamed("snapshot_date", "mcap_date")
-    bars = join_as_of(bars, snapshots_in_force(calendar, pe_feed), pe_ratios(pe_feed))
+    bars = join_as_of(bars, pe_dates, pe_ratios(pe_feed, pe_dates.values()))
     return bars.withColumnRenamed("snapshot_date", "pe_date")
 
 
@@ -139,4 +154,4 @@ def positive_ratios(pe_feed: DataFrame, sector_map: DataFrame) -> DataFrame:
 
 
 def _ready(feed: DataFrame, days: Days) -> DataFrame:
-    return spread(feed, "file_name", "symbol") if days is None else feed
+    return feed if is_selective(days) else spread(feed, "file_name", "symbol")

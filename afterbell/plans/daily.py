@@ -8,11 +8,12 @@ a run that stops leaves the earlier state in force.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.defaults import INDEX_CODES
-from afterbell.operators.sessions import calendar_of
 from afterbell.operators.valuations import newest_valuations, with_valuations, with_valuations_as_of
 from afterbell.plans.updates import (
     apply_and_publish,
@@ -108,11 +109,8 @@ def catch_up_after_outage(
     source, store = open_feed_and_state(spark, data_dir, state, STOCKS)
     caps, ratios = read_checked_feeds(spark, data_dir, "mcap_feed", "pe_feed")
     missed = Ledger(store, STOCKS.table).pending_days(source)
-
-    def valued(bars: DataFrame) -> DataFrame:
-        return with_valuations_as_of(bars, calendar_of(spark, missed), caps, ratios)
-
-    for start in range(0, len(missed), days_per_step):
-        update_stocks(store, source, max(missed[start : start + days_per_step]), valued)
+    for days in batched(missed, days_per_step):
+        valued = partial(with_valuations_as_of, days=days, cap_feed=caps, pe_feed=ratios)
+        update_stocks(store, source, days[-1], valued)
         store.commit()
     return STOCKS.read(store)

@@ -89,8 +89,8 @@ def load_valuation_files(
     chosen = newest_per_folder(classified(landed, MARKET_CAP_REPORT.prefix, PE_REPORT.prefix))
     cap_files = csv_reports.with_header(csv_reports.of_kind(chosen, MARKET_CAP_REPORT))
     pe_files = csv_reports.with_header(csv_reports.of_kind(chosen, PE_REPORT))
-    cap_lines = equities(csv_reports.read_report(chosen, MARKET_CAP_REPORT))
-    pe_lines = keyed(csv_reports.read_report(chosen, PE_REPORT), "symbol")
+    cap_lines = equities(csv_reports.sound(csv_reports.report_lines(cap_files, MARKET_CAP_REPORT)))
+    pe_lines = keyed(csv_reports.sound(csv_reports.report_lines(pe_files, PE_REPORT)), "symbol")
     keys = ["folder", "symbol"]
     caps = summarise(
         cap_lines.selectExpr(*keys, "report_date", *typed("market_cap")),
@@ -132,7 +132,7 @@ def load_list_files(
             "feed",
             "report_date",
             "column_name",
-            "nullif(get(fields, place), '') AS field_value",
+            "get(fields, place) AS field_value",
         )
     )
     quarantine = csv_reports.malformed(lines)

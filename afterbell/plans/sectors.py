@@ -10,7 +10,7 @@ from afterbell.operators.bars import index_bars, index_lines, stock_bars
 from afterbell.operators.breadth import ADVANCES, DECLINES, above_averages
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.ranking import exact_median
-from afterbell.operators.sessions import latest_date, sessions
+from afterbell.operators.sessions import latest_date, session_dates
 from afterbell.operators.valuations import (
     join_as_of,
     market_caps,
@@ -100,9 +100,10 @@ def cap_weighted_sector_change(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("trade_date", "symbol", f"{change()} AS change")
         .where("change IS NOT NULL")
     )
-    weights = market_caps(caps).join(sectors(mapping), "symbol")
+    in_force = snapshots_in_force(caps, session_dates(prices))
+    weights = market_caps(caps, in_force.values()).join(sectors(mapping), "symbol")
     return summarise(
-        join_as_of(changes, snapshots_in_force(sessions(prices), caps), weights).where("mcap > 0"),
+        join_as_of(changes, in_force, weights).where("mcap > 0"),
         ["trade_date", "sector"],
         "count(*) AS stocks",
         "sum(mcap) AS total_mcap",

@@ -13,7 +13,7 @@ from afterbell.operators.averages import with_moving_averages
 from afterbell.operators.bars import equities, equity_lines, index_bars, stock_bars
 from afterbell.operators.cleaning import keep_last, summarise, typed
 from afterbell.operators.returns import HORIZONS, with_returns
-from afterbell.operators.sessions import latest_date, latest_file_date, sessions
+from afterbell.operators.sessions import latest_date, latest_file_date, session_dates
 from afterbell.operators.short_sales import checked_reports, daily_short_sales
 from afterbell.operators.valuations import (
     newest_valuations,
@@ -103,7 +103,7 @@ def fundamentals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices, caps, ratios = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
     bars = stock_bars(prices, "close_price")
-    return with_valuations_as_of(bars, sessions(prices), caps, ratios).select(
+    return with_valuations_as_of(bars, session_dates(prices), caps, ratios).select(
         "trade_date", "symbol", "close_price", "mcap_date", "mcap", "pe_date", "adjusted_pe"
     )
 

@@ -19,6 +19,7 @@ MEMBER_PREFIXES = ("pd", "gl", "hl", "mc")
 # The reason that quarantine gives for an archive that cannot be unpacked.
 UNREADABLE = "unreadable_archive"
 
+_LARGEST_MEMBER_BYTES = 2_000_000_000
 _OUTPUT_BATCH_CHARACTERS = 32 << 20
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
@@ -87,7 +88,7 @@ def _report_members(content: bytes | None) -> list[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             return [
-                (number, member.filename, archive.read(member).decode("utf-8"), None)
+                (number, member.filename, _text_of(archive, member), None)
                 for number, member in enumerate(archive.infolist(), start=1)
                 if member.filename[:2].lower() in MEMBER_PREFIXES
             ]
@@ -98,6 +99,12 @@ def _report_members(content: bytes | None) -> list[tuple]:
         return [(0, None, None, ascii(f"{type(error).__name__}: {error}")[1:-1])]
 
 
+def _text_of(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str:
+    if member.file_size > _LARGEST_MEMBER_BYTES:
+        raise ValueError(f"{member.filename} unpacks to more than a Spark string can hold")
+    return archive.read(member).decode("utf-8")
+
+
 def _with_members(details: pa.RecordBatch, members: list[tuple]) -> pa.RecordBatch:
     numbers, names, bodies, failures = zip(*members)
     return (

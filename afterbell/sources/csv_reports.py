@@ -42,16 +42,16 @@ def data_lines(files: DataFrame) -> DataFrame:
     carried = [column for column in files.columns if column != "body"]
 
     def lines_of(condition: str) -> DataFrame:
-        split = f"posexplode({csv_text.lines('body')}) AS (skipped, line)"
+        split = f"posexplode({csv_text.lines('body')}) AS (line_index, line)"
         return (
             files.where(condition)
             .selectExpr("*", "size(header) AS width")
             .selectExpr(*carried, "width", split)
-            .where("skipped > 0 AND line != ''")
+            .where("line_index > 0 AND line != ''")
         )
 
     is_large = f"octet_length(body) > {LARGE_FILE_BYTES}"
-    dealt_out = lines_of(is_large).repartition("file_id", "skipped")
+    dealt_out = lines_of(is_large).repartition("file_id", "line_index")
     lines = lines_of(f"NOT {is_large}").unionByName(dealt_out)
     fields = f"transform({csv_text.fields('line')}, field -> if(field = '', NULL, field))"
     problem = (
@@ -61,7 +61,7 @@ def data_lines(files: DataFrame) -> DataFrame:
     # Lines are judged first, so that a search for the malformed ones extracts no fields.
     judged = evaluate_once(lines, "problem", problem)
     return evaluate_once(judged, "fields", fields).selectExpr(
-        *carried, "skipped + 1 AS line_no", "line", "problem", "fields"
+        *carried, "line_index + 1 AS line_no", "line", "problem", "fields"
     )
 
 

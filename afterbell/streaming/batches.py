@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from afterbell.functions.dates import is_among
 from afterbell.operators.cleaning import keep_last
@@ -12,36 +14,44 @@ from afterbell.sinks.store import TableStore, Write
 
 ApplyBatch = Callable[[TableStore, DataFrame, int], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 def work_off(
-    stream: DataFrame, root: str, name: str, apply_batch: ApplyBatch, mode: str = "append"
+    store: TableStore,
+    name: str,
+    stream: DataFrame,
+    apply_batch: ApplyBatch,
+    mode: str = "append",
+    state_stores: int | None = None,
 ) -> TableStore:
-    """Run ``stream`` until it has caught up, and return the store that it wrote to.
+    """Run ``stream`` until it has caught up, and return ``store`` as it then stands.
 
     ``apply_batch`` stages its writes, which are committed together with the batch's number.
     Spark replays a batch if it stops before saving its own progress; that number shows whether
     the batch is already in the tables.
     """
-    spark = stream.sparkSession
+    spark, root = store.spark, store.root
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(spark, root)
-        last_batches = store.notes.setdefault("last_batches", {})
+        current = TableStore(spark, root)
+        last_batches = current.notes.setdefault("last_batches", {})
         if batch_id <= last_batches.get(name, -1):
             # Stateful operators still have to see the rows, in order to save their own state.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(store, batch, batch_id)
+        apply_batch(current, batch, batch_id)
         last_batches[name] = batch_id
-        store.commit()
+        current.commit()
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode(mode)
-        .option("checkpointLocation", progress_folder(root, name))
+        .option("checkpointLocation", f"{root}/_progress/{name}")
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start(spark, writer, state_stores)
     try:
         query.awaitTermination()
     finally:
@@ -49,29 +59,34 @@ def work_off(
     return TableStore(spark, root)
 
 
-def progress_folder(root: str, name: str) -> str:
-    """Return where Spark keeps a stream's offsets and state."""
-    return f"{root}/_progress/{name}"
-
-
 def upserted(
     store: TableStore, table: str, changed: DataFrame, keys: Sequence[str], batch_id: int
 ) -> Write:
     """Merge rows into a keyed table. ``batch_id`` tells readers when a row last changed."""
     rows = changed.selectExpr("*", f"{batch_id}L AS batch_id")
     if table in store.tables:
-        rows = keep_last(store.read(table).unionByName(rows), keys, order="batch_id")
+        rows = keep_last(rows.unionByName(store.read(table)), keys, order="batch_id")
     return Write(table, rows)
 
 
-def maintain(aggregate: DataFrame, root: str, table: str, keys: Sequence[str]) -> DataFrame:
-    """Keep ``table`` equal to a streaming aggregate, publishing after every batch."""
+def maintain(
+    store: TableStore,
+    table: str,
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    state_stores: int | None = None,
+) -> DataFrame:
+    """Keep ``table`` equal to a streaming aggregate, publishing after every batch.
 
-    def apply_batch(store: TableStore, changed: DataFrame, batch_id: int) -> None:
-        store.stage(upserted(store, table, changed, keys, batch_id))
+    Spark saves one state store per shuffle partition after every batch, unless ``state_stores``
+    names another number.
+    """
 
-    store = work_off(aggregate, root, table, apply_batch, mode="update")
-    return read_or_empty(store, table, like=aggregate)
+    def apply_batch(current: TableStore, changed: DataFrame, batch_id: int) -> None:
+        current.stage(upserted(current, table, changed, keys, batch_id))
+
+    caught_up = work_off(store, table, aggregate, apply_batch, "update", state_stores)
+    return read_or_empty(caught_up, table, like=aggregate)
 
 
 def read_or_empty(store: TableStore, table: str, like: DataFrame) -> DataFrame:
@@ -90,3 +105,16 @@ def rows_on(store: TableStore, table: str, days: Sequence[date]) -> DataFrame:
     """Read the rows of ``days`` from a table laid out by month, opening no other month."""
     months = {str(day.replace(day=1)) for day in days}
     return store.read(table, months).where(is_among("trade_date", days)).drop(MONTH)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+    """Start a stream, which copies the session's settings at that moment and keeps them."""
+    with _STARTING:
+        if partitions is None:
+            return writer.start()
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

@@ -6,10 +6,13 @@ from afterbell.functions.dates import file_date
 from afterbell.functions.measures import change, range_ratio
 from afterbell.operators.bars import equity_lines, index_bars
 from afterbell.operators.cleaning import evaluate_once, keep_last, summarise, typed
-from afterbell.runtime import new_folder
+from afterbell.sinks.store import open_store
 from afterbell.sources.feeds import read_feed, stream_feed
 from afterbell.streaming.batches import maintain
 
+# State that is bounded by the calendar has a few thousand keys, however large the feed is.
+_FEW_STORES = 4
+
 
 def stream_latest_quotes(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
@@ -26,7 +29,7 @@ def stream_latest_quotes(
         .selectExpr("symbol", "trade_date", "row_id", *typed(*values), "rows_seen")
         .selectExpr("* EXCEPT (prev_cl_pr, rows_seen)", f"{change()} AS pct_change", "rows_seen")
     )
-    return maintain(board, state or new_folder(spark, "quotes"), "latest_quotes", ["symbol"])
+    return maintain(open_store(spark, state, "quotes"), "latest_quotes", board, ["symbol"])
 
 
 def stream_index_changes(
@@ -40,7 +43,8 @@ def stream_index_changes(
     board = bars.selectExpr(
         *keys, "code", "close_price", f"{change()} AS pct_change", f"{range_ratio()} AS adr"
     )
-    return maintain(board, state or new_folder(spark, "index-moves"), "index_moves", keys)
+    store = open_store(spark, state, "index-moves")
+    return maintain(store, "index_moves", board, keys, _FEW_STORES)
 
 
 def stream_arrival_monitor(
@@ -57,4 +61,5 @@ def stream_arrival_monitor(
         "count_if(delay > 0) AS late_rows",
         "max(delay) AS max_delay_days",
     )
-    return maintain(board, state or new_folder(spark, "arrivals"), "arrivals", ["arrival_date"])
+    store = open_store(spark, state, "arrivals")
+    return maintain(store, "arrivals", board, ["arrival_date"], _FEW_STORES)

@@ -6,14 +6,13 @@ from afterbell.operators.bars import IS_FLAGGED_STOCK, exported_bars, stock_bars
 from afterbell.operators.breadth import count_moves
 from afterbell.operators.cleaning import IS_EQUITY, dated, keep_last, keyed, typed
 from afterbell.operators.lists import known_names
-from afterbell.operators.sessions import calendar_of
 from afterbell.operators.upsert import FROM_FEED
 from afterbell.operators.valuations import with_valuations_as_of
 from afterbell.plans.updates import incoming_bars, open_state
-from afterbell.runtime import materialize, new_folder
+from afterbell.runtime import materialize
 from afterbell.schemas import BAR_VALUES, DAY_PRICES
 from afterbell.sinks.history import STOCKS, by_month
-from afterbell.sinks.store import TableStore, Write
+from afterbell.sinks.store import TableStore, Write, open_store
 from afterbell.sources import archives, csv_reports
 from afterbell.sources.feeds import read_checked_feeds, read_feed, stream_feed
 from afterbell.streaming.batches import days_in, read_or_empty, rows_on, upserted, work_off
@@ -28,13 +27,13 @@ def stream_daily_updates(
 
     Each row takes the valuations in force on its own date.
     """
-    root = open_state(spark, data_dir, state, STOCKS).root
+    start = open_state(spark, data_dir, state, STOCKS)
     caps, ratios = read_checked_feeds(spark, data_dir, "mcap_feed", "pe_feed")
 
     def apply_batch(store: TableStore, lines: DataFrame, _: int) -> None:
         bars = materialize(incoming_bars(lines, STOCKS.keys(store)))
         if days := days_in(bars):
-            valued = with_valuations_as_of(bars, calendar_of(spark, days), caps, ratios)
+            valued = with_valuations_as_of(bars, days, caps, ratios)
             STOCKS.upsert(store, valued, FROM_FEED, since=days[0])
 
     stream = (
@@ -42,7 +41,7 @@ def stream_daily_updates(
         .where(f"{IS_FLAGGED_STOCK} AND {IS_EQUITY}")
         .select(*_LINE_KEYS, "ind_sec", *BAR_VALUES)
     )
-    return STOCKS.read(work_off(stream, root, STOCKS.table, apply_batch))
+    return STOCKS.read(work_off(start, STOCKS.table, stream, apply_batch))
 
 
 def stream_advance_decline(
@@ -70,7 +69,7 @@ def stream_advance_decline(
         .where(IS_EQUITY)
         .select(*_LINE_KEYS, "close_price", "prev_cl_pr")
     )
-    store = work_off(stream, state or new_folder(spark, "breadth"), "advance_decline", apply_batch)
+    store = work_off(open_store(spark, state, "breadth"), "advance_decline", stream, apply_batch)
     counts = count_moves(stock_bars(stream, "close_price", "prev_cl_pr"))
     return read_or_empty(store, "advance_decline", like=counts)
 
@@ -93,7 +92,7 @@ def stream_breakout_alerts(
     stream = dated(keyed(records.where("new_status IN ('H', 'L')"), "security")).select(
         "trade_date", "security", "new_status"
     )
-    store = work_off(stream, state or new_folder(spark, "alerts"), "breakout_alerts", apply_batch)
+    store = work_off(open_store(spark, state, "alerts"), "breakout_alerts", stream, apply_batch)
     alerts = read_or_empty(store, "breakout_alerts", like=stream)
     return alerts.withColumnRenamed("trade_date", "report_date")
 
@@ -114,7 +113,7 @@ def stream_archive_ingest(
         )
 
     stream = archives.unpack(stream_feed(spark, data_dir, "zip_files", files_per_batch))
-    store = work_off(stream, state or new_folder(spark, "archives"), "archive_prices", apply_batch)
+    store = work_off(open_store(spark, state, "archives"), "archive_prices", stream, apply_batch)
     return read_or_empty(store, "archive_prices", like=_raw_prices(stream))
 
 

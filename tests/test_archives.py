@@ -173,3 +173,20 @@ def test_archives_in_a_folder_are_unpacked_once_each(spark, empty_dir, tmp_path)
         members = archive_runs.unpack_report_archives(spark, empty_dir, state, landing)
     prices = members.where("feed = 'pd'").orderBy("file_id").collect()
     assert [row.member_name for row in prices] == ["Pd020425.csv", "Pd010425.csv"]
+
+
+def test_an_archive_too_large_to_unpack_is_quarantined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("afterbell.sources.archives._LARGEST_MEMBER_BYTES", 100)
+    archive = landed(1, "PR010425.zip", content=zipped(("Pd010425.csv", "x" * 101)))
+    data_dir, state = write_tables(tmp_path / "data", zip_files=[archive]), tmp_path / "state"
+    (listed,) = archive_runs.unpack_report_archives(spark, data_dir, state).collect()
+    assert listed.status == "unreadable"
+    assert "Pd010425.csv" in TableStore(spark, state).read(archive_runs.REJECTS).first().detail
+
+
+def test_an_evening_run_leaves_outputs_alone_that_are_already_newer(spark, evening):
+    data_dir, places = evening
+    archive_runs.daily_run_from_archives(spark, data_dir, **places)
+    late = archive_runs.daily_run_from_archives(spark, data_dir, as_of=date(2025, 4, 1), **places)
+    assert late.first().run_day is None
+    assert TableStore(spark, places["output"]).release_number == 1

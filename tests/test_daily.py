@@ -1,6 +1,7 @@
 """Daily runs over time: repeats, stops, late files and corrections."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -85,6 +86,8 @@ def test_a_run_that_stops_before_or_after_publishing_can_be_restarted(spark, mar
     assert after["index_latest"][0][0] == DAYS[5]
     daily.daily_update_all_outputs(spark, data_dir, **places)
     assert published(spark, places["output"]) == after
+    daily.daily_update_all_outputs(spark, data_dir, run_day=DAYS[5], **places)
+    assert published(spark, places["output"]) == after
 
 
 def test_a_correction_rewrites_no_earlier_month_and_moves_later_averages(spark, market):
@@ -125,13 +128,24 @@ def test_a_day_sent_again_without_an_index_keeps_its_bar_but_blanks_its_cell(spa
     assert rows_of(matrix.where(that_day).select("banks", "tech")) == [(0.5, None)]
 
 
-def test_rows_that_are_applied_again_change_nothing(spark, unruly_dir, tmp_path):
-    table = daily.daily_stock_upsert(spark, unruly_dir, tmp_path)
-    first, (run_day,) = rows_of(table), table.selectExpr("max(trade_date)").first()
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(daily.daily_stock_upsert, run_day=date(2024, 2, 9)),
+        partial(daily.daily_index_upsert, run_day=date(2024, 2, 9)),
+        daily.daily_matrix_upsert,
+    ],
+    ids=["stocks", "indices", "matrix"],
+)
+def test_rows_applied_again_change_nothing_even_without_the_ledger(
+    spark, unruly_dir, tmp_path, job
+):
+    first = rows_of(job(spark, unruly_dir, tmp_path))
+    assert {row[-1] for row in first} == {"kept", "replaced", "inserted"}
     store = TableStore(spark, tmp_path)
     store.notes.clear()
     store.commit()
-    assert rows_of(daily.daily_stock_upsert(spark, unruly_dir, tmp_path, run_day)) == first
+    assert rows_of(job(spark, unruly_dir, tmp_path)) == first
 
 
 def test_catching_up_resumes_after_a_stop_without_redoing_days(spark, unruly_dir, tmp_path):

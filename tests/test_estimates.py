@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from afterbell.models.range_forecast import forecast_next_range
-from afterbell.models.risk_clusters import cluster_stocks_by_risk
+from afterbell.models.risk_clusters import assign_clusters, cluster_stocks_by_risk
 from afterbell.models.sector_inference import infer_missing_sectors
 from afterbell.plans import sketches
 from afterbell.plans.plain_sql import with_definitions
@@ -125,6 +125,13 @@ def test_identical_stocks_share_one_cluster(spark, tmp_path):
     assert rows_of(clusters.select("cluster_id")) == [(0,)] * 3
 
 
+def test_absurd_figures_do_not_stop_the_clustering(spark):
+    figures = [(0.1, 1e308, 5.0), (0.1, -1e308, 5.0), (0.9, 0.0, 15.0), (0.9, 1e308, 15.0)]
+    rows = spark.createDataFrame(figures, "volatility double, mean_adr double, liquidity double")
+    labels = [row.cluster_id for row in assign_clusters(rows, clusters=2, seed=1).collect()]
+    assert labels[0] == labels[1] != labels[2] == labels[3]
+
+
 def test_forecasts_cover_the_last_days_and_report_their_errors(spark, data_dir, tmp_path):
     forecasts = forecast_next_range(spark, data_dir, tmp_path)
     ranges = """

@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from afterbell.operators.bars import stock_bars
-from afterbell.operators.cleaning import typed
+from afterbell.operators.cleaning import dated, typed
+from afterbell.operators.valuations import with_valuations_as_of
 from afterbell.plans import indices, ingest, market, quality, stocks, trends
 from afterbell.schemas import PRICES, PRICE_REPORT
 from afterbell.sources.csv_reports import read_report
@@ -89,6 +90,20 @@ def test_top_movers_are_limited_before_the_shuffle(spark, unruly_dir, explain):
     assert re.search("WindowGroupLimit .* Partial", explain(market.top_movers(spark, unruly_dir)))
 
 
+def test_one_days_bars_read_only_the_snapshots_in_force(spark, unruly_dir, prices, explain):
+    days, caps = [date(2024, 6, 3)], read_feed(spark, unruly_dir, "mcap_feed")
+    ratios = read_feed(spark, unruly_dir, "pe_feed")
+    plan = explain(with_valuations_as_of(stock_bars(prices, days=days), days, caps, ratios))
+    scans = plan.split("FileScan")[1:]
+    assert len(scans) == 3 and all("StringContains(file_name" in scan for scan in scans)
+
+
+def test_one_days_lines_are_parsed_from_that_days_files_only(spark, unruly_dir, explain):
+    lines = read_report(read_feed(spark, unruly_dir, "csv_files"), PRICE_REPORT)
+    scans = explain(dated(lines, days=[date(2025, 4, 1)])).split("FileScan")[1:]
+    assert scans and all("StringContains(file_name,010425.)" in scan for scan in scans)
+
+
 def test_picking_files_reads_no_body(spark, unruly_dir, explain):
     assert "body" not in explain(ingest.pick_snapshot_files(spark, unruly_dir))
 

@@ -69,3 +69,12 @@ def test_a_batch_marks_only_the_rows_that_it_changed(spark, tmp_path):
         (DAYS[0], 0, 1, 1),
         (DAYS[1], 1, 0, 0),
     ]
+
+
+def test_a_small_state_gets_few_stores_whatever_the_session_uses(
+    spark, unruly_dir, tmp_path, settings
+):
+    settings("spark.sql.shuffle.partitions", 500)
+    boards.stream_arrival_monitor(spark, unruly_dir, tmp_path)
+    assert len(list(tmp_path.glob("_progress/arrivals/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
