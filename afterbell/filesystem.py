@@ -14,6 +14,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._as_path(root).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme that Spark takes it to have."""
+        return self._files.makeQualified(self._as_path(self._root)).toUri().toASCIIString()
+
     def has(self, path: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._locate(path))

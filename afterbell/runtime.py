@@ -7,16 +7,21 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MIB = 1 << 20
 
-# A lookup table is sent to every executor if it stems from few bytes or counts few rows.
+# A lookup table is sent to every executor if it stems from few bytes or measures few in memory.
 SURELY_SMALL_BYTES = 8 * _MIB
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 * _MIB
+
+# What a row costs in a hash table beside its fields, and what each field or element costs.
+_ROW_BYTES = 32
+_SLOT_BYTES = 8
 
 _UNSPLIT_INPUT_BYTES = 16 * _MIB
 _SPREAD_TASK_BYTES = _MIB // 8
@@ -73,11 +78,17 @@ def measure(lookup: DataFrame) -> Lookup:
     """
     if _estimated_bytes(lookup) > SURELY_SMALL_BYTES:
         lookup = materialize(lookup)
-        if lookup.count() > BROADCAST_ROWS:
+        if not fits_broadcast(lookup):
             return Lookup(lookup, is_broadcast=False)
     return Lookup(F.broadcast(lookup), is_broadcast=True)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Scan ``rows`` and tell whether they take at most ``BROADCAST_BYTES`` in memory."""
+    fields = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(fields + _ROW_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Return ``lookup`` ready for a join, as ``measure`` leaves it."""
     return measure(lookup).rows
@@ -98,5 +109,19 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns)
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(
+            value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

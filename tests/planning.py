@@ -24,7 +24,7 @@ def plans_for_large_data(spark: SparkSession):
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
         patch("afterbell.runtime.SURELY_SMALL_BYTES", -1),
-        patch("afterbell.runtime.BROADCAST_ROWS", 0),
+        patch("afterbell.runtime.BROADCAST_BYTES", 0),
         patch("afterbell.sources.csv_reports.LARGE_FILE_BYTES", 500),
     ):
         yield
