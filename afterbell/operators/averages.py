@@ -1,12 +1,9 @@
-"""Simple moving averages at a constant cost per row, whatever their length.
+"""Simple moving averages, and comparisons with them in exact decimal arithmetic.
 
-Spark adds up a sliding frame anew for every row, and a floating-point sum of equal prices may
-come out below the price itself. So values are turned into whole ticks, and a window's sum is the
-difference of two running totals. Its mean is then a single division of exact integers, which
-makes ``close_price > ma_20`` and ``ma_50 > ma_200`` exact as well.
-
-Values that are too fine or too large for ticks are not distorted to fit. They go into a side
-list, normally empty, and only the windows that hold one add them up in floating point.
+A floating-point sum of equal prices may come out below the price itself. So every value is cut
+into four whole numbers of nine digits, eighteen on either side of the point, and a window's sum is
+the difference of two running totals of each. What a value has beyond those places, which no real
+price does, is its ``rest``; a sliding frame adds that up, so it disturbs no other window.
 """
 
 from collections.abc import Sequence
@@ -14,10 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from afterbell.defaults import AVERAGE_LENGTHS
-from afterbell.operators.sessions import so_far
+from afterbell.operators.sessions import by_date, so_far
+
+_BASE = 10**9
+_LIMBS = {
+    "billions": f"whole DIV {_BASE}",
+    "units": f"whole % {_BASE}",
+    "nanos": f"fraction DIV {_BASE}",
+    "attos": f"fraction % {_BASE}",
+}
 
-# With values below this many ticks, no calendar is long enough to overflow a running total.
-_MOST_TICKS = 10**12
+# Mean rests are floating-point sums, and count as equal if they agree this closely.
+_REST_TOLERANCE = 1e-13
 
 
 def average_columns(lengths: Sequence[int] = AVERAGE_LENGTHS, prefix: str = "ma") -> list[str]:
@@ -33,31 +38,25 @@ def with_moving_averages(
     lengths: Sequence[int] = AVERAGE_LENGTHS,
     value: str = "close_price",
     prefix: str = "ma",
-    ticks_per_unit: int = 10_000,
+    **comparisons: tuple[int, int],
 ) -> DataFrame:
     """Add ``<prefix>_<n>``, the mean ``value`` of a key's last n bars, for each length n.
 
     The mean is null unless all n values are present. Bars count, not days. All lengths share one
-    shuffle and one sort.
+    shuffle and one sort. A comparison ``name=(n, m)`` adds the exact sign of the n-bar mean less
+    the m-bar mean; the length 1 stands for the value itself.
     """
-    names = average_columns(lengths, prefix)
-    ticks = f"rint(double({value}) * {ticks_per_unit})"
-    fits = f"abs({ticks}) < {_MOST_TICKS} AND {ticks} / {ticks_per_unit} = {value}"
-    split = bars.selectExpr("*", f"if({fits}, bigint({ticks}), NULL) AS tick_value").selectExpr(
-        "*", f"if(tick_value IS NULL, double({value}), NULL) AS misfit"
+    means = (
+        f"if({_difference(1, n)} = 0, {value}, {_mean(n)}) AS {name}"
+        for n, name in zip(lengths, average_columns(lengths, prefix))
     )
-    running = {"ticks": "sum(tick_value)", "present": f"count({value})", "misfits": "count(misfit)"}
-    totals = split.selectExpr(
-        "*",
-        f"collect_list(misfit) {so_far(key)} AS all_misfits",
-        *(
-            f"{total} {so_far(key, rows_back=n)} AS {name}_until_{n}"
-            for n in (0, *lengths)
-            for name, total in running.items()
-        ),
-    )
-    means = (f"{_mean(value, n, ticks_per_unit)} AS {name}" for n, name in zip(lengths, names))
-    return totals.selectExpr(*bars.columns, *means)
+    signs = (f"sign({_difference(*pair)}) AS {name}" for name, pair in comparisons.items())
+    return _with_window_sums(bars, key, lengths, value).selectExpr(*bars.columns, *means, *signs)
+
+
+def with_sides(bars: DataFrame, key: str, lengths: Sequence[int]) -> DataFrame:
+    """Add ``side_<n>``: 1 if the close is above its n-bar mean, -1 if below, 0 if exactly on it."""
+    return with_moving_averages(bars, key, lengths, **{f"side_{n}": (1, n) for n in lengths})
 
 
 def within_reach(bars: DataFrame, key: str, flag: str, length: int) -> DataFrame:
@@ -67,14 +66,39 @@ def within_reach(bars: DataFrame, key: str, flag: str, length: int) -> DataFrame
     return reached.where("is_reached").drop("is_reached")
 
 
-def _mean(value: str, n: int, ticks_per_unit: int) -> str:
-    """The mean of the last n values, from the totals until this row and until n rows back."""
-    tick_sum = f"(coalesce(ticks_until_0, 0) - coalesce(ticks_until_{n}, 0))"
-    of_ticks = f"{tick_sum} / {n * ticks_per_unit}"
-    misfits = f"slice(all_misfits, int(misfits_until_{n}) + 1, {n})"
-    return f"""CASE
-        WHEN present_until_0 - present_until_{n} < {n} THEN NULL
-        WHEN misfits_until_0 = misfits_until_{n} THEN {of_ticks}
-        WHEN {misfits} = array_repeat(double({value}), {n}) THEN {value}
-        ELSE aggregate({misfits}, 0D, (total, each) -> total + each / {n}) + {of_ticks}
-    END"""
+def _with_window_sums(bars: DataFrame, key: str, lengths: Sequence[int], value: str) -> DataFrame:
+    """Add ``<limb>_<n>`` and ``rest_<n>``, which is a mean, and null if the window is not full."""
+    fraction = "CAST(exact - CAST(whole AS DECIMAL(18, 0)) AS DECIMAL(18, 18))"
+    # A double has seventeen digits, so from a tenth on none of them lies past the eighteenth place.
+    rest = f"if(abs(exact) >= 0.1, NULL, double({value}) - coalesce(double(exact), 0))"
+    split = (
+        bars.selectExpr("*", f"try_cast({value} AS DECIMAL(36, 18)) AS exact")
+        .selectExpr("*", "bigint(exact) AS whole", f"{rest} AS rest")
+        .selectExpr("*", f"bigint({fraction} * {_BASE**2}BD) AS fraction")
+        .selectExpr("*", *(f"coalesce({cut}, 0) AS {limb}_1" for limb, cut in _LIMBS.items()))
+    )
+
+    def over_last(n: int, aggregate: str) -> str:
+        return f"{aggregate} {so_far(key)} - coalesce({aggregate} {so_far(key, rows_back=n)}, 0)"
+
+    sums = [f"if({value} IS NULL, NULL, coalesce(rest, 0)) AS rest_1"]
+    for n in sorted(set(lengths) - {1}):
+        mean_rest = f"coalesce(sum(rest / {n}) {by_date(key, frame=f'ROWS {n - 1} PRECEDING')}, 0)"
+        sums += [f"{over_last(n, f'sum({limb}_1)')} AS {limb}_{n}" for limb in _LIMBS]
+        sums.append(f"if({over_last(n, f'count({value})')} = {n}, {mean_rest}, NULL) AS rest_{n}")
+    return split.selectExpr("*", *sums)
+
+
+def _mean(n: int) -> str:
+    return f"{_in_nanos(*(f'{limb}_{n}' for limb in _LIMBS))} / {n * _BASE}D + rest_{n}"
+
+
+def _difference(n: int, m: int) -> str:
+    """The n-bar mean less the m-bar mean. The limbs cancel as integers, so the sign is exact."""
+    limbs = _in_nanos(*(f"({limb}_{n} * {m} - {limb}_{m} * {n})" for limb in _LIMBS))
+    is_noise = f"abs(rest_{n} - rest_{m}) < {_REST_TOLERANCE}D * abs(rest_{n})"
+    return f"({limbs} / {n * m * _BASE}D + if({is_noise}, 0, rest_{n} - rest_{m}))"
+
+
+def _in_nanos(billions: str, units: str, nanos: str, attos: str) -> str:
+    return f"(({billions} * {_BASE}D + {units}) * {_BASE}D + {nanos} + {attos} / {_BASE}D)"

@@ -22,15 +22,15 @@ def count_moves(bars: DataFrame) -> DataFrame:
     )
 
 
-def above_averages(lengths: Sequence[int], prefix: str = "ma") -> list[str]:
-    """Return SQL aggregates over bars that have averages named ``<prefix>_<n>``.
+def above_averages(lengths: Sequence[int]) -> list[str]:
+    """Return SQL aggregates over bars with a ``side_<n>``, the sign of the close less its average.
 
     ``eligible_<n>`` counts the bars with that average, ``above_<n>`` those that close strictly
     above it, and ``share_<n>`` is their quotient.
     """
     aggregates = []
     for n in lengths:
-        eligible, above = f"count({prefix}_{n})", f"count_if(close_price > {prefix}_{n})"
+        eligible, above = f"count(side_{n})", f"count_if(side_{n} > 0)"
         aggregates += [
             f"{eligible} AS eligible_{n}",
             f"{above} AS above_{n}",

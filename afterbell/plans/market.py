@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.defaults import BREADTH_LENGTHS, UNIVERSE_SIZE
 from afterbell.functions.measures import change, range_ratio
 from afterbell.functions.text import trimmed
-from afterbell.operators.averages import with_moving_averages
+from afterbell.operators.averages import with_sides
 from afterbell.operators.bars import stock_bars
 from afterbell.operators.breadth import ADVANCES, DECLINES, above_averages, count_moves
 from afterbell.operators.cleaning import dated, summarise
@@ -31,12 +31,12 @@ def market_dashboard(
     universe = largest(newest_market_caps(caps), universe_size)
     bars = stock_bars(prices, "close_price", "prev_cl_pr", "net_trdval", symbols=universe)
     table = summarise(
-        with_moving_averages(bars, "symbol", lengths).selectExpr("*", f"{change()} AS change"),
+        with_sides(bars, "symbol", lengths).selectExpr("*", f"{change()} AS change"),
         ["trade_date"],
         "count(*) AS stocks",
         ADVANCES,
         DECLINES,
-        *(f"count_if(close_price > ma_{n}) AS above_{n}" for n in lengths),
+        *(f"count_if(side_{n} > 0) AS above_{n}" for n in lengths),
         "sum(net_trdval) AS traded_value",
         f"{name_of_lowest('symbol', '-change', among='change > 0')} AS top_gainer",
         f"{name_of_lowest('symbol', 'change', among='change < 0')} AS top_loser",
@@ -62,7 +62,7 @@ def moving_average_breadth(
 ) -> DataFrame:
     """Count the equities that close above their simple moving averages, per session."""
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price")
-    averaged = with_moving_averages(bars, "symbol", lengths)
+    averaged = with_sides(bars, "symbol", lengths)
     return summarise(averaged, ["trade_date"], *above_averages(lengths))
 
 
@@ -71,8 +71,9 @@ def ema_breadth(
 ) -> DataFrame:
     """Count the equities that close above their exponential moving averages, per session."""
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price").drop("row_id")
-    averaged = with_exponential_averages(bars, "symbol", lengths)
-    return summarise(averaged, ["trade_date"], *above_averages(lengths, "ema"))
+    sides = (f"sign(close_price - ema_{n}) AS side_{n}" for n in lengths)
+    averaged = with_exponential_averages(bars, "symbol", lengths).selectExpr("*", *sides)
+    return summarise(averaged, ["trade_date"], *above_averages(lengths))
 
 
 def top_movers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

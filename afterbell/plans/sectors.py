@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.functions.measures import change, range_ratio
-from afterbell.operators.averages import with_moving_averages
+from afterbell.operators.averages import with_sides
 from afterbell.operators.bars import index_bars, index_lines, stock_bars
 from afterbell.operators.breadth import ADVANCES, DECLINES, above_averages
 from afterbell.operators.cleaning import summarise
@@ -80,7 +80,7 @@ def sector_breadth(spark: SparkSession, data_dir: str, length: int = 50) -> Data
     prices, mapping = read_feeds(spark, data_dir, "price_feed", "sector_map")
     bars = stock_bars(prices, "close_price", "prev_cl_pr").join(sectors(mapping), "symbol")
     return summarise(
-        with_moving_averages(bars, "symbol", [length]),
+        with_sides(bars, "symbol", [length]),
         ["trade_date", "sector"],
         "count(*) AS stocks",
         ADVANCES,

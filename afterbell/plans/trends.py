@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.defaults import AVERAGE_LENGTHS, BREADTH_LENGTHS
 from afterbell.functions.dates import date_literal
+from afterbell.operators.adjustments import with_adjustment_factors
 from afterbell.operators.averages import with_moving_averages, within_reach
 from afterbell.operators.bars import equities, stock_bars
 from afterbell.operators.exponential import with_exponential_averages
 from afterbell.operators.sessions import by_date
+from afterbell.sinks.store import Write, publish
 from afterbell.sources.feeds import read_feed
 
 
@@ -37,11 +39,11 @@ def moving_average_crossovers(
 
     Bars on which the two are equal are skipped, so touching without crossing is no turn.
     """
-    averages = f"ma_{fast}", f"ma_{slow}"
+    closes, averages = _read_closes(spark, data_dir), (f"ma_{fast}", f"ma_{slow}")
     return (
-        with_moving_averages(_read_closes(spark, data_dir), "symbol", [fast, slow])
-        .where(f"ma_{fast} != ma_{slow}")
-        .selectExpr("*", f"if(ma_{fast} > ma_{slow}, 'up', 'down') AS direction")
+        with_moving_averages(closes, "symbol", [fast, slow], side=(fast, slow))
+        .where("side != 0")
+        .selectExpr("*", "if(side > 0, 'up', 'down') AS direction")
         .selectExpr("*", f"lag(direction) {by_date('symbol')} AS direction_before")
         .where("direction != direction_before")
         .select("trade_date", "symbol", "direction", "close_price", *averages)
@@ -75,10 +77,31 @@ def volume_trend(spark: SparkSession, data_dir: str, length: int = 20) -> DataFr
         [length],
         value="net_trdqty",
         prefix="avg_qty",
-        ticks_per_unit=1,
     ).selectExpr("*", f"try_divide(net_trdqty, avg_qty_{length}) AS relative_volume")
 
 
+def split_adjusted_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lengths: Sequence[int] = AVERAGE_LENGTHS,
+) -> DataFrame:
+    """Restate all prices in today's shares, so that splits leave no jump in charts or averages.
+
+    On a day marked as a corporate action, the exchange states the previous close in the new terms.
+    Its ratio to the last real close scales every earlier bar. Unmarked jumps stay as they are.
+    """
+    prices = {f"adj_{side}": f"{side}_price" for side in ("open", "high", "low", "close")}
+    feed = read_feed(spark, data_dir, "price_feed")
+    bars = with_adjustment_factors(stock_bars(feed, "corp_ind", "prev_cl_pr", *prices.values()))
+    adjusted = bars.selectExpr(
+        *("trade_date", "symbol", "close_price", "action_ratio", "adj_factor"),
+        *(f"{price} * adj_factor AS {name}" for name, price in prices.items()),
+    )
+    table = with_moving_averages(adjusted, "symbol", lengths, "adj_close", "adj_ma")
+    return publish(output, Write("adjusted_history", table))
+
+
 def _read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price")
     return bars.select("trade_date", "symbol", "close_price")

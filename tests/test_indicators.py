@@ -67,9 +67,24 @@ def test_extreme_values_are_averaged_and_disturb_no_other_window(spark):
 
 
 def test_a_flat_series_equals_its_mean_at_any_precision(spark):
-    series = {str(close): [close] * 25 for close in (0.1234567891, 1e15 + 0.5, 7e-9)}
+    closes = (0.1234567891, 1e15 + 0.5, 7e-9, 1 / 3000, 1.7e308, 3e-300)
+    series = {str(close): [close] * 25 for close in closes}
     averaged = with_moving_averages(bars_of(spark, series), "symbol", [20])
-    assert averaged.where("ma_20 = close_price").count() == 3 * 6
+    assert averaged.where("ma_20 = close_price").count() == len(closes) * 6
+
+
+@pytest.mark.parametrize(("level", "places"), [(50, 5), (50, 8), (0, 12), (10**9, 5), (10**14, 0)])
+def test_ties_and_the_smallest_leads_are_judged_exactly(spark, level, places):
+    chance, series = random.Random(places), {}
+    for symbol in range(10):
+        steps = [chance.randint(-999, 999) for _ in range(8)]
+        ticks = [level * 10**places + 20_000 + step for step in (*steps, -sum(steps), 0)] * 22
+        ticks[-1] += 1
+        series[str(symbol)] = [tick / 10**places for tick in ticks]
+    bars = bars_of(spark, series)
+    judged = with_moving_averages(bars, "symbol", [20, 50, 200], side=(1, 20), trend=(50, 200))
+    assert {tuple(sides[19::10]) for sides in column(judged, "side").values()} == {(0,) * 20 + (1,)}
+    assert {tuple(signs[199:]) for signs in column(judged, "trend").values()} == {(0,) * 20 + (1,)}
 
 
 @pytest.mark.parametrize("lengths", [[], [0], [20, 20]])
