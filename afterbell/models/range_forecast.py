@@ -20,9 +20,6 @@ from afterbell.sources.feeds import read_feed
 # Each feature is the mean range of this many earlier bars.
 _FEATURES = {"day": "1", "week": "5", "month": "20", "ever": "UNBOUNDED"}
 
-# A wider range is most likely a bad print, and the model learns from it as if it were this wide.
-_WIDEST_CREDIBLE = 0.5
-
 
 def forecast_next_range(
     spark: SparkSession,
@@ -30,16 +27,20 @@ def forecast_next_range(
     output: str | None = None,
     test_days: int = 60,
     min_history: int = 20,
+    widest_range: float = 0.5,
 ) -> DataFrame:
     """Train on all but the last ``test_days`` days, and forecast the range of each later bar.
 
+    Every training bar with a predecessor is an example; a forecast needs ``min_history`` of them.
+    A range beyond ``widest_range`` is most likely a bad print, and is learnt from as that wide.
     ``forecast_errors`` reports the mean squared error of the model and of two baselines:
     repeating the previous range, and always predicting the mean range of the training bars.
     """
     prices = read_feed(spark, data_dir, "price_feed")
-    examples = materialize(_examples(stock_bars(prices, "high_price", "low_price", "close_price")))
+    bars = stock_bars(prices, "high_price", "low_price", "close_price")
+    examples = materialize(_examples(bars, widest_range))
     is_training = f"trade_date <= date_sub({date_literal(latest_date(examples))}, {test_days})"
-    prediction = _fit(examples.where(f"{is_training} AND earlier_bars >= {min_history}"))
+    prediction = _fit(examples.where(f"{is_training} AND earlier_bars > 0"))
     scored = examples.selectExpr(
         "*",
         f"{is_training} AS is_training",
@@ -53,7 +54,7 @@ def forecast_next_range(
     return publish(output, Write("range_forecasts", forecasts), Write("forecast_errors", errors))
 
 
-def _examples(bars: DataFrame) -> DataFrame:
+def _examples(bars: DataFrame, widest_range: float) -> DataFrame:
     """Pair each valid range with features drawn from the symbol's earlier bars only."""
     ranges = bars.selectExpr("symbol", "trade_date", f"{range_ratio()} AS actual_adr")
     features = (
@@ -63,7 +64,7 @@ def _examples(bars: DataFrame) -> DataFrame:
     )
     return (
         ranges.where("actual_adr >= 0")
-        .selectExpr("*", f"least(actual_adr, {_WIDEST_CREDIBLE}D) AS label")
+        .selectExpr("*", f"least(actual_adr, double('{widest_range}')) AS label")
         .selectExpr(
             "*",
             f"lag(actual_adr) {by_date('symbol')} AS previous_adr",

@@ -2,11 +2,9 @@
 
 A sector's *signal* is the part of its members' mean daily change that the market as a whole does
 not explain. A stock is assigned to the sector whose signal it follows most closely. Training and
-prediction are one aggregate each, and the model is a table with one row per session.
+prediction are one aggregate each, and the model is a table with one row per session and sector.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +15,10 @@ from afterbell.operators.cleaning import summarise
 from afterbell.operators.ranking import number_rows
 from afterbell.operators.sessions import broadcast_calendar
 from afterbell.operators.valuations import sectors
-from afterbell.runtime import materialize
+from afterbell.runtime import broadcast_if_small, materialize
 from afterbell.sinks.store import Write, open_store
 from afterbell.sources.feeds import read_feeds
 
-# Larger daily moves are splits, bad prints or company news, and count only this much.
-_LARGEST_MOVE = 0.1
-
 # A sector's own index counts as this many members, which steadies thinly mapped sectors.
 _INDEX_WEIGHT = 10
 
@@ -32,37 +27,44 @@ _HELD_OUT = 0.2
 
 
 def infer_missing_sectors(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_changes: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_changes: int = 60,
+    largest_move: float = 0.1,
 ) -> DataFrame:
     """Predict the sector of every equity with enough history, to fill gaps in the sector map.
 
-    ``sector_accuracy`` reports the accuracy on the held-out symbols, beside that of always naming
-    the commonest training sector.
+    Daily moves beyond ``largest_move`` are splits, bad prints or company news, and count only that
+    much. ``sector_accuracy`` reports the accuracy on the held-out symbols, beside that of always
+    naming the commonest training sector.
     """
     prices, mapping, tracked = read_feeds(
         spark, data_dir, "price_feed", "sector_map", "tracked_indices"
     )
-    moves = materialize(_moves(stock_bars(prices, "close_price", "prev_cl_pr"), "symbol"))
-    index_moves = _moves(index_bars(prices, tracked, "close_price", "prev_cl_pr"), "code AS sector")
+    stocks = stock_bars(prices, "close_price", "prev_cl_pr")
+    indices = index_bars(prices, tracked, "close_price", "prev_cl_pr")
+    moves = materialize(_moves(stocks, "symbol", largest_move))
     symbols = materialize(_split(moves, sectors(mapping), min_changes))
     training = symbols.where("known_sector IS NOT NULL AND NOT is_held_out").selectExpr(
         "symbol", "known_sector AS sector"
     )
-    names = _commonest_first(training)
-    if names:
-        signals = _signals(moves, training, index_moves, names)
-        predictions = symbols.join(_closest_sector(moves, signals, names), "symbol")
-    else:
-        predictions = symbols.selectExpr("*", "string(NULL) AS predicted_sector")
+    sizes = summarise(training, ["sector"], "count(*) AS members")
+    signals = _signals(moves, training, _moves(indices, "code AS sector", largest_move), sizes)
+    largest = sizes.orderBy(F.desc("members"), "sector").first()
+    commonest = literal(largest.sector) if largest else "NULL"
+    predictions = symbols.join(_closest_sector(moves, signals), "symbol", "left").selectExpr(
+        *symbols.columns, f"coalesce(closest, {commonest}) AS predicted_sector"
+    )
 
     store = open_store(spark, output, "inferred_sectors")
     store.stage(Write("inferred_sectors", predictions))
-    store.publish(Write("sector_accuracy", _accuracy(store.read("inferred_sectors"), names)))
+    store.publish(Write("sector_accuracy", _accuracy(store.read("inferred_sectors"), commonest)))
     return store.read("inferred_sectors")
 
 
-def _moves(bars: DataFrame, key: str) -> DataFrame:
-    clipped = f"greatest(-{_LARGEST_MOVE}D, least({_LARGEST_MOVE}D, {change()}))"
+def _moves(bars: DataFrame, key: str, largest: float) -> DataFrame:
+    clipped = f"greatest(-double('{largest}'), least(double('{largest}'), {change()}))"
     return bars.where(f"{change()} IS NOT NULL").selectExpr("trade_date", key, f"{clipped} AS move")
 
 
@@ -82,15 +84,10 @@ def _split(moves: DataFrame, known: DataFrame, min_changes: int) -> DataFrame:
     return shuffled.selectExpr("symbol", "known_sector", is_held_out)
 
 
-def _commonest_first(training: DataFrame) -> list[str]:
-    sizes = training.groupBy("sector").count().collect()
-    return [sector for sector, _ in sorted(sizes, key=lambda row: (-row["count"], row.sector))]
-
-
 def _signals(
-    moves: DataFrame, training: DataFrame, index_moves: DataFrame, names: Sequence[str]
+    moves: DataFrame, training: DataFrame, index_moves: DataFrame, sizes: DataFrame
 ) -> DataFrame:
-    """Return one row per session, whose ``signals`` follow the order of ``names``."""
+    """Return the ``signal`` of each training sector and session, with the ``market``'s move."""
     members = moves.join(training, "symbol").selectExpr(*index_moves.columns, "1 AS weight")
     means = summarise(
         members.unionByName(index_moves.selectExpr("*", f"{_INDEX_WEIGHT} AS weight")),
@@ -100,33 +97,28 @@ def _signals(
     market = broadcast_calendar(summarise(moves, ["trade_date"], "avg(move) AS market"))
     history = "OVER (PARTITION BY sector)"
     slope = f"coalesce(try_divide(sum(mean * market) {history}, sum(market * market) {history}), 0)"
-    scaled = (
+    signal = f"try_divide(own, sqrt(avg(own * own) {history})) AS signal"
+    return (
         means.join(market, "trade_date")
+        .join(sizes, "sector")
         .selectExpr("*", f"mean - market * {slope} AS own")
-        .selectExpr("*", f"try_divide(own, sqrt(avg(own * own) {history})) AS signal")
+        .selectExpr("trade_date", "sector", "members", "market", signal)
     )
-    cells = ", ".join(f"sum(if(sector = {literal(name)}, signal, 0))" for name in names)
-    return summarise(scaled, ["trade_date"], "max(market) AS market", f"array({cells}) AS signals")
 
 
-def _closest_sector(moves: DataFrame, signals: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pick each symbol's best-matching sector; ties go to the commoner one.
+def _closest_sector(moves: DataFrame, signals: DataFrame) -> DataFrame:
+    """Pick each symbol's best-matching sector; ties go to the commoner one, then by name.
 
     Scores are cut to nine places so that the order of summation cannot decide a tie.
     """
-    scores = ", ".join(
-        f"round(coalesce(sum((move - market) * signals[{place}]), 0), 9)"
-        for place in range(len(names))
-    )
-    matched = moves.join(broadcast_calendar(signals), "trade_date", "left")
-    best = "int(array_position(scores, array_max(scores)))"
-    return summarise(matched, ["symbol"], f"array({scores}) AS scores").selectExpr(
-        "symbol", f"element_at(array({', '.join(map(literal, names))}), {best}) AS predicted_sector"
-    )
+    # With a symbol's moves in one task, the pairs of symbol and sector need no shuffle.
+    paired = moves.repartition("symbol").join(broadcast_if_small(signals), "trade_date")
+    score = "round(coalesce(sum((move - market) * signal), 0), 9) AS score"
+    scores = summarise(paired, ["symbol", "sector", "members"], score)
+    return summarise(scores, ["symbol"], "min_by(sector, (-score, -members, sector)) AS closest")
 
 
-def _accuracy(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
-    commonest = literal(names[0]) if names else "NULL"
+def _accuracy(predictions: DataFrame, commonest: str) -> DataFrame:
     return predictions.where("is_held_out").selectExpr(
         "count(*) AS held_out",
         "avg(int(predicted_sector = known_sector)) AS accuracy",

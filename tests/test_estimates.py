@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from afterbell.models import sector_inference
 from afterbell.models.range_forecast import forecast_next_range
 from afterbell.models.risk_clusters import assign_clusters, cluster_stocks_by_risk
 from afterbell.models.sector_inference import infer_missing_sectors
@@ -204,3 +205,23 @@ def test_held_out_sectors_influence_no_prediction(spark, tmp_path):
     relabelled = [{"row_id": 99 + n, "symbol": s, "sector": "odd"} for n, s in enumerate(held_out)]
     land(data_dir, "sector_map", relabelled)
     assert rows_of(infer_missing_sectors(spark, data_dir)["symbol", "predicted_sector"]) == truth
+
+
+def test_a_thousand_sectors_need_no_larger_plan_than_three(spark, tmp_path, monkeypatch, capsys):
+    closest, plans = sector_inference._closest_sector, []
+
+    def closest_and_note(*tables):
+        capsys.readouterr()
+        (result := closest(*tables)).explain()
+        plans.append(capsys.readouterr().out)
+        return result
+
+    monkeypatch.setattr(sector_inference, "_closest_sector", closest_and_note)
+    day = date(2024, 1, 1)
+    lines = [stock_line(n, day, f"S{n}", 100 + n % 9, prev_cl_pr="100") for n in range(1000)]
+    for count in (3, 1000):
+        mapping = [{"row_id": n, "symbol": f"S{n}", "sector": f"{n % count}"} for n in range(1000)]
+        data_dir = write_tables(tmp_path / str(count), price_feed=lines, sector_map=mapping)
+        inferred = infer_missing_sectors(spark, data_dir, min_changes=1)
+        assert inferred.where("predicted_sector IS NOT NULL").count() == 1000
+    assert len(plans[1]) < 1.2 * len(plans[0])
