@@ -7,6 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -55,11 +56,11 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Return every job by name: the functions of ``(spark, data_dir)`` in the job modules."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -68,12 +69,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run one job, show the start of its result and say where its tables lie."""
-    options = vars(_parser().parse_args(arguments))
+    jobs = all_jobs(modules)
+    options = vars(_parser(jobs).parse_args(arguments))
     name, rows_shown, export = options.pop("job"), options.pop("show"), options.pop("export")
     spark = get_session()
-    result = all_jobs()[name](spark, **options)
+    result = jobs[name](spark, **options)
     if export:
         store = TableStore(spark, export)
         store.publish(Write(name, result, file_format="csv"))
@@ -85,10 +89,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{table}:", *store.folders(table), sep="\n  ")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("afterbell", description="End-of-day equity market analytics")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of the input tables")
