@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
+        self._gateway = spark.sparkContext._gateway
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._as_path(root).getFileSystem(settings)
@@ -41,14 +42,36 @@ class Folder:
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole, or raise ``FileExistsError`` if it is there already."""
         target = self._locate(path)
+        draft = self._draft(target, text)
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self._root}/{path} was written by another run")
+
+    def update_text(self, path: str, text: str) -> None:
+        """Give a file new content, which readers see whole or not at all."""
+        if self.has(path) and self.read_text(path) == text:
+            return
+        hadoop, target = self._gateway.jvm.org.apache.hadoop.fs, self._locate(path)
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._draft(target, text), target, options)
+
+    def _draft(self, target, text: str):
         draft = self._as_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self._root}/{path} was written by another run")
+        return draft
 
     def _locate(self, path: str):
         return self._as_path(f"{self._root}/{path}")
+
+
+def modification_times(spark: SparkSession, paths: list[str]) -> list[int]:
+    """Return when each file was last modified, in milliseconds since 1970."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    files = map(spark._jvm.org.apache.hadoop.fs.Path, paths)
+    statuses = (file.getFileSystem(settings).getFileStatus(file) for file in files)
+    return [status.getModificationTime() for status in statuses]

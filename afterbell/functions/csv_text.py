@@ -43,13 +43,18 @@ def has_unclosed_quote(line: str) -> str:
     return f"""(contains({line}, '"') AND NOT ({line} || ',') RLIKE r'{_CLOSED_FIELDS}')"""
 
 
+def first_line(body: str) -> str:
+    """The header line, without a byte-order mark."""
+    return rf"regexp_replace(substring_index({body}, '\n', 1), r'^\x{{FEFF}}|\r\z', '')"
+
+
 def header_names(body: str, underscores: bool = True) -> str:
     """The names in the first line, trimmed and in lower case; none if that line is empty.
 
     With ``underscores``, each space inside a name becomes ``_``.
     """
-    first_line = rf"regexp_replace(substring_index({body}, '\n', 1), r'^\x{{FEFF}}|\r\z', '')"
+    line = first_line(body)
     name = f"lower({stripped('name')})"
     if underscores:
         name = f"replace({name}, ' ', '_')"
-    return f"if({first_line} != '', transform({fields(first_line)}, name -> {name}), array())"
+    return f"if({line} != '', transform({fields(line)}, name -> {name}), array())"

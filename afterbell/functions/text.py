@@ -1,5 +1,7 @@
 """Trimming and matching of text."""
 
+from itertools import product
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0           "
@@ -45,5 +47,10 @@ def matching_prefix(name: str, *prefixes: str) -> str:
 
 
 def has_prefix(name: str, *prefixes: str) -> str:
-    """Whether ``name`` starts, in any case, with one of the alphabetic ``prefixes``."""
-    return f"({name} RLIKE '^(?i:{'|'.join(prefixes)})')"
+    """Whether ``name`` starts, in any case, with one of the alphabetic ``prefixes``.
+
+    The spellings of their first two letters are tested first, since that reaches the file scan.
+    """
+    cases = (product(*zip(prefix[:2].lower(), prefix[:2].upper())) for prefix in prefixes)
+    starts = (f"startswith({name}, '{''.join(start)}')" for each in cases for start in each)
+    return f"(({' OR '.join(starts)}) AND {name} RLIKE '^(?i:{'|'.join(prefixes)})')"

@@ -16,6 +16,9 @@ from afterbell.schemas import PRICES
 # The file dates to keep, or ``None`` for all of them.
 Days = Collection[date | None] | None
 
+# The partition column under which stored report files lie by the date in their name.
+FILE_DAY = "file_day"
+
 IS_EQUITY = trims_to("series", EQUITY_SERIES)
 
 _NAMES = ("mkt", "series", "symbol", "security", "security_name", "corp_ind", "sector")
@@ -59,14 +62,16 @@ def is_selective(days: Days) -> bool:
 def dated(rows: DataFrame, name: str = "trade_date", days: Days = None) -> DataFrame:
     """Add the date in ``file_name`` and drop the rows without one.
 
-    With ``days`` only those dates are kept, and the scan skips the row groups of other files.
+    With ``days`` only those dates are kept, and the scan skips the files of other days.
     A ``None`` among them, the latest date of an empty table, matches nothing.
     """
     wanted = f"{name} IS NOT NULL"
     if days is not None:
         days = sorted(set(days) - {None})
         wanted = is_among(name, days)
-        if is_selective(days):
+        if FILE_DAY in rows.columns:
+            rows = rows.where(is_among(FILE_DAY, days))
+        elif is_selective(days):
             rows = rows.where(mentions_day("file_name", days))
     return evaluate_once(rows, name, file_date("file_name")).where(wanted)
 

@@ -1,5 +1,6 @@
 """The small tables derived from the tracked indices: change matrix, cards and volatility."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,17 @@ from afterbell.operators.ranking import extremes
 _DELIVERY = ("file_name", "received_at")
 
 
+def tracked_codes(tracked: DataFrame) -> list[str]:
+    """Return the code of every tracked index, in order."""
+    return sorted(code for (code,) in tracked.select("code").collect())
+
+
+def warn_of_uncovered(tracked: DataFrame, codes: Sequence[str]) -> None:
+    """Warn if a tracked index has no column among ``codes``, so the wide tables leave it out."""
+    if uncovered := [code for code in tracked_codes(tracked) if code not in codes]:
+        warnings.warn(f"Add {', '.join(uncovered)} to `codes` to give them columns", stacklevel=2)
+
+
 def priced(lines: DataFrame) -> DataFrame:
     """Read from raw index lines what the change matrix needs."""
     return lines.selectExpr(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 # Revisions by source, as SQL over ``row_id``, from the weakest to the strongest: an earlier
-# export, a loose file, the feed, and the exchange's own archive.
+# export, the files of a backfill, the feed, and the exchange's evening deliveries.
 CARRIED_OVER = "array(0L)"
 FROM_FILE = "array(0L) || row_id"
 FROM_FEED = "array(1L, row_id)"

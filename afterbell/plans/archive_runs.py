@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,22 +11,24 @@ from afterbell.functions.csv_text import data_line_count
 from afterbell.functions.dates import canonical_price_file_name, date_literal, file_date
 from afterbell.functions.text import matching_prefix
 from afterbell.operators.bars import stock_bars
-from afterbell.operators.upsert import ARCHIVE_FILE_ID, FROM_FEED
-from afterbell.plans.updates import apply_and_publish, open_state, update_stocks
+from afterbell.operators.cleaning import FILE_DAY, summarise
+from afterbell.operators.sessions import session_dates
+from afterbell.operators.upsert import ARCHIVE_FILE_ID, FROM_ARCHIVE, FROM_FEED
+from afterbell.plans.updates import apply_and_publish, day_reached, open_state, update_stocks
 from afterbell.runtime import concurrently, materialize
-from afterbell.schemas import BAR_VALUES
-from afterbell.sinks.history import STOCKS, WHOLE_STATE, PriceHistory
-from afterbell.sinks.ledger import Ledger
-from afterbell.sinks.store import TableStore, Write, open_store, require_separate
-from afterbell.sources import archives
+from afterbell.schemas import BAR_VALUES, PRICE_REPORT
+from afterbell.sinks.history import WHOLE_STATE, SegmentedHistory
+from afterbell.sinks.store import TableStore, Write, clustered, open_store, require_separate
+from afterbell.sources import archives, landed
 from afterbell.sources.feeds import read_checked_feeds
-from afterbell.sources.folders import read_csv_files, read_zip_files
+from afterbell.sources.folders import ARCHIVES, new_files
 from afterbell.sources.prices import PriceSource
 from afterbell.sources.report_feeds import side_feeds_in, valuations_in
 
 MEMBERS = "archive_members"
 REJECTS = "archive_members_quarantine"
-ALL_PRICES = PriceHistory("prices", "symbol", BAR_VALUES)
+RECEIPTS = "archives_received"
+ALL_PRICES = SegmentedHistory("prices", "symbol", BAR_VALUES)
 
 
 def unpack_report_archives(
@@ -38,16 +41,17 @@ def unpack_report_archives(
     store = open_store(spark, state, "archives")
     _unpack_new_archives(store, data_dir, landing)
     store.commit()
-    kept = store.read(MEMBERS).selectExpr(
+    chunks = store.read(MEMBERS).selectExpr(
         "file_id",
         "member_no",
         "'ok' AS status",
         "feed",
         "file_name AS member_name",
         "saved_name",
-        f"{file_date('file_name')} AS report_date",
+        f"{FILE_DAY} AS report_date",
         "data_lines",
     )
+    kept = summarise(chunks, chunks.columns[:-1], "sum(data_lines) AS data_lines")
     broken = (
         store.read(REJECTS)
         .where(f"reason = '{archives.UNREADABLE}'")
@@ -96,23 +100,23 @@ def daily_run_from_archives(
 ) -> DataFrame:
     """Do the whole evening run: unpack new archives, update the state, publish all seven tables.
 
-    The run day is the latest weekday with a readable price report, within ``lookback_days``
-    of ``as_of`` if that is given. Earlier days that are new or restated are applied with it.
-    Valuations are each folder's newest by the run day, and lists the run day's own, whether they
-    came in an archive or loose. Returns each table's row count and last date, and the run day.
+    The run day is the latest weekday whose archive has a usable price report. A loose price file
+    sets it only if no archive reaches the state's day, or if ``as_of`` is given; the day is then
+    within ``lookback_days`` of that. Earlier days that are new or restated are applied with it.
+    Prices, each folder's newest valuations and the run day's lists count whether they came in an
+    archive or loose. Returns each table's row count and last date, and the run day.
     """
     require_separate(state, output)
     store = open_state(spark, data_dir, state, *WHOLE_STATE, codes=codes)
-    _unpack_new_archives(store, data_dir, landing)
+    landed.take_in(store, data_dir, landing)
     store.commit()
-    source = PriceSource.of_members(store.read(MEMBERS))
+    reports = landed.shelved(store)
+    source = PriceSource.of_reports(reports, FROM_ARCHIVE)
     run_day = _latest_trading_day(store, source, as_of, lookback_days)
-    loose = read_csv_files(spark, data_dir, landing)
-    (tracked,) = read_checked_feeds(spark, data_dir, "tracked_indices")
-    files = loose.unionByName(store.read(MEMBERS).select(loose.columns))
-    feeds, valuations = side_feeds_in(files, tracked), valuations_in(files, run_day or date.min)
+    feeds = side_feeds_in(reports, *read_checked_feeds(spark, data_dir, "tracked_indices"))
     outputs = open_store(spark, output, "dashboards")
-    summary = apply_and_publish(store, outputs, source, feeds, valuations, run_day)
+    valuations_on = partial(valuations_in, reports)
+    summary = apply_and_publish(store, outputs, source, feeds, valuations_on, run_day)
     return summary.selectExpr("*", f"{date_literal(run_day)} AS run_day")
 
 
@@ -120,20 +124,21 @@ def _latest_trading_day(
     state: TableStore, source: PriceSource, as_of: date | None, lookback_days: int
 ) -> date | None:
     """Return the last weekday within reach that has prices, unless the state is already past it."""
-    reached = Ledger(state, STOCKS.table).last_day()
-    days = [day for day in source.marks if day >= reached and day.weekday() < 5]
+    reached = day_reached(state) or date.min
+    days = {day for day in source.marks if day >= reached and day.weekday() < 5}
     if as_of is not None:
-        days = [day for day in days if 0 <= (as_of - day).days < lookback_days]
-    return max(days, default=None)
+        return max((day for day in days if 0 <= (as_of - day).days < lookback_days), default=None)
+    archived = landed.of_kind(landed.shelved(state), PRICE_REPORT).where(f"source = '{ARCHIVES}'")
+    return max(days.intersection(session_dates(archived)) or days, default=None)
 
 
 def _unpack_new_archives(store: TableStore, data_dir: str, landing: str | None) -> None:
-    """Stage the reports of the archives that arrived since the last run, and their rejects."""
-    landed = read_zip_files(store.spark, data_dir, landing, after=store.notes.get("last_archive"))
-    (last_id,) = landed.selectExpr("max(file_id)").first()
-    if last_id is None and MEMBERS in store.tables:
+    """Stage the reports of the archives that have no receipt yet, and their rejects."""
+    known = store.read(RECEIPTS) if RECEIPTS in store.tables else None
+    arrivals = new_files(store.spark, data_dir, ARCHIVES, landing, known)
+    if known is not None and arrivals.receipts.isEmpty():
         return
-    members = materialize(archives.unpack(landed))
+    members = materialize(archives.unpack(arrivals.files))
     saved_name = f"if(feed = 'pd', {canonical_price_file_name('file_name')}, file_name)"
     reports = (
         members.where("failure IS NULL")
@@ -142,10 +147,12 @@ def _unpack_new_archives(store: TableStore, data_dir: str, landing: str | None)
             "* EXCEPT (failure)",
             f"{saved_name} AS saved_name",
             f"{data_line_count('body')} AS data_lines",
+            f"{file_date('file_name')} AS {FILE_DAY}",
         )
     )
+    by_kind_and_day = clustered(reports, "feed", then_by=FILE_DAY)
     store.stage(
-        Write(MEMBERS, reports, "append", partition_by="feed"),
+        Write(MEMBERS, by_kind_and_day, "append", "feed", then_by=FILE_DAY),
         Write(REJECTS, archives.rejects(members), "append"),
+        Write(RECEIPTS, arrivals.receipts, "append"),
     )
-    store.notes["last_archive"] = last_id

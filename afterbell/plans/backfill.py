@@ -1,35 +1,43 @@
 """Full-history builds of the state and of the dashboard tables, straight from the raw feeds."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.defaults import AVERAGE_LENGTHS, INDEX_CODES, UNIVERSE_SIZE
 from afterbell.operators.audits import row_counts
-from afterbell.operators.bars import index_bars, index_lines, stock_bars
-from afterbell.operators.index_tables import change_matrix, index_cards, priced, volatility_extremes
+from afterbell.operators.bars import IS_INDEX, index_bars, index_lines, stock_bars
+from afterbell.operators.index_tables import (
+    change_matrix,
+    index_cards,
+    priced,
+    volatility_extremes,
+    warn_of_uncovered,
+)
 from afterbell.operators.lists import breakout_list, mover_list, universe_names
 from afterbell.operators.sessions import latest_file_date
+from afterbell.operators.upsert import FROM_FILE
 from afterbell.operators.valuations import (
     largest_first,
     newest_valuations,
     valued_universe,
     with_valuations,
 )
-from afterbell.runtime import concurrently
+from afterbell.runtime import concurrently, materialize
 from afterbell.schemas import BAR_VALUES, PRICES, SideFeeds
 from afterbell.sinks.dashboard_files import (
     csv_export,
-    dashboard_files,
     describe_outputs,
     from_export,
     numbered_export,
+    publish_dashboards,
 )
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS
 from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore, Write, open_store, publish, require_separate
+from afterbell.sources import landed
 from afterbell.sources.feeds import read_checked_feeds, read_feeds, read_side_feeds
-from afterbell.sources.folders import read_csv_files
 from afterbell.sources.prices import PriceSource
 from afterbell.sources.report_feeds import side_feeds_in, valuations_in
 
@@ -48,10 +56,11 @@ def backfill_all_outputs(
     Also leaves the state that daily updates continue from, and a ``row_counts`` audit beside the
     outputs. Returns the row count and last date of each table, as read back from its files.
     """
+    store, outputs = _open_stores(spark, state, output)
     (prices,) = read_checked_feeds(spark, data_dir, "price_feed")
     feeds = read_side_feeds(spark, data_dir)
     source, universe = _open_feed(prices, feeds.caps, feeds.ratios, universe_size)
-    return _rebuild_and_publish(source, feeds, universe, output, state, lengths, codes)
+    return _rebuild_and_publish(source, feeds, universe, store, outputs, lengths, codes)
 
 
 def backfill_from_files(
@@ -67,16 +76,21 @@ def backfill_from_files(
     """Build the state and the seven dashboard tables straight from the exchange's CSV files.
 
     This is the full build for an installation that has a folder of reports and no feed tables.
+    Unusable files and malformed lines displace nothing; the state keeps them in
+    ``reports_quarantine``. It also keeps the reports, so evening runs read only later files.
     """
-    files = read_csv_files(spark, data_dir, landing)
+    store, outputs = _open_stores(spark, state, output)
+    landed.take_in(store, data_dir, landing, sources=("csv_files", "side_files"))
+    reports = landed.shelved(store)
     (tracked,) = read_checked_feeds(spark, data_dir, "tracked_indices")
     source, universe = concurrently(
         spark,
-        lambda: PriceSource.of_files(files),
-        lambda: valued_universe(valuations_in(files), universe_size),
+        lambda: PriceSource.of_reports(reports, FROM_FILE),
+        lambda: valued_universe(valuations_in(reports), universe_size),
     )
-    feeds = side_feeds_in(files, tracked)
-    return _rebuild_and_publish(source, feeds, universe, output, state, lengths, codes)
+    parsed_once = replace(source, lines=materialize(source.lines))
+    feeds = side_feeds_in(reports, tracked)
+    return _rebuild_and_publish(parsed_once, feeds, universe, store, outputs, lengths, codes)
 
 
 def backfill_stock_table(
@@ -203,6 +217,13 @@ def export_stock_history_csv(
     return from_export(publish(output, export))
 
 
+def _open_stores(
+    spark: SparkSession, state: str | None, output: str | None
+) -> tuple[TableStore, TableStore]:
+    require_separate(state, output)
+    return open_store(spark, state, "state"), open_store(spark, output, "dashboards")
+
+
 def _open_feed(
     prices: DataFrame, cap_feed: DataFrame, pe_feed: DataFrame, universe_size: int
 ) -> tuple[PriceSource, DataFrame]:
@@ -218,25 +239,30 @@ def _rebuild_and_publish(
     source: PriceSource,
     feeds: SideFeeds,
     universe: DataFrame,
-    output: str | None,
-    state: str | None,
+    store: TableStore,
+    outputs: TableStore,
     lengths: Sequence[int],
     codes: Sequence[str],
 ) -> DataFrame:
     """Build all of the state anew, publish the dashboard tables from it and describe them."""
-    require_separate(state, output)
-    spark = source.lines.sparkSession
-    store, outputs = open_store(spark, state, "state"), open_store(spark, output, "dashboards")
+
+    def load_index_tables() -> None:
+        indices = replace(source, lines=materialize(source.lines.where(IS_INDEX)))
+        concurrently(
+            store.spark,
+            lambda: _load_indices(store, indices, feeds.tracked, lengths),
+            lambda: _load_matrix(store, indices, feeds.tracked, codes),
+        )
+
     *_, mover_day, breakout_day = concurrently(
-        spark,
+        store.spark,
         lambda: _load_stocks(store, source, universe, lengths),
-        lambda: _load_indices(store, source, feeds.tracked, lengths),
-        lambda: _load_matrix(store, source, feeds.tracked, codes),
+        load_index_tables,
         lambda: outputs.stage(Write("row_counts", row_counts(source.lines, feeds, False))),
         lambda: latest_file_date(feeds.movers),
         lambda: latest_file_date(feeds.breakouts),
     )
-    outputs.publish(*dashboard_files(store, feeds, mover_day, breakout_day))
+    publish_dashboards(store, outputs, feeds, mover_day, breakout_day)
     store.commit()
     return describe_outputs(outputs)
 
@@ -264,4 +290,5 @@ def _load_matrix(
 
 
 def _full_matrix(prices: DataFrame, tracked: DataFrame, codes: Sequence[str]) -> DataFrame:
+    warn_of_uncovered(tracked, codes)
     return change_matrix(priced(index_lines(prices, tracked)), codes)

@@ -13,22 +13,35 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.defaults import INDEX_CODES
-from afterbell.operators.valuations import newest_valuations, with_valuations, with_valuations_as_of
+from afterbell.defaults import INDEX_CODES, UNIVERSE_SIZE
+from afterbell.operators.bars import stock_bars
+from afterbell.operators.upsert import as_incoming, merge
+from afterbell.operators.valuations import (
+    largest,
+    newest_market_caps,
+    newest_valuations,
+    with_valuations,
+    with_valuations_as_of,
+)
 from afterbell.plans.updates import (
     apply_and_publish,
+    day_reached,
     next_day,
     open_feed_and_state,
     update_indices,
     update_matrix,
     update_stocks,
 )
+from afterbell.runtime import broadcast_if_small, concurrently, materialize
+from afterbell.schemas import BAR_VALUES
 from afterbell.sinks.dashboard_files import numbered_export
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS, WHOLE_STATE
 from afterbell.sinks.ledger import Ledger
-from afterbell.sinks.store import open_store, require_separate
+from afterbell.sinks.store import Write, open_store, require_separate
 from afterbell.sources.feeds import read_checked_feeds, read_side_feeds
 
+RETIRED = "retired_stocks"
+
 
 def daily_update_all_outputs(
     spark: SparkSession,
@@ -45,10 +58,11 @@ def daily_update_all_outputs(
     require_separate(state, output)
     source, store = open_feed_and_state(spark, data_dir, state, *WHOLE_STATE, codes=codes)
     outputs = open_store(spark, output, "dashboards")
-    run_day = run_day or next_day(store, STOCKS, source)
+    if run_day is None and (upcoming := next_day(store, STOCKS, source)):
+        run_day = max(upcoming, day_reached(store) or upcoming)
     feeds = read_side_feeds(spark, data_dir)
-    valuations = newest_valuations(feeds.caps, feeds.ratios, up_to=run_day)
-    return apply_and_publish(store, outputs, source, feeds, valuations, run_day)
+    valuations_on = partial(newest_valuations, feeds.caps, feeds.ratios)
+    return apply_and_publish(store, outputs, source, feeds, valuations_on, run_day)
 
 
 def daily_stock_upsert(
@@ -114,3 +128,38 @@ def catch_up_after_outage(
         update_stocks(store, source, days[-1], valued)
         store.commit()
     return STOCKS.read(store)
+
+
+def rebalance_stored_universe(
+    spark: SparkSession, data_dir: str, state: str | None = None, universe_size: int = UNIVERSE_SIZE
+) -> DataFrame:
+    """Move the stock table to today's largest equities, without losing any stored history.
+
+    Members get all their bars from the feed, valued as of each bar's date. Leavers move, as they
+    are, to ``retired_stocks``, and come back from there if they re-enter. Daily runs then follow
+    the new members. Returns both tables as one, with the ``origin`` of each row.
+    """
+    source, store = open_feed_and_state(spark, data_dir, state, STOCKS)
+    caps, ratios = read_checked_feeds(spark, data_dir, "mcap_feed", "pe_feed")
+    universe = materialize(largest(newest_market_caps(caps), universe_size).select("symbol"))
+    history = store.read(STOCKS.table)
+    if RETIRED in store.tables:
+        # A backfill since then may have brought a retired day back.
+        retired = store.read(RETIRED).join(history, ["trade_date", "symbol"], "left_anti")
+        history = history.unionByName(retired, allowMissingColumns=True).select(history.columns)
+    members = broadcast_if_small(universe)
+    staying = STOCKS.versions(history.join(members, "symbol", "left_semi"))
+    leaving = history.join(members, "symbol", "left_anti").select(history.columns)
+    bars = stock_bars(source.lines, *BAR_VALUES, symbols=universe)
+    valued = with_valuations_as_of(bars, source.marks, caps, ratios)
+    merged = merge(staying, as_incoming(valued, STOCKS.columns, source.revision), ["symbol"])
+    concurrently(
+        spark,
+        partial(STOCKS.replace, store, merged, STOCKS.lengths(store)),
+        partial(store.stage, Write(RETIRED, leaving)),
+    )
+    STOCKS.admit(store, universe)
+    Ledger(store, STOCKS.table).record(source, source.marks)
+    store.commit()
+    gone = store.read(RETIRED).selectExpr("* EXCEPT (origin, revision)", "'retired' AS origin")
+    return STOCKS.read(store, "origin").union(gone)

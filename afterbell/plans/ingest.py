@@ -8,7 +8,7 @@ from afterbell.operators.bars import IS_FLAGGED_STOCK, equities, exported_bars,
 from afterbell.operators.cleaning import dated, evaluate_once, keep_last, keyed, summarise, typed
 from afterbell.operators.files import classified, newest_per_folder, snapshot_files
 from afterbell.operators.short_sales import checked_reports, daily_short_sales
-from afterbell.runtime import broadcast_if_small, spread
+from afterbell.runtime import broadcast_if_small, materialize, spread
 from afterbell.schemas import (
     BREAKOUT_REPORT,
     DAY_PRICES,
@@ -19,6 +19,7 @@ from afterbell.schemas import (
     REPORTS,
     SHORT_SALE_REPORT,
     STOCK_VALUES,
+    Report,
 )
 from afterbell.sinks.history import MONTH, by_month
 from afterbell.sinks.store import Write, publish
@@ -35,19 +36,13 @@ def ingest_price_files(
     Files come from ``csv_files``, or from the folder ``landing``. Undated and unusable files and
     malformed lines go to ``price_lines_quarantine``, with the reason.
     """
-    files = csv_reports.of_kind(read_csv_files(spark, data_dir, landing), PRICE_REPORT)
-    undated = files.where(f"{file_date('file_name')} IS NULL")
-    headed = csv_reports.with_header(dated(files))
-    usable = headed.where(f"size({csv_reports.missing_headers(PRICE_REPORT)}) = 0")
-    lines = csv_reports.report_lines(usable, PRICE_REPORT)
-    table = csv_reports.sound(lines).selectExpr(
-        "file_id", "line_no", "trade_date", *typed(*PRICE_REPORT.columns)
-    )
-    quarantine = (
-        csv_reports.rejected_files(undated, reason="'undated'")
-        .unionByName(csv_reports.incomplete_files(headed, PRICE_REPORT))
-        .unionByName(csv_reports.malformed(lines))
+    headed = _with_headers(spark, data_dir, landing, PRICE_REPORT)
+    files = csv_reports.with_flaw(headed, PRICE_REPORT, check_quotes=False)
+    files = evaluate_once(files, "trade_date", file_date("file_name"))
+    lines = csv_reports.parsed_once(
+        csv_reports.report_lines(files, PRICE_REPORT), "trade_date", *typed(*PRICE_REPORT.columns)
     )
+    table, quarantine = csv_reports.sound(lines).drop("file_name"), csv_reports.malformed(lines)
     return publish(output, Write("price_lines", table), Write("price_lines_quarantine", quarantine))
 
 
@@ -58,7 +53,7 @@ def read_latest_price_day(
 
     If a day came under both spellings of its year, the four-digit name is taken.
     """
-    files = classified(read_csv_files(spark, data_dir, landing), PRICE_REPORT.prefix)
+    files = classified(read_csv_files(spark, data_dir, landing, PRICE_REPORT), PRICE_REPORT.prefix)
     chosen = newest_per_folder(files, has_long_year("file_name"))
     return csv_reports.read_report(chosen, PRICE_REPORT).selectExpr(
         "folder",
@@ -85,10 +80,11 @@ def load_valuation_files(
 
     Files whose header lacks a required column are reported in ``valuations_quarantine``.
     """
-    landed = read_csv_files(spark, data_dir, landing)
+    landed = read_csv_files(spark, data_dir, landing, MARKET_CAP_REPORT, PE_REPORT)
     chosen = newest_per_folder(classified(landed, MARKET_CAP_REPORT.prefix, PE_REPORT.prefix))
-    cap_files = csv_reports.with_header(csv_reports.of_kind(chosen, MARKET_CAP_REPORT))
-    pe_files = csv_reports.with_header(csv_reports.of_kind(chosen, PE_REPORT))
+    headed = materialize(csv_reports.with_header(chosen))
+    cap_files = csv_reports.of_kind(headed, MARKET_CAP_REPORT)
+    pe_files = csv_reports.of_kind(headed, PE_REPORT)
     cap_lines = equities(csv_reports.sound(csv_reports.report_lines(cap_files, MARKET_CAP_REPORT)))
     pe_lines = keyed(csv_reports.sound(csv_reports.report_lines(pe_files, PE_REPORT)), "symbol")
     keys = ["folder", "symbol"]
@@ -119,9 +115,10 @@ def load_list_files(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Read landed movers and breakout files field by field, so that unknown columns survive."""
-    landed = read_csv_files(spark, data_dir, landing)
+    landed = read_csv_files(spark, data_dir, landing, MOVER_REPORT, BREAKOUT_REPORT)
     files = classified(landed, MOVER_REPORT.prefix, BREAKOUT_REPORT.prefix)
     lines = csv_reports.data_lines(csv_reports.with_header(files, underscores=False))
+    lines = csv_reports.parsed_once(lines, "feed", "report_date", "header", "fields")
     table = (
         csv_reports.sound(lines)
         .selectExpr("*", "posexplode(header) AS (place, column_name)")
@@ -164,8 +161,9 @@ def ingest_short_sales(
     What cannot be counted goes to ``short_sales_quarantine``, with the reason.
     """
     columns = ["file_name", *SHORT_SALE_REPORT.columns]
-    files = csv_reports.of_kind(read_csv_files(spark, data_dir, landing), SHORT_SALE_REPORT)
-    lines = csv_reports.report_lines(csv_reports.with_header(files), SHORT_SALE_REPORT)
+    files = _with_headers(spark, data_dir, landing, SHORT_SALE_REPORT)
+    lines = csv_reports.report_lines(files, SHORT_SALE_REPORT)
+    lines = csv_reports.parsed_once(lines, *SHORT_SALE_REPORT.columns)
     loaded = read_feed(spark, data_dir, "short_sale_feed").select(columns)
     reports = checked_reports(loaded.unionByName(csv_reports.sound(lines).select(columns)))
     invalid = reports.where("reason IS NOT NULL").select(*columns, "reason")
@@ -212,3 +210,10 @@ def read_stored_history(spark: SparkSession, data_dir: str, output: str | None =
     unfit = exported_lines(export, "symbol").where("reason IS NOT NULL").drop("trade_date")
     quarantine = Write("stored_history_quarantine", unfit)
     return publish(output, Write("stored_history", table), quarantine)
+
+
+def _with_headers(
+    spark: SparkSession, data_dir: str, landing: str | None, kind: Report
+) -> DataFrame:
+    files = read_csv_files(spark, data_dir, landing, kind)
+    return csv_reports.with_header(csv_reports.of_kind(files, kind))

@@ -1,52 +1,135 @@
-"""Turn raw report files into the feed tables that all other jobs read."""
+"""Turn landed report files into the feed tables that all other jobs read, and into full lists."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.functions import csv_text
 from afterbell.functions.dates import file_date
-from afterbell.operators.cleaning import summarise
+from afterbell.functions.text import identifier, literal, trimmed
+from afterbell.operators.bars import exported_bars
+from afterbell.operators.cleaning import evaluate_once, summarise
+from afterbell.operators.lists import known_names
 from afterbell.operators.ranking import number_rows
-from afterbell.runtime import broadcast_if_small, concurrently, materialize, new_folder
-from afterbell.schemas import REPORTS, SCHEMAS
-from afterbell.sources import archives, csv_reports
-from afterbell.sources.feeds import read_feed, table_path
-from afterbell.sources.folders import read_csv_files, read_zip_files
+from afterbell.runtime import broadcast_if_small, concurrently
+from afterbell.schemas import BREAKOUT_REPORT, MOVER_REPORT, REPORTS, SCHEMAS, Report
+from afterbell.sinks.store import TableStore, Write, open_store
+from afterbell.sources import csv_reports, landed
+from afterbell.sources.feeds import extend, read_feed, table_paths
+from afterbell.sources.folders import ARCHIVES
+
+# The two columns by which a reader recognises a line of each feed.
+_GIST = {
+    "price_feed": ("symbol", "close_price"),
+    "mcap_feed": ("symbol", "market_cap"),
+    "pe_feed": ("symbol", "adjusted_pe"),
+    "mover_feed": ("security", "close_price"),
+    "breakout_feed": ("security", "new_price"),
+    "short_sale_feed": ("symbol_name", "quantity"),
+}
+_PROVENANCE = ("source", "file_id", "member_no", "line_no")
+_DELIVERY = ["file_name", "received_at"]
+_LISTS = {"gainers_losers": MOVER_REPORT, "new_highs": BREAKOUT_REPORT}
 
 
 def load_feeds_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Load all loose CSV files and archives into the six feed tables, in the new folder ``output``.
+    """Start the six feed tables in ``output`` from the landed files, or add the new files to them.
 
-    Values stay as they were sent. Malformed lines and unreadable archives go to the table
-    ``rejects``. Returns each feed's number of rows and its first and last file date.
+    Values stay as they were sent, and what is unusable goes to ``reports_quarantine``. ``output``
+    then serves as a data folder. Returns each feed's number of rows and first and last file date.
     """
-    output = output or new_folder(spark, "feeds")
-    members = materialize(archives.unpack(read_zip_files(spark, data_dir, landing)))
-    loose = read_csv_files(spark, data_dir, landing).selectExpr("*", "0 AS member_no")
-    files = loose.unionByName(members.where("failure IS NULL").select(loose.columns))
-
-    feeds = {name: csv_reports.read_report(files, report) for name, report in REPORTS.items()}
-    feeds["price_feed"] = _numbered_price_lines(files)
-    tables = {name: rows.selectExpr(*SCHEMAS[name].names) for name, rows in feeds.items()}
-    reports = csv_reports.with_header(csv_reports.of_kind(files, *REPORTS.values()))
-    tables["rejects"] = archives.unreadable(members).unionByName(
-        csv_reports.malformed(csv_reports.data_lines(reports))
-    )
-    writes = (partial(tables[name].write.parquet, table_path(output, name)) for name in tables)
-    concurrently(spark, *writes)
-    summaries = (_describe(read_feed(spark, output, name), name) for name in REPORTS)
+    store = open_store(spark, output, "feeds")
+    _load_new_files(store, data_dir, landing)
+    summaries = (_describe(read_feed(spark, store.root, name), name) for name in REPORTS)
     return reduce(DataFrame.unionByName, summaries)
 
 
-def _numbered_price_lines(files: DataFrame) -> DataFrame:
-    """Give price lines a ``row_id`` that follows arrival. Only the files are sorted for it."""
-    report, identity = REPORTS["price_feed"], ["file_id", "member_no"]
-    listing = csv_reports.of_kind(files, report).select("received_at", *identity)
-    places = number_rows(listing, listing.columns).select(*identity, "row_position")
-    lines = csv_reports.read_report(files.join(broadcast_if_small(places), identity), report)
-    return lines.selectExpr("*", "shiftleft(row_position, 31) + line_no AS row_id")
+def append_files_to_feeds(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Extend the existing feeds by the lines of newly landed reports, each file exactly once.
+
+    The additions go to ``output``, which may be ``data_dir`` itself, and become visible together.
+    As a data folder, ``output`` shows the earlier rows, which are neither copied nor rewritten, and
+    the additions. Reports that the feeds began with are skipped. Returns the gist of every line
+    added so far, with where it came from and the size of its feed.
+    """
+    store = open_store(spark, output, "feeds")
+    extend(store, data_dir)
+    _load_new_files(store, data_dir, landing)
+
+    def added_to(feed: str) -> DataFrame:
+        name, value = _GIST[feed]
+        return store.read(feed).selectExpr(
+            *_PROVENANCE,
+            f"'{feed}' AS feed",
+            "file_name",
+            "row_id" if feed == "price_feed" else "bigint(NULL) AS row_id",
+            f"{name} AS name_text",
+            f"{value} AS value_text",
+            f"{read_feed(spark, store.root, feed).count()}L AS feed_rows",
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(added_to, f) for f in REPORTS)))
+
+
+def publish_full_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Publish the stored stocks' latest movers and records with every column that was sent.
+
+    Each drop folder supplies its newest usable list of either kind, so a list has the columns of
+    all their layouts. Returns, from the written CSV, how many rows hold each value of each name.
+    """
+    store, scratch = open_store(spark, output, "lists"), open_store(spark, None, "reports")
+    reports = landed.take_in(scratch, data_dir, landing, (ARCHIVES, "side_files"), _LISTS.values())
+    export = read_feed(spark, data_dir, "stored_stocks")
+    names = known_names(exported_bars(export, "symbol", "security"))
+
+    def stage(table: str) -> None:
+        rows = _full_list(reports, _LISTS[table]).join(names, "security", "left_semi")
+        store.stage(Write(table, rows, file_format="csv"))
+
+    concurrently(spark, *(partial(stage, table) for table in _LISTS))
+    store.publish(Write(landed.QUARANTINE, scratch.read(landed.QUARANTINE)))
+    cells = reduce(DataFrame.union, (_cells(store.read(table), table) for table in _LISTS))
+    return summarise(cells.where("field_value IS NOT NULL"), cells.columns, "count(*) AS list_rows")
+
+
+def _load_new_files(store: TableStore, data_dir: str, landing: str | None) -> None:
+    """Commit the new files' lines, their quarantine and their receipts in one step."""
+    shelf = open_store(store.spark, None, "reports")
+    if (reports := landed.take_in(store, data_dir, landing, shelf=shelf)) is not None:
+        concurrently(store.spark, *(partial(_stage_lines, store, reports, f) for f in REPORTS))
+        store.commit()
+
+
+def _stage_lines(store: TableStore, reports: DataFrame, feed: str) -> None:
+    reader, kind = store.spark.read.schema(SCHEMAS[feed]), REPORTS[feed]
+    paths = table_paths(store.spark, store.root, feed)
+    appended = store.folders(feed) if feed in store.tables else []
+    given = reader.parquet(*(path for path in paths if path not in appended))
+    reports = landed.of_kind(reports, kind)
+    (earliest,) = reports.selectExpr("string(min(received_at))").first()
+    since = f"TIMESTAMP_NTZ '{earliest}'" if earliest else "NULL"
+    delivered = given.where(f"received_at >= {since}").select(_DELIVERY).distinct()
+    reports = reports.join(broadcast_if_small(delivered), _DELIVERY, "left_anti")
+    if feed == "price_feed":
+        lines = _numbered_lines(reports, kind, earlier=reader.parquet(*paths))
+    else:
+        lines = landed.lines_of(reports, kind)
+    store.stage(Write(feed, lines.selectExpr(*SCHEMAS[feed].names, *_PROVENANCE), "append"))
+
+
+def _numbered_lines(reports: DataFrame, kind: Report, earlier: DataFrame) -> DataFrame:
+    """Give lines a ``row_id`` that goes on in load order. Only the reports are sorted for it."""
+    (last_id,) = earlier.selectExpr("coalesce(max(row_id), 0)").first()
+    places = number_rows(reports.select("load_order").distinct(), ["load_order"])
+    lines = landed.lines_of(reports.join(broadcast_if_small(places), "load_order"), kind)
+    row_id = f"{last_id}L + shiftleft(row_position - 1, 31) + line_no AS row_id"
+    return lines.selectExpr("*", row_id)
 
 
 def _describe(feed: DataFrame, name: str) -> DataFrame:
@@ -56,3 +139,28 @@ def _describe(feed: DataFrame, name: str) -> DataFrame:
         f"min({file_date('file_name')}) AS first_date",
         f"max({file_date('file_name')}) AS last_date",
     )
+
+
+def _full_list(reports: DataFrame, kind: Report) -> DataFrame:
+    """Return the distinct lines of the current reports, under the union of their headings."""
+    spelled = csv_text.header_names("body", underscores=False)
+    chosen = evaluate_once(landed.current(reports, kind), "headings", spelled)
+    found = chosen.selectExpr("explode(headings)").distinct().collect()
+    others = sorted({heading for (heading,) in found} - {"security", ""})
+    lines = csv_reports.sound(csv_reports.data_lines(chosen))
+
+    def field(name: str, names: str = "headings") -> str:
+        return f"get(fields, int(array_position({names}, {literal(name)})) - 1)"
+
+    if kind is MOVER_REPORT:
+        lines = lines.where(f"{field('gain_loss', 'header')} IN ('G', 'L')")
+    return lines.selectExpr(
+        f"{trimmed(field('security'))} AS security",
+        *(f"{field(name)} AS {identifier(name)}" for name in others),
+    ).distinct()
+
+
+def _cells(rows: DataFrame, table: str) -> DataFrame:
+    pairs = ", ".join(f"{literal(name)}, {identifier(name)}" for name in rows.columns)
+    cells = f"stack({len(rows.columns)}, {pairs}) AS (column_name, field_value)"
+    return rows.selectExpr(f"'{table}' AS output_name", "security", cells)

@@ -15,17 +15,30 @@ from afterbell.operators.bars import (
     stock_bars,
     with_index_details,
 )
-from afterbell.operators.cleaning import Days, dated, summarise
-from afterbell.operators.index_tables import change_matrix, delivered_matrix, priced
+from afterbell.operators.cleaning import Days
+from afterbell.operators.index_tables import (
+    change_matrix,
+    delivered_matrix,
+    priced,
+    warn_of_uncovered,
+)
 from afterbell.operators.upsert import CARRIED_OVER
 from afterbell.operators.valuations import Valuations, with_valuations
 from afterbell.runtime import concurrently
 from afterbell.schemas import BAR_VALUES, PRICES, STOCK_VALUES, SideFeeds
-from afterbell.sinks.dashboard_files import OUTPUTS, dashboard_files, describe_outputs
-from afterbell.sinks.history import INDICES, MATRIX, STOCKS, ChangeMatrix, PriceHistory
+from afterbell.sinks.dashboard_files import describe_outputs, publish_dashboards, shows
+from afterbell.sinks.history import (
+    INDICES,
+    MATRIX,
+    STOCKS,
+    WHOLE_STATE,
+    ChangeMatrix,
+    PriceHistory,
+    SegmentedHistory,
+)
 from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore, open_store
-from afterbell.sources.feeds import read_checked_feeds
+from afterbell.sources.feeds import read_checked_feeds, read_feed
 from afterbell.sources.prices import PriceSource
 
 
@@ -36,15 +49,21 @@ def open_state(
     *needed: PriceHistory | ChangeMatrix,
     codes: Sequence[str] = INDEX_CODES,
 ) -> TableStore:
-    """Open the state, first loading the ``needed`` tables it lacks from the earlier exports."""
+    """Open the state, first loading the ``needed`` tables it lacks from the earlier exports.
+
+    If the matrix is needed, it gains a column for each of ``codes`` that has none.
+    """
     state = open_store(spark, root, "state")
     loaders = {
         STOCKS: partial(_carry_over_stocks, state, data_dir),
         INDICES: partial(_carry_over_indices, state, data_dir),
         MATRIX: partial(_carry_over_matrix, state, data_dir, codes),
     }
-    if missing := [loaders[each] for each in needed if each.table not in state.tables]:
-        concurrently(spark, *missing)
+    steps = [loaders[each] for each in needed if each.table not in state.tables]
+    if MATRIX in needed and MATRIX.table in state.tables:
+        steps.append(partial(_widen_matrix, state, data_dir, codes))
+    concurrently(spark, *steps)
+    if state.has_changes:
         state.commit()
     return state
 
@@ -73,6 +92,12 @@ def next_day(state: TableStore, history: PriceHistory, source: PriceSource) -> d
     return min((day for day in source.marks if day > reached), default=None)
 
 
+def day_reached(state: TableStore) -> date | None:
+    """Return the latest day that any table of the state has taken in."""
+    days = (day for each in WHOLE_STATE for day in Ledger(state, each.table).applied_days())
+    return max(days, default=None)
+
+
 def incoming_bars(lines: DataFrame, symbols: DataFrame, days: Days = None) -> DataFrame:
     """Return the bars that an update accepts: flagged as stocks, and of known ``symbols``."""
     return stock_bars(lines.where(IS_FLAGGED_STOCK), *BAR_VALUES, days=days, symbols=symbols)
@@ -83,13 +108,13 @@ def update_stocks(
     source: PriceSource,
     up_to: date | None,
     enrich: Callable[[DataFrame], DataFrame],
-    history: PriceHistory = STOCKS,
+    history: SegmentedHistory = STOCKS,
 ) -> None:
     """Stage the pending days' bars of the stored symbols. New symbols are never added."""
     ledger = Ledger(state, history.table)
     if days := ledger.pending_days(source, up_to):
         bars = incoming_bars(source.lines, history.keys(state), days)
-        history.upsert(state, enrich(bars), source.revision, since=days[0])
+        history.upsert(state, enrich(bars), source.revision, days)
         ledger.record(source, days)
 
 
@@ -100,7 +125,7 @@ def update_indices(
     ledger = Ledger(state, INDICES.table)
     if days := ledger.pending_days(source, up_to):
         bars = index_bars(source.lines, tracked, *PRICES, days=days)
-        INDICES.upsert(state, bars, source.revision, since=days[0])
+        INDICES.upsert(state, bars, source.revision)
         ledger.record(source, days)
 
 
@@ -120,36 +145,31 @@ def apply_and_publish(
     outputs: TableStore,
     source: PriceSource,
     feeds: SideFeeds,
-    valuations: Valuations,
+    valuations_on: Callable[[date], Valuations],
     run_day: date | None,
 ) -> DataFrame:
     """Update all of the state up to ``run_day``, publish the dashboard tables and describe them.
 
-    The state is committed last. A run that stops after publishing therefore picks the same run
-    day again, and publishes the same tables.
+    Without a run day, tables that lag, as after a catch-up or a stream of stocks alone, are brought
+    to the day that the foremost one has reached. The state is committed last. A run that stops
+    after publishing therefore picks the same day again, and publishes the same tables.
     """
-    if run_day is None and set(OUTPUTS) <= set(outputs.tables):
-        return describe_outputs(outputs)
-    if run_day is not None and run_day < Ledger(state, STOCKS.table).last_day():
+    reached = day_reached(state)
+    if run_day and reached and run_day < reached:
         raise ValueError(f"The state is past {run_day}; its tables would disagree with the lists")
-    enrich = partial(with_valuations, valuations=valuations)
+    day = run_day or reached
     concurrently(
         state.spark,
-        lambda: update_stocks(state, source, run_day, enrich),
-        lambda: update_indices(state, source, run_day, feeds.tracked),
-        lambda: update_matrix(state, source, run_day, feeds.tracked),
+        lambda: update_stocks(state, source, day, lambda b: with_valuations(b, valuations_on(day))),
+        lambda: update_indices(state, source, day, feeds.tracked),
+        lambda: update_matrix(state, source, day, feeds.tracked),
     )
-    outputs.publish(*dashboard_files(state, feeds, mover_day=run_day, breakout_day=run_day))
+    if run_day or not shows(outputs, state):
+        publish_dashboards(state, outputs, feeds, mover_day=day, breakout_day=day)
     state.commit()
     return describe_outputs(outputs)
 
 
-def _marks(rows: DataFrame, id_column: str) -> dict[date, str]:
-    files = summarise(rows, ["file_name"], f"max({id_column}) AS last_id", "count(*) AS size")
-    days = summarise(dated(files), ["trade_date"], "concat_ws('/', max(last_id), sum(size))")
-    return dict(days.collect())
-
-
 def _carry_over_stocks(state: TableStore, data_dir: str) -> None:
     (export,) = read_checked_feeds(state.spark, data_dir, "stored_stocks")
     STOCKS.load(state, exported_bars(export, "symbol", *STOCK_VALUES), CARRIED_OVER)
@@ -164,3 +184,9 @@ def _carry_over_matrix(state: TableStore, data_dir: str, codes: Sequence[str]) -
     export, tracked = read_checked_feeds(state.spark, data_dir, "stored_indices", "tracked_indices")
     bars = exported_bars(export, "security", "close_price", "prev_cl_pr")
     MATRIX.load(state, change_matrix(with_index_details(bars, tracked), codes), CARRIED_OVER)
+    warn_of_uncovered(tracked, codes)
+
+
+def _widen_matrix(state: TableStore, data_dir: str, codes: Sequence[str]) -> None:
+    MATRIX.widen(state, codes)
+    warn_of_uncovered(read_feed(state.spark, data_dir, "tracked_indices"), MATRIX.codes(state))

@@ -141,6 +141,7 @@ SCHEMAS = {
     "breakout_feed": _schema(*_DELIVERY, *BREAKOUT_REPORT.columns),
     "short_sale_feed": _schema(*_DELIVERY, *SHORT_SALE_REPORT.columns),
     "csv_files": _schema("file_id", "folder", *_DELIVERY, "body"),
+    "side_files": _schema("file_id", "folder", *_DELIVERY, "body"),
     "zip_files": _schema("file_id", "folder", *_DELIVERY, "content"),
     "stored_stocks": _schema("row_id", "date_text", "symbol", *STOCK_VALUES),
     "stored_indices": _schema("row_id", "date_text", "security", *PRICES),

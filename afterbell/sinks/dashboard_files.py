@@ -1,22 +1,34 @@
 """The seven CSV tables that the dashboards load."""
 
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 
+from afterbell.functions.dates import date_literal
+from afterbell.functions.text import identifier, literal
 from afterbell.operators.bars import with_index_details
-from afterbell.operators.index_tables import index_cards, volatility_extremes
+from afterbell.operators.index_tables import index_cards, latest_session, volatility_extremes
 from afterbell.operators.lists import breakout_list, known_names, mover_list
 from afterbell.operators.ranking import number_rows
+from afterbell.operators.sessions import latest_date
 from afterbell.operators.valuations import largest_first
 from afterbell.schemas import HEADERS, SideFeeds
-from afterbell.sinks.history import INDICES, MATRIX, STOCKS
-from afterbell.sinks.store import TableStore, Write
+from afterbell.sinks.history import INDICES, MATRIX, STOCKS, WHOLE_STATE
+from afterbell.sinks.store import SEGMENT, TableStore, Write, clustered
 
 DATED_OUTPUTS = ("stocks_data", "indices", "index_pct", "index_latest")
 OUTPUTS = (*DATED_OUTPUTS, "volatility", "gainers_losers", "new_highs")
 
+# The note that names the folders of the state from which the outputs were made.
+_MADE_FROM = "made_from"
+
+# Spark pads part numbers to five digits, so only this many file names sort in order.
+_FILES_PER_FOLDER = 100_000
+
 
 def csv_export(table: str, rows: DataFrame) -> Write:
     """Lay rows out as CSV, spelling the P/E header as the exchange does."""
@@ -25,8 +37,11 @@ def csv_export(table: str, rows: DataFrame) -> Write:
 
 
 def numbered_export(table: str, rows: DataFrame, *order: Column | str) -> Write:
-    """Lay rows out as CSV whose files and lines follow a leading ``row_position``."""
-    return csv_export(table, number_rows(rows, order).selectExpr("row_position", *rows.columns))
+    """Lay rows out as CSV whose files, by path, and lines follow a leading ``row_position``."""
+    shelf = f"format_string('%05d', spark_partition_id() DIV {_FILES_PER_FOLDER}) AS {SEGMENT}"
+    numbered = number_rows(rows, order).selectExpr("row_position", *rows.columns, shelf)
+    export = csv_export(table, numbered.sortWithinPartitions(SEGMENT, "row_position"))
+    return replace(export, partition_by=SEGMENT)
 
 
 def from_export(rows: DataFrame) -> DataFrame:
@@ -34,22 +49,33 @@ def from_export(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed(HEADERS["adjusted_pe"], "adjusted_pe")
 
 
-def dashboard_files(
-    state: TableStore, feeds: SideFeeds, mover_day: date | None, breakout_day: date | None
-) -> list[Write]:
-    """Derive the seven outputs from the state and from one day of each list."""
-    stocks, indices, matrix = STOCKS.read(state), INDICES.read(state), MATRIX.read(state)
-    names = known_names(stocks)
-    outputs = {
-        "stocks_data": stocks.orderBy(*largest_first(), "trade_date"),
+def publish_dashboards(
+    state: TableStore,
+    outputs: TableStore,
+    feeds: SideFeeds,
+    mover_day: date | None,
+    breakout_day: date | None,
+) -> None:
+    """Release the seven outputs together, derived from the state and from one day of each list."""
+    indices, matrix = INDICES.read(state), MATRIX.read(state)
+    names = known_names(STOCKS.names(state))
+    today = with_index_details(latest_session(indices), feeds.tracked)
+    small_tables = {
         "indices": indices.orderBy("security", "trade_date"),
         "index_pct": matrix.orderBy("trade_date"),
         "index_latest": index_cards(matrix, MATRIX.codes(state)),
-        "volatility": volatility_extremes(with_index_details(indices, feeds.tracked)),
+        "volatility": volatility_extremes(today),
         "gainers_losers": mover_list(feeds.movers, mover_day, names),
         "new_highs": breakout_list(feeds.breakouts, breakout_day, names),
     }
-    return [csv_export(name, outputs[name]) for name in OUTPUTS]
+    outputs.stage(_stock_export(state, outputs), *starmap(csv_export, small_tables.items()))
+    outputs.notes[_MADE_FROM] = _folders_of(state)
+    outputs.commit()
+
+
+def shows(outputs: TableStore, state: TableStore) -> bool:
+    """Whether the outputs were published from the state exactly as it stands."""
+    return outputs.notes.get(_MADE_FROM) == _folders_of(state)
 
 
 def describe_outputs(outputs: TableStore) -> DataFrame:
@@ -63,3 +89,49 @@ def describe_outputs(outputs: TableStore) -> DataFrame:
         for name in OUTPUTS
     )
     return reduce(DataFrame.unionByName, summaries)
+
+
+def headline_figures(outputs: TableStore) -> DataFrame:
+    """Read the seven outputs back as ``output_name``, ``trade_date``, ``name`` and ``value``.
+
+    The value is the shortest average of a stock or index, the change of an index, the range of the
+    two extreme sectors, and the price of a listed name.
+    """
+    codes = outputs.columns("index_pct")[1:]
+
+    def average(table: str) -> str:
+        return next(name for name in outputs.columns(table) if name.startswith("ma_"))
+
+    def filled(pairs: Iterable[tuple[str, str]]) -> str:
+        entries = ", ".join(f"struct({name} AS name, {value} AS value)" for name, value in pairs)
+        typed = f"CAST(array({entries}) AS ARRAY<STRUCT<name: STRING, value: DOUBLE>>)"
+        return f"inline(filter({typed}, entry -> entry.value IS NOT NULL))"
+
+    def changes(suffix: str) -> str:
+        return filled((literal(code), identifier(code + suffix)) for code in codes)
+
+    extremes = filled((f"{end}_volatile_name", f"{end}_volatile_adr") for end in ("most", "least"))
+    figures = {
+        "stocks_data": ("trade_date", "symbol", average("stocks_data")),
+        "indices": ("trade_date", "security", average("indices")),
+        "index_pct": ("trade_date", changes("")),
+        "index_latest": ("trade_date", changes("_val")),
+        "volatility": (date_literal(latest_date(outputs.read("indices"))), extremes),
+        "gainers_losers": ("report_date", "security", "close_price"),
+        "new_highs": ("report_date", "security", "new_price"),
+    }
+    parts = (outputs.read(name).selectExpr(f"'{name}'", *figures[name]) for name in OUTPUTS)
+    return reduce(DataFrame.union, parts).toDF("output_name", "trade_date", "name", "value")
+
+
+def _stock_export(state: TableStore, outputs: TableStore) -> Write:
+    """Export the segments that changed since the last release, largest company first in each."""
+    exported, segments = set(outputs.notes.get(_MADE_FROM, ())), state.partitions(STOCKS.table)
+    unchanged = {segment for segment, folder in segments.items() if folder in exported}
+    rows = STOCKS.read_segments(state, segments.keys() - unchanged).drop("origin", "revision")
+    export = csv_export("stocks_data", clustered(rows, SEGMENT, *largest_first(), "trade_date"))
+    return replace(export, partition_by=SEGMENT, keep=unchanged)
+
+
+def _folders_of(state: TableStore) -> list[str]:
+    return [folder for each in WHOLE_STATE for folder in state.folders(each.table)]

@@ -1,26 +1,32 @@
-"""The state that daily runs maintain: stock history, index history and the change matrix."""
+"""The state that daily runs maintain: stock history, index history and the change matrix.
 
-from collections.abc import Sequence
+All methods stage their writes and leave the commit to the job.
+"""
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from afterbell.defaults import AVERAGE_LENGTHS
-from afterbell.functions.dates import date_literal
+from afterbell.functions.dates import is_among
 from afterbell.functions.text import identifier
 from afterbell.operators.averages import with_moving_averages
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.sessions import latest_date
 from afterbell.operators.upsert import as_incoming, as_loaded, merge
-from afterbell.runtime import broadcast_if_small
+from afterbell.runtime import broadcast_if_small, materialize
 from afterbell.schemas import PRICES, STOCK_VALUES
-from afterbell.sinks.store import TableStore, Write, clustered
+from afterbell.sinks.store import SEGMENT, TableStore, Write, clustered
 
 MONTH = "trade_month"
 
-# A generous allowance for weekends and holidays. It affects speed only, never a result.
-_DAYS_PER_SESSION = 1.75
+# Into how many buckets of symbols a newly loaded history is cut. Without the setting there is one
+# bucket for every so many cores of the cluster.
+BUCKETS_SETTING = "spark.afterbell.symbolBuckets"
+_CORES_PER_BUCKET = 16
 
 
 def by_month(table: str, rows: DataFrame, key: str, mode: str = "replace") -> Write:
@@ -33,13 +39,12 @@ def by_month(table: str, rows: DataFrame, key: str, mode: str = "replace") -> Wr
 class PriceHistory:
     """A stored table of bars with moving averages, one row per ``key`` and ``trade_date``.
 
-    Its methods stage their writes and leave the commit to the job.
+    This form is for a few keys, such as the indices, and is rewritten whole.
     """
 
     table: str
     key: str
     values: tuple[str, ...]
-    is_monthly: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -48,17 +53,20 @@ class PriceHistory:
 
     def read(self, store: TableStore, *extra: str) -> DataFrame:
         """Return the bars and their averages, then ``extra`` columns such as ``origin``."""
-        stored = store.read(self.table)
-        return stored.selectExpr(*self.columns, *_averages_of(stored), *extra)
+        return store.read(self.table).selectExpr("* EXCEPT (origin, revision)", *extra)
 
-    def keys(self, store: TableStore) -> DataFrame:
-        """Return the keys that have history."""
-        return store.read(self.table).select(self.key).distinct()
+    def versions(self, rows: DataFrame) -> DataFrame:
+        """Reduce stored rows to what ``merge`` takes."""
+        return rows.selectExpr(*self.columns, "origin", "revision")
+
+    def lengths(self, store: TableStore) -> list[int]:
+        """Return the lengths of the stored averages."""
+        names = store.columns(self.table)
+        return [int(name.removeprefix("ma_")) for name in names if name.startswith("ma_")]
 
     def last_day(self, store: TableStore) -> date | None:
-        """Return the latest stored date, reading only the latest month."""
-        months = store.partitions(self.table)[-1:] if self.is_monthly else None
-        return latest_date(store.read(self.table, months))
+        """Return the latest stored date."""
+        return latest_date(store.read(self.table))
 
     def load(
         self,
@@ -68,59 +76,151 @@ class PriceHistory:
         lengths: Sequence[int] = AVERAGE_LENGTHS,
     ) -> None:
         """Replace the table with ``bars``. Later upserts keep to the same average ``lengths``."""
-        self._stage(store, as_loaded(bars, self.columns, revision), lengths, "replace")
+        self.replace(store, as_loaded(bars, self.columns, revision), lengths)
+
+    def replace(self, store: TableStore, versions: DataFrame, lengths: Sequence[int]) -> None:
+        """Replace the table with rows that have their ``origin`` and ``revision`` already."""
+        store.stage(Write(self.table, with_moving_averages(versions, self.key, lengths)))
+
+    def upsert(self, store: TableStore, bars: DataFrame, revision: str) -> None:
+        """Merge in ``bars`` and refresh the averages."""
+        incoming = as_incoming(bars, self.columns, revision)
+        merged = merge(self.versions(store.read(self.table)), incoming, [self.key])
+        self.replace(store, merged, self.lengths(store))
+
 
-    def upsert(self, store: TableStore, bars: DataFrame, revision: str, since: date) -> None:
-        """Merge in ``bars``, none of them dated before ``since``, and refresh the averages.
+@dataclass(frozen=True)
+class SegmentedHistory(PriceHistory):
+    """A history of any size, in segments of one month and one bucket of keys.
+
+    A table of contents beside it has one narrow row per key and month. From its counts an upsert
+    knows, without reading a bar, which months a change reaches and which start its averages off.
+    """
+
+    @property
+    def _contents(self) -> str:
+        return f"{self.table}_contents"
+
+    @property
+    def _admitted(self) -> str:
+        return f"{self.table}_admitted"
 
-        Months before ``since`` are not rewritten. Only their last closes are used, to start the
-        averages off.
+    def keys(self, store: TableStore) -> DataFrame:
+        """Return the keys that updates follow: those with history, and those admitted without."""
+        keys = store.read(self._contents).select(self.key)
+        if self._admitted in store.tables:
+            keys = keys.union(store.read(self._admitted))
+        return keys.distinct()
+
+    def admit(self, store: TableStore, keys: DataFrame) -> None:
+        """Have updates follow ``keys`` even while they have no bar, until the next ``replace``."""
+        store.stage(Write(self._admitted, keys.select(self.key)))
+
+    def names(self, store: TableStore) -> DataFrame:
+        """Return every ``security`` that the table uses, with repeats."""
+        return store.read(self._contents).selectExpr("explode(names) AS security")
+
+    def last_day(self, store: TableStore) -> date | None:
+        """Return the latest stored date, reading only the latest month."""
+        segments = store.partitions(self.table)
+        month = max(segments, default="").partition("_")[0]
+        return latest_date(store.read(self.table, [s for s in segments if s.startswith(month)]))
+
+    def read_segments(self, store: TableStore, segments: Collection[str] | None) -> DataFrame:
+        """Return all columns of some segments, and the ``segment`` of each row."""
+        return self._placed(store.read(self.table, segments), store.layout(self.table))
+
+    def replace(self, store: TableStore, versions: DataFrame, lengths: Sequence[int]) -> None:
+        """Replace the table with rows that have their ``origin`` and ``revision`` already."""
+        usual = -(-store.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+        layout = {"buckets": int(store.spark.conf.get(BUCKETS_SETTING, str(usual)))}
+        store.retire(self._admitted)
+        self._stage(store, with_moving_averages(versions, self.key, lengths), layout, None)
+
+    def upsert(
+        self, store: TableStore, bars: DataFrame, revision: str, days: Collection[date] = ()
+    ) -> None:
+        """Merge in ``bars``, and refresh the averages of their keys' months within reach.
+
+        Only the segments that hold such a month are rewritten; their other keys are just copied.
+        Bars of ``days`` that the table has already, or has a later revision of, reach nothing.
         """
-        stored = store.read(self.table)
-        lengths = [int(name.removeprefix("ma_")) for name in _averages_of(stored)]
-        context = stored.select(*self.columns, "origin", "revision")
-        mode, wanted = "replace", "true"
-        if self.is_monthly:
-            start = since.replace(day=1)
-            context = context.where(f"{MONTH} >= {date_literal(start)}").unionByName(
-                self._closes_before(store, start, max(lengths) - 1), allowMissingColumns=True
-            )
-            mode, wanted = "replace_partitions", f"trade_date >= {date_literal(start)}"
-        merged = merge(context, as_incoming(bars, self.columns, revision), [self.key])
-        self._stage(store, merged, lengths, mode, wanted)
-
-    def _closes_before(self, store: TableStore, month: date, needed: int) -> DataFrame:
-        """Return at least the last ``needed`` closes of every key before ``month``.
-
-        A key that trades daily has them in the latest months. Older months contribute only the
-        keys that fall short, so the shuffle of a daily run does not grow with the history.
+        incoming = as_incoming(bars, self.columns, revision)
+        incoming = materialize(self._without_known(store, incoming, days))
+        lengths, place = self.lengths(store), [self.key, SEGMENT]
+        months = materialize(self._months_needed(store, incoming, reach=max(lengths) - 1))
+        needs = summarise(months, [SEGMENT], "any(is_stale)", "any(NOT is_stale)").collect()
+        rewritten = {segment for segment, has_stale, _ in needs if has_stale}
+        if not rewritten:
+            return
+        months = broadcast_if_small(months)
+        stored = self.read_segments(store, rewritten).join(months, place, "left")
+        lead_in = (
+            self.read_segments(store, {segment for segment, _, has_lead_in in needs if has_lead_in})
+            .join(months, place)
+            .where("NOT is_stale")
+            .select("trade_date", self.key, "close_price")
+        )
+        stale = self.versions(stored.where("is_stale"))
+        merged = merge(stale.unionByName(lead_in, allowMissingColumns=True), incoming, [self.key])
+        fresh = with_moving_averages(merged, self.key, lengths).where("revision IS NOT NULL")
+        untouched = stored.where("is_stale IS NOT TRUE").selectExpr(*fresh.columns)
+        self._stage(store, fresh.union(untouched), store.layout(self.table), rewritten)
+
+    def _without_known(
+        self, store: TableStore, incoming: DataFrame, days: Collection[date]
+    ) -> DataFrame:
+        months = tuple({str(day.replace(day=1)) for day in days})
+        segments = [each for each in store.partitions(self.table) if each.startswith(months)]
+        stored = store.read(self.table, segments).where(is_among("trade_date", days))
+        known = stored.selectExpr("trade_date AS day", f"{self.key} AS key", "revision AS held")
+        is_known = F.expr(f"day = trade_date AND key = {self.key} AND held >= revision")
+        return incoming.join(known, is_known, "left_anti")
+
+    def _months_needed(self, store: TableStore, incoming: DataFrame, reach: int) -> DataFrame:
+        """Return the months of each changed key that a refresh reads, and which are stale.
+
+        A month is stale if it begins less than ``reach`` bars after the end of a changed one, and
+        leads in if it ends less than that before the beginning of a stale one.
         """
-        earlier = store.read(self.table).where(f"{MONTH} < {date_literal(month)}")
-        columns = ["trade_date", self.key, "close_price"]
-        reach = min(timedelta(needed * _DAYS_PER_SESSION), month - date.min)
-        horizon = (month - reach).replace(day=1)
-        is_old = f"{MONTH} < {date_literal(horizon)}"
-        recent = earlier.where(f"NOT {is_old}").select(columns)
-        if all(each >= horizon.isoformat() for each in store.partitions(self.table)):
-            return recent
-        tally = summarise(earlier, [self.key], f"count_if(NOT {is_old}) AS recent")
-        short = broadcast_if_small(tally.where(f"recent < {needed}").select(self.key))
-        old = earlier.where(is_old).select(columns).join(short, self.key, "left_semi")
-        return recent.unionByName(old)
+        place = [self.key, SEGMENT]
+        changed = self._placed(incoming, store.layout(self.table)).selectExpr(*place, "0L AS bars")
+        stored = store.read(self._contents, with_segment=True).select(*place, "bars")
+        stored = stored.join(incoming.select(self.key), self.key, "left_semi")
+        months = summarise(
+            stored.union(changed), place, "sum(bars) AS bars", "any(bars = 0) AS is_changed"
+        )
+        window = f"OVER (PARTITION BY {self.key} ORDER BY {SEGMENT} ROWS BETWEEN"
+        so_far = f"{window} UNBOUNDED PRECEDING AND CURRENT ROW)"
+        from_here = f"{window} CURRENT ROW AND UNBOUNDED FOLLOWING)"
+        since_change = f"total - bars - max(if(is_changed, total, NULL)) {so_far}"
+        until_stale = f"min(if(is_stale, total - bars, NULL)) {from_here} - total"
+        return (
+            months.selectExpr("*", f"sum(bars) {so_far} AS total")
+            .selectExpr("*", f"is_changed OR ({since_change} < {reach}) IS TRUE AS is_stale")
+            .selectExpr(*place, "is_stale", f"{until_stale} < {reach} AS leads_in")
+            .where("is_stale OR leads_in")
+            .drop("leads_in")
+        )
+
+    def _placed(self, rows: DataFrame, layout: dict) -> DataFrame:
+        bucket = f"pmod(xxhash64({self.key}), {layout['buckets']})"
+        return rows.selectExpr("*", f"concat(trunc(trade_date, 'month'), '_', {bucket}) {SEGMENT}")
 
     def _stage(
-        self,
-        store: TableStore,
-        bars: DataFrame,
-        lengths: Sequence[int],
-        mode: str,
-        wanted: str = "true",
+        self, store: TableStore, rows: DataFrame, layout: dict, segments: Collection[str] | None
     ) -> None:
-        rows = with_moving_averages(bars, self.key, lengths).where(wanted)
-        if self.is_monthly:
-            store.stage(by_month(self.table, rows, self.key, mode))
-        else:
-            store.stage(Write(self.table, rows, mode))
+        """Write the whole table, or only ``segments``, and then their contents."""
+        mode = "replace" if segments is None else "replace_partitions"
+        laid_out = clustered(self._placed(rows, layout), SEGMENT, self.key, "trade_date")
+        store.stage(Write(self.table, laid_out, mode, SEGMENT, layout=layout))
+        contents = summarise(
+            self.read_segments(store, segments),
+            [self.key, SEGMENT],
+            "count(*) AS bars",
+            "collect_set(security) AS names",
+        )
+        store.stage(Write(self._contents, clustered(contents, SEGMENT, self.key), mode, SEGMENT))
 
 
 @dataclass(frozen=True)
@@ -131,7 +231,7 @@ class ChangeMatrix:
 
     def codes(self, store: TableStore) -> list[str]:
         """Return the index codes that have a column."""
-        columns = store.read(self.table).columns
+        columns = store.columns(self.table)
         return [name for name in columns if name not in ("trade_date", "origin", "revision")]
 
     def read(self, store: TableStore, *extra: str) -> DataFrame:
@@ -142,21 +242,23 @@ class ChangeMatrix:
         """Replace the table with ``matrix``."""
         store.stage(Write(self.table, as_loaded(matrix, _cells_of(matrix), revision)))
 
+    def widen(self, store: TableStore, codes: Sequence[str]) -> None:
+        """Give each of ``codes`` that has no column one, which is null on the dates stored."""
+        if added := [code for code in codes if code not in self.codes(store)]:
+            cells = (f"double(NULL) AS {identifier(code)}" for code in added)
+            store.stage(Write(self.table, self.read(store, *cells, "origin", "revision")))
+
     def upsert(self, store: TableStore, matrix: DataFrame, revision: str) -> None:
         """Add or replace whole dates; an index missing from a new row becomes null."""
         incoming = as_incoming(matrix, _cells_of(matrix), revision)
         store.stage(Write(self.table, merge(store.read(self.table), incoming)))
 
 
-STOCKS = PriceHistory("stocks", "symbol", STOCK_VALUES)
-INDICES = PriceHistory("indices", "security", PRICES, is_monthly=False)
+STOCKS = SegmentedHistory("stocks", "symbol", STOCK_VALUES)
+INDICES = PriceHistory("indices", "security", PRICES)
 MATRIX = ChangeMatrix("index_changes")
 WHOLE_STATE = (STOCKS, INDICES, MATRIX)
 
 
-def _averages_of(stored: DataFrame) -> list[str]:
-    return [name for name in stored.columns if name.startswith("ma_")]
-
-
 def _cells_of(matrix: DataFrame) -> list[str]:
     return [identifier(name) for name in matrix.columns if name != "row_id"]

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from afterbell.sinks.store import TableStore
-from afterbell.sources.prices import PriceSource
+from afterbell.sources.prices import Mark, PriceSource
 
 
 class Ledger:
@@ -29,13 +29,22 @@ class Ledger:
     def pending_days(self, source: PriceSource, up_to: date | None = date.max) -> list[date]:
         """Return the days on which ``source`` has something new; none if ``up_to`` is ``None``."""
         applied = self._notes.get(self._entry, {}).get(source.name, {})
-        changed = (day for day, mark in source.marks.items() if applied.get(str(day)) != mark)
+        changed = (day for day, mark in source.marks.items() if applied.get(str(day)) != list(mark))
         return sorted(day for day in changed if up_to is not None and day <= up_to)
 
     def record(self, source: PriceSource, days: Iterable[date]) -> None:
         """Note that ``days`` of ``source`` have been applied."""
         applied = self._notes.setdefault(self._entry, {}).setdefault(source.name, {})
-        applied.update({str(day): source.marks[day] for day in days})
+        applied.update({str(day): list(source.marks[day]) for day in days})
+
+    def record_batch(self, stream: str, batch: PriceSource) -> None:
+        """Add a batch to what ``stream`` has applied, so that no daily run redoes its days."""
+        seen = self._notes.setdefault(f"{self._entry}_by_stream", {}).setdefault(stream, {})
+        applied = self._notes.setdefault(self._entry, {}).setdefault(batch.name, {})
+        for day, mark in batch.marks.items():
+            before = Mark(*seen.get(str(day), (0, mark.last_id)))
+            total = seen[str(day)] = [before.size + mark.size, max(before.last_id, mark.last_id)]
+            applied[str(day)] = max(total, applied.get(str(day), total))
 
     def record_rebuild(self, source: PriceSource) -> None:
         """Note that the table was built anew from all of ``source`` and nothing else."""

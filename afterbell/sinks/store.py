@@ -5,12 +5,15 @@ each write goes to a new folder, and one small release file then names the folde
 current. Readers see all of a run or none of it, and nothing is ever deleted::
 
     <root>/_releases/0000000002.json
-    <root>/stocks/write=1-5f2c.../trade_month=2024-01-01/part-*.parquet
-    <root>/stocks/write=2-90ab.../trade_month=2024-02-01/part-*.parquet
+    <root>/stocks/write=1-5f2c.../segment=2024-01-01_0/part-*.parquet
+    <root>/stocks/write=2-90ab.../segment=2024-02-01_0/part-*.parquet
 
+For other tools, ``<root>/current.csv`` always lists the current files of the CSV tables in order.
 One job at a time may write to a store.
 """
 
+import csv
+import io
 import json
 import uuid
 from collections.abc import Collection
@@ -19,7 +22,7 @@ from functools import partial
 from posixpath import dirname
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from afterbell.filesystem import Folder
@@ -27,6 +30,10 @@ from afterbell.functions.text import identifier
 from afterbell.runtime import concurrently, new_folder
 
 _RELEASES = "_releases"
+FILE_LIST = "current.csv"
+
+# A partition column of this name only lays the files out, and is not read back.
+SEGMENT = "segment"
 
 # CSV as reporting tools expect it: a header, doubled quotes and values left exactly as they are.
 _CSV = {
@@ -45,8 +52,10 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 class Write:
     """Rows for one table.
 
-    ``mode`` says what becomes of its earlier rows: ``replace`` supersedes all of them,
-    ``replace_partitions`` those in the partitions that ``rows`` has, and ``append`` none.
+    ``mode`` says what becomes of its earlier rows: ``replace`` supersedes all of them but the
+    partitions in ``keep``, ``replace_partitions`` those in the partitions that ``rows`` has, and
+    ``append`` none. ``then_by`` cuts each partition into subfolders that filters can skip.
+    ``layout`` is kept with the table, to tell later writers how its partitions were cut.
     """
 
     table: str
@@ -54,6 +63,9 @@ class Write:
     mode: Literal["replace", "replace_partitions", "append"] = "replace"
     partition_by: str | None = None
     file_format: Literal["parquet", "csv"] = "parquet"
+    then_by: str | None = None
+    keep: Collection[str] = ()
+    layout: dict | None = None
 
 
 class TableStore:
@@ -80,42 +92,59 @@ class TableStore:
         """The names of the tables."""
         return sorted(self._tables)
 
+    @property
+    def has_changes(self) -> bool:
+        """Whether anything has been staged or noted since the last commit."""
+        return self._describe(self.release_number) != self._committed
+
     def folders(self, table: str) -> list[str]:
         """Return the folders that hold a table's files, for tools that read them directly."""
         return [f"{self.root}/{folder}" for folder in self._tables[table]["folders"]]
 
-    def partitions(self, table: str) -> list[str]:
-        """Return the values, as text, that a partitioned table has folders for."""
-        return sorted(set(map(_partition_value, self.folders(table))))
+    def columns(self, table: str) -> list[str]:
+        """Return the names of the columns that a table was written with."""
+        return [field["name"] for field in self._tables[table]["schema"]["fields"]]
+
+    def layout(self, table: str) -> dict | None:
+        """Return the ``layout`` of a table's last write."""
+        return self._tables[table]["layout"]
+
+    def partitions(self, table: str) -> dict[str, str]:
+        """Map the values, as text, of a partitioned table to the folders last written for them."""
+        return {_partition_value(folder): folder for folder in self.folders(table)}
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, table: str, partitions: Collection[str] | None = None, with_segment: bool = False
+    ) -> DataFrame:
         """Read a table, or only some of its ``partitions``, with the schema it was written with."""
-        entry, folders = self._tables[table], self.folders(table)
-        schema = StructType.fromJson(entry["schema"])
-        options = dict(_READ_OPTIONS[entry["format"]])
-        if entry["partition_by"]:
-            options["basePath"] = f"{self.root}/{table}"
-            writes = set(map(dirname, folders))
-            if partitions is not None:
-                folders = [each for each in folders if _partition_value(each) in partitions]
-            elif len(writes) == 1:
-                # No part of a table's only write is superseded, and one path is listed faster.
-                folders = list(writes)
-        rows = self.spark.read.load(folders, entry["format"], schema, **options)
-        return rows.selectExpr(*map(identifier, schema.names))
+        folders = self.folders(table)
+        if partitions is not None:
+            folders = [each for each in folders if _partition_value(each) in partitions]
+        return self._load(table, folders, with_segment)
+
+    def read_staged(self, table: str) -> DataFrame:
+        """Read only what has been written to a table since the last commit."""
+        staged = f"{self.root}/{table}/write={self.release_number + 1}-"
+        return self._load(table, [each for each in self.folders(table) if each.startswith(staged)])
 
     def stage(self, *writes: Write) -> None:
         """Write tables side by side. Until ``commit``, only this object can read them."""
         concurrently(self.spark, *(partial(self._write, write) for write in writes))
 
+    def retire(self, table: str) -> None:
+        """Leave a table, if there is one, out of the next release."""
+        self._tables.pop(table, None)
+
     def commit(self) -> None:
         """Make the staged tables and the notes visible in one step, if anything has changed."""
-        if self._describe(self.release_number) == self._committed:
-            return
-        number = self.release_number + 1
-        release = self._describe(number)
-        self._folder.create_text(f"{_RELEASES}/{number:010}.json", release)
-        self.release_number, self._committed = number, release
+        if self.has_changes:
+            number = self.release_number + 1
+            release = self._describe(number)
+            self._folder.create_text(f"{_RELEASES}/{number:010}.json", release)
+            self.release_number, self._committed = number, release
+        # Done even without a change, in case an earlier run stopped just before this step.
+        if any(entry["format"] == "csv" for entry in self._tables.values()):
+            self._folder.update_text(FILE_LIST, self._list_csv_files())
 
     def publish(self, *writes: Write) -> None:
         """Stage and commit."""
@@ -134,30 +163,62 @@ class TableStore:
     def _describe(self, number: int) -> str:
         return json.dumps({"number": number, "tables": self._tables, "notes": self.notes})
 
+    def _list_csv_files(self) -> str:
+        rows = [
+            (table, f"{folder}/{name}")
+            for table, entry in sorted(self._tables.items())
+            for folder in sorted(entry["files"], key=_partition_value)
+            for name in entry["files"][folder]
+        ]
+        text = io.StringIO()
+        csv.writer(text, lineterminator="\n").writerows([("table", "file"), *rows])
+        return text.getvalue()
+
+    def _load(self, table: str, folders: list[str], with_segment: bool = False) -> DataFrame:
+        entry = self._tables[table]
+        schema = StructType.fromJson(entry["schema"])
+        options = dict(_READ_OPTIONS[entry["format"]])
+        if entry["partition_by"]:
+            options["basePath"] = f"{self.root}/{table}"
+            if entry["is_one_write"] and len(folders) == len(entry["folders"]):
+                # One path is listed faster than all of its partitions.
+                folders = list(set(map(dirname, folders)))
+        rows = self.spark.read.load(folders, entry["format"], schema, **options)
+        hidden = SEGMENT if entry["partition_by"] == SEGMENT and not with_segment else None
+        return rows.selectExpr(*(identifier(name) for name in schema.names if name != hidden))
+
     def _write(self, write: Write) -> None:
         folder = f"{write.table}/write={self.release_number + 1}-{uuid.uuid4().hex}"
         write.rows.write.save(
             f"{self.root}/{folder}",
             format=write.file_format,
-            partitionBy=write.partition_by,
+            partitionBy=list(filter(None, (write.partition_by, write.then_by))),
             **_WRITE_OPTIONS[write.file_format],
         )
         added = [folder]
         if write.partition_by:
             added = [f"{folder}/{partition}" for partition in self._folder.children(folder)]
+        surviving, files = self._surviving_folders(write, added), {}
+        if write.file_format == "csv":
+            files = {each: self._tables[write.table]["files"][each] for each in surviving}
+            # A shorter name has a part number of fewer digits.
+            files |= {each: sorted(self._folder.children(each), key=len) for each in added}
         self._tables[write.table] = {
             "format": write.file_format,
             "schema": write.rows.schema.jsonValue(),
             "partition_by": write.partition_by,
-            "folders": self._surviving_folders(write, added) + added,
+            "layout": write.layout,
+            "folders": surviving + added,
+            "is_one_write": not surviving,
+            "files": files,
         }
 
     def _surviving_folders(self, write: Write, added: list[str]) -> list[str]:
-        if write.mode == "replace" or write.table not in self._tables:
-            return []
-        earlier = self._tables[write.table]["folders"]
+        earlier = self._tables.get(write.table, {}).get("folders", [])
         if write.mode == "append":
             return earlier
+        if write.mode == "replace":
+            return [folder for folder in earlier if _partition_value(folder) in write.keep]
         rewritten = set(map(_partition_value, added))
         return [folder for folder in earlier if _partition_value(folder) not in rewritten]
 
@@ -180,9 +241,12 @@ def publish(output: str | None, table: Write, *companions: Write) -> DataFrame:
     return store.read(table.table)
 
 
-def clustered(rows: DataFrame, partition_by: str, *order: str) -> DataFrame:
+def clustered(
+    rows: DataFrame, partition_by: str, *order: Column | str, then_by: str | None = None
+) -> DataFrame:
     """Arrange rows for a partitioned write: few, sorted files, and big partitions split up."""
-    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *order)
+    columns = list(filter(None, (partition_by, then_by)))
+    return rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *order)
 
 
 def _partition_value(folder: str) -> str:

@@ -1,9 +1,11 @@
 """Unpack daily ZIP archives, one per row in a ``content`` column, where they are scanned."""
 
+import codecs
 import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,7 +21,7 @@ MEMBER_PREFIXES = ("pd", "gl", "hl", "mc")
 # The reason that quarantine gives for an archive that cannot be unpacked.
 UNREADABLE = "unreadable_archive"
 
-_LARGEST_MEMBER_BYTES = 2_000_000_000
+_CHUNK_BYTES = 4 << 20
 _OUTPUT_BATCH_CHARACTERS = 32 << 20
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
@@ -27,11 +29,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """Return one row per report member, shaped like a landed CSV file.
+    """Return the report members, shaped like landed CSV files.
 
     ``file_name`` and ``body`` are the member's, and ``member_no`` is its position in the archive
-    ``file_id``. An archive with any unreadable report yields a single row instead, with
-    ``member_no`` 0 and the ``failure``, so half a day is never loaded.
+    ``file_id``. A long member comes in chunks of whole lines, each with the header in front and the
+    number of lines skipped as ``line_offset``. An archive with any unreadable report yields a
+    single row instead, with ``member_no`` 0 and the ``failure``, so half a day is never loaded.
     """
     packed = spread(archives, "file_id").selectExpr(
         "file_id", "folder", "file_name AS archive_name", "received_at", "content"
@@ -39,7 +42,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     return packed.mapInArrow(
         _unpack_batches,
         "file_id bigint, folder string, archive_name string, received_at timestamp_ntz, "
-        "member_no int, file_name string, body string, failure string",
+        "member_no int, file_name string, line_offset int, body string, failure string",
     )
 
 
@@ -73,9 +76,9 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         details = batch.drop_columns(["content"])
         owners, members, characters = [], [], 0
         for row, content in enumerate(batch.column("content")):
-            for number, name, body, failure in _report_members(content.as_py()):
+            for number, name, offset, body, failure in _report_members(content.as_py()):
                 owners.append(row)
-                members.append((number, name, body, failure))
+                members.append((number, name, offset, body, failure))
                 characters += len(body or "")
                 if characters >= _OUTPUT_BATCH_CHARACTERS:
                     yield _with_members(details.take(owners), members)
@@ -84,32 +87,47 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _with_members(details.take(owners), members)
 
 
-def _report_members(content: bytes | None) -> list[tuple]:
+def _report_members(content: bytes | None) -> Iterator[tuple]:
+    """Verify every report in a streaming pass, and only then hand out their chunks."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return [
-                (number, member.filename, _text_of(archive, member), None)
-                for number, member in enumerate(archive.infolist(), start=1)
-                if member.filename[:2].lower() in MEMBER_PREFIXES
-            ]
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        reports = {
+            number: member
+            for number, member in enumerate(archive.infolist(), start=1)
+            if member.filename[:2].lower() in MEMBER_PREFIXES
+        }
+        for member in reports.values():
+            with archive.open(member) as stream:
+                for _ in codecs.iterdecode(iter(partial(stream.read, _CHUNK_BYTES), b""), "utf-8"):
+                    pass
     except MemoryError:
         raise
     except Exception as error:
         # Damage surfaces as any of a dozen exception types, depending on the codec and the spot.
-        return [(0, None, None, ascii(f"{type(error).__name__}: {error}")[1:-1])]
+        yield 0, None, 0, None, ascii(f"{type(error).__name__}: {error}")[1:-1]
+        return
+    for number, member in reports.items():
+        for offset, body in _chunks_of(archive, member):
+            yield number, member.filename, offset, body, None
 
 
-def _text_of(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str:
-    if member.file_size > _LARGEST_MEMBER_BYTES:
-        raise ValueError(f"{member.filename} unpacks to more than a Spark string can hold")
-    return archive.read(member).decode("utf-8")
+def _chunks_of(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
+    with archive.open(member) as stream:
+        header, offset = stream.readline(), 0
+        while True:
+            lines = stream.read(_CHUNK_BYTES) + stream.readline()
+            yield offset, (header + lines).decode()
+            offset += lines.count(b"\n")
+            if not stream.peek(1):
+                return
 
 
 def _with_members(details: pa.RecordBatch, members: list[tuple]) -> pa.RecordBatch:
-    numbers, names, bodies, failures = zip(*members)
+    numbers, names, offsets, bodies, failures = zip(*members)
     return (
         details.append_column("member_no", pa.array(numbers, pa.int32()))
         .append_column("file_name", pa.array(names, pa.string()))
+        .append_column("line_offset", pa.array(offsets, pa.int32()))
         .append_column("body", pa.array(bodies, pa.string()))
         .append_column("failure", pa.array(failures, pa.string()))
     )

@@ -7,13 +7,13 @@ along, and a ``problem`` that is null if the line is sound.
 from pyspark.sql import DataFrame
 
 from afterbell.functions import csv_text
+from afterbell.functions.dates import file_date
 from afterbell.functions.text import has_prefix, literal
 from afterbell.operators.cleaning import evaluate_once
-from afterbell.runtime import spread
+from afterbell.runtime import materialize, spread
 from afterbell.schemas import HEADERS, Report
 
-# The lines of a larger file are dealt out to all tasks before their fields are parsed.
-LARGE_FILE_BYTES = 4 << 20
+_NO_FLAW = "CAST(NULL AS STRUCT<reason: STRING, detail: STRING>)"
 
 
 def of_kind(files: DataFrame, *reports: Report) -> DataFrame:
@@ -33,35 +33,50 @@ def missing_headers(report: Report) -> str:
     return f"array_except(array({required}), header)"
 
 
+def with_flaw(files: DataFrame, *reports: Report, check_quotes: bool = True) -> DataFrame:
+    """Add ``flaw``, the ``reason`` and ``detail`` of why a file with a ``header`` is unusable."""
+    cases = (f"WHEN {has_prefix('file_name', r.prefix)} THEN {missing_headers(r)}" for r in reports)
+    first_line = csv_text.first_line("body")
+    flaw = f"""CASE
+        WHEN {file_date("file_name")} IS NULL THEN struct('undated' reason, string(NULL) detail)
+        WHEN size(header) = 0 THEN struct('no_header' reason, missing detail)
+        WHEN {check_quotes} AND {csv_text.has_unclosed_quote(first_line)}
+            THEN struct('unclosed_quote' reason, {first_line} detail)
+        WHEN missing != '' THEN struct('missing_columns' reason, missing detail)
+    END"""
+    compared = evaluate_once(files, "missing", f"array_join(CASE {' '.join(cases)} END, ',')")
+    return evaluate_once(compared, "flaw", flaw).drop("missing")
+
+
 def data_lines(files: DataFrame) -> DataFrame:
     """Split files that have a ``header`` into their non-empty later lines.
 
     ``body`` gives way to ``line_no`` (the header is line 1), ``line``, ``problem`` and the array
-    ``fields``, in which an empty field is null.
+    ``fields``, in which an empty field is null. A chunk of a longer file tells as ``line_offset``
+    how many lines it skips after the header. A file with a ``flaw`` gives one row without a
+    ``line_no`` instead, whose problem is that flaw.
     """
-    carried = [column for column in files.columns if column != "body"]
-
-    def lines_of(condition: str) -> DataFrame:
-        split = f"posexplode({csv_text.lines('body')}) AS (line_index, line)"
-        return (
-            files.where(condition)
-            .selectExpr("*", "size(header) AS width")
-            .selectExpr(*carried, "width", split)
-            .where("line_index > 0 AND line != ''")
-        )
-
-    is_large = f"octet_length(body) > {LARGE_FILE_BYTES}"
-    dealt_out = lines_of(is_large).repartition("file_id", "line_index")
-    lines = lines_of(f"NOT {is_large}").unionByName(dealt_out)
+    carried = [name for name in files.columns if name not in ("body", "line_offset", "flaw")]
+    offset = "line_offset" if "line_offset" in files.columns else "0"
+    flaw = "flaw" if "flaw" in files.columns else _NO_FLAW
+    texts = f"if({flaw} IS NULL, {csv_text.lines('body')}, array({flaw}.detail))"
+    lines = files.selectExpr(
+        *carried,
+        "size(header) AS width",
+        f"{flaw}.reason AS flaw",
+        f"if({flaw} IS NULL, {offset} + 1, NULL) AS first_line",
+        f"posexplode({texts}) AS (line_index, line)",
+    ).where("flaw IS NOT NULL OR line_index > 0 AND line != ''")
     fields = f"transform({csv_text.fields('line')}, field -> if(field = '', NULL, field))"
     problem = (
-        f"CASE WHEN {csv_text.has_unclosed_quote('line')} THEN 'unclosed_quote' "
+        "CASE WHEN flaw IS NOT NULL THEN flaw "
+        f"WHEN {csv_text.has_unclosed_quote('line')} THEN 'unclosed_quote' "
         f"WHEN {csv_text.field_count('line')} > width THEN 'too_many_fields' END"
     )
     # Lines are judged first, so that a search for the malformed ones extracts no fields.
     judged = evaluate_once(lines, "problem", problem)
     return evaluate_once(judged, "fields", fields).selectExpr(
-        *carried, "line_index + 1 AS line_no", "line", "problem", "fields"
+        *carried, "first_line + line_index AS line_no", "line", "problem", "fields"
     )
 
 
@@ -86,15 +101,23 @@ def read_report(files: DataFrame, report: Report) -> DataFrame:
     return sound(report_lines(with_header(of_kind(files, report)), report))
 
 
+def parsed_once(lines: DataFrame, *columns: str) -> DataFrame:
+    """Save the SQL ``columns`` of lines, so that a table and its quarantine share one parse."""
+    evidence = "if(problem IS NULL, NULL, line) AS line"
+    return materialize(
+        lines.selectExpr("file_id", "file_name", "line_no", "problem", evidence, *columns)
+    )
+
+
 def sound(lines: DataFrame) -> DataFrame:
     """Keep the lines that are not malformed."""
     return lines.where("problem IS NULL").drop("problem", "line")
 
 
-def malformed(lines: DataFrame) -> DataFrame:
-    """Return the malformed lines as quarantine records."""
+def malformed(lines: DataFrame, *extra: str) -> DataFrame:
+    """Return the malformed lines and flawed files as quarantine records, with ``extra`` columns."""
     return lines.where("problem IS NOT NULL").selectExpr(
-        "file_id", "file_name", "line_no", "problem AS reason", "line AS detail"
+        "file_id", "file_name", "line_no", "problem AS reason", "line AS detail", *extra
     )
 
 

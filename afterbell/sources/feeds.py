@@ -1,10 +1,13 @@
 """The input tables: ``<data folder>/<table>.parquet``, each a file or a folder of files.
 
 The tables that people keep by hand or bring from an earlier installation may be ``<table>.csv``.
+A data folder may also be a table store to which lines have been appended. Its feeds are then its
+own files, or those of the folder that it extends, together with the committed additions.
 """
 
 import re
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +17,9 @@ from afterbell.functions.text import identifier
 from afterbell.operators.ranking import number_rows
 from afterbell.runtime import concurrently
 from afterbell.schemas import HEADERS, SCHEMAS, SIDE_FEEDS, SideFeeds
+from afterbell.sinks.store import TableStore
 
+_EXTENDS = "extends"
 _MAY_BE_CSV = ("tracked_indices", "sector_map", "stored_stocks", "stored_indices")
 
 # Headers of exported tables that differ from the name of their column.
@@ -29,16 +34,28 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns of its declared schema."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Return where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Return the files and folders that make up an input table; none if it does not exist."""
+    folder, store = Folder(spark, str(data_dir)), TableStore(spark, data_dir)
+    appended = store.folders(name) if name in store.tables else []
+    for ending in ("csv", "parquet") if name in _MAY_BE_CSV else ("parquet",):
+        if folder.has(f"{name}.{ending}"):
+            return [f"{store.root}/{name}.{ending}", *appended]
+    base = store.notes.get(_EXTENDS)
+    return (table_paths(spark, base, name) if base else []) + appended
+
+
+def extend(store: TableStore, data_dir: str) -> None:
+    """Have a new store show the tables of ``data_dir`` wherever it has no file of their name."""
+    base, own = (Folder(store.spark, str(each)).uri for each in (data_dir, store.root))
+    if base != own and store.release_number == 0:
+        store.notes[_EXTENDS] = unquote(base)
+        store.commit()
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    if _is_kept_as_csv(spark, data_dir, name):
-        return _read_csv_table(spark, f"{data_dir}/{name}.csv", name)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _read(spark, _required_paths(spark, data_dir, name), name)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -54,9 +71,10 @@ def read_checked_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[
     """
 
     def read_checked(name: str) -> DataFrame:
-        if not _is_kept_as_csv(spark, data_dir, name):
-            _require_columns(name, spark.read.parquet(table_path(data_dir, name)).columns)
-        return read_feed(spark, data_dir, name)
+        paths = _required_paths(spark, data_dir, name)
+        if not paths[0].endswith(".csv"):
+            _require_columns(name, spark.read.parquet(paths[0]).columns)
+        return _read(spark, paths, name)
 
     return concurrently(spark, *(partial(read_checked, name) for name in names))
 
@@ -73,13 +91,22 @@ def stream_feed(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a pattern also matches a table that is one file.
-    folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", str(data_dir))
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    # A plain path would have to be one folder; a pattern matches several, and single files too.
+    places = [urlsplit(Folder(spark, path).uri) for path in _required_paths(spark, data_dir, name)]
+    choices = (re.sub(r"([\[\]{}*?,\\])", r"\\\1", unquote(place.path[1:])) for place in places)
+    return reader.parquet(f"{places[0].scheme}://{places[0].netloc}/{{{','.join(choices)}}}")
+
+
+def _required_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    if paths := table_paths(spark, data_dir, name):
+        return paths
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
-def _is_kept_as_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return name in _MAY_BE_CSV and Folder(spark, str(data_dir)).has(f"{name}.csv")
+def _read(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    if paths[0].endswith(".csv"):
+        return _read_csv_table(spark, paths[0], name)
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:

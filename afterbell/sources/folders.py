@@ -1,57 +1,117 @@
 """Landed files, from their input table or straight from a folder.
 
 A folder is read into the same columns as the table. Its subfolders are the drop folders, and
-``file_id`` follows the files' modification times. Spark does not list files of zero bytes.
+``file_id`` numbers its files by modification time.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.filesystem import modification_times
 from afterbell.operators.ranking import number_rows
-from afterbell.runtime import broadcast_if_small
+from afterbell.runtime import broadcast_if_small, materialize
+from afterbell.schemas import Report
 from afterbell.sources.feeds import read_feed
 
-# An id is the modification time in milliseconds followed by this many bits that tell apart the
-# files of the same millisecond, so it stays the same when other files are added or cleared away.
-_TIE_BITS = 20
+ARCHIVES = "zip_files"
 
 
-def read_csv_files(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """Return the ``csv_files`` table, or the CSV files under ``landing`` if that is given."""
-    if landing is None:
-        return read_feed(spark, data_dir, "csv_files")
-    return _read_folder(spark, landing, "*.[cC][sS][vV]").selectExpr(
-        "* EXCEPT (content)", "make_valid_utf8(string(content)) AS body"
-    )
+class Arrivals(NamedTuple):
+    """New ``files``, and one receipt for each: its ``source``, ``file_id`` and ``identity``."""
 
+    files: DataFrame
+    receipts: DataFrame
 
-def read_zip_files(
-    spark: SparkSession, data_dir: str, landing: str | None = None, after: int | None = None
+
+def read_csv_files(
+    spark: SparkSession, data_dir: str, landing: str | None = None, *kinds: Report
 ) -> DataFrame:
-    """Return the ``zip_files`` table, or the archives under ``landing`` if that is given.
+    """Return the ``csv_files`` table, or the CSV files under ``landing`` if that is given.
 
-    With ``after``, only archives with a higher ``file_id`` are read.
+    With ``kinds``, the files of a folder that are named as none of them are not opened.
     """
+    return new_files(spark, data_dir, "csv_files", landing, kinds=kinds).files
+
+
+def new_files(
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    landing: str | None = None,
+    receipts: DataFrame | None = None,
+    kinds: Sequence[Report] = (),
+) -> Arrivals:
+    """Return the files of the table ``source``, or of ``landing``, that have no receipt yet.
+
+    A row of a table is known by its id, and a file in a folder by its path, length and time. So
+    a file is found however old the time or low the id that it arrives with.
+    """
+    known = None if receipts is None else receipts.where(f"source = '{source}'")
     if landing is None:
-        archives = read_feed(spark, data_dir, "zip_files")
+        files, listing = _new_rows(read_feed(spark, data_dir, source), known)
+    elif source == ARCHIVES:
+        files, listing = _new_in_folder(spark, str(landing), _any_case("*.zip"), known)
     else:
-        archives = _read_folder(spark, landing, "*.[zZ][iI][pP]", (after or 0) >> _TIE_BITS)
-    return archives if after is None else archives.where(f"file_id > {after}")
-
-
-def _read_folder(spark: SparkSession, folder: str, pattern: str, since_ms: int = 0) -> DataFrame:
-    files = spark.read.load(
-        str(folder), format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-    ).where(f"modificationTime >= timestamp_millis({since_ms})")
-    listing = files.selectExpr("path", "unix_millis(modificationTime) AS arrival")
-    ids = number_rows(listing, ["path"], within=["arrival"]).selectExpr(
-        "path",
-        f"if(group_size < {1 << _TIE_BITS}, shiftleft(arrival, {_TIE_BITS}) + row_position, "
-        "raise_error('Too many files share one modification time')) AS file_id",
+        starts = ",".join(kind.prefix for kind in kinds)
+        files, listing = _new_in_folder(spark, str(landing), _any_case(f"{{{starts}}}*.csv"), known)
+        files = files.selectExpr("* EXCEPT (content)", "make_valid_utf8(string(content)) AS body")
+    return Arrivals(files, listing.selectExpr(f"'{source}' AS source", "file_id", "identity"))
+
+
+def _new_rows(table: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    listing = table.selectExpr("file_id", "string(file_id) AS identity")
+    if known is None:
+        return table, listing
+    listing = materialize(listing.join(known, "identity", "left_anti"))
+    # The bound only lets the scan skip row groups; the join decides.
+    recent = table.where(table["file_id"] >= listing.selectExpr("min(file_id)").first()[0])
+    return recent.join(broadcast_if_small(listing), "file_id", "left_semi"), listing
+
+
+def _new_in_folder(
+    spark: SparkSession, folder: str, pattern: str, known: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    listing = scan.selectExpr("path", "length", "unix_millis(modificationTime) AS arrival")
+    listing = listing.union(_empty_files(scan)).selectExpr(
+        "*", "concat_ws(' ', path, length, arrival) AS identity"
+    )
+    last_id = 0
+    if known is not None:
+        listing = materialize(listing.join(known, "identity", "left_anti"))
+        last_id = known.selectExpr("coalesce(max(file_id), 0)").first()[0]
+        # The bound only spares opening older files; the join decides.
+        oldest = listing.selectExpr("string(min(arrival))").first()[0] or "NULL"
+        scan = scan.where(f"modificationTime >= timestamp_millis({oldest})")
+    listing = number_rows(listing, ["arrival", "path"]).selectExpr(
+        "path", "length", "arrival", "identity", f"{last_id} + row_position AS file_id"
     )
-    return files.join(broadcast_if_small(ids), "path").selectExpr(
+    filled = scan.select("path", "content").join(broadcast_if_small(listing), "path")
+    empty = listing.where("length = 0").selectExpr("*", "X'' AS content")
+    files = filled.unionByName(empty).selectExpr(
         "file_id",
         "regexp_replace(path, '/[^/]*$', '') AS folder",
         "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        "CAST(timestamp_millis(arrival) AS TIMESTAMP_NTZ) AS received_at",
         "content",
     )
+    return files, listing
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Describe the files of zero bytes, which Spark's index of a folder has but its scan skips."""
+    spark = scan.sparkSession
+    indexed = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    everything = spark.createDataFrame(pa.table({"path": pa.array(indexed, pa.string())}))
+    paths = everything.join(scan.select("path"), "path", "left_anti").toArrow()["path"]
+    times = pa.array(modification_times(spark, paths.to_pylist()), pa.int64())
+    described = spark.createDataFrame(pa.table({"path": paths, "arrival": times}))
+    return described.selectExpr("path", "0L AS length", "arrival")
+
+
+def _any_case(pattern: str) -> str:
+    return "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in pattern)

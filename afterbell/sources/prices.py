@@ -2,28 +2,31 @@
 
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
 from afterbell.operators.cleaning import dated, summarise
-from afterbell.operators.upsert import FROM_ARCHIVE, FROM_FEED, FROM_FILE
-from afterbell.runtime import materialize
+from afterbell.operators.upsert import FROM_ARCHIVE, FROM_FEED
 from afterbell.schemas import PRICE_REPORT
-from afterbell.sources import archives, csv_reports
+from afterbell.sources import archives, csv_reports, landed
+
+
+class Mark(NamedTuple):
+    """How much a source holds for one day. It changes whenever more arrives for that day."""
+
+    size: int
+    last_id: int
 
 
 @dataclass(frozen=True)
 class PriceSource:
-    """Price ``lines``, the SQL for their ``revision``, and a mark for each of their days.
-
-    A mark is the day's highest id and its size, so it changes whenever more arrives for that day.
-    """
+    """Price ``lines``, the SQL for their ``revision``, and a mark for each of their days."""
 
     name: str
     lines: DataFrame
     revision: str
-    marks: dict[date, str]
+    marks: dict[date, Mark]
 
     @classmethod
     def of_feed(cls, prices: DataFrame) -> Self:
@@ -32,21 +35,21 @@ class PriceSource:
 
     @classmethod
     def of_members(cls, members: DataFrame) -> Self:
-        """Draw on the members of unpacked archives."""
-        marks = _marks(csv_reports.of_kind(members, PRICE_REPORT), "file_id")
-        lines = csv_reports.sound(archives.price_lines(members))
-        return cls("archives", lines, FROM_ARCHIVE, marks)
+        """Draw on the stored members of unpacked archives."""
+        prices = landed.of_kind(members, PRICE_REPORT)
+        lines = csv_reports.sound(archives.price_lines(prices))
+        return cls("archives", lines, FROM_ARCHIVE, _marks(prices, "file_id"))
 
     @classmethod
-    def of_files(cls, files: DataFrame) -> Self:
-        """Draw on loose CSV files, which are parsed once for all the tables built from them."""
-        marks = _marks(csv_reports.of_kind(files, PRICE_REPORT), "file_id")
-        lines = csv_reports.read_report(files, PRICE_REPORT)
-        ordered = lines.selectExpr("*", "array(file_id, line_no) AS row_id")
-        return cls("files", materialize(ordered), FROM_FILE, marks)
+    def of_reports(cls, reports: DataFrame, revision: str) -> Self:
+        """Draw on shelved reports, archived or loose, which supersede each other in load order."""
+        lines = landed.lines_of(reports, PRICE_REPORT)
+        ordered = lines.selectExpr("*", "array_append(load_order, bigint(line_no)) AS row_id")
+        marks = _marks(landed.of_kind(reports, PRICE_REPORT), "file_id")
+        return cls("reports", ordered, revision, marks)
 
 
-def _marks(rows: DataFrame, id_column: str) -> dict[date, str]:
+def _marks(rows: DataFrame, id_column: str) -> dict[date, Mark]:
     files = summarise(rows, ["file_name"], f"max({id_column}) AS last_id", "count(*) AS size")
-    days = summarise(dated(files), ["trade_date"], "concat_ws('/', max(last_id), sum(size))")
-    return dict(days.collect())
+    days = summarise(dated(files), ["trade_date"], "sum(size)", "max(last_id)")
+    return {day: Mark(*mark) for day, *mark in days.collect()}

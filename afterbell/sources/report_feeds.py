@@ -1,35 +1,31 @@
-"""Whole report files in the role of the feeds, for runs that have no feed tables."""
+"""Shelved reports in the role of the feeds, for runs that have no feed tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from afterbell.functions.dates import date_literal
 from afterbell.operators.cleaning import keep_last
-from afterbell.operators.files import classified, newest_per_folder
 from afterbell.operators.valuations import Valuations, market_caps, pe_ratios
 from afterbell.schemas import BREAKOUT_REPORT, MARKET_CAP_REPORT, MOVER_REPORT, PE_REPORT, SideFeeds
-from afterbell.sources.csv_reports import read_report
+from afterbell.sources.landed import current, lines_of
 
 
-def side_feeds_in(files: DataFrame, tracked: DataFrame) -> SideFeeds:
-    """Present the files' lines as feeds. A filter on the file name precedes any parsing."""
-    reports = (MARKET_CAP_REPORT, PE_REPORT, MOVER_REPORT, BREAKOUT_REPORT)
-    return SideFeeds(*(read_report(files, report) for report in reports), tracked)
+def side_feeds_in(reports: DataFrame, tracked: DataFrame) -> SideFeeds:
+    """Present the reports' lines as feeds. A filter on the day precedes any parsing."""
+    kinds = (MARKET_CAP_REPORT, PE_REPORT, MOVER_REPORT, BREAKOUT_REPORT)
+    return SideFeeds(*(lines_of(reports, kind) for kind in kinds), tracked)
 
 
-def valuations_in(files: DataFrame, up_to: date = date.max) -> Valuations:
-    """Read each folder's newest market-cap and P/E file, not after ``up_to``.
+def valuations_in(reports: DataFrame, up_to: date = date.max) -> Valuations:
+    """Read each folder's newest usable market-cap and P/E report, not after ``up_to``.
 
     Choosing per folder keeps the companies of a market segment whose latest file is missing.
     """
-    candidates = classified(files, MARKET_CAP_REPORT.prefix, PE_REPORT.prefix)
-    chosen = newest_per_folder(candidates.where(f"report_date <= {date_literal(up_to)}"))
+    caps, ratios = (
+        lines_of(current(reports, kind, up_to), kind) for kind in (MARKET_CAP_REPORT, PE_REPORT)
+    )
 
     def newest(snapshots: DataFrame) -> DataFrame:
         return keep_last(snapshots, ["symbol"], order="snapshot_date").drop("snapshot_date")
 
-    return Valuations(
-        newest(market_caps(read_report(chosen, MARKET_CAP_REPORT))),
-        newest(pe_ratios(read_report(chosen, PE_REPORT))),
-    )
+    return Valuations(newest(market_caps(caps)), newest(pe_ratios(ratios)))

@@ -16,6 +16,7 @@ ApplyBatch = Callable[[TableStore, DataFrame, int], None]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
+_BATCHES_PER_COMPACTION = 32
 
 
 def work_off(
@@ -63,7 +64,7 @@ def upserted(
     store: TableStore, table: str, changed: DataFrame, keys: Sequence[str], batch_id: int
 ) -> Write:
     """Merge rows into a keyed table. ``batch_id`` tells readers when a row last changed."""
-    rows = changed.selectExpr("*", f"{batch_id}L AS batch_id")
+    rows = _stamped(changed, batch_id)
     if table in store.tables:
         rows = keep_last(rows.unionByName(store.read(table)), keys, order="batch_id")
     return Write(table, rows)
@@ -76,16 +77,22 @@ def maintain(
     keys: Sequence[str],
     state_stores: int | None = None,
 ) -> DataFrame:
-    """Keep ``table`` equal to a streaming aggregate, publishing after every batch.
+    """Keep ``table`` current with a streaming aggregate, and return that aggregate's rows.
 
-    Spark saves one state store per shuffle partition after every batch, unless ``state_stores``
-    names another number.
+    A batch appends only the rows that it changed, so a key's row is the one with the highest
+    ``batch_id``; now and then the superseded ones are compacted away. Spark saves one state store
+    per shuffle partition after every batch, unless ``state_stores`` names another number.
     """
 
     def apply_batch(current: TableStore, changed: DataFrame, batch_id: int) -> None:
-        current.stage(upserted(current, table, changed, keys, batch_id))
+        if batch_id % _BATCHES_PER_COMPACTION:
+            current.stage(Write(table, _stamped(changed, batch_id), "append"))
+        else:
+            current.stage(upserted(current, table, changed, keys, batch_id))
 
     caught_up = work_off(store, table, aggregate, apply_batch, "update", state_stores)
+    if table in caught_up.tables and len(caught_up.folders(table)) > 1:
+        return keep_last(caught_up.read(table), keys, "batch_id").selectExpr(*aggregate.columns)
     return read_or_empty(caught_up, table, like=aggregate)
 
 
@@ -107,6 +114,10 @@ def rows_on(store: TableStore, table: str, days: Sequence[date]) -> DataFrame:
     return store.read(table, months).where(is_among("trade_date", days)).drop(MONTH)
 
 
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.selectExpr("*", f"{batch_id}L AS batch_id")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
     """Start a stream, which copies the session's settings at that moment and keeps them."""
     with _STARTING:

@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.operators.bars import IS_FLAGGED_STOCK, exported_bars, stock_bars
+from afterbell.operators.bars import IS_INDEX, exported_bars, index_bars, index_lines, stock_bars
 from afterbell.operators.breadth import count_moves
 from afterbell.operators.cleaning import IS_EQUITY, dated, keep_last, keyed, typed
+from afterbell.operators.index_tables import delivered_matrix, priced, tracked_codes
 from afterbell.operators.lists import known_names
 from afterbell.operators.upsert import FROM_FEED
 from afterbell.operators.valuations import with_valuations_as_of
-from afterbell.plans.updates import incoming_bars, open_state
-from afterbell.runtime import materialize
-from afterbell.schemas import BAR_VALUES, DAY_PRICES
-from afterbell.sinks.history import STOCKS, by_month
-from afterbell.sinks.store import TableStore, Write, open_store
+from afterbell.plans.updates import day_reached, incoming_bars, open_state
+from afterbell.runtime import concurrently, materialize
+from afterbell.schemas import BAR_VALUES, DAY_PRICES, PRICES
+from afterbell.sinks.dashboard_files import headline_figures, publish_dashboards, shows
+from afterbell.sinks.history import INDICES, MATRIX, STOCKS, WHOLE_STATE, by_month
+from afterbell.sinks.ledger import Ledger
+from afterbell.sinks.store import TableStore, Write, open_store, require_separate
 from afterbell.sources import archives, csv_reports
-from afterbell.sources.feeds import read_checked_feeds, read_feed, stream_feed
+from afterbell.sources.feeds import read_checked_feeds, read_feed, read_side_feeds, stream_feed
+from afterbell.sources.prices import PriceSource
 from afterbell.streaming.batches import days_in, read_or_empty, rows_on, upserted, work_off
 
 _LINE_KEYS = ("row_id", "file_name", "series", "symbol")
@@ -25,25 +29,60 @@ def stream_daily_updates(
 ) -> DataFrame:
     """Follow the price stream and merge every batch into the stock table, however late.
 
-    Each row takes the valuations in force on its own date.
+    Each row takes the valuations in force on its own date. The days are recorded as applied, so
+    a daily run on the same state only brings the other tables up to them.
     """
     start = open_state(spark, data_dir, state, STOCKS)
     caps, ratios = read_checked_feeds(spark, data_dir, "mcap_feed", "pe_feed")
 
     def apply_batch(store: TableStore, lines: DataFrame, _: int) -> None:
-        bars = materialize(incoming_bars(lines, STOCKS.keys(store)))
-        if days := days_in(bars):
-            valued = with_valuations_as_of(bars, days, caps, ratios)
-            STOCKS.upsert(store, valued, FROM_FEED, since=days[0])
+        batch = PriceSource.of_feed(lines)
+        _upsert_stocks(store, batch, caps, ratios)
+        Ledger(store, STOCKS.table).record_batch(STOCKS.table, batch)
 
-    stream = (
-        stream_feed(spark, data_dir, "price_feed", files_per_batch)
-        .where(f"{IS_FLAGGED_STOCK} AND {IS_EQUITY}")
-        .select(*_LINE_KEYS, "ind_sec", *BAR_VALUES)
-    )
+    stream = _price_stream(spark, data_dir, files_per_batch)
     return STOCKS.read(work_off(start, STOCKS.table, stream, apply_batch))
 
 
+def stream_all_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    state: str | None = None,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow the price stream and release all seven dashboard tables together after every batch.
+
+    Every tracked index has a column, also one that is added later. The lists are those of the
+    latest day streamed. Returns one headline figure per name and date, read from the released CSV.
+    """
+    require_separate(state, output)
+    feeds = read_side_feeds(spark, data_dir)
+    start = open_state(spark, data_dir, state, *WHOLE_STATE, codes=tracked_codes(feeds.tracked))
+    output = open_store(spark, output, "dashboards").root
+
+    def publish(store: TableStore) -> None:
+        day = day_reached(store)
+        publish_dashboards(store, TableStore(spark, output), feeds, day, day)
+
+    def apply_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
+        batch = PriceSource.of_feed(lines)
+        concurrently(
+            spark,
+            lambda: _upsert_stocks(store, batch, feeds.caps, feeds.ratios),
+            lambda: _upsert_index_tables(store, lines, feeds.tracked, batch_id),
+        )
+        for each in WHOLE_STATE:
+            Ledger(store, each.table).record_batch("dashboards", batch)
+        publish(store)
+
+    stream = _price_stream(spark, data_dir, files_per_batch)
+    caught_up = work_off(start, "dashboards", stream, apply_batch)
+    if not shows(TableStore(spark, output), caught_up):
+        publish(caught_up)
+    return headline_figures(TableStore(spark, output))
+
+
 def stream_advance_decline(
     spark: SparkSession, data_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -117,6 +156,34 @@ def stream_archive_ingest(
     return read_or_empty(store, "archive_prices", like=_raw_prices(stream))
 
 
+def _price_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    prices = stream_feed(spark, data_dir, "price_feed", files_per_batch)
+    return prices.select(*_LINE_KEYS, "received_at", "ind_sec", *BAR_VALUES)
+
+
+def _upsert_stocks(
+    store: TableStore, batch: PriceSource, caps: DataFrame, ratios: DataFrame
+) -> None:
+    bars = incoming_bars(batch.lines, STOCKS.keys(store))
+    valued = with_valuations_as_of(bars, batch.marks, caps, ratios)
+    STOCKS.upsert(store, valued, FROM_FEED, batch.marks)
+
+
+def _upsert_index_tables(
+    store: TableStore, lines: DataFrame, tracked: DataFrame, batch_id: int
+) -> None:
+    """Merge a batch's index bars, and rebuild the matrix rows of their days.
+
+    A delivery may be split over batches, so the rows come from a log of all tracked index lines.
+    """
+    lines = materialize(lines.where(IS_INDEX))
+    INDICES.upsert(store, index_bars(lines, tracked, *PRICES), FROM_FEED)
+    changes = priced(index_lines(lines, tracked))
+    store.stage(by_month("index_lines", changes, "code", "append"))
+    matrix = delivered_matrix(rows_on(store, "index_lines", days_in(changes)), MATRIX.codes(store))
+    MATRIX.upsert(store, matrix, f"array_append({FROM_FEED}, {batch_id}L)")
+
+
 def _raw_prices(members: DataFrame) -> DataFrame:
     return csv_reports.sound(archives.price_lines(dated(members))).selectExpr(
         "file_id",

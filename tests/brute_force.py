@@ -8,6 +8,8 @@ import zipfile
 import zlib
 from datetime import date
 
+from afterbell.schemas import HEADERS, REPORTS
+
 
 def trimmed(text: str | None) -> str | None:
     # Python also counts the four separator controls as white space; Unicode does not.
@@ -36,12 +38,16 @@ def file_date(name: str) -> date | None:
         return None
 
 
-def data_lines(body: str | None) -> dict[int, dict[str, str | None]]:
+def header_of(body: str | None, space: str = "_", strict: bool = False) -> list[str]:
+    first = re.split(r"\r?\n", (body or "").removeprefix("\ufeff"))[0]
+    names = next(csv.reader([first], strict=strict))
+    return [(trimmed(name) or "").lower().replace(" ", space) for name in names]
+
+
+def data_lines(body: str | None, space: str = "_") -> dict[int, dict[str, str | None]]:
     """Each sound line of a CSV text by its number, as a mapping from normalised header to field."""
-    first, *rest = re.split(r"\r?\n", (body or "").removeprefix("﻿"))
-    header = [(trimmed(name) or "").lower().replace(" ", "_") for name in next(csv.reader([first]))]
-    lines = {}
-    for line_no, line in enumerate(rest, start=2):
+    header, lines = header_of(body, space), {}
+    for line_no, line in enumerate(re.split(r"\r?\n", body or "")[1:], start=2):
         try:
             fields = next(csv.reader([line], strict=True))
         except csv.Error:
@@ -65,6 +71,32 @@ def report_members(content: bytes | None) -> list[tuple[int, str, str]] | None:
         return None
 
 
+def usable_reports(tables: dict[str, list[dict]]) -> list[dict]:
+    """The usable archived and loose reports among ``tables``, in load order."""
+    reports = []
+    for source in ("zip_files", "csv_files", "side_files"):
+        for file in sorted(tables.get(source, []), key=lambda file: file["file_id"]):
+            loose = [(0, file["file_name"], file.get("body"))]
+            members = report_members(file["content"]) if "content" in file else loose
+            for place, name, body in members or []:
+                if feed := _feed_of(name, body):
+                    own = {"member_no": place, "file_name": name, "body": body, "feed": feed}
+                    reports.append({**file, **own, "source": source})
+    return sorted(reports, key=lambda report: report["received_at"])
+
+
+def _feed_of(name: str, body: str | None) -> str | None:
+    try:
+        header = header_of(body, strict=True)
+    except csv.Error:
+        return None
+    for feed, kind in REPORTS.items():
+        has_columns = all(HEADERS.get(column, column) in header for column in kind.required)
+        if name.lower().startswith(kind.prefix) and file_date(name) and has_columns:
+            return feed
+    return None
+
+
 def archived_price_lines(archives: list[dict]) -> list[tuple[int, int, int, date, dict]]:
     """Archive, member, line number, date and fields of every sound price line, in load order."""
     return [

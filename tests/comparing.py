@@ -1,5 +1,6 @@
 """Compare tables without regard to row order or to the last digits of floating-point sums."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -29,6 +30,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, job: str, data_dir: str) ->
     assert_same_rows(actual, expected)
 
 
+def listed_records(root: Path, table: str) -> list[dict]:
+    """Read a published table as a reporting tool would, starting from the list of current files."""
+
+    def records(name: str) -> list[dict]:
+        with Path(root, name).open(encoding="utf-8", newline="") as file:
+            return list(csv.DictReader(file))
+
+    files = (entry["file"] for entry in records("current.csv") if entry["table"] == table)
+    return [record for file in files for record in records(file)]
+
+
 def rows_of(table) -> list[tuple]:
     """Return the rows of a DataFrame, an Arrow table or a list as sorted tuples."""
     if isinstance(table, DataFrame):

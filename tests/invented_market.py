@@ -127,6 +127,7 @@ class _UnrulyMarket:
                 for symbol in [*self.NAMES, *self.NAMES]
             ),
             "tracked_indices": TRACKED,
+            "side_files": self._loose_files(later),
         }
 
     def _key(self, text: str) -> str | None:

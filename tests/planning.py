@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 @contextmanager
 def setting(spark: SparkSession, name: str, value):
     """Change one Spark setting for a while."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 @contextmanager
@@ -25,6 +28,5 @@ def plans_for_large_data(spark: SparkSession):
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
         patch("afterbell.runtime.SURELY_SMALL_BYTES", -1),
         patch("afterbell.runtime.BROADCAST_BYTES", 0),
-        patch("afterbell.sources.csv_reports.LARGE_FILE_BYTES", 500),
     ):
         yield

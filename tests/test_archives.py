@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from afterbell.plans import archive_runs
+from afterbell.plans.landing import append_files_to_feeds
 from afterbell.plans.plain_sql import plain_sql
 from afterbell.schemas import PRICES
 from afterbell.sinks.dashboard_files import OUTPUTS
@@ -163,25 +164,49 @@ def test_the_run_day_is_a_weekday_at_most_nine_days_back(spark, evening, as_of,
     assert summary.first().run_day == run_day
 
 
-def test_archives_in_a_folder_are_unpacked_once_each(spark, empty_dir, tmp_path):
+def test_archives_in_a_folder_are_unpacked_once_each_however_old(spark, empty_dir, tmp_path):
     landing, state = tmp_path / "landing", tmp_path / "state"
     landing.mkdir()
-    for second, day in enumerate(("020425", "010425"), start=1_700_000_000):
+    for day, second in {"020425": 2000, "010425": 2001, "310325": 1000, "280325": 2000}.items():
         path = landing / f"PR{day}.ZIP"
         path.write_bytes(day_archive(day, 11))
         os.utime(path, (second, second))
         members = archive_runs.unpack_report_archives(spark, empty_dir, state, landing)
     prices = members.where("feed = 'pd'").orderBy("file_id").collect()
-    assert [row.member_name for row in prices] == ["Pd020425.csv", "Pd010425.csv"]
+    assert [row.report_date.day for row in prices] == [2, 1, 31, 28]
 
+    (landing / "PR030425.zip").touch()
+    members = archive_runs.unpack_report_archives(spark, empty_dir, state, landing)
+    assert rows_of(members.groupBy("status").count()) == [("ok", 8), ("unreadable", 1)]
 
-def test_an_archive_too_large_to_unpack_is_quarantined(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("afterbell.sources.archives._LARGEST_MEMBER_BYTES", 100)
-    archive = landed(1, "PR010425.zip", content=zipped(("Pd010425.csv", "x" * 101)))
-    data_dir, state = write_tables(tmp_path / "data", zip_files=[archive]), tmp_path / "state"
-    (listed,) = archive_runs.unpack_report_archives(spark, data_dir, state).collect()
-    assert listed.status == "unreadable"
-    assert "Pd010425.csv" in TableStore(spark, state).read(archive_runs.REJECTS).first().detail
+
+def test_a_member_many_chunks_long_loads_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("afterbell.sources.archives._CHUNK_BYTES", 101)
+    lines = ("" if n % 7 == 0 else f"EQ,S{n},ÉTÉ 𝔸,{n}" for n in range(2, 500))
+    body = "\ufeffSERIES,SYMBOL,SECURITY,CLOSE_PRICE\r\n" + "\r\n".join(lines)
+    archives = [
+        landed(1, "PR010425.zip", content=zipped(("Pd010425.csv", body))),
+        # The damage at the very end is made up for the test.
+        landed(2, "PR020425.zip", content=zipped(("Pd020425.csv", body.encode() + b"\xc3"))),
+    ]
+    data_dir, state = write_tables(tmp_path / "data", zip_files=archives), tmp_path / "state"
+    listed = archive_runs.unpack_report_archives(spark, data_dir, state)
+    assert rows_of(listed.select("status", "data_lines")) == [("ok", 427), ("unreadable", None)]
+    assert TableStore(spark, state).read(archive_runs.MEMBERS).count() > 50
+    assert_same_rows(stream_archive_ingest(spark, data_dir), expected_raw_prices(archives))
+    appended = append_files_to_feeds(spark, data_dir).orderBy("row_id").collect()
+    assert [row.line_no for row in appended] == [n for n in range(2, 500) if n % 7]
+
+
+def test_the_evening_run_takes_loose_price_files(spark, evening):
+    data_dir, places = evening
+    header = "SERIES,SYMBOL,SECURITY,IND_SEC,CLOSE_PRICE\nEQ,A,A LTD,N,"
+    loose = [landed(n, f"Pd0{day}0425.csv", body=f"{header}{n}") for n, day in ((7, 1), (8, 3))]
+    land(data_dir, "side_files", loose)
+    archive_runs.daily_run_from_archives(spark, data_dir, **places)
+    assert [row[1] for row in stock_rows(spark, places["output"])] == [10, 7, 12]
+    archive_runs.daily_run_from_archives(spark, data_dir, as_of=date(2025, 4, 3), **places)
+    assert [row[1] for row in stock_rows(spark, places["output"])] == [10, 7, 12, 8]
 
 
 def test_an_evening_run_leaves_outputs_alone_that_are_already_newer(spark, evening):

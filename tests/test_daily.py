@@ -9,11 +9,12 @@ from afterbell.operators.bars import exported_bars
 from afterbell.operators.upsert import CARRIED_OVER
 from afterbell.plans import backfill, daily
 from afterbell.sinks.dashboard_files import OUTPUTS
-from afterbell.sinks.history import STOCKS
+from afterbell.sinks.history import BUCKETS_SETTING, STOCKS
 from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore
 from afterbell.sources.feeds import read_feed
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from afterbell.streaming.tables import stream_daily_updates
+from tests.comparing import assert_matches_sql, assert_same_rows, listed_records, rows_of
 from tests.invented_market import TRACKED, delivery, index_line, land, stock_line, write_tables
 from tests.stopping import Stopped, stop_at_commit
 
@@ -100,7 +101,7 @@ def test_a_correction_rewrites_no_earlier_month_and_moves_later_averages(spark,
     assert [row.ma_3 for row in rows] == [None, None, 21, 22, 23, 14]
     assert [row.origin for row in rows] == ["kept", "kept", "replaced", "kept", "kept", "inserted"]
     untouched = set(before) & set(TableStore(spark, places["state"]).folders(STOCKS.table))
-    assert [folder.rpartition("=")[2] for folder in untouched] == ["2024-01-01"]
+    assert [folder.rpartition("=")[2] for folder in untouched] == ["2024-01-01_0"]
 
 
 def test_a_day_without_known_symbols_does_not_hold_up_the_next(spark, market):
@@ -153,7 +154,7 @@ def test_catching_up_resumes_after_a_stop_without_redoing_days(spark, unruly_dir
         daily.catch_up_after_outage(spark, unruly_dir, tmp_path, days_per_step=100)
     stopped = TableStore(spark, tmp_path)
     assert len(Ledger(stopped, STOCKS.table).applied_days()) == 100
-    march = {folder for folder in stopped.folders(STOCKS.table) if folder.endswith("2024-03-01")}
+    march = {folder for folder in stopped.folders(STOCKS.table) if "=2024-03-01_" in folder}
 
     table = daily.catch_up_after_outage(spark, unruly_dir, tmp_path, days_per_step=130)
     assert_matches_sql(table, "catch_up_after_outage", unruly_dir)
@@ -202,3 +203,75 @@ def test_an_earlier_csv_export_can_be_carried_over(spark, tmp_path, settings):
         (date(2024, 2, 29), 'A, "B" LTD', 99.0, 12.0),
         (date(2024, 3, 1), "A LTD", 500.0, None),
     ]
+
+
+def test_an_old_correction_rewrites_only_what_it_reaches(spark, tmp_path, settings):
+    settings(BUCKETS_SETTING, 2)
+    days, symbols = [date(2024, 1, 1) + timedelta(7 * n) for n in range(60)], "ABCDEF"
+    pairs = [(day, symbol) for day in days for symbol in symbols]
+    lines = [stock_line(n, day, symbol, n % 17) for n, (day, symbol) in enumerate(pairs)]
+    caps = [{**delivery("mcap", days[0]), "symbol": symbol, "series": "EQ"} for symbol in symbols]
+    data_dir = write_tables(tmp_path / "data", price_feed=lines, mcap_feed=caps)
+    places = {"state": tmp_path / "state", "output": tmp_path / "out"}
+    tables = {"state": STOCKS.table, "output": "stocks_data"}
+    backfill.backfill_all_outputs(spark, data_dir, lengths=[2, 8], **places)
+    before = {key: TableStore(spark, places[key]).partitions(tables[key]) for key in places}
+
+    land(data_dir, "price_feed", [stock_line(999, date(2024, 3, 25), "A", 500, security="NEW")])
+    daily.daily_update_all_outputs(spark, data_dir, **places)
+    for key, earlier in before.items():
+        rewritten = TableStore(spark, places[key]).partitions(tables[key]).items() - earlier.items()
+        assert len(earlier) == 28
+        assert sorted(segment[:7] for segment, _ in rewritten) == ["2024-03", "2024-04", "2024-05"]
+    backfill.backfill_all_outputs(spark, data_dir, tmp_path / "whole", lengths=[2, 8])
+    for name in OUTPUTS:
+        assert listed_records(places["output"], name) == listed_records(tmp_path / "whole", name)
+
+
+@pytest.mark.parametrize("job", [daily.catch_up_after_outage, stream_daily_updates])
+def test_a_daily_run_brings_all_outputs_to_the_day_of_the_stocks(spark, market, tmp_path, job):
+    data_dir, places = market
+    land(data_dir, "price_feed", session(5) + session(6))
+    job(spark, data_dir, places["state"])
+    stocks = TableStore(spark, places["state"]).folders(STOCKS.table)
+    with stop_at_commit(2), pytest.raises(Stopped):
+        daily.daily_update_all_outputs(spark, data_dir, **places)
+    daily.daily_update_all_outputs(spark, data_dir, **places)
+    assert TableStore(spark, places["state"]).folders(STOCKS.table) == stocks
+    backfill.backfill_all_outputs(spark, data_dir, tmp_path / "whole", lengths=[3])
+    assert published(spark, places["output"]) == published(spark, tmp_path / "whole")
+
+
+def test_a_code_added_later_gains_a_column(spark, market):
+    data_dir, places = market
+    land(data_dir, "price_feed", [*session(5), index_line(59, DAYS[5], "Test Ships", 100, 110)])
+    with pytest.warns(UserWarning, match="ships"):
+        daily.daily_update_all_outputs(spark, data_dir, run_day=DAYS[4], **places)
+    daily.daily_update_all_outputs(spark, data_dir, codes=["ships"], **places)
+    matrix = listed_records(places["output"], "index_pct")
+    assert [(row["banks"], row["ships"]) for row in matrix[-2:]] == [("0.04", ""), ("0.05", "0.1")]
+    assert listed_records(places["output"], "index_latest")[0]["ships"] == "+10.0 % ▲"
+
+
+def test_rebalancing_swaps_members_and_brings_retired_history_back(spark, market):
+    data_dir, state = market[0], market[1]["state"]
+
+    def rebalanced(*members: str, day: date) -> list[tuple]:
+        caps = [{**delivery("mcap", day), "symbol": each, "series": "EQ"} for each in members]
+        land(data_dir, "mcap_feed", caps)
+        return rows_of(daily.rebalance_stored_universe(spark, data_dir, state))
+
+    members = ("A", "OUTSIDER", "UNLISTED")
+    with stop_at_commit(1), pytest.raises(Stopped):
+        rebalanced(*members, day=DAYS[4])
+    assert rows_of(STOCKS.keys(TableStore(spark, state))) == [("A",), ("B",)]
+    first = rebalanced(*members, day=DAYS[4])
+    origins = {("A", "kept"), ("B", "retired"), ("OUTSIDER", "inserted")}
+    assert {(row[1], row[-1]) for row in first} == origins and len(first) == 15
+    assert rebalanced(day=DAYS[4]) == first
+
+    land(data_dir, "price_feed", [*session(5), stock_line(59, DAYS[5], "UNLISTED", 3)])
+    today = daily.daily_stock_upsert(spark, data_dir, state).where(f"trade_date = '{DAYS[5]}'")
+    assert sorted(row.symbol for row in today.collect()) == list(members)
+    returned = [row[-1] for row in rebalanced("B", day=DAYS[5]) if row[1] == "B"]
+    assert returned == ["kept"] * 5 + ["inserted"]

@@ -7,7 +7,7 @@ from afterbell.plans import ingest, landing, quality, trends
 from afterbell.schemas import HEADERS, REPORTS
 from afterbell.sinks.store import TableStore
 from afterbell.sources.feeds import read_feed
-from tests.brute_force import data_lines, report_members
+from tests.brute_force import data_lines, usable_reports
 from tests.comparing import assert_same_rows, rows_of
 from tests.invented_market import landed, write_tables, zipped
 
@@ -110,18 +110,16 @@ def test_each_bar_is_either_clean_or_quarantined(spark, unruly_dir, tmp_path):
     assert_same_rows(sorted_out, trends.stock_moving_averages(spark, unruly_dir)[keys])
 
 
-def test_feeds_hold_every_sound_line_of_every_report(spark, unruly_dir, unruly_tables, tmp_path):
-    files = [(file["file_name"], file["body"]) for file in unruly_tables["csv_files"]]
-    for archive in unruly_tables["zip_files"]:
-        files += [member[1:] for member in report_members(archive["content"]) or []]
+def test_feeds_hold_the_sound_lines_of_usable_reports(spark, unruly_dir, unruly_tables, tmp_path):
+    files = usable_reports(unruly_tables)
     summary = landing.load_feeds_from_files(spark, unruly_dir, tmp_path)
     sizes = {row.feed: row.row_count for row in summary.collect()}
     for feed, report in REPORTS.items():
         expected = [
-            (name, *(line.get(HEADERS.get(column, column)) for column in report.columns))
-            for name, body in files
-            if name.lower().startswith(report.prefix)
-            for line in data_lines(body).values()
+            (file["file_name"], *(line.get(HEADERS.get(name, name)) for name in report.columns))
+            for file in files
+            if file["feed"] == feed
+            for line in data_lines(file["body"]).values()
         ]
         loaded = read_feed(spark, tmp_path, feed).select("file_name", *report.columns)
         assert_same_rows(loaded, expected)
@@ -145,12 +143,10 @@ def test_loaded_price_lines_supersede_each_other_by_arrival(spark, tmp_path):
     assert [row.close_price for row in bars.orderBy("trade_date").collect()] == [2, 5]
 
 
-def test_the_lines_of_a_large_file_are_parsed_by_all_tasks(spark, tmp_path, as_if_large):
+def test_the_lines_of_a_large_file_keep_their_numbers(spark, tmp_path, as_if_large):
     body = HEADER + "".join(f"EQ,S{n},NAME,{n}\n" for n in range(2, 1002))
     data_dir = write_tables(tmp_path, csv_files=[landed(1, "Pd010425.csv", body=body)])
     table = ingest.ingest_price_files(spark, data_dir)
     assert rows_of(table.select("line_no", "close_price")) == rows_of(
         [(n, float(n)) for n in range(2, 1002)]
     )
-    per_task = table.selectExpr("input_file_name() AS part").groupBy("part").count()
-    assert max(row["count"] for row in per_task.collect()) < 250

@@ -9,9 +9,13 @@ from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import dated, typed
 from afterbell.operators.valuations import with_valuations_as_of
 from afterbell.plans import indices, ingest, market, quality, stocks, trends
+from afterbell.runtime import materialize
 from afterbell.schemas import PRICES, PRICE_REPORT
+from afterbell.sinks.store import open_store
+from afterbell.sources import landed
 from afterbell.sources.csv_reports import read_report
 from afterbell.sources.feeds import read_feed
+from afterbell.sources.report_feeds import valuations_in
 
 # The longest method, in bytes, that the JVM compiles to machine code.
 JIT_LIMIT = 8000
@@ -61,7 +65,7 @@ def test_repeats_are_reduced_before_the_first_of_few_shuffles(
 def test_all_averages_share_one_sort_and_stay_in_the_jvm(spark, unruly_dir, explain):
     plan = explain(trends.stock_moving_averages(spark, unruly_dir))
     assert plan.count(" Sort [") == 1
-    assert "Python" not in plan and "Arrow" not in plan
+    assert not re.search("Python|Arrow|collect_list", plan)
 
 
 def test_the_series_and_the_day_reach_a_pruned_scan(prices, explain):
@@ -104,6 +108,43 @@ def test_one_days_lines_are_parsed_from_that_days_files_only(spark, unruly_dir,
     assert scans and all("StringContains(file_name,010425.)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.ingest_price_files,
+        ingest.read_latest_price_day,
+        ingest.load_valuation_files,
+        ingest.load_list_files,
+        ingest.ingest_short_sales,
+    ],
+)
+def test_bodies_are_scanned_once_and_only_by_name(spark, unruly_dir, explain, monkeypatch, job):
+    plans = []
+
+    def save_and_note(rows):
+        plans.append(explain(rows))
+        return materialize(rows)
+
+    def note_writes(_, table, *companions):
+        plans.extend(explain(write.rows) for write in companions)
+        return table.rows
+
+    for module in ("plans.ingest", "sources.csv_reports"):
+        monkeypatch.setattr(f"afterbell.{module}.materialize", save_and_note)
+    monkeypatch.setattr(ingest, "publish", note_writes)
+    plans.append(explain(job(spark, unruly_dir)))
+    (scan,) = re.findall("FileScan.*body:string", "\n".join(plans))
+    assert "StringStartsWith(file_name" in scan
+
+
+def test_shelved_reports_are_opened_by_kind_and_day(spark, unruly_dir, explain):
+    reports = landed.take_in(open_store(spark, None, "reports"), unruly_dir)
+    prices = dated(landed.lines_of(reports, PRICE_REPORT), days=[date(2025, 4, 1)])
+    for rows in (prices, *valuations_in(reports)):
+        (filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", explain(rows))
+        assert re.search(r"feed#\d+ = ", filters) and re.search(r"file_day#\d+ (=|IN) ", filters)
+
+
 def test_picking_files_reads_no_body(spark, unruly_dir, explain):
     assert "body" not in explain(ingest.pick_snapshot_files(spark, unruly_dir))
 

@@ -86,6 +86,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_only_a_lookup_that_fits_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr("afterbell.runtime.SURELY_SMALL_BYTES", 0)
-    monkeypatch.setattr("afterbell.runtime.BROADCAST_BYTES", 10)
+    monkeypatch.setattr("afterbell.runtime.BROADCAST_BYTES", 400)
     assert measure(spark.range(10)).is_broadcast
     assert not measure(spark.range(11)).is_broadcast
+    for long_value in ("repeat('x', 400)", "struct(array(repeat('x', 400)))"):
+        assert not measure(spark.range(1).selectExpr(f"{long_value} AS name")).is_broadcast

@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from afterbell.plans.daily import daily_update_all_outputs
 from afterbell.plans.updates import open_state
 from afterbell.sinks.history import STOCKS
 from afterbell.sinks.store import TableStore
 from afterbell.streaming import boards, tables
 from tests.brute_force import expected_raw_prices
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.invented_market import land, stock_line, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, listed_records, rows_of
+from tests.invented_market import TRACKED, land, stock_line, write_tables
 from tests.stopping import stop_at_commit
 
 DAYS = (date(2024, 3, 4), date(2024, 3, 5))
@@ -78,3 +79,35 @@ def test_a_small_state_gets_few_stores_whatever_the_session_uses(
     boards.stream_arrival_monitor(spark, unruly_dir, tmp_path)
     assert len(list(tmp_path.glob("_progress/arrivals/state/0/[0-9]*"))) == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_all_outputs_follow_a_stream_through_stops(spark, unruly_tables, tmp_path):
+    parts = [unruly_tables["price_feed"][start::2] for start in range(2)]
+    data_dir = write_tables(tmp_path / "data", **{**unruly_tables, "price_feed": parts[0]})
+    places = {"state": tmp_path / "state", "output": tmp_path / "out"}
+    tables.stream_all_outputs(spark, data_dir, **places)
+    land(data_dir, "price_feed", parts[1])
+    with stop_at_commit(2), pytest.raises(StreamingQueryException, match="stopped for"):
+        tables.stream_all_outputs(spark, data_dir, **places)
+    figures = tables.stream_all_outputs(spark, data_dir, **places)
+    assert_matches_sql(figures, "stream_all_outputs", data_dir)
+
+    releases = [TableStore(spark, root).release_number for root in places.values()]
+    daily_update_all_outputs(spark, data_dir, codes=[each["code"] for each in TRACKED], **places)
+    assert [TableStore(spark, root).release_number for root in places.values()] == releases
+
+    land(data_dir, "tracked_indices", [{"index_name": "Test New", "code": "new", "kind": "broad"}])
+    tables.stream_all_outputs(spark, data_dir, **places)
+    assert listed_records(places["output"], "index_latest")[0]["new_val"] == ""
+
+
+def test_a_board_appends_changed_rows_until_it_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("afterbell.streaming.batches._BATCHES_PER_COMPACTION", 2)
+    lines = [stock_line(n, DAYS[0], symbol, 1) for n, symbol in enumerate("AB")]
+    data_dir, state = write_tables(tmp_path / "data", price_feed=lines), tmp_path / "state"
+    boards.stream_latest_quotes(spark, data_dir, state)
+    for close, stored_rows in ((2, 3), (3, 2)):
+        land(data_dir, "price_feed", [stock_line(close, DAYS[1], "A", close)])
+        board = boards.stream_latest_quotes(spark, data_dir, state)
+        assert rows_of(board.select("symbol", "close_price")) == [("A", close), ("B", 1)]
+        assert TableStore(spark, state).read("latest_quotes").count() == stored_rows
