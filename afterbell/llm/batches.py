@@ -89,10 +89,17 @@ def whole_groups(
 
 
 def map_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``compute`` to many small groups at a time; the caller bounds a group's size."""
-    together = rows.repartition(key).sortWithinPartitions(key)
+    """Apply ``compute`` to many small groups at a time; the caller bounds a group's size.
+
+    If ``order`` tells a group's rows apart, a task that is run again sees the same batches.
+    """
+    together = rows.repartition(key).sortWithinPartitions(key, *order)
     return together.mapInArrow(lambda batches: map(compute, whole_groups(batches, key)), schema)
 
 

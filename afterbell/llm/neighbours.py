@@ -132,7 +132,7 @@ def _descend(vectors: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Da
             cell = F.xxhash64("pool", F.pmod(F.xxhash64("pool", "node", F.lit(number)), parts))
             placed = members.join(lookup_side(passing.save(sizes)), "pool", "left")
             pools = placed.select(cell.alias("cell"), "node").join(vectors, "node")
-            found = map_groups(pools, "cell", partial(_join_pools, descent), _LISTS)
+            found = map_groups(pools, "cell", partial(_join_pools, descent), _LISTS, ["node"])
             lists = found if earlier is None else found.union(earlier.select(found.columns))
             merge = partial(_merge_lists, descent, number)
             return scratch.save(map_groups(lists, "node", merge, _GRAPH))
