@@ -1,12 +1,14 @@
 """Feeding rows to Python in Arrow batches of bounded size, and building the answers."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,6 +23,9 @@ CHUNK_BYTES = 2 * MIB
 # What every row counts for, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
+# By default Spark sends 64 MiB at a time, which both the JVM and Python hold outside the heap.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def annotate(
     rows: DataFrame,
@@ -34,6 +39,7 @@ def annotate(
     ``compute`` gets the ``inputs`` of one chunk as Arrow arrays, and returns one array for each
     new column. The first input, a text or a list, decides how many rows a chunk has.
     """
+    _limit_transfers(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -42,6 +48,7 @@ def annotate(
             columns = zip(compute(*chunk.columns), fields, strict=True)
             typed = [pa.array(values).cast(field.type) for values, field in columns]
             yield pa.StructArray.from_arrays(typed, fields=fields)
+        release_memory()
 
     # Otherwise Spark would compute the columns once more for a filter on them.
     function = F.arrow_udf(run, added).asNondeterministic()
@@ -50,6 +57,28 @@ def annotate(
     return bundled.withColumns({name: F.col(bundle)[name] for name in added.names}).drop(bundle)
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Like ``mapInArrow``, but in small transfers, and leaving the worker small after each task."""
+    _limit_transfers(rows.sparkSession)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system; Arrow's and C's allocators would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def unused_name() -> str:
     """Return a name for a passing column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"
@@ -100,7 +129,7 @@ def map_groups(
     If ``order`` tells a group's rows apart, a task that is run again sees the same batches.
     """
     together = rows.repartition(key).sortWithinPartitions(key, *order)
-    return together.mapInArrow(lambda batches: map(compute, whole_groups(batches, key)), schema)
+    return map_batches(together, lambda batches: map(compute, whole_groups(batches, key)), schema)
 
 
 def lengths(values: pa.Array) -> np.ndarray:
@@ -127,3 +156,9 @@ def as_rows(matrix: np.ndarray) -> pa.ListArray:
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """Stack one or more lists of equal length."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have the session send Python one chunk's worth at a time, unless it has its own setting."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, CHUNK_BYTES)

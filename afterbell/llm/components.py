@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import mix, unite
+from afterbell.llm.batches import map_batches
 from afterbell.llm.scratch import Scratch
 
 # A task holds this many links at a time.
@@ -59,7 +60,7 @@ def with_group_minimum(
 
 def _local_trees(links: DataFrame, task_links: int, level: int) -> DataFrame:
     merge = partial(_merge_links, limit=task_links, seed=level)
-    return links.select("node", "other").mapInArrow(merge, "node long, component long")
+    return map_batches(links.select("node", "other"), merge, "node long, component long")
 
 
 def _merge_links(

@@ -24,6 +24,7 @@ from afterbell.llm.batches import (
     chunks,
     from_lists,
     lengths,
+    map_batches,
     unused_name,
 )
 from afterbell.llm.components import with_group_minimum
@@ -158,7 +159,7 @@ def normalise(lines: pa.Array) -> pa.Array:
 def _repeats(texts: DataFrame, method: SimHash) -> DataFrame:
     """Return each ``document`` that loses lines, with their numbers."""
     with Scratch(texts.sparkSession) as scratch:
-        signed = scratch.save(texts.mapInArrow(method.sign_lines, _SIGNED))
+        signed = scratch.save(map_batches(texts, method.sign_lines, _SIGNED))
         signed = signed.withColumn("place", F.struct("document", "line_no"))
         distinct = signed.groupBy(*_LINE_KEY).agg(
             F.min("place").alias("place"),

@@ -13,9 +13,10 @@ is the BPE encoding (Berglund and van der Merwe, "Formalizing BPE Tokenization",
 import math
 import os
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,15 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from afterbell.llm.arrays import offsets_of
-from afterbell.llm.batches import MIB, annotate, as_lists, lengths
+from afterbell.llm.batches import (
+    CHUNK_BYTES,
+    MIB,
+    annotate,
+    as_lists,
+    chunks,
+    lengths,
+    release_memory,
+)
 from afterbell.llm.words import Words, cut_words, joined_bytes
 
 # SentencePiece writes a space as this character, and one in front of the text.
@@ -50,6 +59,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, verify: bool =
     codec = Codec(model_path)
 
     def compute(texts: pa.Array) -> list:
+        release_memory()
         ids = codec.encode(texts)
         checks = [pc.equal(codec.decode(ids), texts).fill_null(True)] if verify else []
         return [ids, lengths(ids), *checks]
@@ -100,16 +110,23 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text."""
-        words = self._marked_words(texts)
-        order = pc.sort_indices(words.vocabulary)
-        in_order = words.vocabulary.take(order).cast(pa.large_string())
-        by_word = self._search(in_order.to_numpy(zero_copy_only=False))
-        spelled = by_word.take(np.argsort(order.to_numpy())[words.codes])
-        offsets = spelled.offsets.to_numpy()[words.offsets]
-        return pa.ListArray.from_arrays(offsets, spelled.flatten(), mask=texts.is_null())
+        split = [self._marked_words(part) for part in _in_chunks(texts, CHUNK_BYTES)]
+        merged = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        order = pc.sort_indices(merged.dictionary).to_numpy()
+        by_word = self._search(merged.dictionary.take(order).cast(pa.large_string()))
+        sizes = np.cumsum([len(words.vocabulary) for words in split])
+        encoded = []
+        for words, places in zip(split, np.split(np.argsort(order)[merged.indices], sizes)):
+            spelled = by_word.take(places[words.codes])
+            encoded.append(as_lists(spelled.offsets.to_numpy()[words.offsets], spelled.flatten()))
+        ids = pa.concat_arrays(encoded)
+        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Return the text of each list of ids."""
+        return pa.concat_arrays([self._spell(part) for part in _in_chunks(ids, _DECODED_IDS)])
+
+    def _spell(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         numbers = np.where(numbers < 0, len(self._surfaces), numbers).clip(max=len(self._surfaces))
         surfaces = pa.array([*self._surfaces, b""]).take(numbers)
@@ -138,11 +155,12 @@ class Codec:
         edges = np.flatnonzero(is_edge)
         return cut_words(data, edges, np.searchsorted(edges, bounds))
 
-    def _search(self, sorted_words: Iterable[str]) -> pa.ListArray:
+    def _search(self, sorted_words: pa.Array) -> pa.ListArray:
         """Walk the trie of ``sorted_words`` depth first, and trace each word's best path back."""
         advance, last_pieces = self._lattice.advance, self._lattice.last_pieces
-        ids, offsets, previous, id_of = [], [0], "", self._ids.get
-        for word in sorted_words:
+        ids, offsets, previous, id_of = array("i"), array("i", [0]), "", self._ids.get
+        parts = (part.to_numpy(False) for part in _in_chunks(sorted_words, CHUNK_BYTES))
+        for word in chain.from_iterable(parts):
             shared = 0
             for one, other in zip(previous, word):
                 if one != other:
@@ -159,9 +177,13 @@ class Codec:
                     path += [self._byte_ids[byte] for byte in piece.encode()[::-1]]
                 elif path[-1:] != [self._unknown_id]:
                     path.append(self._unknown_id)
-            ids += path[::-1]
+            ids.fromlist(path[::-1])
             offsets.append(len(ids))
-        return as_lists(np.array(offsets), np.array(ids, np.int32))
+        return as_lists(np.asarray(offsets), np.asarray(ids))
+
+
+def _in_chunks(values: pa.Array, limit: int) -> Iterator[pa.Array]:
+    return (chunk.column(0) for chunk in chunks([pa.record_batch({"value": values})], limit))
 
 
 def _piece_endings(pieces: Iterable[str]) -> set[str]:
@@ -201,36 +223,43 @@ class _MergeLattice:
     _REMEMBERED_STEPS = 500_000
 
     def __init__(self, scores: dict[str, float]):
-        self.last_pieces = [""]
-        self._scores, self._endings = scores, _piece_endings(scores)
-        self._steps: dict[tuple[str, str], bool] = {}
+        self.last_pieces, self._scores = [""], scores
+        # Every ending of a piece; if it is a piece itself, with the pieces it can or cannot follow.
+        self._endings: dict[str, tuple] = dict.fromkeys(_piece_endings(scores), ())
+        self._forget_steps()
 
     def advance(self, word: str, shared: int) -> None:
         """Keep the columns of the first ``shared`` characters and compute the others."""
-        last_pieces, scores, endings = self.last_pieces, self._scores, self._endings
+        last_pieces, look_up = self.last_pieces, self._endings.get
         del last_pieces[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
             start = end - 1
             # Exactly one piece fits, so it is the single character if no longer one does.
             last = word[start]
-            while start and (piece := word[(start := start - 1) : end]) in endings:
-                if piece in scores:
-                    fits = self._steps.get(step := (last_pieces[start], piece))
-                    if fits or (fits is None and self._is_possible(step)):
+            while start and (entry := look_up(word[(start := start - 1) : end])) is not None:
+                if entry:
+                    piece, can_follow = entry
+                    if (fits := can_follow.get(before := last_pieces[start])) is None:
+                        fits = can_follow[before] = self._is_possible(before, piece)
+                    if fits:
                         last = piece
                         break
             last_pieces.append(last)
 
-    def _is_possible(self, step: tuple[str, str]) -> bool:
+    def _is_possible(self, before: str, piece: str) -> bool:
         """Merge the joint text of two pieces, best and leftmost first, and see if they remain."""
-        parts = list("".join(step))
+        self._steps_known += 1
+        if self._steps_known > self._REMEMBERED_STEPS:
+            self._forget_steps()
+        parts = list(before + piece)
         while len(parts) > 1:
             ranks = [self._scores.get(one + other, -math.inf) for one, other in pairwise(parts)]
             if (best := max(ranks)) == -math.inf:
                 break
             place = ranks.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        if len(self._steps) >= self._REMEMBERED_STEPS:
-            self._steps.clear()
-        self._steps[step] = fits = parts == [piece for piece in step if piece]
-        return fits
+        return parts == ([before, piece] if before else [piece])
+
+    def _forget_steps(self) -> None:
+        self._endings.update((piece, (piece, {})) for piece in self._scores)
+        self._steps_known = 0
