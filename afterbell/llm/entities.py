@@ -29,7 +29,7 @@ GIVEN_NAME = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in
 EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 IP_ADDRESS = rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])"
 CARD_NUMBER = (
-    r"(?<![0-9]\.)[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+    r"(?<![0-9]\.)[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
 )
 SOCIAL_SECURITY_NUMBER = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 PHONE_NUMBER = (
