@@ -97,9 +97,12 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn ``labels.quality`` outside the test fold, from the text and its recorded length."""
+    """Learn ``labels.quality`` outside the test fold.
+
+    The only metadata is the size class, so that no language or source is judged as a whole.
+    """
     taught = labels.where(~_in_fold(_QUALITY_TEST_FOLD)).selectExpr("doc_id", "quality AS label")
-    return fit_quality_model(docs, taught, [name for name in docs.columns if name == "n_chars"])
+    return fit_quality_model(docs, taught, metadata=["coalesce(length(text), 0)"])
 
 
 def tokenize_documents(

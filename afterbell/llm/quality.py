@@ -137,9 +137,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn the ``label``, 0 or 1, that ``labels`` gives some ``doc_id`` of ``docs``.
 
-    ``metadata`` names further columns of ``docs`` to learn from; numbers count by their order of
-    magnitude. Null labels and ids are ignored, and a document with several labels gets their mean.
-    Without any example, the model scores everything 0.5.
+    ``metadata`` lists columns of ``docs``, or SQL over them, to learn from as well; numbers count
+    by their order of magnitude. Null labels and ids are ignored, and a document with several labels
+    gets their mean. Without any example, the model scores everything 0.5.
     """
     targets = labels.groupBy("doc_id").agg(F.avg("label").alias("label")).dropna()
     targets = targets.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -203,10 +203,11 @@ def _word_pairs(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
-    def hashed(name: str) -> Column:
-        is_number = isinstance(docs.schema[name].dataType, NumericType)
-        value = F.rint(F.log2(F.abs(docs[name].cast("double")) + 1)) if is_number else docs[name]
-        return F.xxhash64(F.lit(name), value)
+    def hashed(expression: str) -> Column:
+        value = F.expr(expression)
+        if isinstance(docs.select(value).schema[0].dataType, NumericType):
+            value = F.rint(F.log2(F.abs(value.cast("double")) + 1))
+        return F.xxhash64(F.lit(expression), value)
 
     return [F.col("text"), F.array(*map(hashed, metadata)).cast("array<long>").alias("metadata")]
 
