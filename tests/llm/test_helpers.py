@@ -18,7 +18,7 @@ from afterbell.llm.scratch import Scratch
 from afterbell.llm.words import split_words
 from tests.llm.corpora import smallest_linked, words_of
 
-unhurried = settings(deadline=None)
+unhurried = settings(deadline=None, derandomize=True)
 
 
 def groups_of(pairs) -> set[frozenset]:
