@@ -32,7 +32,7 @@ from afterbell.llm.arrays import (
     run_offsets,
     unpack,
 )
-from afterbell.llm.batches import MIB, chunks
+from afterbell.llm.batches import MIB, chunks, map_batches
 from afterbell.llm.scratch import save
 from afterbell.llm.words import split_words
 
@@ -59,7 +59,10 @@ class Growth:
     divergence test if it explains the words after it better than its parent by ``min_gain`` nats in
     all, each word being left out of the counts that predict it. A state gives its parent the
     weight of ``smoothing`` observations per distinct follower, as in Witten-Bell smoothing.
-    ``block_bytes`` and ``shard_tokens`` bound the memory of a task and do not change the model.
+
+    ``block_bytes`` and ``shard_tokens`` bound the memory of a task and do not change the model. A
+    message holds their product over the corpus's bytes in tokens, and is wasteful below a hundred.
+    The defaults need 200 MB a task and suit up to 100 GB; raise both for larger corpora.
     """
 
     max_depth: int = 4
@@ -123,11 +126,11 @@ class SuffixTree:
         # A task that is run again must cut the same blocks as the attempt that was lost.
         ordered = texts.sortWithinPartitions("doc_id", "text")
         numbered = ordered.withColumn("row", F.monotonically_increasing_id())
-        requests = numbered.mapInArrow(partial(_ask, shared, self.growth), _MESSAGE)
+        requests = map_batches(numbered, partial(_ask, shared, self.growth), _MESSAGE)
         by_shard = _by_shard(requests.unionByName(self.counts), self.states.shards)
-        answers = by_shard.mapInArrow(partial(_answer, shared, self.growth), _MESSAGE)
+        answers = map_batches(by_shard, partial(_answer, shared, self.growth), _MESSAGE)
         by_block = answers.repartition("block").sortWithinPartitions("block", "shard")
-        return by_block.mapInArrow(partial(_add_up, shared), _SCORES)
+        return map_batches(by_block, partial(_add_up, shared), _SCORES)
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -138,9 +141,9 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     texts = docs.select("text")
     states = _candidates(texts, growth)
     shared = _Shared(docs.sparkSession, states)
-    partials = texts.mapInArrow(partial(_count, shared, growth), _MESSAGE)
-    counts = save(_by_shard(partials, states.shards).mapInArrow(partial(_merge, shared), _MESSAGE))
-    tree = SuffixTree(growth, states, counts)
+    partials = map_batches(texts, partial(_count, shared, growth), _MESSAGE)
+    merged = map_batches(_by_shard(partials, states.shards), partial(_merge, shared), _MESSAGE)
+    tree = SuffixTree(growth, states, save(merged))
 
     totals, followers = _sum_by_state(tree, _tallies, 2).astype(np.int64)
     followers[_ROOT] += len(states.hot)
@@ -179,7 +182,7 @@ def _candidates(texts: DataFrame, growth: Growth) -> States:
     less than that half by it, so its reported occurrences still reach the other half.
     """
     schema = "depth int, key long, parent long, seen long"
-    reported = texts.mapInArrow(partial(_locally_frequent, growth), schema)
+    reported = map_batches(texts, partial(_locally_frequent, growth), schema)
     summed = save(reported.groupBy("depth", "key", "parent").agg(F.sum("seen").alias("seen")))
     tokens = summed.where("depth = 0").agg(F.sum("seen")).first()[0] or 0
     half = growth.min_share * tokens / 2
@@ -246,7 +249,7 @@ class _Pairs(NamedTuple):
     words: np.ndarray
     pairs_per_word: np.ndarray
     states: np.ndarray
-    counts: np.ndarray
+    counts: np.ndarray | None = None
 
     @property
     def word_of_pair(self) -> np.ndarray:
@@ -280,9 +283,9 @@ def _deal(states: States, tokens: np.ndarray) -> Iterator[tuple[int, _Pairs, np.
         yield int(shard_of[places[0]]), pairs, places[order]
 
 
-def _read_pairs(packet: bytes) -> tuple[_Pairs, list[np.ndarray]]:
-    words, per_word, states, counts, *rest = unpack(packet)
-    return _Pairs(words.view(np.uint64), per_word, states, counts), rest
+def _read_pairs(packet: bytes) -> _Pairs:
+    words, *rest = unpack(packet)
+    return _Pairs(words.view(np.uint64), *rest)
 
 
 def _messages(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -312,7 +315,7 @@ def _count(
 def _merge(shared: _Shared, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum each shard's partial counts, and credit them to all suffixes of their states."""
     for shard, messages in groupby(_read_messages(batches), itemgetter(0)):
-        parts = (_read_pairs(packet)[0] for *_, packet in messages)
+        parts = (_read_pairs(packet) for *_, packet in messages)
         pairs = _Pairs(*map(np.concatenate, zip(*parts)))
         words, numbers = np.unique(pairs.words, return_inverse=True)
         pairs, _ = _group_pairs(words, numbers[pairs.word_of_pair], pairs.states, pairs.counts)
@@ -391,14 +394,14 @@ def _sum_by_state(tree: SuffixTree, measure, width: int) -> np.ndarray:
     def sum_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, len(shared.value.keys)))
         for *_, packet in _read_messages(batches):
-            pairs, _ = _read_pairs(packet)
+            pairs = _read_pairs(packet)
             for row, values in zip(sums, measure(shared.value, pairs)):
                 row += np.bincount(pairs.states, values, len(row))
         touched = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([touched, *sums[:, touched]], names=["state", *names])
 
     schema = ", ".join(["state long", *(f"{name} double" for name in names)])
-    summed = tree.counts.mapInArrow(sum_shards, schema).groupBy("state").sum(*names).toArrow()
+    summed = map_batches(tree.counts, sum_shards, schema).groupBy("state").sum(*names).toArrow()
     touched, *values = (column.to_numpy() for column in summed.columns)
     sums = np.zeros((width, len(tree.states.keys)))
     sums[:, touched] = values
@@ -408,47 +411,53 @@ def _sum_by_state(tree: SuffixTree, measure, width: int) -> np.ndarray:
 def _ask(
     shared: _Shared, growth: Growth, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shard a block's pairs, and the block's ids ahead under a negative shard number."""
+    """Ask each shard for a block's distinct pairs, so that even the commonest one is asked once.
+
+    What ties the answers to the documents travels apart, under a negative shard number.
+    """
     for block in chunks(batches, growth.block_bytes):
-        tokens, counts = _tokens(block)
+        tokens, n_tokens = _tokens(block)
         number, ids = block["row"][0].as_py(), block["doc_id"]
-        document_of = owners(offsets_of(counts))
-        absent = ids.is_null().to_numpy(zero_copy_only=False).view(np.uint8)
-        header = pack(ids.fill_null(0).to_numpy().view(np.uint64), absent, counts)
-        messages = [(-1 - hash((number,)) % shared.value.shards, number, header)]
-        for shard, pairs, places in _deal(shared.value, tokens):
-            messages.append((shard, number, pack(*pairs, document_of[places])))
-        yield _messages(messages)
+        shards, asked, places = zip(*_deal(shared.value, tokens))
+        layout = pack(
+            ids.fill_null(0).to_numpy().view(np.uint64),
+            ids.is_null().to_numpy(zero_copy_only=False).view(np.uint8),
+            n_tokens,
+            np.concatenate([pairs.counts for pairs in asked]),
+            owners(offsets_of(n_tokens))[np.concatenate(places)],
+        )
+        questions = [(shard, number, pack(*pairs[:-1])) for shard, pairs in zip(shards, asked)]
+        yield _messages([(-1 - hash((number,)) % shared.value.shards, number, layout), *questions])
 
 
 def _answer(
     shared: _Shared, growth: Growth, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Replace each question by the counts of its words and the log probabilities of its pairs."""
     nothing = np.zeros(0, np.int64)
     for number, messages in groupby(_read_messages(batches), itemgetter(0)):
         shard = _Shard(shared.value, _Pairs(nothing.view(np.uint64), nothing, nothing, nothing))
         for _, block, packet in messages:
             if block == _COUNTS_BLOCK:
-                shard = _Shard(shared.value, _read_pairs(packet)[0])
+                shard = _Shard(shared.value, _read_pairs(packet))
                 continue
             if number >= 0:
-                asked, (documents,) = _read_pairs(packet)
+                asked = _read_pairs(packet)
                 logs = np.log10(shard.probabilities(asked, growth.smoothing)[0]).astype(np.float32)
-                seen = shard.find(asked.words)[1]
-                packet = pack(seen, asked.pairs_per_word, logs, asked.counts, documents)
+                packet = pack(shard.find(asked.words)[1], asked.pairs_per_word, logs)
             yield _messages([(number, block, packet)])
 
 
 def _add_up(shared: _Shared, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each block's answers, which follow its layout in the order of the shards, by document."""
     for _, messages in groupby(_read_messages(batches), itemgetter(1)):
-        ids, absent, n_tokens = unpack(next(messages)[2])
-        known, base, score = sums = np.zeros((3, len(ids)))
-        for *_, packet in messages:
-            seen, pairs_per_word, logs, repeats, documents = unpack(packet)
-            seen = np.repeat(seen, pairs_per_word)
-            per_pair = seen > 0, np.log10(_root_probabilities(shared.value, seen)), logs
-            for row, values in zip(sums, per_pair):
-                np.add.at(row, documents, np.repeat(values.astype(np.float64), repeats))
+        (ids, absent, n_tokens, repeats, documents), *answers = (unpack(m[2]) for m in messages)
+        seen, pairs_per_word, logs = map(np.concatenate, zip(*answers))
+        seen = np.repeat(seen, pairs_per_word)
+        known, base, score = (
+            np.bincount(documents, np.repeat(per_pair, repeats))
+            for per_pair in (seen > 0, np.log10(_root_probabilities(shared.value, seen)), logs)
+        )
         yield pa.record_batch(
             {
                 "doc_id": pa.array(ids, mask=absent > 0),
