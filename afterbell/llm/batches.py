@@ -17,7 +17,7 @@ from afterbell.llm.arrays import offsets_of, run_offsets
 
 MIB = 1 << 20
 
-# The arrays made from this much text stay in a processor's cache.
+# Enough text to make a NumPy call worthwhile; the arrays made from it take some tens of megabytes.
 CHUNK_BYTES = 2 * MIB
 
 # What every row counts for, so that a chunk of empty texts is bounded too.
@@ -102,6 +102,18 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         yield pa.concat_batches(held)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have more than ``rows`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, limit: int = 4 * MIB
 ) -> Iterator[pa.RecordBatch]:

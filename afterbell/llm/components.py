@@ -7,7 +7,6 @@ A node appears once per task, so a hub with any number of links is no hot key.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import mix, unite
-from afterbell.llm.batches import map_batches
+from afterbell.llm.batches import gathered, map_batches
 from afterbell.llm.scratch import Scratch
 
 # A task holds this many links at a time.
@@ -59,21 +58,10 @@ def with_group_minimum(
 
 
 def _local_trees(links: DataFrame, task_links: int, level: int) -> DataFrame:
-    merge = partial(_merge_links, limit=task_links, seed=level)
-    return map_batches(links.select("node", "other"), merge, "node long, component long")
-
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_trees(held, level) for held in gathered(batches, task_links))
 
-def _merge_links(
-    batches: Iterable[pa.RecordBatch], limit: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) > limit:
-            yield _trees(pa.concat_batches(held), seed)
-            held = []
-    if held:
-        yield _trees(pa.concat_batches(held), seed)
+    return map_batches(links.select("node", "other"), merge, "node long, component long")
 
 
 def _trees(links: pa.RecordBatch, seed: int) -> pa.RecordBatch:

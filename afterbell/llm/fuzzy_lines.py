@@ -7,7 +7,7 @@ in a block are linked if their edit similarity bears it out.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import count_distinct, mix, offsets_of, owners, ranges
+from afterbell.llm.arrays import count_distinct, mix, offsets_of, owners, ranges, run_offsets
 from afterbell.llm.batches import (
     annotate,
     as_lists,
@@ -42,6 +42,9 @@ _SIGNED = """document struct<doc_id: long, text_hash: long>, line_no long,
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
 
+# Counting passes over the ballots many times, so they must fit the processor's own cache.
+_SIGNED_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -61,31 +64,30 @@ class SimHash:
     def signatures(self, words: Words) -> np.ndarray:
         """Return one row of blocks per line: the majority vote of its distinct words' hashes."""
         pairs, _ = count_distinct(owners(words.offsets) << 32 | words.codes)
-        codes = pairs & 0xFFFFFFFF
-        voters = np.bincount(pairs >> 32, minlength=len(words.offsets) - 1)
-        tallies = -(-voters // _VOTES_PER_BYTE)
-        starts = np.repeat(offsets_of(voters)[:-1], tallies) + _VOTES_PER_BYTE * ranges(0, tallies)
-        hashes = words.vocabulary_hashes()
-        votes = np.empty((len(starts), -(-self.blocks // 2), 8), np.uint64)
-        for lane in range(votes.shape[1]):
-            ballots = mix(hashes, lane)[codes]
-            for bit in range(8):
-                votes[:, lane, bit] = np.add.reduceat(ballots & _LOWEST_BIT_OF_EACH_BYTE, starts)
-                ballots >>= 1
-        ayes = votes.reshape(len(starts), -1).view(np.uint8)[:, : 32 * self.blocks]
-        totals = ayes[offsets_of(tallies)[:-1]].astype(np.int32)
-        further = ranges(0, tallies) > 0
-        np.add.at(totals, owners(offsets_of(tallies))[further], ayes[further])
-        return np.packbits(totals > voters[:, None] // 2, axis=1).view(np.int32)
+        codes, line_offsets = pairs & 0xFFFFFFFF, run_offsets(pairs >> 32)
+        voters = np.diff(line_offsets)
+        # A long line is counted in several parts, which are added up afterwards.
+        parts = -(-voters // _VOTES_PER_BYTE)
+        line_of, part_no = owners(offsets_of(parts)), ranges(0, parts)
+        starts = line_offsets[line_of] + _VOTES_PER_BYTE * part_no
+        lanes = [
+            _count_ones(mix(words.vocabulary_hashes, lane).take(codes), starts)
+            for lane in range(-(-self.blocks // 2))
+        ]
+        ayes = np.hstack(lanes)[:, : 32 * self.blocks]
+        totals = ayes[part_no == 0].astype(np.min_scalar_type(voters.max()))
+        np.add.at(totals, line_of[part_no > 0], ayes[part_no > 0])
+        halves = (voters[:, None] // 2).astype(totals.dtype)
+        return np.packbits(totals > halves, axis=1).view(np.int32)
 
     def sign_lines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn documents into the place, the exact key and the signature of each worded line."""
-        for lines in chunks(map(_numbered_lines, chunks(batches))):
+        for lines in chunks(map(_numbered_lines, chunks(batches)), _SIGNED_BYTES):
             words = _normalised_words(lines["line"])
             worded = np.diff(words.offsets) > 0
             if not worded.any():
                 continue
-            words = words._replace(offsets=np.unique(words.offsets))
+            words = replace(words, offsets=np.unique(words.offsets))
             in_order = words.hashes() + mix(ranges(0, np.diff(words.offsets)))
             places = lines.select(["document", "line_no"]).filter(worded)
             keys = content_keys(in_order, words.offsets)
@@ -199,6 +201,16 @@ def _verify(texts: DataFrame, likely: DataFrame, method: SimHash, scratch: Scrat
     return connect_matches(members, items, method.edit_test, scratch, method.cell_weight)
 
 
+def _count_ones(ballots: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Count, for the run of hashes from each start, how many have each of the 64 bits set."""
+    counts, picked = np.empty((len(starts), 8), np.uint64), np.empty_like(ballots)
+    for bit in range(8):
+        np.right_shift(ballots, bit, out=picked)
+        picked &= _LOWEST_BIT_OF_EACH_BYTE
+        counts[:, bit] = np.add.reduceat(picked, starts)
+    return counts.view(np.uint8)
+
+
 def _normalised_words(lines: pa.Array) -> Words:
     return split_words(pc.utf8_lower(lines), AT_PUNCTUATION)
 

@@ -6,7 +6,7 @@ main component is compared, tile by tile, with the whole group, so that no match
 report spanning trees only, and never test two items that they know to be connected.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count
 
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import owners, run_offsets, unite
-from afterbell.llm.batches import map_groups
+from afterbell.llm.arrays import mix, owners, run_offsets, unite
+from afterbell.llm.batches import as_lists, gathered, map_batches, map_groups
 from afterbell.llm.components import connected_components
 from afterbell.llm.scratch import Scratch, lookup_side
 from afterbell.runtime import fits_broadcast
@@ -28,6 +28,11 @@ Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarr
 CELL_WEIGHT = 1024
 WEIGHT_BYTES = 16_384
 
+# These bound what a task holds while the buckets are weighed.
+_SUMMED_ROWS = 250_000
+_ITEMS_PER_SHARD = 10_000
+_SHARDS_PER_PARTITION = 8
+
 
 def connect_matches(
     members: DataFrame,
@@ -41,7 +46,7 @@ def connect_matches(
     ``members`` has ``bucket``, ``node`` and ``weight``; a node may lie in several buckets.
     ``items`` has one row per ``node``, with the columns that ``matcher`` reads.
     """
-    sizes = members.groupBy("bucket").agg(F.sum("weight").alias("total")).where("total > 1")
+    sizes = _shared_buckets(members, items.count())
     parts = sizes.select("bucket", F.ceil(F.col("total") / cell_weight).alias("parts"))
     members = scratch.save(members.join(lookup_side(scratch.save(parts)), "bucket"))
     few_members = fits_broadcast(members)
@@ -75,6 +80,45 @@ _TILES = """transform(sequence(0, if(block < stray_blocks, blocks, stray_blocks)
            int(sign(block - other)) AS side))"""
 
 
+def _shared_buckets(members: DataFrame, items: int) -> DataFrame:
+    """Return each ``bucket`` whose ``total`` weight exceeds 1.
+
+    Nearly all buckets have a single member, so a ``groupBy`` would hash and shuffle a row for each.
+    Tasks instead sum up what they see by sorting, and pass it on as one array per shard.
+    """
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(_SHARDS_PER_PARTITION * partitions, items // _ITEMS_PER_SHARD)
+
+    def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(batches, _SUMMED_ROWS):
+            buckets, totals = _sum_by_bucket(*held.columns)
+            shard_of = (mix(buckets) % shards).astype(np.min_scalar_type(shards))
+            order = np.argsort(shard_of, kind="stable")
+            runs = run_offsets(shard_of[order])
+            yield pa.record_batch(
+                {
+                    "shard": shard_of[order[runs[:-1]]].astype(np.int64),
+                    "buckets": as_lists(runs, buckets[order]),
+                    "totals": as_lists(runs, totals[order]),
+                }
+            )
+
+    def shared(batch: pa.RecordBatch) -> pa.RecordBatch:
+        buckets, totals = _sum_by_bucket(batch["buckets"].flatten(), batch["totals"].flatten())
+        return pa.record_batch({"bucket": buckets, "total": totals}).filter(totals > 1)
+
+    schema = "shard long, buckets array<long>, totals array<long>"
+    partial_sums = map_batches(members.select("bucket", "weight"), by_shard, schema)
+    return map_groups(partial_sums, "shard", shared, "bucket long, total long")
+
+
+def _sum_by_bucket(buckets: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(buckets.to_numpy())
+    in_order = buckets.to_numpy()[order]
+    starts = run_offsets(in_order)[:-1]
+    return in_order[starts], np.add.reduceat(weights.to_numpy()[order], starts)
+
+
 def _unsettled_blocks(
     split: DataFrame, components: DataFrame, scratch: Scratch, cell_weight: int
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Splitting a whole batch of texts into words at once."""
 
 import string
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ AT_WHITE_SPACE = _folding(string.whitespace)
 AT_PUNCTUATION = _folding("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
 
 
-class Words(NamedTuple):
+@dataclass(frozen=True)
+class Words:
     """The words of consecutive texts."""
 
     vocabulary: pa.Array
@@ -35,14 +37,15 @@ class Words(NamedTuple):
     offsets: np.ndarray
     """Where each text's words start in ``codes``, and where the last one's end."""
 
+    @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
-        """Return a 64-bit hash of each distinct word."""
+        """A 64-bit hash of each distinct word."""
         distinct = self.vocabulary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
 
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of every word."""
-        return self.vocabulary_hashes()[self.codes]
+        return self.vocabulary_hashes[self.codes]
 
 
 def split_words(texts: pa.Array, folding: bytes = AT_WHITE_SPACE) -> Words:

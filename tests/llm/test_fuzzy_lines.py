@@ -84,7 +84,7 @@ def test_very_long_lines_are_compared_whole(spark):
 def test_a_signature_is_the_majority_of_the_distinct_words():
     lines = [" ".join(prose(random.Random(n), n, 900)) for n in (1, 2, 7, 254, 300, 2000)]
     for line, signature in zip(lines, signatures_of(lines)):
-        hashes = split_words(pa.array([line])).vocabulary_hashes()
+        hashes = split_words(pa.array([line])).vocabulary_hashes
         ballots = np.stack([mix(hashes, lane) for lane in range(8)], axis=1).view(np.uint8)
         majority = 2 * np.unpackbits(ballots, axis=1).sum(axis=0) > len(hashes)
         ones = np.bitwise_count(signature.view(np.uint64))
