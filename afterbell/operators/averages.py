@@ -77,16 +77,17 @@ def _with_window_sums(bars: DataFrame, key: str, lengths: Sequence[int], value:
         .selectExpr("*", f"bigint({fraction} * {_BASE**2}BD) AS fraction")
         .selectExpr("*", *(f"coalesce({cut}, 0) AS {limb}_1" for limb, cut in _LIMBS.items()))
     )
-
-    def over_last(n: int, aggregate: str) -> str:
-        return f"{aggregate} {so_far(key)} - coalesce({aggregate} {so_far(key, rows_back=n)}, 0)"
-
+    running = {"count": f"count({value})", **{limb: f"sum({limb}_1)" for limb in _LIMBS}}
+    totals = [f"{total} {so_far(key)} AS all_{name}" for name, total in running.items()]
     sums = [f"if({value} IS NULL, NULL, coalesce(rest, 0)) AS rest_1"]
     for n in sorted(set(lengths) - {1}):
-        mean_rest = f"coalesce(sum(rest / {n}) {by_date(key, frame=f'ROWS {n - 1} PRECEDING')}, 0)"
-        sums += [f"{over_last(n, f'sum({limb}_1)')} AS {limb}_{n}" for limb in _LIMBS]
-        sums.append(f"if({over_last(n, f'count({value})')} = {n}, {mean_rest}, NULL) AS rest_{n}")
-    return split.selectExpr("*", *sums)
+        before, within = so_far(key, rows_back=n), by_date(key, frame=f"ROWS {n - 1} PRECEDING")
+        totals += [f"{total} {before} AS {name}_before_{n}" for name, total in running.items()]
+        totals.append(f"sum(rest / {n}) {within} AS mean_rest_{n}")
+        sums += [f"all_{limb} - coalesce({limb}_before_{n}, 0) AS {limb}_{n}" for limb in _LIMBS]
+        is_full = f"all_count - count_before_{n} = {n}"
+        sums.append(f"if({is_full}, coalesce(mean_rest_{n}, 0), NULL) AS rest_{n}")
+    return split.selectExpr("*", *totals).selectExpr("*", *sums)
 
 
 def _mean(n: int) -> str:

@@ -17,7 +17,7 @@ from afterbell.operators.averages import with_moving_averages
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.sessions import latest_date
 from afterbell.operators.upsert import as_incoming, as_loaded, merge
-from afterbell.runtime import broadcast_if_small, materialize
+from afterbell.runtime import fits_broadcast, materialize
 from afterbell.schemas import PRICES, STOCK_VALUES
 from afterbell.sinks.store import SEGMENT, TableStore, Write, clustered
 
@@ -153,7 +153,7 @@ class SegmentedHistory(PriceHistory):
         rewritten = {segment for segment, has_stale, _ in needs if has_stale}
         if not rewritten:
             return
-        months = broadcast_if_small(months)
+        months = F.broadcast(months) if fits_broadcast(months) else months
         stored = self.read_segments(store, rewritten).join(months, place, "left")
         lead_in = (
             self.read_segments(store, {segment for segment, _, has_lead_in in needs if has_lead_in})
