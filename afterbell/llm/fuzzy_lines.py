@@ -169,11 +169,9 @@ def _repeats(texts: DataFrame, method: SimHash) -> DataFrame:
             F.first("signature").alias("signature"),
         )
         distinct = scratch.save(distinct.withColumn("node", F.monotonically_increasing_id()))
-        blocks = distinct.selectExpr("node", "posexplode(signature)").selectExpr(
-            "shiftleft(bigint(pos), 32) + col AS bucket", "node", "1 AS weight"
-        )
-        items = distinct.select("node", "signature")
-        likely = connect_matches(blocks, items, method.signature_test, scratch, method.cell_weight)
+        blocks = ", ".join(f"signature[{n}] + {n << 32}L" for n in range(method.blocks))
+        items = distinct.selectExpr("node", f"array({blocks}) buckets", "1 weight", "signature")
+        likely = connect_matches(items, method.signature_test, scratch, method.cell_weight)
         likely = scratch.save(distinct.join(lookup_side(likely), "node"))
         verified = _verify(texts, likely, method, scratch)
         groups = scratch.save(with_group_minimum(likely, verified, "place", scratch))
@@ -188,17 +186,15 @@ def _repeats(texts: DataFrame, method: SimHash) -> DataFrame:
 
 def _verify(texts: DataFrame, likely: DataFrame, method: SimHash, scratch: Scratch) -> DataFrame:
     """Split the groups that the signatures suggest into those that the lines bear out."""
-    line = F.struct("place.line_no", "node", "signature", F.col("component").alias("bucket"))
+    line = F.struct("place.line_no", "node", "signature", "component")
     wanted = likely.groupBy("place.document").agg(F.collect_list(line).alias("wanted"))
     fetched = texts.join(lookup_side(scratch.save(wanted)), "document")
     picked = annotate(fetched, ["text", "wanted.line_no"], "line array<string>", _pick_lines)
     full = picked.selectExpr("inline(arrays_zip(wanted, line))").select("wanted.*", "line")
     full = scratch.save(full.dropDuplicates(["node"]))
-    members = full.selectExpr(
-        "bucket", "node", f"1 + octet_length(line) DIV {WEIGHT_BYTES} AS weight"
-    )
-    items = full.select("node", "signature", "line")
-    return connect_matches(members, items, method.edit_test, scratch, method.cell_weight)
+    weight = f"1 + octet_length(line) DIV {WEIGHT_BYTES} AS weight"
+    items = full.selectExpr("node", "array(component) AS buckets", weight, "signature", "line")
+    return connect_matches(items, method.edit_test, scratch, method.cell_weight)
 
 
 def _count_ones(ballots: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -28,32 +28,28 @@ Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarr
 CELL_WEIGHT = 1024
 WEIGHT_BYTES = 16_384
 
-# These bound what a task holds while the buckets are weighed.
-_SUMMED_ROWS = 250_000
+# While the buckets are weighed, a task holds the keys of about this many items.
 _ITEMS_PER_SHARD = 10_000
 _SHARDS_PER_PARTITION = 8
 
 
 def connect_matches(
-    members: DataFrame,
-    items: DataFrame,
-    matcher: Matcher,
-    scratch: Scratch,
-    cell_weight: int = CELL_WEIGHT,
+    items: DataFrame, matcher: Matcher, scratch: Scratch, cell_weight: int = CELL_WEIGHT
 ) -> DataFrame:
     """Return ``node`` and ``component`` for the items that match another one of some bucket.
 
-    ``members`` has ``bucket``, ``node`` and ``weight``; a node may lie in several buckets.
-    ``items`` has one row per ``node``, with the columns that ``matcher`` reads.
+    ``items`` has one row per ``node``, with the array of the ``buckets`` that it lies in, its
+    ``weight``, and the columns that ``matcher`` reads.
     """
-    sizes = _shared_buckets(members, items.count())
+    sizes, payloads = _shared_buckets(items), items.drop("buckets", "weight")
     parts = sizes.select("bucket", F.ceil(F.col("total") / cell_weight).alias("parts"))
+    members = items.selectExpr("explode_outer(buckets) AS bucket", "node", "weight")
     members = scratch.save(members.join(lookup_side(scratch.save(parts)), "bucket"))
     few_members = fits_broadcast(members)
 
     def compare(placed: DataFrame, cells: str) -> DataFrame:
-        loaded = items.join(F.broadcast(placed) if few_members else placed, "node")
-        dealt = loaded.selectExpr(*items.columns, "label", f"inline({cells})")
+        loaded = payloads.join(F.broadcast(placed) if few_members else placed, "node")
+        dealt = loaded.selectExpr(*payloads.columns, "label", f"inline({cells})")
         link = partial(_link_cells, matcher)
         return scratch.save(map_groups(dealt, "cell", link, "node long, other long"))
 
@@ -80,18 +76,19 @@ _TILES = """transform(sequence(0, if(block < stray_blocks, blocks, stray_blocks)
            int(sign(block - other)) AS side))"""
 
 
-def _shared_buckets(members: DataFrame, items: int) -> DataFrame:
+def _shared_buckets(items: DataFrame) -> DataFrame:
     """Return each ``bucket`` whose ``total`` weight exceeds 1.
 
     Nearly all buckets have a single member, so a ``groupBy`` would hash and shuffle a row for each.
     Tasks instead sum up what they see by sorting, and pass it on as one array per shard.
     """
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(_SHARDS_PER_PARTITION * partitions, items // _ITEMS_PER_SHARD)
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(_SHARDS_PER_PARTITION * partitions, items.count() // _ITEMS_PER_SHARD)
 
     def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in gathered(batches, _SUMMED_ROWS):
-            buckets, totals = _sum_by_bucket(*held.columns)
+        for held in gathered(batches, _ITEMS_PER_SHARD):
+            weights = held["weight"].take(held["buckets"].value_parent_indices())
+            buckets, totals = _sum_by_bucket(held["buckets"].flatten(), weights)
             shard_of = (mix(buckets) % shards).astype(np.min_scalar_type(shards))
             order = np.argsort(shard_of, kind="stable")
             runs = run_offsets(shard_of[order])
@@ -108,7 +105,7 @@ def _shared_buckets(members: DataFrame, items: int) -> DataFrame:
         return pa.record_batch({"bucket": buckets, "total": totals}).filter(totals > 1)
 
     schema = "shard long, buckets array<long>, totals array<long>"
-    partial_sums = map_batches(members.select("bucket", "weight"), by_shard, schema)
+    partial_sums = map_batches(items.select("buckets", "weight"), by_shard, schema)
     return map_groups(partial_sums, "shard", shared, "bucket long, total long")
 
 

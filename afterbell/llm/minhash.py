@@ -159,9 +159,8 @@ def _verdicts(docs: DataFrame, method: MinHash) -> DataFrame:
         sketched = annotate(texts, ["text"], _SKETCHED, method.sketch_texts).drop("text")
         sketched = scratch.save(sketched)
         sets = scratch.save(_distinct_sets(sketched))
-        banded = sets.selectExpr("explode(bands) AS bucket", "node", "1 AS weight")
-        sketches = sets.select("node", "sketch")
-        likely = connect_matches(banded, sketches, method.sketch_test, scratch, method.cell_weight)
+        banded = sets.selectExpr("node", "bands AS buckets", "1 AS weight", "sketch")
+        likely = connect_matches(banded, method.sketch_test, scratch, method.cell_weight)
         confirmed = _confirm(texts, sets.join(likely, "node"), method, scratch)
         groups = with_group_minimum(sets, confirmed, "document", scratch)
         leaders = sets.join(groups, "node", "left").where("copies > 1 OR lowest IS NOT NULL")
@@ -194,14 +193,12 @@ def _confirm(texts: DataFrame, likely: DataFrame, method: MinHash, scratch: Scra
         "document",
         "node",
         "sketch",
-        "component AS bucket",
+        "array(component) AS buckets",
         f"1 + 8 * n_shingles DIV {WEIGHT_BYTES} AS weight",
     )
     fetched = texts.join(lookup_side(scratch.save(wanted)), "document")
     full = annotate(
         fetched, ["text"], "shingles array<long>", lambda t: [as_lists(*method.shingle_sets(t))]
     )
-    full = scratch.save(full.drop("text"))
-    members = full.select("bucket", "node", "weight")
-    items = full.select("node", "sketch", "shingles")
-    return connect_matches(members, items, method.full_test, scratch, method.cell_weight)
+    items = scratch.save(full.drop("text", "document"))
+    return connect_matches(items, method.full_test, scratch, method.cell_weight)

@@ -91,9 +91,9 @@ def test_a_bucket_far_larger_than_a_cell_loses_no_match(spark, as_if_large):
         return lambda left, right: abs(value[left] - value[right]) <= 1
 
     items = spark.createDataFrame(list(enumerate(values)), "node long, value long")
-    members = items.selectExpr("7L AS bucket", "node", "1 AS weight")
+    items = items.selectExpr("*", "array(7L) AS buckets", "1 AS weight")
     with Scratch(spark) as scratch:
-        found = connect_matches(members, items, adjacent, scratch, cell_weight=20).collect()
+        found = connect_matches(items, adjacent, scratch, cell_weight=20).collect()
     expected = smallest_linked(len(values), lambda a, b: abs(values[a] - values[b]) <= 1)
     assert groups_of(found) == groups_of(enumerate(expected))
 
