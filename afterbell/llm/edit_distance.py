@@ -1,15 +1,43 @@
 """Exact tests of the Levenshtein distance that are quick for similar texts of any length."""
 
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+# Two texts, and the number of edits allowed between them.
+Trial = tuple[str, str, int]
+
 _ANCHOR_CHARACTERS = 16
 
+# From this length on, a rough alignment costs less than the band that it may spare.
+_LONG_TEXT = 2000
+
+# The bits of the integer in which bands lie side by side, and the characters compared at a time.
+_PACK_BITS = 1 << 13
+_COMPARED_CELLS = 1 << 20
+
 
 def within_distance(one: str, other: str, allowed: int) -> bool:
     """Whether at most ``allowed`` insertions, deletions and substitutions separate two texts."""
-    if abs(len(one) - len(other)) > allowed:
-        return False
-    return _upper_bound(one, other) <= allowed or edit_distance(one, other) <= allowed
+    return bool(each_within_distance([(one, other, allowed)])[0])
+
+
+def each_within_distance(trials: Sequence[Trial]) -> np.ndarray:
+    """Answer ``within_distance`` for many trials; those of similar length share one pass."""
+    passed, undecided = np.zeros(len(trials), bool), {}
+    for number, (one, other, allowed) in enumerate(trials):
+        shorter, longer = sorted((one, other), key=len)
+        if len(longer) - len(shorter) > allowed:
+            continue
+        if len(longer) >= _LONG_TEXT and _upper_bound(one, other) <= allowed:
+            passed[number] = True
+        else:
+            undecided[number] = shorter, longer, min(allowed, len(longer))
+    for pack in _packs(undecided):
+        passed[pack] = _within_bands([undecided[number] for number in pack])
+    return passed
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -32,6 +60,75 @@ def edit_distance(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def _packs(trials: dict[int, Trial]) -> Iterator[list[int]]:
+    """Group the numbers of trials of about one length, as many as have room in one integer."""
+    sizes = {number: len(longer) for number, (_, longer, _) in trials.items()}
+    order, start = sorted(sizes, key=sizes.get, reverse=True), 0
+    while start < len(order):
+        longest = order[start]
+        fitting = order[start : start + 1 + _PACK_BITS // _lane_bits([trials[longest]])]
+        pack = [number for number in fitting if 2 * sizes[number] >= sizes[longest]]
+        start += len(pack)
+        yield pack
+
+
+def _lane_bits(trials: Sequence[Trial]) -> int:
+    """Return whole bytes' worth of bits that hold any band and a guard bit, or two counters."""
+    needed = max(max(allowed, 2 * len(longer).bit_length()) for _, longer, allowed in trials) + 2
+    return -(-needed // 8) * 8
+
+
+def _within_bands(trials: Sequence[Trial]) -> list[bool]:
+    """Run the banded recurrence of Hyyrö (Nordic J. Computing 2003) for all trials at once.
+
+    An alignment of k edits stays within k + 1 diagonals. Each trial's diagonals take one lane of
+    a large integer, whose top bit stops carries. The shorter text of a trial comes first.
+    """
+    width = _lane_bits(trials)
+    surplus = [len(longer) - len(shorter) for shorter, longer, _ in trials]
+    margins = [(width - 2 - extra) // 2 for extra in surplus]
+    starts = range(0, width * len(trials), width)
+    goals = [sum(place) for place in zip(starts, margins, surplus)]
+    bands = sum((1 << width - 1) - 1 << start for start in starts)
+    falls = sum((1 << margin) - 1 << start for start, margin in zip(starts, margins))
+    rises, on_goals, costs = bands ^ falls, sum(1 << goal for goal in goals), 0
+    for equal in _equal_characters(trials, margins, width):
+        level = (((equal & rises) + rises ^ rises) | equal | falls) & bands
+        row_rises = falls | bands ^ (level | rises)
+        next_level = level >> 1 & bands
+        rises = level & rises | bands ^ (next_level | row_rises)
+        falls = next_level & row_rises
+        costs += on_goals ^ level & on_goals
+    counter = (1 << width // 2) - 1
+    return [
+        extra + (costs >> goal & counter) <= allowed
+        for (*_, allowed), extra, goal in zip(trials, surplus, goals)
+    ]
+
+
+def _equal_characters(trials: Sequence[Trial], margins: Sequence[int], width: int) -> Iterator[int]:
+    """Yield, for each place in the shorter texts, the diagonals on which the longer ones agree.
+
+    Both texts of a trial are padded at the end alike, which leaves their distance as it is.
+    """
+    steps = max(len(shorter) for shorter, *_ in trials) or 1
+    across = _code_points([shorter for shorter, *_ in trials], steps)
+    indented = [" " * margin + longer for margin, (_, longer, _) in zip(margins, trials)]
+    down = sliding_window_view(_code_points(indented, steps + width - 1), width, axis=1)
+    stride = 1 + _COMPARED_CELLS // (width * len(trials))
+    for first in range(0, steps, stride):
+        part = slice(first, first + stride)
+        bits = np.packbits(down[:, part] == across[:, part, None], bitorder="little")
+        lanes = bits.view(f"V{width // 8}").reshape(len(trials), -1)
+        for step in lanes.T.ravel().view(f"V{width // 8 * len(trials)}").tolist():
+            yield int.from_bytes(step, "little")
+
+
+def _code_points(texts: Sequence[str], length: int) -> np.ndarray:
+    points = np.array(texts, f"U{length}").view(np.uint32).reshape(len(texts), length)
+    return points.astype(np.min_scalar_type(points.max()))
+
+
 def _upper_bound(one: str, other: str) -> int:
     """Align the texts on a passage from the middle that both have, and add up the two halves."""
     if one == other:

@@ -8,7 +8,6 @@ report spanning trees only, and never test two items that they know to be connec
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -151,23 +150,28 @@ def _unsettled_blocks(
 def _link_cells(matcher: Matcher, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Test each row against the next one of its cell, then the next but one, and so on.
 
-    A cell drops out once it is connected. Rows on the same side of a tile are not compared.
+    A cell drops out once it is connected. Rows on the same side of a tile are not compared. Few
+    pairs are left at the wider gaps, so several of those are tested in one call.
     """
     matches = matcher(batch)
     cells = run_offsets(batch["cell"].to_numpy())
     cell_of, side = owners(cells), batch["side"].to_numpy()
     labels, label_of = np.unique(batch["label"].to_numpy(), return_inverse=True)
     roots, root_of = np.arange(len(labels)), label_of
-    active = np.arange(len(batch))
-    for gap in count(1):
-        active = active[active + gap < cells[cell_of[active] + 1]]
-        if not len(active):
-            break
-        apart = root_of[active] != root_of[active + gap]
-        left = active[apart & (side[active] * side[active + gap] <= 0)]
-        left = left[matches(left, left + gap)] if len(left) else left
+    active, gap = np.arange(len(batch)), 0
+    while len(active):
+        pairs, room = [], len(batch)
+        for gap in range(gap + 1, gap + 2 + gap // 4):
+            active = active[active + gap < cells[cell_of[active] + 1]]
+            apart = root_of[active] != root_of[active + gap]
+            left = active[apart & (side[active] * side[active + gap] <= 0)]
+            pairs.append([left, left + gap])
+            if (room := room - len(left)) < len(batch) // 2:
+                break
+        tried = np.hstack(pairs)
+        left, right = tried[:, matches(*tried)] if tried.size else tried
         if len(left):
-            roots = unite(roots, label_of[left], label_of[left + gap])
+            roots = unite(roots, label_of[left], label_of[right])
             root_of = roots[label_of]
             mixed = np.logical_or.reduceat(root_of != root_of[cells[cell_of]], cells[:-1])
             active = active[mixed[cell_of[active]]]
