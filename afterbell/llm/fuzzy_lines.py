@@ -2,8 +2,12 @@
 
 Every distinct normalised line gets a SimHash (Charikar, STOC 2002) of its words, cut into blocks
 of 32 bits. By the pigeonhole principle, two signatures that differ in fewer bits than there are
-blocks agree on a whole block, and most that differ in a few dozen bits do so too. Lines that meet
-in a block are linked if their edit similarity bears it out.
+blocks agree on a whole block. Lines that meet in a block are linked if their edit similarity bears
+it out.
+
+Where all words vote, one changed word in twenty flips a bit in most blocks. So the signature goes
+on with sparse blocks, in each of which only three sampled pairs of adjacent words vote. An edit
+spoils the sparse blocks whose voters it touches, and leaves the others whole.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,7 +33,7 @@ from afterbell.llm.batches import (
 )
 from afterbell.llm.components import with_group_minimum
 from afterbell.llm.documents import document_key, keyed_texts
-from afterbell.llm.edit_distance import within_distance
+from afterbell.llm.edit_distance import Trial, each_within_distance
 from afterbell.llm.matching import CELL_WEIGHT, WEIGHT_BYTES, connect_matches
 from afterbell.llm.scratch import Scratch, lookup_side, save
 from afterbell.llm.words import AT_PUNCTUATION, Words, content_keys, split_words
@@ -51,18 +55,29 @@ class SimHash:
     """What counts as the same line, and how such lines are looked for.
 
     A line is normalised to its lower-cased words, without ASCII punctuation, joined by single
-    spaces. Two are linked if their signatures agree in one of ``blocks`` blocks, differ in at most
-    ``max_differing`` of all their bits, and the edit distance leaves at least ``min_percent``
-    percent of the longer line unchanged. More blocks find more pairs at a higher cost.
+    spaces. Its signature has ``dense_blocks`` and then ``sparse_blocks`` blocks. Two lines are
+    linked if their signatures agree in a block, differ in at most ``max_differing`` of all their
+    bits, and the edit distance leaves at least ``min_percent`` percent of the longer line
+    unchanged. More blocks find more pairs at a higher cost.
     """
 
     min_percent: int = 90
-    blocks: int = 16
+    dense_blocks: int = 8
+    sparse_blocks: int = 8
     max_differing: float = 0.25
     cell_weight: int = CELL_WEIGHT
 
+    @property
+    def blocks(self) -> int:
+        """The number of blocks in a signature."""
+        return self.dense_blocks + self.sparse_blocks
+
     def signatures(self, words: Words) -> np.ndarray:
-        """Return one row of blocks per line: the majority vote of its distinct words' hashes."""
+        """Return one row of blocks for each line, which must have a word."""
+        return np.hstack([self._dense_votes(words), self._sparse_votes(words)])
+
+    def _dense_votes(self, words: Words) -> np.ndarray:
+        """Return the bitwise majority of the hashes of each line's distinct words."""
         pairs, _ = count_distinct(owners(words.offsets) << 32 | words.codes)
         codes, line_offsets = pairs & 0xFFFFFFFF, run_offsets(pairs >> 32)
         voters = np.diff(line_offsets)
@@ -72,14 +87,27 @@ class SimHash:
         starts = line_offsets[line_of] + _VOTES_PER_BYTE * part_no
         lanes = [
             _count_ones(mix(words.vocabulary_hashes, lane).take(codes), starts)
-            for lane in range(-(-self.blocks // 2))
+            for lane in range(-(-self.dense_blocks // 2))
         ]
-        ayes = np.hstack(lanes)[:, : 32 * self.blocks]
+        ayes = np.hstack(lanes)[:, : 32 * self.dense_blocks]
         totals = ayes[part_no == 0].astype(np.min_scalar_type(voters.max()))
         np.add.at(totals, line_of[part_no > 0], ayes[part_no > 0])
         halves = (voters[:, None] // 2).astype(totals.dtype)
         return np.packbits(totals > halves, axis=1).view(np.int32)
 
+    def _sparse_votes(self, words: Words) -> np.ndarray:
+        """Return the bitwise majority of the pairs that come first in a block's three orders."""
+        halves, starts = words.hashes().view(np.uint32), words.offsets[:-1]
+        before = np.roll(halves[::2], 1)
+        before[starts] = 0
+        pairs = before ^ halves[1::2]
+        orders = mix(np.arange(3 * self.sparse_blocks)).astype(np.uint32) | 1
+        voters = np.empty((len(orders), len(starts)), np.uint32)
+        for order, first in zip(orders, voters):
+            np.minimum.reduceat(pairs * order, starts, out=first)
+        one, two, three = np.split(mix(voters).astype(np.int32), 3)
+        return (one & two | one & three | two & three).T
+
     def sign_lines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn documents into the place, the exact key and the signature of each worded line."""
         for lines in chunks(map(_numbered_lines, chunks(batches)), _SIGNED_BYTES):
@@ -111,14 +139,13 @@ class SimHash:
         """Return the test that verifies, by edit distance, the pairs whose signatures pass."""
         plausible, lines = self.signature_test(batch), batch["line"].to_pylist()
 
-        def similar(one: str, other: str) -> bool:
-            allowed = max(len(one), len(other)) * (100 - self.min_percent) // 100
-            return within_distance(one, other, allowed)
+        def trial(one: str, other: str) -> Trial:
+            return one, other, max(len(one), len(other)) * (100 - self.min_percent) // 100
 
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             passed = plausible(left, right)
             pairs = zip(left[passed], right[passed])
-            passed[passed] = [similar(lines[a], lines[b]) for a, b in pairs]
+            passed[passed] = each_within_distance([trial(lines[a], lines[b]) for a, b in pairs])
             return passed
 
         return test

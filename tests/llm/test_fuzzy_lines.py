@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from afterbell.llm.arrays import mix
 from afterbell.llm.edit_distance import edit_distance
@@ -81,21 +82,28 @@ def test_very_long_lines_are_compared_whole(spark):
     assert by_id(remove_repeated_lines(documents(spark, texts)), "n_removed_lines") == [0, 1, 0]
 
 
-def test_a_signature_is_the_majority_of_the_distinct_words():
+def test_the_dense_blocks_are_the_majority_of_the_distinct_words():
     lines = [" ".join(prose(random.Random(n), n, 900)) for n in (1, 2, 7, 254, 300, 2000)]
     for line, signature in zip(lines, signatures_of(lines)):
         hashes = split_words(pa.array([line])).vocabulary_hashes
-        ballots = np.stack([mix(hashes, lane) for lane in range(8)], axis=1).view(np.uint8)
+        ballots = np.stack([mix(hashes, lane) for lane in range(4)], axis=1).view(np.uint8)
         majority = 2 * np.unpackbits(ballots, axis=1).sum(axis=0) > len(hashes)
-        ones = np.bitwise_count(signature.view(np.uint64))
-        assert ones.tolist() == majority.reshape(8, 64).sum(axis=1).tolist()
+        ones = np.bitwise_count(signature[:8].view(np.uint64))
+        assert ones.tolist() == majority.reshape(4, 64).sum(axis=1).tolist()
 
 
-def test_most_paragraphs_with_one_changed_word_share_a_block():
+def test_a_signature_does_not_depend_on_the_lines_around_it():
+    lines = ["one", "one two", "two one", " ".join(prose(random.Random(9), 500))]
+    alone = np.vstack([signatures_of([line]) for line in lines])
+    assert (signatures_of(lines) == alone).all()
+
+
+@pytest.mark.parametrize("length, changes", [(10, 1), (20, 1), (40, 3), (80, 1), (80, 6)])
+def test_most_lines_with_a_few_changed_words_share_a_block(length, changes):
     chance = random.Random(8)
-    lines = [prose(chance, 80) for _ in range(300)]
+    lines = [prose(chance, length) for _ in range(300)]
     before = signatures_of([" ".join(words) for words in lines])
-    after = signatures_of([" ".join(edited(chance, words, 1)) for words in lines])
+    after = signatures_of([" ".join(edited(chance, words, changes)) for words in lines])
     assert (before == after).any(axis=1).mean() > 0.9
     assert not (before == np.roll(before, 1, axis=0)).any()
 
