@@ -1,11 +1,13 @@
 """Finding benchmark text in training documents, and removing the spans or the documents.
 
 The benchmark's normalised n-grams are broadcast as a hash set. Every window of every document is
-looked up in it, and each hit is verified word by word. The corpus is never shuffled. A benchmark
-that is too large for one broadcast is cut into slices, with one scan for each.
+looked up in it, and each hit is verified word by word. That needs no shuffle. A benchmark that is
+too large for one broadcast is cut into slices, with one scan for each. Only the hits are saved
+between the scans, and the last scan joins them to the documents.
 """
 
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import count_distinct, mix, offsets_of, ranges, reduce_segments
 from afterbell.llm.batches import MIB, annotate, as_lists, from_lists, unused_name
-from afterbell.llm.scratch import save
+from afterbell.llm.scratch import Scratch, lookup_side, save
 from afterbell.llm.words import (
     AT_PUNCTUATION,
     cut_words,
@@ -34,6 +36,9 @@ SLICE_BYTES = 8 * MIB
 _FINDINGS = ("n_words", "n_hit", "item_ids", "spans", "contaminated")
 _SCANNED = """struct<n_words: long, n_hit: long, item_ids: array<string>,
                      word_spans: array<long>, spans: array<struct<start: int, end: int>>>"""
+_HITS = ("word_spans", "item_ids")
+_NO_HITS = f"CAST(NULL AS {_SCANNED})"
+_TEXT_DIGEST = "unhex(sha2(text, 256))"
 
 
 def find_contamination(
@@ -92,15 +97,38 @@ def _scan(
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     slices, found = -(-size // slice_bytes), unused_name()
-    scanned = docs.withColumn(found, F.lit(None).cast(_SCANNED))
-    for number in range(slices):
+
+    def index_of(number: int) -> Broadcast:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number)
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(part.toArrow(), window))
-        # Saving between the scans keeps one slice in memory at a time.
-        scanned = save(scanned) if number else scanned
-        inputs = ["text", f"{found}.word_spans", f"{found}.item_ids"]
-        scanned = annotate(scanned, inputs, f"{found} {_SCANNED}", partial(_scan_texts, index))
-    return scanned, found
+        return docs.sparkSession.sparkContext.broadcast(_build_index(part.toArrow(), window))
+
+    marked = docs.withColumn(found, F.expr(_NO_HITS))
+    if slices > 1:
+        digest = unused_name()
+        hits = _saved_hits(docs, map(index_of, range(1, slices))).toDF(digest, found)
+        is_same_text = F.expr(_TEXT_DIGEST) == F.col(digest)
+        marked = docs.join(lookup_side(hits), is_same_text, "left").drop(digest)
+    return _scan_slice(marked, index_of(0), found), found
+
+
+def _scan_slice(docs: DataFrame, index: Broadcast, found: str) -> DataFrame:
+    """Complete the column ``found``, which holds the hits of other slices, by those of one more."""
+    inputs = ["text", *(f"{found}.{name}" for name in _HITS)]
+    return annotate(docs, inputs, f"{found} {_SCANNED}", partial(_scan_texts, index))
+
+
+def _saved_hits(docs: DataFrame, indexes: Iterable[Broadcast]) -> DataFrame:
+    """Return the digest and the hits of each text that has any, holding one index at a time."""
+    texts, parts = docs.selectExpr("text", f"{_NO_HITS} AS found"), []
+    with Scratch(docs.sparkSession) as scratch:
+        for index in indexes:
+            hit = _scan_slice(texts, index, "found").where("found.n_hit > 0")
+            hit = hit.selectExpr(f"{_TEXT_DIGEST} AS digest", "found.*")
+            parts.append(scratch.save(hit.select("digest", *_HITS)))
+            index.destroy()
+        # Copies of a text have equal hits, so each set holds one entry per slice at most.
+        merged = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in _HITS))
+        return save(reduce(DataFrame.union, parts).groupBy("digest").agg(merged.alias("hits")))
 
 
 def _build_index(items: pa.Table, window: int) -> dict:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from afterbell.llm import decontamination
+from afterbell.llm import decontamination, scratch
 from afterbell.llm.decontamination import (
     cut_contaminated_spans,
     drop_contaminated,
@@ -51,6 +51,24 @@ def test_overlapping_items_of_every_length_in_any_number_of_slices(spark, slice_
     assert_same_rows(found.select(expected.column_names), expected)
 
 
+def test_only_hits_are_saved_between_slices(spark, monkeypatch, as_if_large):
+    saved, write = [], scratch._write
+
+    def write_and_note(rows, path):
+        table = write(rows, path)
+        saved.append((table.columns, table.count()))
+        return table
+
+    items = [f"item number {number}" for number in range(6)]
+    leaks = [" and ".join(items)] * 3 + items
+    docs = documents(spark, [*leaks, None, *["clean"] * 50], "digest", "found", "hits").coalesce(2)
+    tests = benchmark(spark, *enumerate(items)).coalesce(1)
+    monkeypatch.setattr(scratch, "_write", write_and_note)
+    sliced = find_contamination(docs, tests, slice_bytes=30)
+    assert sorted(sliced.collect()) == sorted(find_contamination(docs, tests).collect())
+    assert saved and all("text" not in columns and rows <= len(leaks) for columns, rows in saved)
+
+
 def test_spans_are_characters_and_can_be_cut(spark):
     texts = ["é😀 Red FOX, red fox! và red-fox", "red", "fox", None, "red fox"]
     docs, tests = documents(spark, texts).coalesce(1), benchmark(spark, (1, "red fox"))
