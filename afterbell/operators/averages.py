@@ -3,9 +3,11 @@
 A floating-point sum of equal prices may come out below the price itself. So every value is cut
 into four whole numbers of nine digits, eighteen on either side of the point, and a window's sum is
 the difference of two running totals of each. What a value has beyond those places, which no real
-price does, is its ``rest``; a sliding frame adds that up, so it disturbs no other window.
+price does, is its ``rest``. Rests are added up in short blocks and never subtracted, so a huge one
+disturbs no other window.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -80,16 +82,28 @@ def _with_window_sums(bars: DataFrame, key: str, lengths: Sequence[int], value:
     running = {"count": f"count({value})", **{limb: f"sum({limb}_1)" for limb in _LIMBS}}
     totals = [f"{total} {so_far(key)} AS all_{name}" for name, total in running.items()]
     sums = [f"if({value} IS NULL, NULL, coalesce(rest, 0)) AS rest_1"]
+    block = math.isqrt(2 * max(lengths))
+    for width in sorted({block, *(n % block for n in lengths if n > 1)} - {0}):
+        within = by_date(key, frame=f"ROWS {width - 1} PRECEDING")
+        totals.append(f"sum(rest / {width}) {within} AS block_{width}")
     for n in sorted(set(lengths) - {1}):
-        before, within = so_far(key, rows_back=n), by_date(key, frame=f"ROWS {n - 1} PRECEDING")
+        before = so_far(key, rows_back=n)
         totals += [f"{total} {before} AS {name}_before_{n}" for name, total in running.items()]
-        totals.append(f"sum(rest / {n}) {within} AS mean_rest_{n}")
         sums += [f"all_{limb} - coalesce({limb}_before_{n}, 0) AS {limb}_{n}" for limb in _LIMBS]
         is_full = f"all_count - count_before_{n} = {n}"
-        sums.append(f"if({is_full}, coalesce(mean_rest_{n}, 0), NULL) AS rest_{n}")
+        sums.append(f"if({is_full}, {_mean_rest(key, n, block)}, NULL) AS rest_{n}")
     return split.selectExpr("*", *totals).selectExpr("*", *sums)
 
 
+def _mean_rest(key: str, n: int, block: int) -> str:
+    """Piece n bars together from blocks; Spark would add up a frame of n anew for every row."""
+    widths = {back: min(block, n - back) for back in range(0, n, block)}
+    return " + ".join(
+        f"coalesce(lag(block_{width}, {back}) {by_date(key)}, 0) * {width / n}D"
+        for back, width in widths.items()
+    )
+
+
 def _mean(n: int) -> str:
     return f"{_in_nanos(*(f'{limb}_{n}' for limb in _LIMBS))} / {n * _BASE}D + rest_{n}"
 

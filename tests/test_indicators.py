@@ -66,6 +66,20 @@ def test_extreme_values_are_averaged_and_disturb_no_other_window(spark):
     assert (found[5], found[-1]) == (2.5, 1.1)
 
 
+def test_extreme_values_count_once_in_windows_of_any_length(spark):
+    chance, lengths = random.Random(3), [7, 23, 50]
+    series = {
+        "HUGE": [chance.uniform(1, 9) * 1e30 for _ in range(120)],
+        "TINY": [chance.uniform(1, 9) * 1e-30 for _ in range(120)],
+        "SPIKE": [1e300 if place == 60 else 1e20 * (1 + place) for place in range(120)],
+    }
+    averaged = with_moving_averages(bars_of(spark, series), "symbol", lengths)
+    for n in lengths:
+        for symbol, found in column(averaged, f"ma_{n}").items():
+            expected = exact_means(series[symbol], n)
+            assert found == [mean and pytest.approx(mean, rel=1e-14, abs=0) for mean in expected]
+
+
 def test_a_flat_series_equals_its_mean_at_any_precision(spark):
     closes = (0.1234567891, 1e15 + 0.5, 7e-9, 1 / 3000, 1.7e308, 3e-300)
     series = {str(close): [close] * 25 for close in closes}
