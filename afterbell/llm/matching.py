@@ -57,10 +57,10 @@ def connect_matches(
     split = members.where("parts > 1")
     if split.isEmpty():
         return components
-    unsettled = scratch.save(_unsettled_blocks(split, components, scratch, cell_weight))
+    unsettled = scratch.save(unsettled_blocks(split, components, scratch, cell_weight))
     if unsettled.isEmpty():
         return components
-    late_links = compare(unsettled, _TILES)
+    late_links = compare(unsettled, TILES)
     if late_links.isEmpty():
         return components
     return connected_components(components.toDF("node", "other").union(late_links), scratch)
@@ -70,7 +70,7 @@ _DEALT_TWICE = """transform(sequence(1, if(parts > 1, 2, 1)), deal -> struct(
     xxhash64(bucket, deal, pmod(xxhash64(node, bucket, deal), parts)) AS cell, 0 AS side))"""
 
 # A block of stragglers meets every block; a block of the main component meets only those.
-_TILES = """transform(sequence(0, if(block < stray_blocks, blocks, stray_blocks) - 1), other ->
+TILES = """transform(sequence(0, if(block < stray_blocks, blocks, stray_blocks) - 1), other ->
     struct(xxhash64(bucket, least(block, other), greatest(block, other)) AS cell,
            int(sign(block - other)) AS side))"""
 
@@ -115,7 +115,7 @@ def _sum_by_bucket(buckets: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np
     return in_order[starts], np.add.reduceat(weights.to_numpy()[order], starts)
 
 
-def _unsettled_blocks(
+def unsettled_blocks(
     split: DataFrame, components: DataFrame, scratch: Scratch, cell_weight: int
 ) -> DataFrame:
     """Cut each bucket that spans several components into blocks, those of stragglers first."""

@@ -8,20 +8,24 @@ A list that is saturated with links, that is with neighbours at the threshold or
 to hold them all. Beyond ``max_neighbours`` a node is crowded: its links are then not listed but
 counted exactly, tile by tile, against its whole component. So storage stays linear even for a
 huge cluster, while the arithmetic grows with the square of such a cluster.
+
+A pool too large for one task is first split at random, which connects a tight crowd at linear
+cost. Its members outside its main component are then compared with the whole pool, and every
+component with a member in such a pool is counted exactly too. So splitting loses no link.
 """
 
 import math
 import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import mix, offsets_of, ranges, run_offsets, unite
+from afterbell.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, unite
 from afterbell.llm.batches import (
     annotate,
     as_lists,
@@ -33,6 +37,7 @@ from afterbell.llm.batches import (
     map_groups,
 )
 from afterbell.llm.components import connected_components, with_group_minimum
+from afterbell.llm.matching import TILES, unsettled_blocks
 from afterbell.llm.scratch import Scratch, lookup_side, save
 
 _LISTS = "node long, others array<long>, cosines array<double>, roots array<long>"
@@ -52,7 +57,7 @@ class Descent:
 
     The seeding uses ``seed_tables`` sets of hyperplanes with about ``seed_pool`` vectors per cell,
     and each pass adds ``fresh_tables`` more, to lead out of local optima. A pool beyond
-    ``max_pool`` is split at random. The descent ends once a pass adds at most ``min_growth`` to the
+    ``max_pool`` is done in tiles. The descent ends once a pass adds at most ``min_growth`` to the
     links and the audit shows ``min_recall``. For the audit, ``audit_vectors`` vectors chosen by a
     hash are compared with all others. It warns if ``max_passes`` do not reach that recall.
     """
@@ -90,11 +95,11 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
             F.first("embedding").alias("embedding"),
         )
         nodes = scratch.save(distinct.withColumn("node", F.xxhash64("first", "content")))
-        graph, recall = _descend(nodes.select("embedding", "node"), descent, scratch)
-        ties = graph.selectExpr("node", "explode(roots) AS other")
-        components = connected_components(ties, scratch)
+        graph, split, recall = _descend(nodes.select("embedding", "node"), descent, scratch)
+        components = _components(graph, scratch)
+        counts = _count_links(nodes, graph, split, components, descent, scratch)
         outcomes = (
-            nodes.join(_count_links(nodes, graph, components, descent, scratch), "node", "left")
+            nodes.join(counts, "node", "left")
             .join(with_group_minimum(nodes, components, "first", scratch), "node", "left")
             .selectExpr(
                 "content",
@@ -114,10 +119,13 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
         )
 
 
-def _descend(vectors: DataFrame, descent: Descent, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Return the refined neighbour graph and its audited recall."""
+def _descend(
+    vectors: DataFrame, descent: Descent, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame], float]:
+    """Return the refined neighbour graph, the members of split pools, and the audited recall."""
     bits = max(round(math.log2(max(vectors.count(), 1) / descent.seed_pool)), 0)
     expected = _audit_truth(vectors, descent)
+    split, unfinished = [], []
 
     def hashed_pools(tables: range) -> DataFrame:
         compute = partial(_hyperplane_cells, tables, bits)
@@ -128,15 +136,25 @@ def _descend(vectors: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Da
         with Scratch(vectors.sparkSession) as passing:
             members = passing.save(members.distinct())
             sizes = members.groupBy("pool").count().where(F.col("count") > descent.max_pool)
+            sizes = lookup_side(passing.save(sizes))
+            if not sizes.isEmpty():
+                unfinished.append(scratch.save(members.join(sizes, "pool").select("pool", "node")))
             parts = F.coalesce(F.ceil(F.col("count") / descent.max_pool), F.lit(1))
             cell = F.xxhash64("pool", F.pmod(F.xxhash64("pool", "node", F.lit(number)), parts))
-            placed = members.join(lookup_side(passing.save(sizes)), "pool", "left")
+            placed = members.join(sizes, "pool", "left")
             pools = placed.select(cell.alias("cell"), "node").join(vectors, "node")
             found = map_groups(pools, "cell", partial(_join_pools, descent), _LISTS, ["node"])
             lists = found if earlier is None else found.union(earlier.select(found.columns))
             merge = partial(_merge_lists, descent, number)
             return scratch.save(map_groups(lists, "node", merge, _GRAPH))
 
+    def finish(graph: DataFrame, number: int) -> DataFrame:
+        if not unfinished:
+            return graph
+        split.append(reduce(DataFrame.union, unfinished))
+        unfinished.clear()
+        return _finish_pools(vectors, graph, split[-1], descent, number, scratch)
+
     graph = refine(hashed_pools(range(descent.seed_tables)), None, 0)
     links, recall = _progress(graph, expected)
     for number in range(1, descent.max_passes + 1):
@@ -144,13 +162,39 @@ def _descend(vectors: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Da
         around = joins.selectExpr("stack(2, node, other, other, node) AS (pool, node)")
         first = descent.seed_tables + (number - 1) * descent.fresh_tables
         fresh = hashed_pools(range(first, first + descent.fresh_tables))
-        graph, before = refine(around.union(fresh), graph, number), links
+        graph, before = finish(refine(around.union(fresh), graph, number), number), links
         links, recall = _progress(graph, expected)
         if links - before <= descent.min_growth * links and recall >= descent.min_recall:
             break
     if recall < descent.min_recall:
         warnings.warn(f"The neighbour search ended at a recall of {recall:.3f}", stacklevel=3)
-    return graph, recall
+    return finish(graph, 0), split, recall
+
+
+def _components(graph: DataFrame, scratch: Scratch) -> DataFrame:
+    return connected_components(graph.selectExpr("node", "explode(roots) AS other"), scratch)
+
+
+def _finish_pools(
+    vectors: DataFrame,
+    graph: DataFrame,
+    split: DataFrame,
+    descent: Descent,
+    number: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Add to the graph all links in each split pool that are not within its main component."""
+    with Scratch(vectors.sparkSession) as passing:
+        members = split.distinct().selectExpr("pool AS bucket", "node", "1 AS weight")
+        components = _components(graph, passing)
+        blocks = passing.save(unsettled_blocks(members, components, passing, descent.max_pool))
+        if blocks.isEmpty():
+            return graph
+        tiles = blocks.join(vectors, "node").selectExpr("node", "embedding", f"inline({TILES})")
+        found = map_groups(tiles, "cell", partial(_join_tiles, descent), _LISTS, ["node"])
+        lists = found.union(graph.select(found.columns))
+        merge = partial(_merge_lists, descent, number)
+        return scratch.save(map_groups(lists, "node", merge, _GRAPH))
 
 
 def _unit_vectors(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -195,6 +239,41 @@ def _join_pools(descent: Descent, batch: pa.RecordBatch) -> pa.RecordBatch:
             floors = np.take_along_axis(np.sort(cosines), ranks, axis=2)
             pool, one, other = np.nonzero(chosen := cosines >= floors)
             proposals.append((members[pool, one], names[members[pool, other]], cosines[chosen]))
+    return _proposed_lists(descent, names, proposals, roots)
+
+
+def _join_tiles(descent: Descent, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Propose the links of each tile to both their ends, with roots as for a pool."""
+    names, node_of = np.unique(batch["node"].to_numpy(), return_inverse=True)
+    roots, nothing = np.arange(len(names)), np.zeros(0, np.int64)
+    proposals = [(nothing, nothing, np.zeros(0))]
+    for left, right, cosines in _tile_cosines(batch):
+        row, column = np.nonzero(linked := cosines >= descent.min_cosine)
+        if len(row):
+            one, other = node_of[left[row]], node_of[right[column]]
+            roots = unite(roots, one, other)
+            ends = np.append(one, other), names[np.append(other, one)]
+            offsets, *best = _best(descent, len(names), *ends, np.tile(cosines[linked], 2))
+            proposals.append((owners(offsets), *best))
+    return _proposed_lists(descent, names, proposals, roots)
+
+
+def _tile_cosines(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield the row numbers on the two sides of each tile, and the cosine of every pair once."""
+    sides = batch["side"].to_numpy()
+    for rows, units in _unit_vectors(batch["embedding"]):
+        cuts = run_offsets(batch["cell"].to_numpy()[rows])[1:-1]
+        for tile, vectors in zip(np.split(rows, cuts), np.split(units, cuts)):
+            left, right = sides[tile] <= 0, sides[tile] >= 0
+            cosines = vectors[left] @ vectors[right].T
+            if not sides[tile].any():
+                cosines[np.tri(len(tile), dtype=bool)] = -np.inf
+            yield tile[left], tile[right], cosines
+
+
+def _proposed_lists(
+    descent: Descent, names: np.ndarray, proposals: list[tuple], roots: np.ndarray
+) -> pa.RecordBatch:
     offsets, others, cosines = _best(descent, len(names), *map(np.concatenate, zip(*proposals)))
     moved = roots != np.arange(len(names))
     return pa.record_batch(
@@ -299,47 +378,54 @@ def _progress(graph: DataFrame, expected: dict[int, int]) -> tuple[int, float]:
 
 
 def _count_links(
-    nodes: DataFrame, graph: DataFrame, components: DataFrame, descent: Descent, scratch: Scratch
+    nodes: DataFrame,
+    graph: DataFrame,
+    split: list[DataFrame],
+    components: DataFrame,
+    descent: Descent,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Return each linked ``node`` and, as ``linked``, the copies of all nodes that it links to."""
-    is_crowded = F.col("links") >= descent.max_neighbours
-    listed = graph.where(~is_crowded).selectExpr(
-        "node", "explode(slice(others, 1, int(links))) AS other"
-    )
-    weights = nodes.selectExpr("node AS other", "copies AS linked")
-    counts = listed.join(weights, "other").select("node", "linked")
-    if not graph.where(is_crowded).isEmpty():
-        marked = components.join(graph.select("node", is_crowded.alias("crowded")), "node")
-        members = scratch.save(marked.join(nodes.select("node", "copies", "embedding"), "node"))
-        blocks = members.groupBy("component").agg(
+    """Return each linked ``node`` and, as ``linked``, the copies of all nodes that it links to.
+
+    Lists may lack links in a component with a crowded node or a member of a ``split`` pool, so all
+    nodes of such a component are counted in tiles.
+    """
+    listed = graph.where(F.col("links") < descent.max_neighbours)
+    crowded = graph.where(F.col("links") >= descent.max_neighbours)
+    unsure = reduce(DataFrame.union, [part.select("node") for part in (crowded, *split)])
+    counts = []
+    if not unsure.isEmpty():
+        marks = unsure.distinct().withColumn("unsure", F.lit(True))
+        blocks = components.join(marks, "node", "left").groupBy("component").agg(
             F.ceil(F.count("*") / descent.max_pool).alias("blocks"),
-            F.max("crowded").alias("needed"),
+            F.max("unsure").alias("needed"),
         )
-        blocks = lookup_side(scratch.save(blocks.where("needed")))
-        placed = members.join(blocks, "component").selectExpr(
+        tiled = components.join(lookup_side(scratch.save(blocks.where("needed"))), "component")
+        members = scratch.save(tiled.join(nodes.select("node", "copies", "embedding"), "node"))
+        placed = members.selectExpr(
             "*", "pmod(node, blocks) AS block", "explode(sequence(0, blocks - 1)) AS facing"
         )
         tiles = placed.selectExpr(
-            "xxhash64(component, least(block, facing), greatest(block, facing)) AS tile",
+            "xxhash64(component, least(block, facing), greatest(block, facing)) AS cell",
             "int(sign(block - facing)) AS side",
-            *members.drop("component").columns,
+            "node",
+            "copies",
+            "embedding",
         )
         count = partial(_count_in_tiles, descent.min_cosine)
-        counts = counts.union(map_groups(tiles, "tile", count, "node long, linked long"))
-    return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
+        counts.append(map_groups(tiles, "cell", count, "node long, linked long"))
+        listed = listed.join(members, "node", "left_anti")
+    pairs = listed.selectExpr("node", "explode(slice(others, 1, int(links))) AS other")
+    weights = nodes.selectExpr("node AS other", "copies AS linked")
+    counts.append(pairs.join(weights, "other").select("node", "linked"))
+    return reduce(DataFrame.union, counts).groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
 def _count_in_tiles(min_cosine: float, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Count each crowded node's links to the block that faces it, which may be its own."""
-    sides, copies = batch["side"].to_numpy(), batch["copies"].to_numpy()
-    linked = np.zeros(len(batch), np.int64)
-    for rows, units in _unit_vectors(batch["embedding"]):
-        cuts = run_offsets(batch["tile"].to_numpy()[rows])[1:-1]
-        for tile, vectors in zip(np.split(rows, cuts), np.split(units, cuts)):
-            left, right = sides[tile] <= 0, sides[tile] >= 0
-            close = vectors[left] @ vectors[right].T >= min_cosine
-            if not sides[tile].any():
-                close = np.triu(close, 1)
-            linked[tile[left]] += close @ copies[tile[right]]
-            linked[tile[right]] += copies[tile[left]] @ close
-    return pa.record_batch({"node": batch["node"], "linked": linked}).filter(batch["crowded"])
+    """Count each node's links to the block that faces it, which may be its own."""
+    copies, linked = batch["copies"].to_numpy(), np.zeros(len(batch), np.int64)
+    for left, right, cosines in _tile_cosines(batch):
+        close = cosines >= min_cosine
+        linked[left] += close @ copies[right]
+        linked[right] += copies[left] @ close
+    return pa.record_batch({"node": batch["node"], "linked": linked})

@@ -54,6 +54,17 @@ def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_tells(spark):
     assert audited == pytest.approx(recalls, abs=0.05)
 
 
+def test_a_split_pool_that_is_dense_but_no_clique_loses_no_link(spark, as_if_large):
+    loose = clusters(2, [500], 0.33)
+    twins = loose[:60] + 0.02 * np.random.default_rng(3).normal(size=(60, 32))
+    vectors = np.concatenate([loose, twins])
+    one_pool = Descent(seed_tables=1, fresh_tables=0, seed_pool=1000, max_pool=40, max_passes=1)
+    found = near_duplicate_vectors(table_of(spark, vectors), one_pool)
+    expected = brute_force(vectors)
+    assert sum(by_id(found, "n_links")) == sum(links for _, links, *_ in expected)
+    assert_same_rows(found.drop("audited_recall"), expected)
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])]
