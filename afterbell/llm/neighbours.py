@@ -16,9 +16,11 @@ component with a member in such a pool is counted exactly too. So splitting lose
 
 import math
 import warnings
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -50,16 +52,30 @@ _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
 _MATRIX_CELLS = 1 << 20
 _HASHED_VALUES = 1 << 17
 
+# The numbers of tables are stated for cells cut by up to this many hyperplanes.
+_STATED_BITS = 8
+
+# The audit broadcasts at most this many of its samples for one scan.
+_SAMPLES_PER_SCAN = 4
+
 
 @dataclass(frozen=True)
 class Descent:
     """What counts as a near copy, and how hard the search tries.
 
     The seeding uses ``seed_tables`` sets of hyperplanes with about ``seed_pool`` vectors per cell,
-    and each pass adds ``fresh_tables`` more, to lead out of local optima. A pool beyond
-    ``max_pool`` is done in tiles. The descent ends once a pass adds at most ``min_growth`` to the
-    links and the audit shows ``min_recall``. For the audit, ``audit_vectors`` vectors chosen by a
-    hash are compared with all others. It warns if ``max_passes`` do not reach that recall.
+    and each pass adds ``fresh_tables`` more, to lead out of local optima. Larger inputs have finer
+    cells, and get as many more tables as keep the chance of missing a link the same. A pool beyond
+    ``max_pool`` is done in tiles.
+
+    The descent ends once a pass adds at most ``min_growth`` to the links and the audit shows
+    ``min_recall``. Large groups would pass both tests on behalf of all, so crowded nodes take no
+    part, and nodes with up to ``neighbours`` links must pass apart from those with more. It warns
+    if ``max_passes`` do not reach that recall.
+
+    For the audit, samples of ``audit_vectors`` vectors chosen by a hash are compared with all
+    others, until ``audit_linked`` of those vectors have some links but no more than ``neighbours``.
+    It ends after ``audit_samples`` samples, or it would compare all pairs of a clean table.
     """
 
     min_cosine: float = 0.95
@@ -73,6 +89,16 @@ class Descent:
     min_recall: float = 0.98
     audit_vectors: int = 2000
     max_passes: int = 30
+    audit_linked: int = 200
+    audit_samples: int = 64
+
+    def tables(self, stated: int, bits: int) -> int:
+        """Return how many tables of ``bits`` hyperplanes do the work of ``stated`` coarse ones."""
+        same_side = 1 - math.acos(min(max(self.min_cosine, 0), 1)) / math.pi
+        if bits <= _STATED_BITS or same_side == 1:
+            return stated
+        coarse, fine = (math.log1p(-(same_side**planes)) for planes in (_STATED_BITS, bits))
+        return math.ceil(stated * coarse / fine)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -80,9 +106,12 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
 
     Returns one row per input row: ``vec_id``; ``n_links``, the other vectors linked directly;
     ``component_id``, the smallest id that links lead to; ``kept``, whether that is its own; and
-    ``audited_recall``, the same on all rows. No link is below the threshold, and one exactly at it
-    counts. Vectors that are null, empty or zero, or hold a null or non-finite value, link with
-    nothing and are kept, and so are rows without an id. Vectors of different lengths do not link.
+    ``audited_recall``, the same on all rows: the lower of the recalls of nodes with few and with
+    many links, crowded ones aside, or null if the audit holds no such link.
+
+    No link is below the threshold, and one exactly at it counts. Vectors that are null, empty or
+    zero, or hold a null or non-finite value, link with nothing and are kept, and so are rows
+    without an id. Vectors of different lengths do not link.
     Repeated rows count as copies of each other. Other columns are ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
@@ -114,17 +143,20 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
                 "coalesce(n_links, 0) AS n_links",
                 "coalesce(component_id, vec_id) AS component_id",
                 "coalesce(component_id = vec_id, true) AS kept",
-                f"double({recall}) AS audited_recall",
+                f"double({'NULL' if recall is None else recall}) AS audited_recall",
             )
         )
 
 
 def _descend(
     vectors: DataFrame, descent: Descent, scratch: Scratch
-) -> tuple[DataFrame, list[DataFrame], float]:
+) -> tuple[DataFrame, list[DataFrame], float | None]:
     """Return the refined neighbour graph, the members of split pools, and the audited recall."""
-    bits = max(round(math.log2(max(vectors.count(), 1) / descent.seed_pool)), 0)
-    expected = _audit_truth(vectors, descent)
+    count = vectors.count()
+    bits = max(round(math.log2(max(count, 1) / descent.seed_pool)), 0)
+    seed_tables = descent.tables(descent.seed_tables, bits)
+    fresh_tables = descent.tables(descent.fresh_tables, bits)
+    expected = _audit_truth(vectors, count, descent)
     split, unfinished = [], []
 
     def hashed_pools(tables: range) -> DataFrame:
@@ -155,20 +187,22 @@ def _descend(
         unfinished.clear()
         return _finish_pools(vectors, graph, split[-1], descent, number, scratch)
 
-    graph = refine(hashed_pools(range(descent.seed_tables)), None, 0)
-    links, recall = _progress(graph, expected)
+    graph = refine(hashed_pools(range(seed_tables)), None, 0)
     for number in range(1, descent.max_passes + 1):
         joins = graph.selectExpr("node", "explode(array_append(joins, node)) AS other")
         around = joins.selectExpr("stack(2, node, other, other, node) AS (pool, node)")
-        first = descent.seed_tables + (number - 1) * descent.fresh_tables
-        fresh = hashed_pools(range(first, first + descent.fresh_tables))
-        graph, before = finish(refine(around.union(fresh), graph, number), number), links
-        links, recall = _progress(graph, expected)
-        if links - before <= descent.min_growth * links and recall >= descent.min_recall:
-            break
-    if recall < descent.min_recall:
+        first = seed_tables + (number - 1) * fresh_tables
+        fresh = hashed_pools(range(first, first + fresh_tables))
+        graph, earlier = finish(refine(around.union(fresh), graph, number), number), graph
+        if _has_settled(graph, earlier, descent):
+            recall = _recall(graph, expected, descent)
+            if recall is None or recall >= descent.min_recall:
+                return graph, split, recall
+    graph = finish(graph, 0)
+    recall = _recall(graph, expected, descent)
+    if recall is not None and recall < descent.min_recall:
         warnings.warn(f"The neighbour search ended at a recall of {recall:.3f}", stacklevel=3)
-    return finish(graph, 0), split, recall
+    return graph, split, recall
 
 
 def _components(graph: DataFrame, scratch: Scratch) -> DataFrame:
@@ -342,9 +376,21 @@ def _merge_lists(descent: Descent, number: int, batch: pa.RecordBatch) -> pa.Rec
     )
 
 
-def _audit_truth(vectors: DataFrame, descent: Descent) -> dict[int, int]:
-    """Count by brute force how many links the list of each audited node should hold, if any."""
-    audited = vectors.orderBy("node").limit(descent.audit_vectors).toArrow().combine_chunks()
+def _audit_truth(vectors: DataFrame, count: int, descent: Descent) -> dict[int, int]:
+    """Return how many links each audited node has, if it has any and is not crowded."""
+    samples = max(count // descent.audit_vectors, 1)
+    expected, done, most = {}, 0, min(samples, descent.audit_samples)
+    while done < most:
+        first, done = done, min(done + min(max(done, 1), _SAMPLES_PER_SCAN), most)
+        audited = vectors.where(F.pmod("node", F.lit(samples)).between(first, done - 1))
+        expected |= _true_links(vectors, audited.toArrow().combine_chunks(), descent)
+        if sum(links <= descent.neighbours for links in expected.values()) >= descent.audit_linked:
+            break
+    return expected
+
+
+def _true_links(vectors: DataFrame, audited: pa.Table, descent: Descent) -> dict[int, int]:
+    """Count by brute force the links of those ``audited`` nodes that are linked but not crowded."""
     if not len(audited):
         return {}
     names = audited["node"].to_numpy()
@@ -357,24 +403,36 @@ def _audit_truth(vectors: DataFrame, descent: Descent) -> dict[int, int]:
         for chunk in chunks(batches, _HASHED_VALUES):
             for _, units in _unit_vectors(chunk["embedding"]):
                 for rows, queries in shared.value:
-                    if queries.shape[1] == units.shape[1]:
-                        near[rows] += (queries @ units.T >= descent.min_cosine).sum(axis=1)
+                    if queries.shape[1] != units.shape[1]:
+                        continue
+                    for part in np.array_split(units, 1 + len(rows) * len(units) // _MATRIX_CELLS):
+                        near[rows] += (queries @ part.T >= descent.min_cosine).sum(axis=1)
         yield pa.record_batch({"node": names, "near": near}).filter(near > 0)
 
     counted = vectors.mapInArrow(count, "node long, near long").groupBy("node").sum("near")
-    return {
-        node: min(near - 1, descent.max_neighbours) for node, near in counted.collect() if near > 1
-    }
-
-
-def _progress(graph: DataFrame, expected: dict[int, int]) -> tuple[int, float]:
-    """Return the number of listed links, and the mean share that audited nodes have of theirs."""
-    is_audited = f"node IN ({', '.join(map(str, expected))})" if expected else "false"
-    links, audited = graph.selectExpr(
-        "coalesce(sum(links), 0)", f"collect_list(if({is_audited}, struct(node, links), NULL))"
-    ).first()
-    shares = [min(found / expected[node], 1) for node, found in audited]
-    return links, math.fsum(shares) / len(expected) if expected else 1.0
+    listable = counted.where(F.col("sum(near)").between(2, descent.max_neighbours)).collect()
+    shared.destroy()
+    return {node: near - 1 for node, near in listable}
+
+
+def _recall(graph: DataFrame, expected: dict[int, int], descent: Descent) -> float | None:
+    """Return the mean share of their links that audited nodes list, in the worse of two classes."""
+    if not expected:
+        return None
+    audited = graph.where(f"node IN ({', '.join(map(str, expected))})")
+    shares = defaultdict(list)
+    for node, found in audited.select("node", "links").collect():
+        shares[expected[node] <= descent.neighbours].append(min(found / expected[node], 1))
+    return min(map(fmean, shares.values()))
+
+
+def _has_settled(graph: DataFrame, earlier: DataFrame, descent: Descent) -> bool:
+    """Whether uncrowded nodes gained next to no links, both those with few and those with many."""
+    uncrowded = graph.where(F.col("links").between(1, descent.max_neighbours - 1))
+    before = earlier.where("links > 0").selectExpr("node", "links AS before")
+    classes = uncrowded.join(before, "node", "left").groupBy(F.col("links") <= descent.neighbours)
+    totals = classes.agg(F.sum("links"), F.expr("sum(coalesce(before, 0))")).collect()
+    return all(links - had <= descent.min_growth * links for _, links, had in totals)
 
 
 def _count_links(

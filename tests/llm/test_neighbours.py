@@ -65,6 +65,33 @@ def test_a_split_pool_that_is_dense_but_no_clique_loses_no_link(spark, as_if_lar
     assert_same_rows(found.drop("audited_recall"), expected)
 
 
+@pytest.mark.parametrize("max_neighbours", [64, 256])
+def test_large_groups_do_not_hide_missed_pairs_from_the_stop_tests(spark, max_neighbours):
+    vectors = np.concatenate([clusters(4, [200] * 10, 0.001), clusters(5, [2] * 20, 0.2)])
+    few = Descent(seed_tables=1, fresh_tables=2, seed_pool=8, max_neighbours=max_neighbours)
+    found = near_duplicate_vectors(table_of(spark, vectors), few)
+    expected = brute_force(vectors)
+    missed = sum(links for _, links, *_ in expected) - sum(by_id(found, "n_links"))
+    assert missed == 0
+    assert_same_rows(found, [(*row, 1.0) for row in expected])
+
+
+def test_the_audit_grows_until_it_holds_links_and_is_null_without_any(spark):
+    vectors = clusters(6, [1] * 600 + [2] * 8, 0.2)
+    poor = Descent(seed_tables=1, seed_pool=2, audit_vectors=10, max_passes=0)
+    with pytest.warns(UserWarning, match="recall"):
+        found = near_duplicate_vectors(table_of(spark, vectors), poor)
+    recall = sum(by_id(found, "n_links")) / sum(links for _, links, *_ in brute_force(vectors))
+    assert found.first().audited_recall == pytest.approx(recall)
+    assert near_duplicate_vectors(table_of(spark, np.eye(32))).first().audited_recall is None
+
+
+def test_the_seeds_miss_a_pair_at_the_threshold_equally_rarely_at_every_size():
+    same_side = 1 - np.arccos(0.95) / np.pi
+    for bits in range(8, 30):
+        assert 0.0005 < (1 - same_side**bits) ** Descent().tables(12, bits) < 0.0013
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])]
