@@ -8,6 +8,10 @@ it out.
 Where all words vote, one changed word in twenty flips a bit in most blocks. So the signature goes
 on with sparse blocks, in each of which only three sampled pairs of adjacent words vote. An edit
 spoils the sparse blocks whose voters it touches, and leaves the others whole.
+
+A short line has too few words to outvote a changed one. So it also gets keys made of its characters
+on either side of a gap, for gaps all along the line. Two short lines that differ in one stretch
+within the allowed edits always share such a key, and are judged by edit distance alone.
 """
 
 from collections.abc import Iterable, Iterator
@@ -40,7 +44,7 @@ from afterbell.llm.words import AT_PUNCTUATION, Words, content_keys, split_words
 
 _LINE_KEY = ["line_high", "line_low"]
 _SIGNED = """document struct<doc_id: long, text_hash: long>, line_no long,
-             line_high long, line_low long, signature array<int>"""
+             line_high long, line_low long, signature array<int>, short string"""
 
 # Votes are counted in the eight bytes of a 64-bit word at once, and a byte holds 255 of them.
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
@@ -49,6 +53,11 @@ _VOTES_PER_BYTE = 255
 # Counting passes over the ballots many times, so they must fit the processor's own cache.
 _SIGNED_BYTES = 1 << 19
 
+# The places of the gap in a short line. With more of them, each key covers more of the line.
+_GAPS = 8
+
+_CHARACTER_CLASSES = 32
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -58,7 +67,8 @@ class SimHash:
     spaces. Its signature has ``dense_blocks`` and then ``sparse_blocks`` blocks. Two lines are
     linked if their signatures agree in a block, differ in at most ``max_differing`` of all their
     bits, and the edit distance leaves at least ``min_percent`` percent of the longer line
-    unchanged. More blocks find more pairs at a higher cost.
+    unchanged. More blocks find more pairs at a higher cost. Two lines of fewer than
+    ``short_words`` words need only meet, in a block or a gap key, and pass the edit distance.
     """
 
     min_percent: int = 90
@@ -66,6 +76,7 @@ class SimHash:
     sparse_blocks: int = 8
     max_differing: float = 0.25
     cell_weight: int = CELL_WEIGHT
+    short_words: int = 12
 
     @property
     def blocks(self) -> int:
@@ -108,8 +119,29 @@ class SimHash:
         one, two, three = np.split(mix(voters).astype(np.int32), 3)
         return (one & two | one & three | two & three).T
 
+    def gap_keys(self) -> str:
+        """Return SQL for the keys that the column ``short`` has with a stretch left out.
+
+        Lines that differ in one stretch agree, at their two ends together, in ``min_percent`` of
+        the longer one. A line tries each such number that a partner could give, rounded down to
+        four binary digits, and divides it between the ends in several ways, with slack for the
+        divisions in between.
+        """
+        size, spare = "length(short)", 100 - self.min_percent
+        fewest = f"{size} - {size} * {spare}L DIV 100"
+        agreeing = f"""array_distinct(transform(sequence({fewest}, {size}),
+            n -> n - n % shiftleft(1, greatest(int(log2(n)) - 3, 0))))"""
+        head = f"left(short, gap * (n + 1) DIV {_GAPS})"
+        tail = f"right(short, n + 1 - (gap + 1) * (n + 1) DIV {_GAPS})"
+        keys = f"transform(sequence(0, {_GAPS - 1}), gap -> xxhash64({head}, {tail}))"
+        return f"""if(short = '' OR ({size} + 1) * {spare}L < 100, array(),
+            array_distinct(flatten(transform({agreeing}, n -> {keys}))))"""
+
     def sign_lines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn documents into the place, the exact key and the signature of each worded line."""
+        """Turn documents into the place, the exact key and the signature of each worded line.
+
+        A short line also comes in its normalised form, as ``short``, which is empty for the others.
+        """
         for lines in chunks(map(_numbered_lines, chunks(batches)), _SIGNED_BYTES):
             words = _normalised_words(lines["line"])
             worded = np.diff(words.offsets) > 0
@@ -119,9 +151,11 @@ class SimHash:
             in_order = words.hashes() + mix(ranges(0, np.diff(words.offsets)))
             places = lines.select(["document", "line_no"]).filter(worded)
             keys = content_keys(in_order, words.offsets)
+            sizes = np.diff(words.offsets)
+            short = _joined(words, sizes * (sizes < self.short_words))
             yield pa.record_batch(
-                [*places.columns, *keys, as_rows(self.signatures(words))],
-                names=[*places.column_names, *_LINE_KEY, "signature"],
+                [*places.columns, *keys, as_rows(self.signatures(words)), short],
+                names=[*places.column_names, *_LINE_KEY, "signature", "short"],
             )
 
     def signature_test(self, batch: pa.RecordBatch):
@@ -135,21 +169,43 @@ class SimHash:
 
         return test
 
-    def edit_test(self, batch: pa.RecordBatch):
-        """Return the test that verifies, by edit distance, the pairs whose signatures pass."""
-        plausible, lines = self.signature_test(batch), batch["line"].to_pylist()
+    def candidate_test(self, batch: pa.RecordBatch):
+        """Return the test of two short lines by edit distance, and of other pairs by signature."""
+        close, lines = self.signature_test(batch), batch["short"].to_pylist()
+        sizes = pc.utf8_length(batch["short"]).to_numpy().astype(np.int64)
+        tallies = _character_tallies(lines, sizes)
+
+        def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            passed, short = close(left, right), (sizes[left] > 0) & (sizes[right] > 0)
+            one, other = left[short], right[short]
+            # Each character that one line has more of than the other takes an edit.
+            unmatched = np.abs(tallies[one] - tallies[other]).sum(axis=1)
+            least = (unmatched + np.abs(sizes[one] - sizes[other])) // 2
+            near = least <= self._allowed(np.maximum(sizes[one], sizes[other]))
+            near[near] = self._similar(lines, one[near], other[near])
+            passed[short] = near
+            return passed
+
+        return test
 
-        def trial(one: str, other: str) -> Trial:
-            return one, other, max(len(one), len(other)) * (100 - self.min_percent) // 100
+    def edit_test(self, batch: pa.RecordBatch):
+        """Return the test that verifies, by edit distance, the pairs that are candidates."""
+        plausible, lines = self.candidate_test(batch), batch["line"].to_pylist()
 
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             passed = plausible(left, right)
-            pairs = zip(left[passed], right[passed])
-            passed[passed] = each_within_distance([trial(lines[a], lines[b]) for a, b in pairs])
+            passed[passed] = self._similar(lines, left[passed], right[passed])
             return passed
 
         return test
 
+    def _allowed(self, longer: np.ndarray | int) -> np.ndarray | int:
+        return longer * (100 - self.min_percent) // 100
+
+    def _similar(self, lines: list[str], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = ((lines[one], lines[other]) for one, other in zip(left, right))
+        return each_within_distance([(*pair, self._allowed(max(map(len, pair)))) for pair in pairs])
+
 
 def remove_repeated_lines(
     docs: DataFrame, method: SimHash = SimHash(), count_column: str = "n_removed_lines"
@@ -181,8 +237,7 @@ def remove_repeated_lines(
 def normalise(lines: pa.Array) -> pa.Array:
     """Return lines in the form in which they are compared."""
     words = _normalised_words(lines)
-    listed = as_lists(words.offsets, words.vocabulary.cast(pa.string()).take(words.codes))
-    return pc.binary_join(listed, " ")
+    return _joined(words, np.diff(words.offsets))
 
 
 def _repeats(texts: DataFrame, method: SimHash) -> DataFrame:
@@ -194,11 +249,14 @@ def _repeats(texts: DataFrame, method: SimHash) -> DataFrame:
             F.min("place").alias("place"),
             F.count("*").alias("copies"),
             F.first("signature").alias("signature"),
+            F.first("short").alias("short"),
         )
         distinct = scratch.save(distinct.withColumn("node", F.monotonically_increasing_id()))
         blocks = ", ".join(f"signature[{n}] + {n << 32}L" for n in range(method.blocks))
-        items = distinct.selectExpr("node", f"array({blocks}) buckets", "1 weight", "signature")
-        likely = connect_matches(items, method.signature_test, scratch, method.cell_weight)
+        buckets = f"concat(array({blocks}), {method.gap_keys()}) AS buckets"
+        weight = f"1 + octet_length(short) DIV {WEIGHT_BYTES} AS weight"
+        items = distinct.selectExpr("node", buckets, weight, "signature", "short")
+        likely = connect_matches(items, method.candidate_test, scratch, method.cell_weight)
         likely = scratch.save(distinct.join(lookup_side(likely), "node"))
         verified = _verify(texts, likely, method, scratch)
         groups = scratch.save(with_group_minimum(likely, verified, "place", scratch))
@@ -213,14 +271,15 @@ def _repeats(texts: DataFrame, method: SimHash) -> DataFrame:
 
 def _verify(texts: DataFrame, likely: DataFrame, method: SimHash, scratch: Scratch) -> DataFrame:
     """Split the groups that the signatures suggest into those that the lines bear out."""
-    line = F.struct("place.line_no", "node", "signature", "component")
+    line = F.struct("place.line_no", "node", "signature", "short", "component")
     wanted = likely.groupBy("place.document").agg(F.collect_list(line).alias("wanted"))
     fetched = texts.join(lookup_side(scratch.save(wanted)), "document")
     picked = annotate(fetched, ["text", "wanted.line_no"], "line array<string>", _pick_lines)
     full = picked.selectExpr("inline(arrays_zip(wanted, line))").select("wanted.*", "line")
     full = scratch.save(full.dropDuplicates(["node"]))
     weight = f"1 + octet_length(line) DIV {WEIGHT_BYTES} AS weight"
-    items = full.selectExpr("node", "array(component) AS buckets", weight, "signature", "line")
+    buckets = "array(component) AS buckets"
+    items = full.selectExpr("node", buckets, weight, "signature", "short", "line")
     return connect_matches(items, method.edit_test, scratch, method.cell_weight)
 
 
@@ -234,6 +293,21 @@ def _count_ones(ballots: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return counts.view(np.uint8)
 
 
+def _character_tallies(lines: list[str], sizes: np.ndarray) -> np.ndarray:
+    """Count the characters of each line by the last bits of their code points."""
+    points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    cells = owners(offsets_of(sizes)) * _CHARACTER_CLASSES + points % _CHARACTER_CLASSES
+    counts = np.bincount(cells, minlength=len(lines) * _CHARACTER_CLASSES)
+    return counts.astype(np.int32).reshape(-1, _CHARACTER_CLASSES)
+
+
+def _joined(words: Words, sizes: np.ndarray) -> pa.Array:
+    """Join the first ``sizes`` words of each line by single spaces."""
+    codes = words.codes[ranges(words.offsets[:-1], sizes)]
+    listed = as_lists(offsets_of(sizes), words.vocabulary.cast(pa.string()).take(codes))
+    return pc.binary_join(listed, " ")
+
+
 def _normalised_words(lines: pa.Array) -> Words:
     return split_words(pc.utf8_lower(lines), AT_PUNCTUATION)
 

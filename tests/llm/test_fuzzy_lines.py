@@ -30,7 +30,8 @@ def brute_force(texts: list) -> list:
 
     def is_link(a: int, b: int) -> bool:
         differing = np.bitwise_count(signatures[a] ^ signatures[b])
-        if differing.min() > 0 or differing.sum() > 128:
+        short = all(len(distinct[line].split(" ")) < 12 for line in (a, b))
+        if not short and (differing.min() > 0 or differing.sum() > 128):
             return False
         longer = max(len(distinct[a]), len(distinct[b]))
         return 10 * edit_distance(distinct[a], distinct[b]) <= longer
@@ -75,6 +76,27 @@ def test_a_corpus_with_hot_lines_in_cells_too_small_for_them(spark, as_if_large)
     assert by_id(found, "text") == brute_force(texts)
 
 
+def test_short_lines_that_differ_in_one_stretch_are_judged_by_edit_distance_alone(spark):
+    # These footers and their typos are made up for the test.
+    lines = ["copyright 2019 example press", "copyright 2020 example press"]
+    chance = random.Random(10)
+    for length in [*range(1, 12)] * 15:
+        letters = max(12 // length, 4)
+        line = " ".join("".join(chance.choices("abcdeé日", k=letters)) for _ in range(length))
+        width = chance.randint(1, len(line) // 10)
+        at, (cut, added) = chance.randrange(len(line)), chance.choice([(1, 1), (0, 1), (1, 0)])
+        lines += [line, line[:at] + "x" * width * added + line[at + width * cut :], line[::-1]]
+    forms = list(map(normalised, lines))
+
+    def is_link(a: int, b: int) -> bool:
+        return 10 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
+
+    expected = [int(n != leader) for n, leader in enumerate(smallest_linked(len(lines), is_link))]
+    found = by_id(remove_repeated_lines(documents(spark, lines)), "n_removed_lines")
+    assert sum(found) == sum(expected)
+    assert found == expected
+
+
 def test_very_long_lines_are_compared_whole(spark):
     chance = random.Random(7)
     long = prose(chance, 100_000, vocabulary=10**6)
