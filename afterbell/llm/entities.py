@@ -31,6 +31,10 @@ IP_ADDRESS = rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])"
 CARD_NUMBER = (
     r"(?<![0-9]\.)[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
 )
+# Runs of the other lengths are more often timestamps or ISBNs. They are taken for cards if they
+# begin like an issuer's number and pass the Luhn check, which a pattern cannot do.
+RARE_CARD_START = r"(?=220[0-4]|3[05689]|[456]|8[12])(?=[0-9]{13})(?<![0-9])(?<![0-9]\.)"
+RARE_CARD_NUMBER = RARE_CARD_START + "(?:[0-9]{17,19}|[0-9]{13,14})(?![0-9])"
 SOCIAL_SECURITY_NUMBER = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 PHONE_NUMBER = (
     r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
@@ -54,6 +58,7 @@ FULL_NAME = rf"(?=\p{{Lu}}){_INTRODUCTION}(?: \p{{Lu}}\.)?(?: {_NAME}){{1,2}}(?!
 _IN_WORD = r"[\p{L}\p{N}_]"
 _NUMBERS = "|".join([PHONE_NUMBER, IP_ADDRESS, SOCIAL_SECURITY_NUMBER, CARD_NUMBER])
 
-# With the names of one document as further alternatives between them, these match every mention.
+# With the names and rare cards of one document as further alternatives between them, these match
+# every mention.
 MENTION_OPENING = f"(?<!{_IN_WORD})(?:{EMAIL}|{SECRET}|(?=[0-9+(])(?:{_NUMBERS})"
 MENTION_CLOSING = f")(?!{_IN_WORD})"

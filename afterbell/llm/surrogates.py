@@ -62,7 +62,7 @@ _KINDS = (
     _Kind("phone", entities.PHONE_NUMBER),
     _Kind("ip_address", entities.IP_ADDRESS),
     _Kind("social_security", entities.SOCIAL_SECURITY_NUMBER),
-    _Kind("card", entities.CARD_NUMBER, head="[0-9]"),
+    _Kind("card", f"{entities.CARD_NUMBER}|{entities.RARE_CARD_NUMBER}", head="[0-9]"),
     _Kind("given_name", entities.GIVEN_NAME),
     _Kind("name", entities.NAME_SHAPE, tail=entities.GENDERED_ENDING),
     _Kind("secret", ".*", head=entities.SECRET_PREFIX),
@@ -153,12 +153,19 @@ def _settle_draws(real: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 
 
 def _mention_pattern(text: Column) -> Column:
-    """Return the pattern of all mentions in a text, with the parts of the names it introduces."""
+    """Return the pattern of all mentions in a text, with the parts of the names it introduces.
+
+    Card numbers of the rarer lengths are listed in it too, if their check digit is right.
+    """
     full_names = F.regexp_extract_all(text, F.lit(entities.FULL_NAME), 0)
     parts = F.regexp_extract_all(F.array_join(full_names, " "), F.lit(entities.NAME_SHAPE), 0)
     # In descending order, a double name comes before its own first half.
     names = F.sort_array(F.array_except(parts, F.lit(entities.TITLES)), asc=False)
-    alternatives = F.concat_ws("|", F.lit(entities.MENTION_OPENING), names)
+    runs = F.array_distinct(F.regexp_extract_all(text, F.lit(entities.RARE_CARD_NUMBER), 0))
+    valid = F.array_join(F.filter(runs, lambda run: run == _with_check_digit(run)), "|")
+    opening = F.lit(f"{entities.RARE_CARD_START}(?:")
+    cards = _let(valid, lambda listed: F.when(listed != "", F.concat(opening, listed, F.lit(")"))))
+    alternatives = F.concat_ws("|", F.lit(entities.MENTION_OPENING), cards, names)
     return F.concat(alternatives, F.lit(entities.MENTION_CLOSING))
 
 

@@ -50,6 +50,24 @@ def test_each_kind_keeps_its_format_and_its_surroundings(spark, capsys):
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
+def test_cards_of_the_rarer_lengths_need_an_issuer_and_a_check_digit(spark):
+    def completed(body: str, error: int = 0) -> str:
+        total = sum(sum(divmod(int(d) * (2 - n % 2), 10)) for n, d in enumerate(body[::-1]))
+        return f"{body}{(error - total) % 10}"
+
+    # These card numbers, the timestamp and the ISBN are made up for the test.
+    issuers = {13: "4", 14: "36", 17: "62", 18: "6011", 19: "3528"}
+    bodies = [issuer.ljust(length - 1, "2") for length, issuer in issuers.items()]
+    cards = [completed(body) for body in bodies]
+    others = [completed(body, error=1) for body in bodies]
+    others += [completed("170000000000"), completed("978000000000"), f"0.{cards[0]}"]
+    *singles, together = replaced(spark, [*cards, *others, ", ".join(cards + others)])
+    assert sum(map(str.__ne__, cards, singles)) == len(cards)
+    for card, surrogate in zip(cards, singles):
+        assert len(surrogate) == len(card) and surrogate == completed(surrogate[:-1])
+    assert singles[len(cards) :] == others and together == ", ".join(singles)
+
+
 def test_all_spellings_of_an_entity_share_a_surrogate_that_depends_on_the_key(spark):
     texts = ["+1 (212) 555-0100", "212-555-0100", "jo@mail.example", "JO@MAIL.EXAMPLE"]
     long_form, short_form, small, capital = found = replaced(spark, texts)
