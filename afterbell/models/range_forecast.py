@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.dates import date_literal
 from afterbell.functions.measures import range_ratio
-from afterbell.operators.bars import stock_bars
+from afterbell.operators.bars import stock_histories
 from afterbell.operators.sessions import by_date, latest_date
 from afterbell.runtime import materialize
 from afterbell.sinks.store import Write, publish
@@ -37,7 +37,7 @@ def forecast_next_range(
     repeating the previous range, and always predicting the mean range of the training bars.
     """
     prices = read_feed(spark, data_dir, "price_feed")
-    bars = stock_bars(prices, "high_price", "low_price", "close_price")
+    bars = stock_histories(prices, "high_price", "low_price", "close_price")
     examples = materialize(_examples(bars, widest_range))
     is_training = f"trade_date <= date_sub({date_literal(latest_date(examples))}, {test_days})"
     prediction = _fit(examples.where(f"{is_training} AND earlier_bars > 0"))

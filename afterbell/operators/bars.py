@@ -15,7 +15,7 @@ from afterbell.operators.cleaning import (
     keyed,
     typed,
 )
-from afterbell.runtime import measure, spread
+from afterbell.runtime import measure, partition_for_windows, spread
 
 IS_FLAGGED_STOCK = "ind_sec = 'N'"
 IS_INDEX = f"ind_sec = 'Y' AND {trimmed('series')} IS NULL"
@@ -54,6 +54,13 @@ def stock_bars(
     return only_symbols(bars, wanted.rows) if wanted and not wanted.is_broadcast else bars
 
 
+def stock_histories(
+    prices: DataFrame, *columns: str, symbols: DataFrame | None = None
+) -> DataFrame:
+    """Return the ``stock_bars`` of all sessions, partitioned for windows over each symbol."""
+    return partition_for_windows(stock_bars(prices, *columns, symbols=symbols), "symbol", prices)
+
+
 def with_index_details(rows: DataFrame, tracked: DataFrame) -> DataFrame:
     """Keep the rows whose ``security`` is a tracked index, and add its ``code`` and ``kind``."""
     return rows.join(tracked.withColumnRenamed("index_name", "security"), "security")

@@ -8,31 +8,27 @@ local minimum and maximum filters on rectangular and octagonal kernels", 1992).
 
 from pyspark.sql import DataFrame
 
+from afterbell.functions.text import identifier
+from afterbell.operators.sessions import so_far
+
 
 def with_earlier_range(bars: DataFrame, key: str, days: int) -> DataFrame:
     """Add ``earlier_high`` and ``earlier_low``, the extremes of the ``days`` before each bar."""
-    # Each bar appears in its own block, and once more as history in the next one.
-    placed = (
-        bars.repartition(key)
-        .selectExpr("*", "explode(array(false, true)) AS is_carried")
-        .selectExpr(
-            "*",
-            f"floor(unix_date(trade_date) / {days}) + int(is_carried) AS block",
-            f"2 * pmod(unix_date(trade_date), {days}) + int(is_carried) AS place",
-        )
-    )
-
-    def extreme(function: str, price: str, carried: bool) -> str:
-        order = f"PARTITION BY {key}, block ORDER BY place {'DESC' if carried else 'ASC'}"
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{function}(if(is_carried = {carried}, {price}, NULL)) OVER ({order} {frame})"
-
-    highs = ", ".join(extreme("max", "high_price", carried) for carried in (False, True))
-    lows = ", ".join(extreme("min", "low_price", carried) for carried in (False, True))
-    return (
-        placed.selectExpr(
-            "*", f"greatest({highs}) AS earlier_high", f"least({lows}) AS earlier_low"
-        )
-        .where("NOT is_carried")
-        .drop("is_carried", "block", "place")
+    block = f"floor(unix_date(trade_date) / {days})"
+    forwards = so_far(key, rows_back=1)
+    backwards = (
+        f"OVER (PARTITION BY {key} ORDER BY trade_date DESC "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} FOLLOWING)"
     )
+    running, extremes = [], []
+    sides = (("high", "max", "greatest", 1), ("low", "min", "least", -1))
+    for side, extreme, better, sign in sides:
+        # Both frames only grow. Ranking by block first makes an extreme start anew in each block.
+        for part, frame, rank in (("start", forwards, sign), ("end", backwards, -sign)):
+            ranked = f"struct({rank} * {block} AS rank, {side}_price AS price)"
+            present = f"if({side}_price IS NULL, NULL, {ranked})"
+            running.append(f"{extreme}({present}) {frame} AS {side}_at_{part}")
+        own = f"if({side}_at_start.rank = {sign} * {block}, {side}_at_start.price, NULL)"
+        before = f"if({side}_at_end.rank = {-sign} * ({block} - 1), {side}_at_end.price, NULL)"
+        extremes.append(f"{better}({own}, {before}) AS earlier_{side}")
+    return bars.selectExpr("*", *running).selectExpr(*map(identifier, bars.columns), *extremes)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.defaults import LOOKBACK_DAYS
 from afterbell.functions.dates import is_weekday, report_date_text
-from afterbell.operators.bars import equities, stock_bars
+from afterbell.operators.bars import equities, stock_histories
 from afterbell.operators.cleaning import dated, summarise
 from afterbell.operators.sessions import every_day, look_back, missed_sessions, sessions
 from afterbell.sources.feeds import read_feed
@@ -49,7 +49,7 @@ def calendar_day_closes(
 
     A close is carried forward for less than ``lookback_days``, and never backwards.
     """
-    bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price")
+    bars = stock_histories(read_feed(spark, data_dir, "price_feed"), "close_price")
     closes = look_back(bars, "close_price", ["symbol"], lookback_days)
     return closes.withColumnRenamed("source_value", "close_price")
 
@@ -60,4 +60,4 @@ def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Averages count bars, so across such a gap they cover more time than their names suggest.
     """
     prices = read_feed(spark, data_dir, "price_feed")
-    return missed_sessions(stock_bars(prices), sessions(equities(prices)))
+    return missed_sessions(stock_histories(prices), sessions(equities(prices)))

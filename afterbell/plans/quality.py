@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from afterbell.defaults import UNIVERSE_SIZE
 from afterbell.functions.text import stripped, trimmed
 from afterbell.operators.audits import row_counts
-from afterbell.operators.bars import equity_lines, stock_bars
+from afterbell.operators.bars import equity_lines, stock_bars, stock_histories
 from afterbell.operators.cleaning import dated, keyed, summarise, typed
 from afterbell.operators.lists import IS_MOVER, universe_names
 from afterbell.operators.records import with_earlier_range
@@ -105,7 +105,7 @@ def previous_close_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices = read_feed(spark, data_dir, "price_feed")
     return (
-        stock_bars(prices, "close_price", "prev_cl_pr", "corp_ind")
+        stock_histories(prices, "close_price", "prev_cl_pr", "corp_ind")
         .selectExpr(
             "trade_date",
             "symbol",
@@ -128,7 +128,7 @@ def recompute_52_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
     days.
     """
     prices = read_feed(spark, data_dir, "price_feed")
-    bars = stock_bars(prices, "high_price", "low_price", "hi_52_wk", "lo_52_wk")
+    bars = stock_histories(prices, "high_price", "low_price", "hi_52_wk", "lo_52_wk")
     return with_earlier_range(bars, "symbol", days=52 * 7).selectExpr(
         "trade_date",
         "symbol",

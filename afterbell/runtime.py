@@ -26,6 +26,9 @@ _SLOT_BYTES = 8
 _UNSPLIT_INPUT_BYTES = 16 * _MIB
 _SPREAD_TASK_BYTES = _MIB // 8
 
+# A task that sorts rows gets about those that stem from this many bytes of files.
+SORT_TASK_BYTES = 8 * _MIB
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that every machine of the cluster can reach.
@@ -109,6 +112,23 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns)
 
 
+def sort_tasks(source: DataFrame) -> int | None:
+    """Return how many tasks should sort the rows of ``source``; none if one per core is enough."""
+    tasks = -(-_estimated_bytes(source) // SORT_TASK_BYTES)
+    return tasks if tasks > source.sparkSession.sparkContext.defaultParallelism else None
+
+
+def partition_for_windows(rows: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """Ready ``rows`` for windows over ``key``, in more tasks the larger the table ``source`` is.
+
+    Adaptive execution sizes tasks by their compressed shuffle bytes. Prices take several times that
+    in a sort, and a task holds one sort for each window order. This shuffle takes the place of the
+    windows' own, and leaves a task the same share at any size.
+    """
+    tasks = sort_tasks(source)
+    return rows.repartition(tasks, key) if tasks else rows
+
+
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType | T.BinaryType):
         content = F.octet_length(value)

@@ -28,5 +28,6 @@ def plans_for_large_data(spark: SparkSession):
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
         patch("afterbell.runtime.SURELY_SMALL_BYTES", -1),
         patch("afterbell.runtime.BROADCAST_BYTES", 0),
+        patch("afterbell.runtime.SORT_TASK_BYTES", 16 << 10),
     ):
         yield

@@ -2,13 +2,15 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import dated, typed
+from afterbell.operators.records import with_earlier_range
 from afterbell.operators.valuations import with_valuations_as_of
-from afterbell.plans import indices, ingest, market, quality, stocks, trends
+from afterbell.plans import calendars, indices, ingest, market, quality, stocks, trends
 from afterbell.runtime import materialize
 from afterbell.schemas import PRICES, PRICE_REPORT
 from afterbell.sinks.store import open_store
@@ -62,6 +64,36 @@ def test_repeats_are_reduced_before_the_first_of_few_shuffles(
     assert not any(stage.startswith("SinglePartition") for stage in above)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.recompute_52_week_range,
+        quality.previous_close_breaks,
+        calendars.calendar_day_closes,
+        calendars.missing_session_gaps,
+    ],
+)
+def test_windows_get_a_task_for_each_share_of_the_feed(
+    spark, unruly_dir, explain, monkeypatch, job
+):
+    size = sum(file.stat().st_size for file in Path(unruly_dir, "price_feed.parquet").iterdir())
+    for share in (200, 100):
+        monkeypatch.setattr("afterbell.runtime.SORT_TASK_BYTES", share)
+        plan = explain(job(spark, unruly_dir))
+        (tasks,) = re.findall(r"Exchange \w+\(symbol#[^,]*, (\d+)\)", plan)
+        assert (int(tasks) - 1) * share < size <= int(tasks) * share
+
+
+def test_the_earlier_range_sorts_no_copies_of_the_bars(spark, explain):
+    bars = spark.createDataFrame(
+        [("A", date(2024, 1, 2), 2.0, 1.0)],
+        "symbol string, trade_date date, high_price double, low_price double",
+    )
+    plan = explain(with_earlier_range(bars, "symbol", 364))
+    assert "Generate" not in plan
+    assert (plan.count("Exchange "), plan.count(" Sort [")) == (1, 2)
+
+
 def test_all_averages_share_one_sort_and_stay_in_the_jvm(spark, unruly_dir, explain):
     plan = explain(trends.stock_moving_averages(spark, unruly_dir))
     assert plan.count(" Sort [") == 1
