@@ -49,7 +49,7 @@ def with_moving_averages(
     the m-bar mean; the length 1 stands for the value itself.
     """
     means = (
-        f"if({_difference(1, n)} = 0, {value}, {_mean(n)}) AS {name}"
+        _compiled_apart(f"if({_difference(1, n)} = 0, {value}, {_mean(n)})", name)
         for n, name in zip(lengths, average_columns(lengths, prefix))
     )
     signs = (f"sign({_difference(*pair)}) AS {name}" for name, pair in comparisons.items())
@@ -80,21 +80,27 @@ def _with_window_sums(bars: DataFrame, key: str, lengths: Sequence[int], value:
         .selectExpr("*", *(f"coalesce({cut}, 0) AS {limb}_1" for limb, cut in _LIMBS.items()))
     )
     running = {"count": f"count({value})", **{limb: f"sum({limb}_1)" for limb in _LIMBS}}
-    totals = [f"{total} {so_far(key)} AS all_{name}" for name, total in running.items()]
+    totals = [f"coalesce({each} {so_far(key)}, 0) AS all_{name}" for name, each in running.items()]
     sums = [f"if({value} IS NULL, NULL, coalesce(rest, 0)) AS rest_1"]
     block = math.isqrt(2 * max(lengths))
     for width in sorted({block, *(n % block for n in lengths if n > 1)} - {0}):
         within = by_date(key, frame=f"ROWS {width - 1} PRECEDING")
         totals.append(f"sum(rest / {width}) {within} AS block_{width}")
     for n in sorted(set(lengths) - {1}):
-        before = so_far(key, rows_back=n)
-        totals += [f"{total} {before} AS {name}_before_{n}" for name, total in running.items()]
-        sums += [f"all_{limb} - coalesce({limb}_before_{n}, 0) AS {limb}_{n}" for limb in _LIMBS]
-        is_full = f"all_count - count_before_{n} = {n}"
-        sums.append(f"if({is_full}, {_mean_rest(key, n, block)}, NULL) AS rest_{n}")
+        gains = {name: f"all_{name} - lag(all_{name}, {n}, 0) {by_date(key)}" for name in running}
+        sums += [f"{gains[limb]} AS {limb}_{n}" for limb in _LIMBS]
+        sums.append(f"if({gains['count']} = {n}, {_mean_rest(key, n, block)}, NULL) AS rest_{n}")
     return split.selectExpr("*", *totals).selectExpr("*", *sums)
 
 
+def _compiled_apart(expression: str, name: str) -> str:
+    """Repeat an expression, so that Spark evaluates it once in a method of its own.
+
+    In one method with a wide row, the means would be too long for the JIT compiler.
+    """
+    return f"least({expression}, {expression}) AS {name}"
+
+
 def _mean_rest(key: str, n: int, block: int) -> str:
     """Piece n bars together from blocks; Spark would add up a frame of n anew for every row."""
     widths = {back: min(block, n - back) for back in range(0, n, block)}

@@ -30,15 +30,19 @@ def as_incoming(rows: DataFrame, columns: Sequence[str], revision: str) -> DataF
     return rows.selectExpr(*columns, f"{revision} AS revision")
 
 
-def merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def merge(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Return the winning row of each key and ``trade_date``, whole, nulls included.
 
     Each side has at most one row per key and date. A stored row wins a tie. The rows are left
     partitioned by key and sorted by date, so averages can follow without another shuffle.
+    ``tasks`` is the number of those partitions, which is otherwise left to Spark.
     """
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     winner_last = f"OVER ({partition} ORDER BY trade_date, revision, origin NULLS FIRST)"
-    contest = stored.unionByName(incoming, allowMissingColumns=True).selectExpr(
+    versions = stored.unionByName(incoming, allowMissingColumns=True)
+    contest = (versions.repartition(tasks, *keys) if tasks else versions).selectExpr(
         "*",
         f"lead(trade_date) {winner_last} <=> trade_date AS is_beaten",
         f"lag(trade_date) {winner_last} <=> trade_date AS has_rival",

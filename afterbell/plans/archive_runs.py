@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.defaults import INDEX_CODES, LOOKBACK_DAYS
 from afterbell.functions.csv_text import data_line_count
-from afterbell.functions.dates import canonical_price_file_name, date_literal, file_date
+from afterbell.functions.dates import canonical_price_file_name, date_literal, file_date, is_among
 from afterbell.functions.text import matching_prefix
-from afterbell.operators.bars import stock_bars
+from afterbell.operators.bars import stock_histories
 from afterbell.operators.cleaning import FILE_DAY, summarise
 from afterbell.operators.sessions import session_dates
 from afterbell.operators.upsert import ARCHIVE_FILE_ID, FROM_ARCHIVE, FROM_FEED
@@ -18,6 +18,7 @@ from afterbell.plans.updates import apply_and_publish, day_reached, open_state,
 from afterbell.runtime import concurrently, materialize
 from afterbell.schemas import BAR_VALUES, PRICE_REPORT
 from afterbell.sinks.history import WHOLE_STATE, SegmentedHistory
+from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore, Write, clustered, open_store, require_separate
 from afterbell.sources import archives, landed
 from afterbell.sources.feeds import read_checked_feeds
@@ -72,7 +73,7 @@ def upsert_prices_from_archives(
     def load_history() -> None:
         if ALL_PRICES.table not in store.tables:
             (prices,) = read_checked_feeds(spark, data_dir, "price_feed")
-            ALL_PRICES.load(store, stock_bars(prices, *BAR_VALUES), FROM_FEED)
+            ALL_PRICES.load(store, stock_histories(prices, *BAR_VALUES), FROM_FEED)
 
     def unpack() -> PriceSource:
         _unpack_new_archives(store, data_dir, landing)
@@ -81,9 +82,11 @@ def upsert_prices_from_archives(
     _, source = concurrently(spark, load_history, unpack)
     update_stocks(store, source, date.max, enrich=lambda bars: bars, history=ALL_PRICES)
     store.commit()
+    # The days only let the scan skip the rest of the history; the revision decides.
+    on_archived_day = is_among("trade_date", Ledger(store, ALL_PRICES.table).applied_days())
     return (
         ALL_PRICES.read(store, "origin", f"{ARCHIVE_FILE_ID} AS file_id")
-        .where("file_id IS NOT NULL")
+        .where(f"{on_archived_day} AND file_id IS NOT NULL")
         .selectExpr("trade_date", "symbol", "file_id", "* EXCEPT (trade_date, symbol, file_id)")
     )
 

@@ -17,7 +17,7 @@ from afterbell.operators.averages import with_moving_averages
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.sessions import latest_date
 from afterbell.operators.upsert import as_incoming, as_loaded, merge
-from afterbell.runtime import fits_broadcast, materialize
+from afterbell.runtime import fits_broadcast, materialize, sort_tasks
 from afterbell.schemas import PRICES, STOCK_VALUES
 from afterbell.sinks.store import SEGMENT, TableStore, Write, clustered
 
@@ -128,7 +128,7 @@ class SegmentedHistory(PriceHistory):
 
     def read_segments(self, store: TableStore, segments: Collection[str] | None) -> DataFrame:
         """Return all columns of some segments, and the ``segment`` of each row."""
-        return self._placed(store.read(self.table, segments), store.layout(self.table))
+        return store.read(self.table, segments, with_segment=True)
 
     def replace(self, store: TableStore, versions: DataFrame, lengths: Sequence[int]) -> None:
         """Replace the table with rows that have their ``origin`` and ``revision`` already."""
@@ -154,15 +154,17 @@ class SegmentedHistory(PriceHistory):
         if not rewritten:
             return
         months = F.broadcast(months) if fits_broadcast(months) else months
-        stored = self.read_segments(store, rewritten).join(months, place, "left")
+        leading = {segment for segment, _, has_lead_in in needs if has_lead_in}
+        affected, earlier = (self.read_segments(store, each) for each in (rewritten, leading))
+        stored = affected.join(months, place, "left")
         lead_in = (
-            self.read_segments(store, {segment for segment, _, has_lead_in in needs if has_lead_in})
-            .join(months, place)
+            earlier.join(months, place)
             .where("NOT is_stale")
             .select("trade_date", self.key, "close_price")
         )
         stale = self.versions(stored.where("is_stale"))
-        merged = merge(stale.unionByName(lead_in, allowMissingColumns=True), incoming, [self.key])
+        needed = stale.unionByName(lead_in, allowMissingColumns=True)
+        merged = merge(needed, incoming, [self.key], sort_tasks(affected.union(earlier)))
         fresh = with_moving_averages(merged, self.key, lengths).where("revision IS NOT NULL")
         untouched = stored.where("is_stale IS NOT TRUE").selectExpr(*fresh.columns)
         self._stage(store, fresh.union(untouched), store.layout(self.table), rewritten)

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from afterbell.operators.averages import with_moving_averages
 from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import dated, typed
 from afterbell.operators.records import with_earlier_range
 from afterbell.operators.valuations import with_valuations_as_of
-from afterbell.plans import calendars, indices, ingest, market, quality, stocks, trends
+from afterbell.plans import archive_runs, calendars, indices, ingest, market, quality, stocks, trends
 from afterbell.runtime import materialize
-from afterbell.schemas import PRICES, PRICE_REPORT
+from afterbell.schemas import BAR_VALUES, PRICES, PRICE_REPORT
 from afterbell.sinks.store import open_store
 from afterbell.sources import landed
 from afterbell.sources.csv_reports import read_report
@@ -187,3 +188,15 @@ def test_the_widest_parsers_are_small_enough_to_be_compiled(spark, unruly_dir, p
     for rows in (lines.selectExpr(*typed(*PRICE_REPORT.columns)), bars):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) < JIT_LIMIT
+
+
+@pytest.mark.parametrize("lengths", [(20, 50, 100, 200), (5, 10, 20, 50, 100, 200)])
+def test_averages_of_wide_bars_are_small_enough_to_be_compiled(prices, explain, lengths):
+    bars = stock_bars(prices, *BAR_VALUES, "net_trdqty", "trades", "corp_ind", "mkt")
+    plan = explain(with_moving_averages(bars, "symbol", lengths), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < JIT_LIMIT
+
+
+def test_upserted_rows_are_read_back_by_their_days(spark, unruly_dir, explain):
+    plan = explain(archive_runs.upsert_prices_from_archives(spark, unruly_dir))
+    assert "In(trade_date" in plan.partition("PushedFilters: ")[2]
