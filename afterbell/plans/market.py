@@ -8,7 +8,7 @@ from afterbell.defaults import BREADTH_LENGTHS, UNIVERSE_SIZE
 from afterbell.functions.measures import change, range_ratio
 from afterbell.functions.text import trimmed
 from afterbell.operators.averages import with_sides
-from afterbell.operators.bars import stock_bars
+from afterbell.operators.bars import stock_bars, stock_histories
 from afterbell.operators.breadth import ADVANCES, DECLINES, above_averages, count_moves
 from afterbell.operators.cleaning import dated, summarise
 from afterbell.operators.exponential import with_exponential_averages
@@ -61,7 +61,7 @@ def moving_average_breadth(
     spark: SparkSession, data_dir: str, lengths: Sequence[int] = BREADTH_LENGTHS
 ) -> DataFrame:
     """Count the equities that close above their simple moving averages, per session."""
-    bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price")
+    bars = stock_histories(read_feed(spark, data_dir, "price_feed"), "close_price")
     averaged = with_sides(bars, "symbol", lengths)
     return summarise(averaged, ["trade_date"], *above_averages(lengths))
 
@@ -70,7 +70,7 @@ def ema_breadth(
     spark: SparkSession, data_dir: str, lengths: Sequence[int] = BREADTH_LENGTHS
 ) -> DataFrame:
     """Count the equities that close above their exponential moving averages, per session."""
-    bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price").drop("row_id")
+    bars = stock_histories(read_feed(spark, data_dir, "price_feed"), "close_price").drop("row_id")
     sides = (f"sign(close_price - ema_{n}) AS side_{n}" for n in lengths)
     averaged = with_exponential_averages(bars, "symbol", lengths).selectExpr("*", *sides)
     return summarise(averaged, ["trade_date"], *above_averages(lengths))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.functions.measures import change, range_ratio
 from afterbell.operators.averages import with_sides
-from afterbell.operators.bars import index_bars, index_lines, stock_bars
+from afterbell.operators.bars import index_bars, index_lines, stock_bars, stock_histories
 from afterbell.operators.breadth import ADVANCES, DECLINES, above_averages
 from afterbell.operators.cleaning import summarise
 from afterbell.operators.ranking import exact_median
@@ -78,7 +78,7 @@ def sector_pe(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_breadth(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
     """Count each sector's advances, declines and stocks above their average, per session."""
     prices, mapping = read_feeds(spark, data_dir, "price_feed", "sector_map")
-    bars = stock_bars(prices, "close_price", "prev_cl_pr").join(sectors(mapping), "symbol")
+    bars = stock_histories(prices, "close_price", "prev_cl_pr").join(sectors(mapping), "symbol")
     return summarise(
         with_sides(bars, "symbol", [length]),
         ["trade_date", "sector"],

@@ -21,7 +21,7 @@ from afterbell.operators.valuations import (
     with_valuations,
     with_valuations_as_of,
 )
-from afterbell.runtime import materialize
+from afterbell.runtime import materialize, sort_tasks
 from afterbell.sinks.store import Write, publish
 from afterbell.sources.feeds import read_feed, read_feeds
 
@@ -123,7 +123,9 @@ def stock_price_history(
     prices = read_feed(spark, data_dir, "price_feed")
     today = latest_file_date(equities(prices))
     bars = stock_bars(prices, *_CANDLE).select("symbol", "trade_date", *_CANDLE)
-    chart = with_moving_averages(bars.repartitionByRange("symbol"), "symbol", lengths).where(
+    tasks = sort_tasks(prices)
+    parts = bars.repartitionByRange(tasks, "symbol") if tasks else bars.repartitionByRange("symbol")
+    chart = with_moving_averages(parts, "symbol", lengths).where(
         f"trade_date > add_months({date_literal(today)}, {-months})"
     )
     return publish(output, Write("stock_price_history", chart))

@@ -8,7 +8,7 @@ from afterbell.defaults import AVERAGE_LENGTHS, BREADTH_LENGTHS
 from afterbell.functions.dates import date_literal
 from afterbell.operators.adjustments import with_adjustment_factors
 from afterbell.operators.averages import with_moving_averages, within_reach
-from afterbell.operators.bars import equities, stock_bars
+from afterbell.operators.bars import equities, stock_histories
 from afterbell.operators.exponential import with_exponential_averages
 from afterbell.operators.sessions import by_date
 from afterbell.sinks.store import Write, publish
@@ -61,7 +61,7 @@ def refresh_averages_after_corrections(
     (last_arrival,) = prices.selectExpr("date(max(received_at))").first()
     is_fresh = f"received_at >= CAST({date_literal(last_arrival)} AS TIMESTAMP_NTZ)"
     touched = equities(prices.where(is_fresh)).select("symbol").distinct()
-    bars = stock_bars(prices, "close_price", "received_at", symbols=touched).selectExpr(
+    bars = stock_histories(prices, "close_price", "received_at", symbols=touched).selectExpr(
         "trade_date", "symbol", "close_price", f"{is_fresh} AS is_fresh"
     )
     averaged = with_moving_averages(bars, "symbol", lengths)
@@ -70,7 +70,7 @@ def refresh_averages_after_corrections(
 
 def volume_trend(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
     """Express each day's volume as a multiple of the stock's recent norm, so surges stand out."""
-    bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "net_trdqty")
+    bars = stock_histories(read_feed(spark, data_dir, "price_feed"), "net_trdqty")
     return with_moving_averages(
         bars.select("trade_date", "symbol", "net_trdqty"),
         "symbol",
@@ -93,8 +93,8 @@ def split_adjusted_history(
     """
     prices = {f"adj_{side}": f"{side}_price" for side in ("open", "high", "low", "close")}
     feed = read_feed(spark, data_dir, "price_feed")
-    bars = with_adjustment_factors(stock_bars(feed, "corp_ind", "prev_cl_pr", *prices.values()))
-    adjusted = bars.selectExpr(
+    bars = stock_histories(feed, "corp_ind", "prev_cl_pr", *prices.values())
+    adjusted = with_adjustment_factors(bars).selectExpr(
         *("trade_date", "symbol", "close_price", "action_ratio", "adj_factor"),
         *(f"{price} * adj_factor AS {name}" for name, price in prices.items()),
     )
@@ -103,5 +103,5 @@ def split_adjusted_history(
 
 
 def _read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = stock_bars(read_feed(spark, data_dir, "price_feed"), "close_price")
+    bars = stock_histories(read_feed(spark, data_dir, "price_feed"), "close_price")
     return bars.select("trade_date", "symbol", "close_price")

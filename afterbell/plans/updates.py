@@ -24,7 +24,7 @@ from afterbell.operators.index_tables import (
 )
 from afterbell.operators.upsert import CARRIED_OVER
 from afterbell.operators.valuations import Valuations, with_valuations
-from afterbell.runtime import concurrently
+from afterbell.runtime import concurrently, partition_for_windows
 from afterbell.schemas import BAR_VALUES, PRICES, STOCK_VALUES, SideFeeds
 from afterbell.sinks.dashboard_files import describe_outputs, publish_dashboards, shows
 from afterbell.sinks.history import (
@@ -172,7 +172,8 @@ def apply_and_publish(
 
 def _carry_over_stocks(state: TableStore, data_dir: str) -> None:
     (export,) = read_checked_feeds(state.spark, data_dir, "stored_stocks")
-    STOCKS.load(state, exported_bars(export, "symbol", *STOCK_VALUES), CARRIED_OVER)
+    bars = exported_bars(export, "symbol", *STOCK_VALUES)
+    STOCKS.load(state, partition_for_windows(bars, "symbol", export), CARRIED_OVER)
 
 
 def _carry_over_indices(state: TableStore, data_dir: str) -> None:

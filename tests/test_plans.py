@@ -11,7 +11,16 @@ from afterbell.operators.bars import stock_bars
 from afterbell.operators.cleaning import dated, typed
 from afterbell.operators.records import with_earlier_range
 from afterbell.operators.valuations import with_valuations_as_of
-from afterbell.plans import archive_runs, calendars, indices, ingest, market, quality, stocks, trends
+from afterbell.plans import (
+    archive_runs,
+    calendars,
+    indices,
+    ingest,
+    market,
+    quality,
+    stocks,
+    trends,
+)
 from afterbell.runtime import materialize
 from afterbell.schemas import BAR_VALUES, PRICES, PRICE_REPORT
 from afterbell.sinks.store import open_store
@@ -72,11 +81,19 @@ def test_repeats_are_reduced_before_the_first_of_few_shuffles(
         quality.previous_close_breaks,
         calendars.calendar_day_closes,
         calendars.missing_session_gaps,
+        trends.split_adjusted_history,
+        trends.stock_moving_averages,
+        trends.volume_trend,
+        market.moving_average_breadth,
+        market.ema_breadth,
+        stocks.stock_price_history,
     ],
 )
 def test_windows_get_a_task_for_each_share_of_the_feed(
     spark, unruly_dir, explain, monkeypatch, job
 ):
+    for module in (stocks, trends):
+        monkeypatch.setattr(module, "publish", lambda _, table: table.rows)
     size = sum(file.stat().st_size for file in Path(unruly_dir, "price_feed.parquet").iterdir())
     for share in (200, 100):
         monkeypatch.setattr("afterbell.runtime.SORT_TASK_BYTES", share)
