upsert_prices_from_archives: one shuffle for repeats and averages

Symptom: A first run shuffled 551 MB for 0.09 GB of input.
Evidence: Every wide bar was shuffled three times: by symbol and day to drop repeated lines (173 MB), by symbol for the averages (125 MB) and by month for the files (159 MB).
Fix: Repeats are now dropped in the shuffle by symbol. Superseded lines of hot symbols are filtered out at the scan first, through a broadcast of one row per session for at most 32 symbols.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1272 -> 1318 s, shuffle 6.43 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.47 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5726 -> 5202 s, shuffle 40.54 -> 25.73 GB, spill 0.64 -> 0.62 GB, read 7.69 -> 8.79 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 1015 -> 1015 MB; with hot keys, at 1 GB of input CPU 1524 -> 1461 s, shuffle 6.46 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.47 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,13 +13,22 @@ from afterbell.operators.cleaning import (
     is_selective,
     keep_last,
     keyed,
+    summarise,
     typed,
 )
-from afterbell.runtime import measure, partition_for_windows, spread
+from afterbell.runtime import measure, partition_for_windows, sort_tasks, spread
 
 IS_FLAGGED_STOCK = "ind_sec = 'N'"
 IS_INDEX = f"ind_sec = 'Y' AND {trimmed('series')} IS NULL"
 
+_BAR_KEY = ["symbol", "trade_date"]
+
+# One row per session may be broadcast for this many hot symbols.
+_MOST_HOT_SYMBOLS = 32
+
+# Only repeats can give a symbol more lines than this.
+_DAYS_PER_CENTURY = 36_525
+
 
 def equities(feed: DataFrame) -> DataFrame:
     """Keep a feed's rows about ordinary shares that have a symbol, and trim it."""
@@ -37,28 +46,38 @@ def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def stock_bars(
-    prices: DataFrame, *columns: str, days: Days = None, symbols: DataFrame | None = None
+    prices: DataFrame,
+    *columns: str,
+    days: Days = None,
+    symbols: DataFrame | None = None,
+    by_symbol: bool = False,
 ) -> DataFrame:
     """Return one bar per ordinary share and session: the line that was loaded last.
 
     A bar has ``trade_date``, ``symbol``, ``row_id`` and the typed ``columns``. ``days`` and
     ``symbols`` restrict the bars. Few symbols filter the raw lines, ahead of their parsing and
-    shuffle; many are joined to the finished bars, among which no symbol is hot.
+    shuffle; many are joined to the finished bars, among which no symbol is hot. With ``by_symbol``
+    the bars come partitioned for windows over each symbol.
     """
     wanted = None if symbols is None else measure(symbols.select("symbol"))
     lines = equities(prices if is_selective(days) else spread(prices, "row_id"))
     if wanted and wanted.is_broadcast:
         lines = only_symbols(lines, wanted.rows)
     values = dated(lines, days=days).selectExpr("trade_date", "symbol", "row_id", *typed(*columns))
-    bars = keep_last(values, ["symbol", "trade_date"])
+    bars = _last_by_symbol(values, prices) if by_symbol else keep_last(values, _BAR_KEY)
     return only_symbols(bars, wanted.rows) if wanted and not wanted.is_broadcast else bars
 
 
 def stock_histories(
-    prices: DataFrame, *columns: str, symbols: DataFrame | None = None
+    prices: DataFrame, *columns: str, symbols: DataFrame | None = None, wide: bool = False
 ) -> DataFrame:
-    """Return the ``stock_bars`` of all sessions, partitioned for windows over each symbol."""
-    return partition_for_windows(stock_bars(prices, *columns, symbols=symbols), "symbol", prices)
+    """Return the ``stock_bars`` of all sessions, partitioned for windows over each symbol.
+
+    ``wide`` shuffles the ``columns`` once instead of twice, but first scans the key columns for
+    hot symbols. That pays only if the columns far outweigh the keys.
+    """
+    bars = stock_bars(prices, *columns, symbols=symbols, by_symbol=wide)
+    return bars if wide else partition_for_windows(bars, "symbol", prices)
 
 
 def with_index_details(rows: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -102,3 +121,32 @@ def exported_bars(export: DataFrame, key: str, *columns: str) -> DataFrame:
     lines = exported_lines(spread(export, "row_id"), key).where("reason IS NULL")
     values = lines.selectExpr("trade_date", "row_id", *typed(key, *columns))
     return keep_last(values, [key, "trade_date"], count_as="source_rows")
+
+
+def _last_by_symbol(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Keep each bar's last line, in the same shuffle that brings a symbol's bars together.
+
+    That shuffle would send all repeats of a hot symbol to one task, so those are dropped where they
+    are read. Hot are the largest few, if they have over twice the lines of any other. If the others
+    are swollen by repeats too, all repeats are reduced in a shuffle of their own.
+    """
+    sizes = summarise(equities(prices), ["symbol"], "count(*) AS size")
+    largest = sizes.orderBy(F.desc("size")).take(_MOST_HOT_SYMBOLS + 1)
+    next_size = max((size for _, size in largest[_MOST_HOT_SYMBOLS:]), default=0)
+    if next_size > _DAYS_PER_CENTURY:
+        return partition_for_windows(keep_last(lines, _BAR_KEY), "symbol", prices)
+    if hot := [symbol for symbol, size in largest if size > 2 * next_size]:
+        lines = _without_superseded(lines, hot)
+    # A symbol's successive days share many values, so in this order the shuffle compresses well.
+    ordered = lines.sortWithinPartitions(*_BAR_KEY)
+    if sort_tasks(prices):
+        return keep_last(partition_for_windows(ordered, "symbol", prices), _BAR_KEY)
+    return keep_last(ordered.repartition("symbol"), _BAR_KEY)
+
+
+def _without_superseded(lines: DataFrame, symbols: list[str]) -> DataFrame:
+    """Drop the lines of a few ``symbols`` that a later line of the same day replaces."""
+    theirs = lines.where(F.col("symbol").isin(symbols))
+    last_ids = summarise(theirs, _BAR_KEY, "max(row_id) AS last_id")
+    compared = lines.join(F.broadcast(last_ids), _BAR_KEY, "left")
+    return compared.where("(row_id < last_id) IS NOT TRUE").drop("last_id")

@@ -73,7 +73,7 @@ def upsert_prices_from_archives(
     def load_history() -> None:
         if ALL_PRICES.table not in store.tables:
             (prices,) = read_checked_feeds(spark, data_dir, "price_feed")
-            ALL_PRICES.load(store, stock_histories(prices, *BAR_VALUES), FROM_FEED)
+            ALL_PRICES.load(store, stock_histories(prices, *BAR_VALUES, wide=True), FROM_FEED)
 
     def unpack() -> PriceSource:
         _unpack_new_archives(store, data_dir, landing)

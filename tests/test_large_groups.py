@@ -2,16 +2,21 @@
 
 import random
 import statistics
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from afterbell.operators.bars import stock_bars, stock_histories
 from afterbell.operators.cleaning import keep_last
 from afterbell.operators.components import smallest_connected
 from afterbell.operators.ranking import exact_median, extremes, number_rows, with_group_totals
 from afterbell.operators.valuations import largest
+from afterbell.schemas import BAR_VALUES
+from afterbell.sources.feeds import read_feed
 from tests.comparing import assert_same_rows, rows_of
+from tests.invented_market import stock_line, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -84,3 +89,38 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     links = spark.createDataFrame([(max(p), min(p)) for p in pairs], "node int, parent int")
     expected = [(n, min(part)) for part in (chain, star, ring) for n in part if n != min(part)]
     assert rows_of(smallest_connected(links)) == rows_of(expected)
+
+
+@pytest.fixture
+def restated_prices(spark, tmp_path):
+    """A made-up feed with one hot symbol, lines that come twice, and missing ids and keys."""
+    days = [date(2024, 3, day) for day in (4, 5, 6)]
+    lines = [stock_line(n, days[n % 2], "HOT" + " " * (n % 3), n) for n in range(200)]
+    lines += [stock_line(200 + n, days[0], "CALM", n) for n in (0, 1, 1)]
+    lines += [stock_line(None, day, "HOT", 7) for day in days[1:]]
+    lines += [stock_line(300, days[0], "HOT", 1, series="N1"), stock_line(301, days[0], None, 1)]
+    lines += [stock_line(302, days[0], "HOT", 1, file_name="Pd_latest.csv")]
+    return read_feed(spark, write_tables(tmp_path, price_feed=lines), "price_feed")
+
+
+@pytest.mark.parametrize("most_hot_symbols", [0, 1])
+def test_wide_histories_hold_the_same_bars(restated_prices, monkeypatch, most_hot_symbols):
+    monkeypatch.setattr("afterbell.operators.bars._MOST_HOT_SYMBOLS", most_hot_symbols)
+    monkeypatch.setattr("afterbell.operators.bars._DAYS_PER_CENTURY", 50)
+    wide = stock_histories(restated_prices, *BAR_VALUES, wide=True)
+    assert rows_of(wide) == rows_of(stock_bars(restated_prices, *BAR_VALUES))
+    assert stock_histories(restated_prices.limit(0), *BAR_VALUES, wide=True).isEmpty()
+
+
+def test_a_hot_symbols_repeats_stay_out_of_the_shuffle_by_symbol(restated_prices, monkeypatch):
+    shuffled = []
+
+    def note_ids(rows, *_):
+        shuffled.extend(row.row_id for row in rows.where("row_id IS NOT NULL").collect())
+        return rows
+
+    monkeypatch.setattr("afterbell.runtime.SORT_TASK_BYTES", 1)
+    monkeypatch.setattr("afterbell.operators.bars._MOST_HOT_SYMBOLS", 1)
+    monkeypatch.setattr("afterbell.operators.bars.partition_for_windows", note_ids)
+    stock_histories(restated_prices, *BAR_VALUES, wide=True)
+    assert sorted(shuffled) == [198, 199, 200, 201, 201]

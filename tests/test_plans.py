@@ -23,7 +23,7 @@ from afterbell.plans import (
 )
 from afterbell.runtime import materialize
 from afterbell.schemas import BAR_VALUES, PRICES, PRICE_REPORT
-from afterbell.sinks.store import open_store
+from afterbell.sinks.store import TableStore, open_store
 from afterbell.sources import landed
 from afterbell.sources.csv_reports import read_report
 from afterbell.sources.feeds import read_feed
@@ -217,3 +217,18 @@ def test_averages_of_wide_bars_are_small_enough_to_be_compiled(prices, explain,
 def test_upserted_rows_are_read_back_by_their_days(spark, unruly_dir, explain):
     plan = explain(archive_runs.upsert_prices_from_archives(spark, unruly_dir))
     assert "In(trade_date" in plan.partition("PushedFilters: ")[2]
+
+
+def test_a_first_upsert_shuffles_the_history_once_for_repeats_and_averages(
+    spark, unruly_dir, explain, monkeypatch
+):
+    written, stage = [], TableStore.stage
+
+    def note_and_stage(store, *writes):
+        written.extend(each.rows for each in writes if each.table == archive_runs.ALL_PRICES.table)
+        stage(store, *writes)
+
+    monkeypatch.setattr(TableStore, "stage", note_and_stage)
+    archive_runs.upsert_prices_from_archives(spark, unruly_dir)
+    history = explain(written[0]).partition("BroadcastExchange")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", history) == ["symbol"]
