@@ -13,7 +13,10 @@ _SALTS = 1024
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``row_position``, from 1 in ``order``, and ``group_size`` to each group ``within``.
 
@@ -21,7 +24,8 @@ def number_rows(
     of which numbers its own slice; the sizes of the slices before it supply the offset. The
     sorted rows are saved first, so that counting and numbering see the same slices.
 
-    The columns ``within`` must not be null. Without any, the result also stays in ``order``.
+    With ``weight``, a row counts as that column's number of rows and gets the last one's position.
+    The columns ``within`` must not be null. Without either, the result also stays in ``order``.
     """
     sliced = materialize(
         rows.orderBy(*within, *order).selectExpr(
@@ -30,7 +34,11 @@ def number_rows(
     )
     keys = ["slice_no", *within]
     group = f"PARTITION BY {', '.join(within)}" if within else ""
-    offsets = summarise(sliced, keys, "count(*) AS size", "max(serial) AS last_serial").selectExpr(
+    size, last, serial = "count(*)", "max(serial)", "serial"
+    if weight:
+        size = last = f"sum({weight})"
+        serial = f"sum({weight}) OVER (PARTITION BY {', '.join(keys)} ORDER BY serial)"
+    offsets = summarise(sliced, keys, f"{size} AS size", f"{last} AS last_serial").selectExpr(
         *keys,
         f"sum(size) OVER ({group} ORDER BY slice_no) - last_serial AS shift",
         f"sum(size) OVER ({group}) AS group_size",
@@ -38,7 +46,7 @@ def number_rows(
     # Without groups there is exactly one offset per task.
     offsets = broadcast_if_small(offsets) if within else F.broadcast(offsets)
     return sliced.join(offsets, keys).selectExpr(
-        *rows.columns, "serial + shift AS row_position", "group_size"
+        *rows.columns, f"{serial} + shift AS row_position", "group_size"
     )
 
 

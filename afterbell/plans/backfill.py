@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.defaults import AVERAGE_LENGTHS, INDEX_CODES, UNIVERSE_SIZE
 from afterbell.operators.audits import row_counts
 from afterbell.operators.bars import IS_INDEX, index_bars, index_lines, stock_bars
+from afterbell.operators.cleaning import summarise
 from afterbell.operators.index_tables import (
     change_matrix,
     index_cards,
@@ -16,15 +17,17 @@ from afterbell.operators.index_tables import (
     warn_of_uncovered,
 )
 from afterbell.operators.lists import breakout_list, mover_list, universe_names
+from afterbell.operators.ranking import number_rows
 from afterbell.operators.sessions import latest_file_date
 from afterbell.operators.upsert import FROM_FILE
 from afterbell.operators.valuations import (
+    Valuations,
     largest_first,
     newest_valuations,
     valued_universe,
     with_valuations,
 )
-from afterbell.runtime import concurrently, materialize
+from afterbell.runtime import broadcast_if_small, concurrently, materialize, sort_tasks
 from afterbell.schemas import BAR_VALUES, PRICES, SideFeeds
 from afterbell.sinks.dashboard_files import (
     csv_export,
@@ -211,12 +214,27 @@ def export_stock_history_csv(
     Returns the rows as they read back from the export.
     """
     prices, caps, ratios = read_feeds(spark, data_dir, "price_feed", "mcap_feed", "pe_feed")
-    bars = with_valuations(stock_bars(prices, *BAR_VALUES), newest_valuations(caps, ratios))
-    history = bars.selectExpr(*STOCKS.columns)
-    export = numbered_export("stock_history", history, *largest_first(), "trade_date")
+    bars = materialize(stock_bars(prices, *BAR_VALUES).drop("row_id"))
+    places = broadcast_if_small(_places_by_size(bars, newest_valuations(caps, ratios)))
+    history = bars.join(places, "symbol").select(*STOCKS.columns, "rows_before", "total_rows")
+    files = sort_tasks(prices)
+    export = numbered_export("stock_history", history, "trade_date", placed=True, files=files)
     return from_export(publish(output, export))
 
 
+def _places_by_size(bars: DataFrame, valuations: Valuations) -> DataFrame:
+    """Value each symbol, and count the bars that come before its own if the largest go first."""
+    symbols = with_valuations(summarise(bars, ["symbol"], "count(*) AS bars"), valuations)
+    # A range sort reads its input twice, so the joins are saved first.
+    return number_rows(materialize(symbols), largest_first(), weight="bars").selectExpr(
+        "symbol",
+        "adjusted_pe",
+        "mcap",
+        "row_position - bars AS rows_before",
+        "group_size AS total_rows",
+    )
+
+
 def _open_stores(
     spark: SparkSession, state: str | None, output: str | None
 ) -> tuple[TableStore, TableStore]:

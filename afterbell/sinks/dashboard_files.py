@@ -1,12 +1,13 @@
 """The seven CSV tables that the dashboards load."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from afterbell.functions.dates import date_literal
 from afterbell.functions.text import identifier, literal
@@ -36,12 +37,21 @@ def csv_export(table: str, rows: DataFrame) -> Write:
     return Write(table, exported, file_format="csv")
 
 
-def numbered_export(table: str, rows: DataFrame, *order: Column | str) -> Write:
-    """Lay rows out as CSV whose files, by path, and lines follow a leading ``row_position``."""
-    shelf = f"format_string('%05d', spark_partition_id() DIV {_FILES_PER_FOLDER}) AS {SEGMENT}"
-    numbered = number_rows(rows, order).selectExpr("row_position", *rows.columns, shelf)
-    export = csv_export(table, numbered.sortWithinPartitions(SEGMENT, "row_position"))
-    return replace(export, partition_by=SEGMENT)
+def numbered_export(
+    table: str,
+    rows: DataFrame,
+    *order: Column | str,
+    placed: bool = False,
+    files: int | None = None,
+) -> Write:
+    """Lay rows out as CSV whose files, by path, and lines follow a leading ``row_position``.
+
+    ``placed`` rows come in short runs that are ranked already: each row tells the ``rows_before``
+    its run and the ``total_rows``, and ``order`` holds within a run. They go straight to one of
+    ``files`` even shares, by default one per core, without being sampled or saved on the way.
+    """
+    numbered = _number_runs(rows, order, files) if placed else _number_all(rows, order)
+    return replace(csv_export(table, numbered), partition_by=SEGMENT)
 
 
 def from_export(rows: DataFrame) -> DataFrame:
@@ -124,6 +134,31 @@ def headline_figures(outputs: TableStore) -> DataFrame:
     return reduce(DataFrame.union, parts).toDF("output_name", "trade_date", "name", "value")
 
 
+def _number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    shelf = _shelf("spark_partition_id()")
+    numbered = number_rows(rows, order).selectExpr("row_position", *rows.columns, shelf)
+    return numbered.sortWithinPartitions(SEGMENT, "row_position")
+
+
+def _number_runs(rows: DataFrame, order: Sequence[Column | str], files: int | None) -> DataFrame:
+    files = files or rows.sparkSession.sparkContext.defaultParallelism
+    file_no = f"int(rows_before DIV (total_rows DIV {files} + 1)) AS file_no"
+    dealt = rows.selectExpr("* EXCEPT (total_rows)", file_no).repartitionById(files, "file_no")
+    # With the folder and the file in front, one sort serves both the window and the writer.
+    run = (SEGMENT, "file_no", "rows_before")
+    position = F.col("rows_before") + F.row_number().over(Window.partitionBy(*run).orderBy(*order))
+    return (
+        dealt.selectExpr("*", _shelf("file_no"))
+        .select(position.alias("row_position"), "*")
+        .sortWithinPartitions(*run, *order)
+        .drop("file_no", "rows_before")
+    )
+
+
+def _shelf(file_no: str) -> str:
+    return f"format_string('%05d', {file_no} DIV {_FILES_PER_FOLDER}) AS {SEGMENT}"
+
+
 def _stock_export(state: TableStore, outputs: TableStore) -> Write:
     """Export the segments that changed since the last release, largest company first in each."""
     exported, segments = set(outputs.notes.get(_MADE_FROM, ())), state.partitions(STOCKS.table)

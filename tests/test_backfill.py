@@ -12,7 +12,7 @@ from afterbell.sinks.dashboard_files import OUTPUTS
 from afterbell.sinks.store import TableStore
 from afterbell.sources.feeds import MissingColumnsError
 from tests.comparing import assert_same_rows, rows_of
-from tests.invented_market import TRACKED, delivery, land, landed, write_tables
+from tests.invented_market import TRACKED, delivery, land, landed, stock_line, write_tables
 
 
 def csv_records(store: TableStore, table: str) -> list[dict]:
@@ -77,6 +77,30 @@ def test_export_files_and_lines_follow_the_row_position(spark, unruly_dir, tmp_p
     assert 'ALPHA "A", SONS & CO' in {record["security"] for record in records}
 
 
+def test_an_export_over_many_folders_keeps_ties_and_unvalued_symbols_in_order(
+    spark, tmp_path, monkeypatch
+):
+    days = [date(2024, 3, 5), date(2024, 3, 4)]
+    symbols = ["UNLISTED", "TIE2", "BIG", "TIE1", "GARBLED", " ", None]
+    sent = [(day, symbol) for day in days for symbol in symbols][1:]
+    lines = [stock_line(n, day, symbol, None) for n, (day, symbol) in enumerate(sent)]
+    caps = [
+        {**delivery("MCAP", days[0]), "series": "EQ", "symbol": symbol, "market_cap": cap}
+        for symbol, cap in dict(IDLE="99", BIG="9", TIE2="5", TIE1="5", GARBLED="-").items()
+    ]
+    data_dir = write_tables(tmp_path / "data", price_feed=lines * 2, mcap_feed=caps * 2)
+    monkeypatch.setattr("afterbell.runtime.SORT_TASK_BYTES", 200)
+    monkeypatch.setattr("afterbell.sinks.dashboard_files._FILES_PER_FOLDER", 2)
+    backfill.export_stock_history_csv(spark, data_dir, output=tmp_path / "out")
+    store = TableStore(spark, tmp_path / "out")
+    bars = [(name, str(day)) for name in ("BIG", "TIE1", "TIE2", "GARBLED") for day in sorted(days)]
+    assert [
+        (int(record["row_position"]), (record["symbol"], record["trade_date"]))
+        for record in csv_records(store, "stock_history")
+    ] == list(enumerate([*bars, ("UNLISTED", "2024-03-04")], start=1))
+    assert len(store.folders("stock_history")) > 1
+
+
 def test_chart_files_cover_separate_ranges_of_symbols(spark, sample_dir, as_if_large):
     files = sorted(stocks.stock_price_history(spark, sample_dir).inputFiles())
     per_file = [pq.read_table(path)["symbol"].to_pylist() for path in files]

@@ -40,6 +40,14 @@ def test_row_numbers_equal_those_of_a_window(skewed, within):
     assert rows_of(number_rows(skewed, order, within)) == rows_of(expected)
 
 
+@pytest.mark.parametrize("within", [(), ("team",)])
+def test_weighted_row_numbers_equal_a_running_sum(skewed, within):
+    rows, group = skewed.selectExpr("*", "id % 7 + 1 AS weight"), Window.partitionBy(*within)
+    order, total = [F.desc_nulls_last("value"), "id"], F.sum("weight")
+    expected = rows.select("*", total.over(group.orderBy(*order)), total.over(group))
+    assert rows_of(number_rows(rows, order, within, "weight")) == rows_of(expected)
+
+
 def test_medians_are_exact(skewed):
     groups = {}
     for row in skewed.where("value IS NOT NULL").collect():

@@ -13,6 +13,7 @@ from afterbell.operators.records import with_earlier_range
 from afterbell.operators.valuations import with_valuations_as_of
 from afterbell.plans import (
     archive_runs,
+    backfill,
     calendars,
     indices,
     ingest,
@@ -232,3 +233,19 @@ def test_a_first_upsert_shuffles_the_history_once_for_repeats_and_averages(
     archive_runs.upsert_prices_from_archives(spark, unruly_dir)
     history = explain(written[0]).partition("BroadcastExchange")[0]
     assert re.findall(r"Exchange hashpartitioning\((\w+)", history) == ["symbol"]
+
+
+def test_the_export_samples_no_bars_and_repeats_no_join(spark, unruly_dir, explain, monkeypatch):
+    plans = []
+
+    def save_and_note(rows):
+        plans.append(explain(rows))
+        return materialize(rows)
+
+    for module in ("plans.backfill", "operators.ranking"):
+        monkeypatch.setattr(f"afterbell.{module}.materialize", save_and_note)
+    monkeypatch.setattr(backfill, "publish", lambda _, table: table.rows)
+    plans.append(explain(backfill.export_stock_history_csv(spark, unruly_dir)))
+    (sampled,) = (plan for plan in plans if "rangepartitioning" in plan)
+    assert not re.search("Join|FileScan|close_price", sampled)
+    assert sum(plan.count("price_feed.parquet") for plan in plans) == 1
