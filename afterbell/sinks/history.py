@@ -3,7 +3,7 @@
 All methods stage their writes and leave the commit to the job.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -138,15 +138,21 @@ class SegmentedHistory(PriceHistory):
         self._stage(store, with_moving_averages(versions, self.key, lengths), layout, None)
 
     def upsert(
-        self, store: TableStore, bars: DataFrame, revision: str, days: Collection[date] = ()
+        self,
+        store: TableStore,
+        bars: DataFrame,
+        revision: str,
+        days: Collection[date] = (),
+        enrich: Callable[[DataFrame], DataFrame] = lambda bars: bars,
     ) -> None:
         """Merge in ``bars``, and refresh the averages of their keys' months within reach.
 
         Only the segments that hold such a month are rewritten; their other keys are just copied.
         Bars of ``days`` that the table has already, or has a later revision of, reach nothing.
+        Only the others pass through ``enrich``, which adds the columns that they still lack.
         """
-        incoming = as_incoming(bars, self.columns, revision)
-        incoming = materialize(self._without_known(store, incoming, days))
+        news = self._without_known(store, bars, revision, days)
+        incoming = materialize(as_incoming(enrich(news), self.columns, revision))
         lengths, place = self.lengths(store), [self.key, SEGMENT]
         months = materialize(self._months_needed(store, incoming, reach=max(lengths) - 1))
         needs = summarise(months, [SEGMENT], "any(is_stale)", "any(NOT is_stale)").collect()
@@ -170,14 +176,14 @@ class SegmentedHistory(PriceHistory):
         self._stage(store, fresh.union(untouched), store.layout(self.table), rewritten)
 
     def _without_known(
-        self, store: TableStore, incoming: DataFrame, days: Collection[date]
+        self, store: TableStore, bars: DataFrame, revision: str, days: Collection[date]
     ) -> DataFrame:
         months = tuple({str(day.replace(day=1)) for day in days})
         segments = [each for each in store.partitions(self.table) if each.startswith(months)]
         stored = store.read(self.table, segments).where(is_among("trade_date", days))
         known = stored.selectExpr("trade_date AS day", f"{self.key} AS key", "revision AS held")
-        is_known = F.expr(f"day = trade_date AND key = {self.key} AND held >= revision")
-        return incoming.join(known, is_known, "left_anti")
+        is_known = F.expr(f"day = trade_date AND key = {self.key} AND held >= ({revision})")
+        return bars.join(known, is_known, "left_anti")
 
     def _months_needed(self, store: TableStore, incoming: DataFrame, reach: int) -> DataFrame:
         """Return the months of each changed key that a refresh reads, and which are stale.
@@ -188,7 +194,7 @@ class SegmentedHistory(PriceHistory):
         place = [self.key, SEGMENT]
         changed = self._placed(incoming, store.layout(self.table)).selectExpr(*place, "0L AS bars")
         stored = store.read(self._contents, with_segment=True).select(*place, "bars")
-        stored = stored.join(incoming.select(self.key), self.key, "left_semi")
+        stored = stored.join(incoming.select(self.key).distinct(), self.key, "left_semi")
         months = summarise(
             stored.union(changed), place, "sum(bars) AS bars", "any(bars = 0) AS is_changed"
         )

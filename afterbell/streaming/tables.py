@@ -1,8 +1,19 @@
 """Streams that maintain tables as large as the history, using those tables as their memory."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from afterbell.operators.bars import IS_INDEX, exported_bars, index_bars, index_lines, stock_bars
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from afterbell.functions.text import trimmed
+from afterbell.operators.bars import (
+    IS_FLAGGED_STOCK,
+    IS_INDEX,
+    exported_bars,
+    index_bars,
+    index_lines,
+    stock_bars,
+)
 from afterbell.operators.breadth import count_moves
 from afterbell.operators.cleaning import IS_EQUITY, dated, keep_last, keyed, typed
 from afterbell.operators.index_tables import delivered_matrix, priced, tracked_codes
@@ -10,7 +21,7 @@ from afterbell.operators.lists import known_names
 from afterbell.operators.upsert import FROM_FEED
 from afterbell.operators.valuations import with_valuations_as_of
 from afterbell.plans.updates import day_reached, incoming_bars, open_state
-from afterbell.runtime import concurrently, materialize
+from afterbell.runtime import concurrently, materialize, measure
 from afterbell.schemas import BAR_VALUES, DAY_PRICES, PRICES
 from afterbell.sinks.dashboard_files import headline_figures, publish_dashboards, shows
 from afterbell.sinks.history import INDICES, MATRIX, STOCKS, WHOLE_STATE, by_month
@@ -37,7 +48,7 @@ def stream_daily_updates(
 
     def apply_batch(store: TableStore, lines: DataFrame, _: int) -> None:
         batch = PriceSource.of_feed(lines)
-        _upsert_stocks(store, batch, caps, ratios)
+        _upsert_stocks(store, batch, STOCKS.keys(store), caps, ratios)
         Ledger(store, STOCKS.table).record_batch(STOCKS.table, batch)
 
     stream = _price_stream(spark, data_dir, files_per_batch)
@@ -65,15 +76,20 @@ def stream_all_outputs(
         day = day_reached(store)
         publish_dashboards(store, TableStore(spark, output), feeds, day, day)
 
-    def apply_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
+    def update_state(store: TableStore, streamed: DataFrame, batch_id: int) -> None:
+        symbols = materialize(STOCKS.keys(store))
+        lines = _read_once(streamed, symbols)
         batch = PriceSource.of_feed(lines)
         concurrently(
             spark,
-            lambda: _upsert_stocks(store, batch, feeds.caps, feeds.ratios),
+            lambda: _upsert_stocks(store, batch, symbols, feeds.caps, feeds.ratios),
             lambda: _upsert_index_tables(store, lines, feeds.tracked, batch_id),
         )
         for each in WHOLE_STATE:
             Ledger(store, each.table).record_batch("dashboards", batch)
+
+    def apply_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
+        update_state(store, lines, batch_id)
         publish(store)
 
     stream = _price_stream(spark, data_dir, files_per_batch)
@@ -161,12 +177,30 @@ def _price_stream(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     return prices.select(*_LINE_KEYS, "received_at", "ind_sec", *BAR_VALUES)
 
 
+def _read_once(lines: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Save a batch, since each use of it would read all its rows and columns anew.
+
+    Only index lines and the bars of ``symbols`` are saved whole. The others are just counted for
+    the ledger, and keep their ``row_id`` and ``file_name``. If the symbols are too many to
+    broadcast, nothing is saved, as that would copy the whole batch.
+    """
+    followed = measure(symbols.selectExpr("symbol AS followed"))
+    if not followed.is_broadcast:
+        return lines
+    is_bar = F.expr(f"followed = {trimmed('symbol')} AND {IS_FLAGGED_STOCK} AND {IS_EQUITY}")
+    marked = lines.join(followed.rows, is_bar, "left").selectExpr(
+        "*", f"followed IS NOT NULL OR ({IS_INDEX}) AS is_needed"
+    )
+    counted = ("row_id", "file_name")
+    values = (f"if(is_needed, {c}, NULL) AS {c}" for c in lines.columns if c not in counted)
+    return materialize(marked.selectExpr(*counted, *values))
+
+
 def _upsert_stocks(
-    store: TableStore, batch: PriceSource, caps: DataFrame, ratios: DataFrame
+    store: TableStore, batch: PriceSource, symbols: DataFrame, caps: DataFrame, ratios: DataFrame
 ) -> None:
-    bars = incoming_bars(batch.lines, STOCKS.keys(store))
-    valued = with_valuations_as_of(bars, batch.marks, caps, ratios)
-    STOCKS.upsert(store, valued, FROM_FEED, batch.marks)
+    valued = partial(with_valuations_as_of, days=batch.marks, cap_feed=caps, pe_feed=ratios)
+    STOCKS.upsert(store, incoming_bars(batch.lines, symbols), FROM_FEED, batch.marks, valued)
 
 
 def _upsert_index_tables(

@@ -8,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 from afterbell.plans.daily import daily_update_all_outputs
 from afterbell.plans.updates import open_state
 from afterbell.sinks.history import STOCKS
+from afterbell.sinks.ledger import Ledger
 from afterbell.sinks.store import TableStore
-from afterbell.streaming import boards, tables
+from afterbell.sources.feeds import read_feed
+from afterbell.sources.prices import PriceSource
+from afterbell.streaming import batches, boards, tables
 from tests.brute_force import expected_raw_prices
 from tests.comparing import assert_matches_sql, assert_same_rows, listed_records, rows_of
 from tests.invented_market import TRACKED, land, stock_line, write_tables
@@ -101,6 +104,31 @@ def test_all_outputs_follow_a_stream_through_stops(spark, unruly_tables, tmp_pat
     assert listed_records(places["output"], "index_latest")[0]["new_val"] == ""
 
 
+def test_all_outputs_read_each_line_once_and_count_the_unused_ones(spark, tmp_path, monkeypatch):
+    lines = [stock_line(n, DAYS[0], symbol, n) for n, symbol in enumerate(["A", " A ", "B", None])]
+    lines += [stock_line(4, DAYS[0], "A", 4, series=None), stock_line(5, DAYS[1], "B", 5)]
+    lines += [stock_line(6, DAYS[0], "A", 6, ind_sec=None), lines[1]]
+    stored = [{"row_id": 1, "date_text": "2024-03-01", "symbol": "A", "close_price": "9"}]
+    data_dir = write_tables(
+        tmp_path / "data", price_feed=lines, stored_stocks=stored, tracked_indices=TRACKED
+    )
+    queries, start = [], batches._start
+
+    def start_and_note(*arguments):
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(batches, "_start", start_and_note)
+    tables.stream_all_outputs(spark, data_dir, tmp_path / "state")
+    assert sum(progress.numInputRows for progress in queries[0].recentProgress) == len(lines)
+
+    state = TableStore(spark, tmp_path / "state")
+    closes = STOCKS.read(state).select("trade_date", "symbol", "close_price")
+    assert rows_of(closes) == [(date(2024, 3, 1), "A", 9), (DAYS[0], "A", 1)]
+    feed = PriceSource.of_feed(read_feed(spark, data_dir, "price_feed"))
+    assert Ledger(state, STOCKS.table).pending_days(feed) == []
+
+
 def test_a_board_appends_changed_rows_until_it_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("afterbell.streaming.batches._BATCHES_PER_COMPACTION", 2)
     lines = [stock_line(n, DAYS[0], symbol, 1) for n, symbol in enumerate("AB")]
